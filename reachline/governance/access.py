@@ -7,7 +7,7 @@ and not the folder.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachline.functions.masks import mask_email, mask_npi
@@ -28,21 +28,7 @@ _MASKS = {MASK_NPI: mask_npi, MASK_EMAIL: mask_email}
 
 def governed(rows: DataFrame, table: str, role: str, policies: Policies = POLICIES) -> DataFrame:
     """The rows of ``table`` as ``role`` may see them: filtered, then masked, then tagged."""
-    bindings = policies.bound_to(table)
-    if role not in policies.unfiltered_roles:
-        granted = [grant.business_unit_id for grant in policies.grants if grant.role_name == role]
-        for _, column, policy in bindings:
-            if policy == ROW_ACCESS:
-                rows = rows.where(F.col(column.lower()).isin(granted))
-    if role not in policies.unmasked_roles:
-        for _, column, policy in bindings:
-            if policy in _MASKS:
-                rows = rows.withColumn(column.lower(), _MASKS[policy](F.col(column.lower())))
-    for tag in policies.tags:
-        if tag.table_name.upper() == table.upper():
-            column = tag.column_name.lower()
-            rows = rows.withMetadata(column, rows.schema[column].metadata | {tag.name: tag.value})
-    return rows
+    return _under_policies(rows, table, F.lit(role), policies)
 
 
 def read_as(snapshot: Snapshot, table: str, role: str) -> DataFrame:
@@ -55,11 +41,9 @@ def read_as(snapshot: Snapshot, table: str, role: str) -> DataFrame:
 def as_each_role(
     rows: DataFrame, table: str, roles: tuple[str, ...], policies: Policies = POLICIES
 ) -> DataFrame:
-    """What several roles see, one below the other, for an access review."""
-    return union_all(
-        governed(rows, table, role, policies).select(F.lit(role).alias("role_name"), "*")
-        for role in roles
-    )
+    """What each of several roles sees, for an access review. The table is read once."""
+    per_role = rows.select(F.explode(F.lit(list(roles))).alias("role_name"), "*")
+    return _under_policies(per_role, table, F.col("role_name"), policies)
 
 
 def attachment_audit(counted_tables: Mapping[str, DataFrame], policies: Policies) -> DataFrame:
@@ -87,3 +71,23 @@ def attachment_audit(counted_tables: Mapping[str, DataFrame], policies: Policies
         )
 
     return union_all(map(measure, dict.fromkeys(policies.bindings)))
+
+
+def _under_policies(rows: DataFrame, table: str, role: Column, policies: Policies) -> DataFrame:
+    masks = {}
+    for _, column, policy in policies.bound_to(table):
+        value = F.col(column.lower())
+        if policy == ROW_ACCESS:
+            visible = role.isin(*policies.unfiltered_roles)
+            for grantee, units in policies.units_by_role().items():
+                visible |= (role == grantee) & value.isin(units)
+            rows = rows.where(visible)
+        else:
+            is_privileged = role.isin(*policies.unmasked_roles)
+            masks[column.lower()] = F.when(is_privileged, value).otherwise(_MASKS[policy](value))
+    rows = rows.withColumns(masks)
+    for tag in policies.tags:
+        if tag.table_name.upper() == table.upper():
+            column = tag.column_name.lower()
+            rows = rows.withMetadata(column, rows.schema[column].metadata | {tag.name: tag.value})
+    return rows

@@ -72,6 +72,12 @@ class Policies:
     def bound_to(self, table: str) -> list[Binding]:
         return [b for b in dict.fromkeys(self.bindings) if b.table_name.upper() == table.upper()]
 
+    def units_by_role(self) -> dict[str, list[str]]:
+        units = {}
+        for role, unit in sorted(set(self.grants)):
+            units.setdefault(role, []).append(unit)
+        return units
+
     def require_attached(self) -> None:
         """Raise, naming the policies, unless all required bindings are there."""
         attached = {Binding(*map(str.upper, binding)) for binding in self.bindings}

@@ -4,6 +4,7 @@ Rows, the ledger of files and the audit are published in one transaction. A load
 therefore loaded nothing, and one that is repeated skips what the ledger lists.
 """
 
+from collections import Counter
 from collections.abc import Collection
 from datetime import datetime
 from typing import NamedTuple
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 
 from reachline.model import tables
 from reachline.model.feeds import FEEDS, Feed
+from reachline.operators.actions import for_each
 from reachline.operators.frames import aggregate, literal_table, union_all
 from reachline.sources import csv_files
 from reachline.sources.landing import LandedFile, list_files
 from reachline.sources.raw import RawTables
-from reachline.sources.warehouse import Snapshot, Transaction, Warehouse, in_parallel
+from reachline.sources.warehouse import Snapshot, Transaction, Warehouse
 
 # Bounds the per-file facts that one transaction fetches and broadcasts; more files take more.
 FILES_PER_LOAD = 10_000
@@ -77,12 +79,12 @@ def load_files(
     def load(feed: Feed) -> list[FileOutcome]:
         return _load_feed(changes, feed, [f for f in files if f.file_name == feed.file_name])
 
-    outcomes = [outcome for group in in_parallel(spark, load, feeds) for outcome in group]
+    outcomes = [outcome for group in for_each(spark, load, feeds) for outcome in group]
     records = {
         tables.LOADED_FILES: literal_table(spark, [(*o, as_of) for o in outcomes], LEDGER_SCHEMA),
         tables.LOAD_AUDIT: _audit(changes, feeds, outcomes, as_of),
     }
-    in_parallel(spark, lambda table: changes.append(table, records[table].coalesce(1)), records)
+    for_each(spark, lambda table: changes.append(table, records[table].coalesce(1)), records)
     return len(files)
 
 
@@ -119,10 +121,10 @@ def raw_rows(spark: SparkSession, feed: Feed, files: Collection[LandedFile]) ->
 def import_raw_tables(
     warehouse: Warehouse, raw: RawTables, feeds: Collection[Feed] = FEEDS
 ) -> None:
-    """Start a warehouse from raw tables that were loaded elsewhere. Tables it has are left alone."""
+    """Start a warehouse from raw tables that were loaded elsewhere. Tables it has stay as they are."""
     with warehouse.transaction() as changes:
         missing = [feed for feed in feeds if tables.raw_table(feed) not in changes]
-        in_parallel(warehouse.spark, lambda f: changes.append(tables.raw_table(f), raw[f]), missing)
+        for_each(warehouse.spark, lambda f: changes.append(tables.raw_table(f), raw[f]), missing)
 
 
 def successful_loads(snapshot: Snapshot) -> DataFrame:
@@ -146,19 +148,35 @@ def _audit(
     changes: Transaction, feeds: Collection[Feed], outcomes: list[FileOutcome], as_of: datetime
 ) -> DataFrame:
     """One row per feed: the size its table has reached, and whether any file was turned away."""
-    raw = RawTables.stored(changes)
-    rows = union_all(raw[feed].selectExpr(f"'{feed.label}' AS target_table") for feed in feeds)
-    sizes = dict(rows.groupBy("target_table").count().collect())
+    sizes = _table_sizes(changes.start, feeds)
+    for outcome in outcomes:
+        sizes[outcome.target_table] += outcome.rows_loaded
     statuses = {o.target_table: SKIPPED for o in outcomes if o.load_status == SKIPPED}
     lines = [
         (
             str(uuid4()),
             feed.file_name,
             feed.label,
-            sizes.get(feed.label, 0),
+            sizes[feed.label],
             statuses.get(feed.label, SUCCESS),
             as_of,
         )
         for feed in feeds
     ]
     return literal_table(changes.spark, lines, AUDIT_SCHEMA)
+
+
+def _table_sizes(snapshot: Snapshot, feeds: Collection[Feed]) -> Counter[str]:
+    """Rows per raw table. They only grow, so only a table without an audit row has to be counted."""
+    sizes = Counter()
+    if tables.LOAD_AUDIT in snapshot:
+        audited = snapshot.read(tables.LOAD_AUDIT).groupBy("target_table").max("rows_loaded")
+        sizes.update(dict(audited.collect()))
+    imported = [
+        snapshot.read(tables.raw_table(feed)).selectExpr(f"'{feed.label}' AS target_table")
+        for feed in feeds
+        if feed.label not in sizes and tables.raw_table(feed) in snapshot
+    ]
+    if imported:
+        sizes.update(dict(union_all(imported).groupBy("target_table").count().collect()))
+    return sizes

@@ -68,4 +68,4 @@ def funnel_movement(before: Snapshot, after: Snapshot) -> DataFrame:
 def _counts(snapshot: Snapshot) -> DataFrame:
     if tables.FACT in snapshot:
         return Star.stored(snapshot).counts
-    return Funnel.from_raw(RawTables.stored(snapshot)).counts()
+    return Funnel.from_raw(RawTables.stored(snapshot)).totals()

@@ -2,8 +2,12 @@
 
 Subscribers are numbered anew on each refresh, so the fact is only meaningful beside the dimension
 it was built with. They are published in one transaction.
+
+A ``compact`` fact holds equal rows once, with their count. It grows with the audience rather than
+with the events, and the views read the same either way.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -13,25 +17,36 @@ from reachline.functions.times import moment
 from reachline.jobs import dimensions
 from reachline.model import tables
 from reachline.model.rules import RULES, EligibilityRules
+from reachline.operators.actions import side_by_side
 from reachline.reports.quality import subscriber_key_problems
 from reachline.sources.raw import RawTables
-from reachline.sources.warehouse import Transaction, Warehouse, in_parallel
+from reachline.sources.scratch import materialize
+from reachline.sources.warehouse import Transaction, Warehouse
 from reachline.transforms import silver, star
 from reachline.transforms.funnel import Funnel
 
 
-def refresh_gold(warehouse: Warehouse, rules: EligibilityRules = RULES) -> None:
+def refresh_gold(
+    warehouse: Warehouse, rules: EligibilityRules = RULES, compact: bool = False
+) -> None:
     """Build the star schema from the warehouse's Silver tables, unmasked and unfiltered."""
     with warehouse.transaction() as changes:
+        side_by_side(warehouse.spark, *_groundwork(changes, RawTables.stored(changes)))
         current = changes.read(tables.CURRENT_SUBSCRIBER)
-        _write_star(changes, RawTables.stored(changes), current, Funnel.from_silver(changes, rules))
+        _write_star(changes, current, silver.by_feed(changes), rules, compact)
 
 
-def rebuild_gold(warehouse: Warehouse, raw: RawTables, rules: EligibilityRules = RULES) -> None:
+def rebuild_gold(
+    warehouse: Warehouse, raw: RawTables, rules: EligibilityRules = RULES, compact: bool = False
+) -> None:
     """Build the star schema straight from raw tables that may lie anywhere, storing no Silver."""
     with warehouse.transaction() as changes:
-        current = silver.current_subscriber(raw.profiles, raw.contacts)
-        _write_star(changes, raw, current, Funnel.from_raw(raw, rules))
+        current, *_ = side_by_side(
+            warehouse.spark,
+            partial(materialize, silver.current_subscriber(raw.profiles, raw.contacts)),
+            *_groundwork(changes, raw),
+        )
+        _write_star(changes, current, raw, rules, compact)
 
 
 def snapshot_reconciliation(warehouse: Warehouse, reconciled: DataFrame, as_of: datetime) -> None:
@@ -41,14 +56,26 @@ def snapshot_reconciliation(warehouse: Warehouse, reconciled: DataFrame, as_of:
         changes.replace(tables.RECONCILIATION_SNAPSHOT, stamped)
 
 
-def _write_star(changes: Transaction, raw: RawTables, current: DataFrame, funnel: Funnel) -> None:
+def _groundwork(changes: Transaction, raw: RawTables) -> list[Callable]:
     # Repeated and reserved keys are put on record for their owners; the build uses current rows.
     problems = subscriber_key_problems(raw.profiles, raw.contacts)
-    groundwork = [
+    return [
         partial(changes.replace, tables.KEY_PROBLEMS, problems),
         *(partial(dimensions.seed, changes, table) for table in dimensions.SEEDS),
     ]
-    in_parallel(changes.spark, lambda step: step(), groundwork)
-    subscribers = changes.replace(tables.DIM_SUBSCRIBER, star.dim_subscriber(current))
-    bu_brands = changes.read(tables.DIM_BU_BRAND)
-    changes.replace(tables.FACT, star.fact(funnel.compact_counts(), subscribers, bu_brands))
+
+
+def _write_star(
+    changes: Transaction,
+    current: DataFrame,
+    feeds: RawTables,
+    rules: EligibilityRules,
+    compact: bool,
+) -> None:
+    subscribers, counts = side_by_side(
+        changes.spark,
+        lambda: changes.replace(tables.DIM_SUBSCRIBER, star.dim_subscriber(current)),
+        Funnel.from_current(current, feeds, rules).counts,
+    )
+    build = star.compact_fact if compact else star.fact
+    changes.replace(tables.FACT, build(counts, subscribers, changes.read(tables.DIM_BU_BRAND)))

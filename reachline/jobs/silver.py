@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from reachline.model import tables
+from reachline.operators.actions import for_each
 from reachline.sources.raw import RawTables
-from reachline.sources.warehouse import Transaction, Warehouse, in_parallel
+from reachline.sources.warehouse import Transaction, Warehouse
 from reachline.transforms import silver
 
 # Tables in which a new raw row can change or withdraw old rows.
@@ -21,7 +22,7 @@ _ALL_TABLES = (*_REBUILT, *silver.APPEND_ONLY)
 def rebuild_silver(warehouse: Warehouse, raw: RawTables) -> None:
     """Replace every Silver table in full, from raw tables that may lie anywhere."""
     with warehouse.transaction() as changes:
-        in_parallel(warehouse.spark, lambda table: _rebuild(changes, table, raw), _ALL_TABLES)
+        for_each(warehouse.spark, lambda table: _rebuild(changes, table, raw), _ALL_TABLES)
 
 
 def refresh_silver(warehouse: Warehouse) -> None:
@@ -35,7 +36,7 @@ def refresh_silver(warehouse: Warehouse) -> None:
         def refresh(table: str) -> None:
             (_catch_up if table in silver.APPEND_ONLY else _rebuild)(changes, table, raw)
 
-        in_parallel(warehouse.spark, refresh, _ALL_TABLES)
+        for_each(warehouse.spark, refresh, _ALL_TABLES)
 
 
 def _rebuild(changes: Transaction, table: str, raw: RawTables) -> None:

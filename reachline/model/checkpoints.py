@@ -34,6 +34,7 @@ class Reason(IntEnum):
 
 
 FILTERS = (Checkpoint.CONSENT, Checkpoint.SPECIALTY, Checkpoint.TIER, Checkpoint.SUPPRESSION)
+LOSS_REASONS = tuple(reason for reason in Reason if reason != Reason.NONE)
 
 # The statuses that raise each flag of the fact. Any other status raises none.
 PASSED_STATUSES = ("ENTERED", "PASSED", "SENT", "REACHED", "OPENED", "CLICKED")

@@ -3,15 +3,18 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass
 every node merges into the first of its neighbours under a fresh hash order. The graph shrinks by a
 constant factor on average, so a chain of any length takes a logarithmic number of passes, and each
-pass is cheaper than the one before.
+pass is cheaper than the one before. The last passes would be all overhead, so once the remaining
+edges are counted to be few, one task finishes them.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reachline.operators.frames import aggregate
-from reachline.operators.skew import HotKeys, salted_join
+from reachline.operators.skew import HotKeys, hot_key_rows, salted_join
 from reachline.sources.scratch import materialize
 
 
@@ -21,18 +24,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its least node.
     """
     passes = []
-    edges = _simple_graph(edges)
-    while not edges.isEmpty():
+    edges, remaining = _simple_graph(edges), None
+    while remaining is None or remaining > hot_key_rows(edges.sparkSession):
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         hubs = HotKeys.of(ends, ["node"])
         leaders = _leaders(ends, seed=len(passes))
         passes.append((leaders, hubs))
         edges = _simple_graph(_relabel(_relabel(edges, "a", leaders, hubs), "b", leaders, hubs))
-    if not passes:
-        return edges.selectExpr("a AS node", "a AS component", "0L AS size")
+        remaining = edges.count()
 
     # Unwound from the last pass to the first, so that only the final join has all nodes in it.
-    roots, _ = passes.pop()
+    roots = _roots_of_remainder(edges)
     for leaders, hubs in reversed(passes):
         roots = _relabel(leaders, "leader", roots, hubs)
     roots = materialize(roots)
@@ -57,3 +59,27 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame, hubs: HotKeys) ->
     return joined.selectExpr(
         *(f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns)
     )
+
+
+def _roots_of_remainder(edges: DataFrame) -> DataFrame:
+    """``(node, leader)`` with one leader per component, by union-find."""
+
+    # Defined in here so that it travels to the executor by value, without an import of the library.
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                parents[root(a)] = root(b)
+        if parents:
+            nodes = list(parents)
+            columns = [pa.array(values, batch["a"].type) for values in (nodes, map(root, nodes))]
+            yield pa.record_batch(columns, names=["node", "leader"])
+
+    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "leader").schema)

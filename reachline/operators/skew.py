@@ -14,6 +14,8 @@ HOT_KEY_ROWS_SETTING = "spark.reachline.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
 _PARTS_PER_PARTITION = 4
+# A sort balances rows, not their counts, so the counts that it sees have to be small.
+_COPIES_PER_SORTED_ROW = 4
 
 # Tells rows apart, and equal rows by the partition they came from. It does not depend on the
 # order of rows, so a task that runs again after a lost executor sends each row to the same place.
@@ -104,22 +106,29 @@ def salted_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def repeat_rows(
-    counted: DataFrame, count: str = "row_count", order_by: Sequence[str] = ()
-) -> DataFrame:
-    """Turn each row into as many copies as its ``count`` column says, and drop that column.
+def counted(rows: DataFrame) -> DataFrame:
+    """Plain rows with a ``row_count`` of one."""
+    return rows.selectExpr("*", "1L AS row_count")
+
+
+def repeat_rows(counts: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+    """Turn each row into ``row_count`` copies, and drop that column.
 
     Large counts are cut into chunks that are spread over the cluster before they are expanded. With
-    ``order_by`` the result is sorted, and the chunks of one row may lie in neighbouring partitions.
+    ``order_by`` the result is sorted, and the copies of one row may span several partitions.
     """
-    spark = counted.sparkSession
-    chunk = hot_key_rows(spark)
-    copies = (
-        counted.where(f"{count} > 0")
-        .selectExpr("*", f"explode(sequence(0L, {count} - 1L, {chunk}L)) AS _offset")
-        .repartition(shuffle_width(spark))
-        .selectExpr("*", f"explode(array_repeat(0, int(least({count} - _offset, {chunk})))) AS _n")
-    )
+    spark = counts.sparkSession
+    chunks = _cut(counts.where("row_count > 0"), hot_key_rows(spark), "_chunk")
+    chunks = chunks.repartition(shuffle_width(spark))
     if order_by:
-        copies = copies.orderBy(*order_by, "_offset")
-    return copies.drop(count, "_offset", "_n")
+        order = [*order_by, "_chunk"]
+        pieces = _cut(chunks, _COPIES_PER_SORTED_ROW, "_piece").drop("_piece")
+        chunks = pieces.repartitionByRange(shuffle_width(spark), *order).sortWithinPartitions(*order)
+    copies = chunks.selectExpr("*", "explode(array_repeat(0, int(row_count))) AS _copy")
+    return copies.drop("row_count", "_chunk", "_copy")
+
+
+def _cut(counts: DataFrame, size: int, offset: str) -> DataFrame:
+    """Split rows so that no ``row_count`` exceeds ``size``; ``offset`` tells the parts apart."""
+    parts = counts.selectExpr("*", f"explode(sequence(0L, row_count - 1L, {size}L)) AS {offset}")
+    return parts.withColumn("row_count", F.expr(f"least(row_count - {offset}, {size})"))

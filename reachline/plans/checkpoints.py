@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachline.model.checkpoints import Checkpoint
 from reachline.sources.raw import RawTables
-from reachline.transforms.funnel import Funnel, with_status_flags
+from reachline.transforms.funnel import Funnel
+from reachline.transforms.outcomes import with_status_flags
 
 
 def funnel_in(spark: SparkSession, folder: str) -> Funnel:
@@ -24,44 +25,44 @@ def flagged_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
 
 def entry_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Every current profile enters."""
-    return funnel_in(spark, folder).rows([Checkpoint.ENTRY])
+    return funnel_in(spark, folder).at(Checkpoint.ENTRY).rows()
 
 
 def consent_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles pass with consent and without a do-not-contact flag."""
-    return funnel_in(spark, folder).rows([Checkpoint.CONSENT])
+    return funnel_in(spark, folder).at(Checkpoint.CONSENT).rows()
 
 
 def specialty_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Consenting HCPs pass with an approved specialty."""
-    return funnel_in(spark, folder).rows([Checkpoint.SPECIALTY])
+    return funnel_in(spark, folder).at(Checkpoint.SPECIALTY).rows()
 
 
 def tier_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """HCPs of an approved specialty pass unless their tier is barred."""
-    return funnel_in(spark, folder).rows([Checkpoint.TIER])
+    return funnel_in(spark, folder).at(Checkpoint.TIER).rows()
 
 
 def suppression_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible HCPs pass or are held once per list they are on, and pass if they are on none."""
-    return funnel_in(spark, folder).rows([Checkpoint.SUPPRESSION])
+    return funnel_in(spark, folder).at(Checkpoint.SUPPRESSION).rows()
 
 
 def journey_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """The journey entries of send-ready HCPs, with the journey's own status."""
-    return funnel_in(spark, folder).rows([Checkpoint.JOURNEY])
+    return funnel_in(spark, folder).at(Checkpoint.JOURNEY).rows()
 
 
 def attempt_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Every key that was mailed, once, whatever the filters said."""
-    return funnel_in(spark, folder).rows([Checkpoint.ATTEMPT])
+    return funnel_in(spark, folder).at(Checkpoint.ATTEMPT).rows()
 
 
 def contact_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Every bounce, and every send to a key that never bounced."""
-    return funnel_in(spark, folder).rows([Checkpoint.CONTACT])
+    return funnel_in(spark, folder).at(Checkpoint.CONTACT).rows()
 
 
 def engagement_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Every open, click and opt-out."""
-    return funnel_in(spark, folder).rows([Checkpoint.ENGAGEMENT])
+    return funnel_in(spark, folder).at(Checkpoint.ENGAGEMENT).rows()

@@ -1,14 +1,15 @@
 """The funnel reports and the lineage, straight from the raw tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.functions.times import month_of
-from reachline.model.checkpoints import Checkpoint
+from reachline.model.checkpoints import LOSS_REASONS, Checkpoint, Reason
 from reachline.model.feeds import KEY
 from reachline.operators.skew import HotKeys
 from reachline.plans.checkpoints import funnel_in
 from reachline.reports import funnel, lineage
-from reachline.reports.people import CHECKPOINTS_WITH_REASONS
 from reachline.sources.raw import RawTables
 from reachline.transforms.history import funnel_changes
 from reachline.transforms.star import Labels
@@ -16,12 +17,12 @@ from reachline.transforms.star import Labels
 
 def hcp_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows reached each checkpoint, and how many were excluded or failed there."""
-    return funnel.hcp_funnel(funnel_in(spark, folder).counts(), Labels.seeded(spark))
+    return funnel.hcp_funnel(funnel_in(spark, folder).totals(), Labels.seeded(spark))
 
 
 def where_and_why_lost(spark: SparkSession, folder: str) -> DataFrame:
     """Where HCPs were lost, for which reason, who owns the loss, and whether it was intended."""
-    return _losses(spark, folder, *CHECKPOINTS_WITH_REASONS)
+    return _losses(spark, folder, LOSS_REASONS)
 
 
 def loss_root_cause(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,25 +32,23 @@ def loss_root_cause(spark: SparkSession, folder: str) -> DataFrame:
 
 def compliance_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Losses from missing consent, do-not-contact flags and opt-outs."""
-    losses = _losses(spark, folder, Checkpoint.CONSENT, Checkpoint.ENGAGEMENT)
-    return funnel.losses_of(losses, funnel.COMPLIANCE_TEAM)
+    return _losses(spark, folder, funnel.reasons_of(funnel.COMPLIANCE_TEAM))
 
 
 def brand_ops_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Losses from the specialty and tier rules."""
-    losses = _losses(spark, folder, Checkpoint.SPECIALTY, Checkpoint.TIER)
-    return funnel.losses_of(losses, funnel.BRAND_TEAM)
+    return _losses(spark, folder, funnel.reasons_of(funnel.BRAND_TEAM))
 
 
 def unknown_population(spark: SparkSession, folder: str) -> DataFrame:
     """Losses without a recorded reason: null consent, and journeys that report a loss."""
-    counts = funnel_in(spark, folder).counts([Checkpoint.CONSENT, Checkpoint.JOURNEY])
+    counts = funnel_in(spark, folder).at(Checkpoint.CONSENT, Checkpoint.JOURNEY).totals()
     return funnel.unknown_population(counts, Labels.seeded(spark))
 
 
 def checkpoint_summary(spark: SparkSession, folder: str) -> DataFrame:
     """All rows and lost rows per checkpoint."""
-    return funnel.checkpoint_summary(funnel_in(spark, folder).counts(), Labels.seeded(spark))
+    return funnel.checkpoint_summary(funnel_in(spark, folder).totals(), Labels.seeded(spark))
 
 
 def funnel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +89,6 @@ def lineage_lookup(spark: SparkSession, folder: str, key: str = " HCP00002 ") ->
     return lineage.look_up_in_raw(RawTables.in_folder(spark, folder), Labels.seeded(spark), key)
 
 
-def _losses(spark: SparkSession, folder: str, *checkpoints: Checkpoint) -> DataFrame:
-    counts = funnel_in(spark, folder).counts(checkpoints)
+def _losses(spark: SparkSession, folder: str, reasons: Iterable[Reason]) -> DataFrame:
+    counts = funnel_in(spark, folder).lost_for(*reasons).totals()
     return funnel.where_and_why_lost(counts, Labels.seeded(spark))

@@ -10,12 +10,12 @@ from reachline.jobs.anonymize import anonymize_unsubscribed
 from reachline.jobs.bronze import import_raw_tables
 from reachline.model import feeds, tables
 from reachline.model.feeds import KEY
+from reachline.operators.skew import counted
 from reachline.plans.defaults import AS_OF
 from reachline.reports import compliance
 from reachline.sources.raw import RawTables
 from reachline.sources.warehouse import Warehouse
 from reachline.transforms import silver
-from reachline.transforms.funnel import counted
 
 # The grants under review. A grant that was made twice counts once.
 REVIEWED_GRANTS = (

@@ -61,7 +61,7 @@ def health_check_run(
 ) -> DataFrame:
     """The freshness, lag, quality, cross-check, row-count and usage checks as one report."""
     raw = RawTables.in_folder(spark, folder)
-    counts = Funnel.from_raw(raw).counts()
+    counts = Funnel.from_raw(raw).totals()
     return health_report(raw, counts, _statements(spark, folder), policies, as_of)
 
 

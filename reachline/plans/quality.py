@@ -24,7 +24,7 @@ def subscriber_key_check(spark: SparkSession, folder: str) -> DataFrame:
 def fact_grain_check(spark: SparkSession, folder: str) -> DataFrame:
     """Where the fact has more than one row per HCP and checkpoint."""
     raw = RawTables.in_folder(spark, folder)
-    counts = Funnel.from_raw(raw).compact_counts(quality.CHECKPOINTS_THAT_REPEAT)
+    counts = Funnel.from_raw(raw).at(*quality.CHECKPOINTS_THAT_REPEAT).counts()
     return quality.fact_grain_breaks(counts, raw.profiles)
 
 
@@ -41,7 +41,7 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 def source_cross_check(spark: SparkSession, folder: str) -> DataFrame:
     """The exclusions of the four filters beside the counts that the sender last logged."""
     raw = RawTables.in_folder(spark, folder)
-    counts = Funnel.from_raw(raw).counts(FILTERS)
+    counts = Funnel.from_raw(raw).at(*FILTERS).totals()
     return quality.source_cross_check(counts, raw.activity_log, Labels.seeded(spark))
 
 

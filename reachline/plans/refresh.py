@@ -12,6 +12,7 @@ from reachline.plans.defaults import AS_OF
 from reachline.plans.funnel import funnel_reconciliation
 from reachline.reports import quality, questions, views
 from reachline.sources.raw import RawTables
+from reachline.sources.scratch import materialize
 from reachline.sources.warehouse import Warehouse
 from reachline.transforms.silver import APPEND_ONLY
 from reachline.transforms.star import Star
@@ -61,14 +62,14 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def semantic_views_sql(spark: SparkSession, folder: str, statement: str = VIEW_OVERVIEW) -> DataFrame:
     """Publish the nine consumer views and answer SQL against them; by default, size up each."""
-    return views.query_views(_published_star(spark, folder), statement)
+    return views.query_views(_published_star(spark, folder, compact=True), statement)
 
 
 def natural_language_questions(
     spark: SparkSession, folder: str, asked: Sequence[str] = COMMON_QUESTIONS
 ) -> DataFrame:
     """Answer plain-English questions from the star schema."""
-    return questions.answer(_published_star(spark, folder), asked)
+    return questions.answer(_published_star(spark, folder, compact=True), asked)
 
 
 def reconciliation_snapshot(
@@ -78,13 +79,13 @@ def reconciliation_snapshot(
 ) -> DataFrame:
     """Export the reconciliation once per clock into one table, and return what is left there."""
     warehouse = Warehouse.scratch(spark)
-    reconciled = funnel_reconciliation(spark, folder)
+    reconciled = materialize(funnel_reconciliation(spark, folder))
     for as_of in clocks:
         gold.snapshot_reconciliation(warehouse, reconciled, as_of)
     return warehouse.read(tables.RECONCILIATION_SNAPSHOT)
 
 
-def _published_star(spark: SparkSession, folder: str) -> Star:
+def _published_star(spark: SparkSession, folder: str, compact: bool = False) -> Star:
     warehouse = Warehouse.scratch(spark)
-    gold.rebuild_gold(warehouse, RawTables.in_folder(spark, folder))
+    gold.rebuild_gold(warehouse, RawTables.in_folder(spark, folder), compact=compact)
     return Star.stored(warehouse.snapshot())

@@ -55,14 +55,14 @@ def fact_subscriber_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Every checkpoint row with its dimension keys and status flags."""
     funnel = funnel_in(spark, folder)
     # Profiles without a key are numbered last, so the fact needs no more of the dimension than this.
-    keys = funnel.profiles.where(silver.HAS_KEY).selectExpr(KEY, *star.BU_BRAND)
+    keys = funnel.profiles.selectExpr(KEY, *star.BU_BRAND)
     subscribers = number_rows(keys, [KEY], "subscriber_sk")
-    return star.fact(funnel.compact_counts(), subscribers, star.seed_rows(spark, members.BU_BRANDS))
+    return star.fact(funnel.counts(), subscribers, star.seed_rows(spark, members.BU_BRANDS))
 
 
 def _seed_and_count(spark: SparkSession, folder: str, table: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     with warehouse.transaction() as changes:
         dimensions.seed(changes, table)
-    counts = funnel_in(spark, folder).counts()
+    counts = funnel_in(spark, folder).totals()
     return member_usage(warehouse.read(table), counts, dimensions.SEEDS[table].key)

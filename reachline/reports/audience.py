@@ -10,14 +10,15 @@ from reachline.model.feeds import KEY
 from reachline.model.rules import RULES, EligibilityRules
 from reachline.operators.frames import aggregate, union_all
 from reachline.sources.raw import RawTables
-from reachline.transforms import funnel, silver
-from reachline.transforms.funnel import IS_ELIGIBLE, READY_ROWS
+from reachline.transforms import silver
+from reachline.transforms.funnel import Funnel
+from reachline.transforms.outcomes import IS_ELIGIBLE, READY_ROWS, is_held, with_verdict
 
 
 def send_ready(raw: RawTables, rules: EligibilityRules = RULES) -> DataFrame:
     """HCPs who pass all four filters, with their address and any lists that hold them back."""
     addresses = silver.current_contacts(raw.contacts).selectExpr(KEY, "email_address")
-    ready = _audience(raw, rules).where(f"{READY_ROWS} > 0")
+    ready = Funnel.from_raw(raw, rules).audience.where(f"{READY_ROWS} > 0")
     return ready.join(addresses, KEY, "left").selectExpr(
         KEY, "business_unit_id", "brand_id", "specialty", "hcp_tier", "email_address", "held_rows"
     )
@@ -26,7 +27,7 @@ def send_ready(raw: RawTables, rules: EligibilityRules = RULES) -> DataFrame:
 def sends_to_excluded(raw: RawTables, rules: EligibilityRules = RULES) -> DataFrame:
     """HCPs whom the filters exclude today but who have been mailed, whenever that was."""
     excluded = (
-        _audience(raw, rules)
+        Funnel.from_raw(raw, rules).audience
         .where(f"{READY_ROWS} = 0")
         .selectExpr(
             KEY,
@@ -46,13 +47,13 @@ def rule_change_impact(
     """How many HCPs would move from each outcome to each other under the ``proposed`` rules."""
     rule_sets = {"current": current, "proposed": proposed}
     suppressed = aggregate(
-        raw.memberships.withColumns({f"{n}_held": funnel.is_held(r) for n, r in rule_sets.items()}),
+        raw.memberships.withColumns({f"{n}_held": is_held(r) for n, r in rule_sets.items()}),
         [KEY],
         **{f"{name}_suppressed": f"bool_and({name}_held IS TRUE)" for name in rule_sets},
     )
     people = silver.keyed_profiles(raw.profiles).join(suppressed, KEY, "left")
     for name, rules in rule_sets.items():
-        people = funnel.with_verdict(people, rules).selectExpr(
+        people = with_verdict(people, rules).selectExpr(
             "* EXCEPT (cleared, exclusion_reason)",
             f"""CASE cleared + 1
                 WHEN {Checkpoint.CONSENT} THEN 'CONSENT'
@@ -85,7 +86,7 @@ def engagement_of_tier_exclusions(
         clicks=f"count_if({is_recent} AND is_click)",
         last_engaged_at="max(event_date)",
     )
-    judged = funnel.with_verdict(silver.keyed_profiles(raw.profiles), rules)
+    judged = with_verdict(silver.keyed_profiles(raw.profiles), rules)
     return (
         judged.where(f"cleared + 1 = {Checkpoint.TIER}")
         .join(engagement, KEY, "left")
@@ -97,8 +98,3 @@ def engagement_of_tier_exclusions(
             "recent_opens + recent_clicks > 0 AS recently_engaged",
         )
     )
-
-
-def _audience(raw: RawTables, rules: EligibilityRules) -> DataFrame:
-    profiles = silver.keyed_profiles(raw.profiles)
-    return funnel.audience(profiles, funnel.counted(raw.memberships), rules)

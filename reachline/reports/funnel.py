@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachline.functions.statuses import IS_EXCLUDED, IS_FAILED, IS_LOST
+from reachline.model import members
 from reachline.model.checkpoints import Checkpoint, Reason
 from reachline.model.rules import SERVICE_LEVELS, ServiceLevels
 from reachline.operators.frames import aggregate
@@ -63,6 +64,11 @@ def where_and_why_lost(counts: DataFrame, labels: Labels) -> DataFrame:
     )
 
 
+def reasons_of(team: str) -> list[Reason]:
+    """The reasons that a team answers for."""
+    return [Reason(key) for key, *_, party, _ in members.REASONS.members if party == team]
+
+
 def losses_of(losses: DataFrame, team: str) -> DataFrame:
     """One team's share of ``where_and_why_lost``."""
     return losses.where(F.col("responsible_party") == team)

@@ -7,6 +7,7 @@ record is its header, and files that are not named after a feed are ignored.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reachline.functions.parsing import is_unreadable
 from reachline.model.feeds import FEEDS, Feed
@@ -14,6 +15,7 @@ from reachline.operators.frames import aggregate
 from reachline.operators.skew import HotKeys, salted_join
 from reachline.sources.csv_files import split_record
 
+_FILE_NAME = "substring_index(file_path, '/', -1)"
 _FIELDS = [f"field_{position}" for position in range(max(len(feed.columns) for feed in FEEDS))]
 
 
@@ -21,17 +23,21 @@ def rejected_values(records: DataFrame) -> DataFrame:
     """Each value that makes the load reject its file, and how many rows that holds back."""
 
     def checks(feed: Feed) -> str | None:
-        fields = {name: f"fields.{field}" for name, field in zip(feed.columns, _FIELDS)}
         structs = [
-            f"struct('{name}' AS column_name, {fields[name]} AS bad_value,"
-            f" {is_unreadable(fields[name], data_type)} AS is_bad)"
+            f"struct('{name}' AS column_name, {feed.table}.{name} AS bad_value,"
+            f" {is_unreadable(f'{feed.table}.{name}', data_type)} AS is_bad)"
             for name, data_type in feed.typed_columns.items()
         ]
         return f"array({', '.join(structs)})" if structs else None
 
+    # One column per feed, of which each record fills at most its own.
+    parsed = {
+        feed.table: F.when(F.expr(f"{_FILE_NAME} = '{feed.file_name}'"), split_record(feed.columns))
+        for feed in FEEDS
+        if feed.typed_columns
+    }
     suspects = (
-        records.where(_by_feed(lambda feed: "true" if feed.typed_columns else None))
-        .withColumn("fields", split_record(_FIELDS))
+        records.withColumns(parsed)
         .selectExpr("file_path", "record_no", f"inline({_by_feed(checks)})")
         .where("is_bad")
     )
@@ -48,11 +54,11 @@ def shape_drift(records: DataFrame) -> DataFrame:
 
     A load by position accepts all of this silently.
     """
-    unquoted = """regexp_replace(record_text, '"[^"]*"', '')"""
+    separators = """regexp_replace(record_text, '"[^"]*"|[^,"]+|"', '')"""
     shapes = (
         records.selectExpr("*", f"{_by_feed(lambda f: f'{len(f.columns)}L')} AS expected_fields")
         .where("expected_fields IS NOT NULL")
-        .selectExpr("*", f"regexp_count({unquoted}, ',') + 1L AS field_count")
+        .selectExpr("*", f"length({separators}) + 1L AS field_count")
     )
     files = aggregate(
         shapes,
@@ -80,4 +86,4 @@ def shape_drift(records: DataFrame) -> DataFrame:
 def _by_feed(value_of: Callable[[Feed], str | None]) -> str:
     """SQL that picks a value by the feed of ``file_path``; null for other files."""
     cases = (f"WHEN '{f.file_name}' THEN {value}" for f in FEEDS if (value := value_of(f)))
-    return f"CASE substring_index(file_path, '/', -1) {' '.join(cases)} END"
+    return f"CASE {_FILE_NAME} {' '.join(cases)} END"

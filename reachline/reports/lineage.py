@@ -23,7 +23,9 @@ _DETAILS = (
 def from_star(star: Star) -> DataFrame:
     """Every fact row, labelled. Unordered, so that a consumer's filter reaches the files."""
     keys = star.subscribers.selectExpr("subscriber_sk", KEY)
-    return _labelled(star.fact.join(keys, "subscriber_sk"), star.labels).selectExpr(KEY, *_DETAILS)
+    rows = star.fact.drop(KEY).join(keys, "subscriber_sk")
+    rows = repeat_rows(rows) if star.is_compact else rows
+    return _labelled(rows, star.labels).selectExpr(KEY, *_DETAILS)
 
 
 def look_up_in_star(star: Star, key: str) -> DataFrame:
@@ -31,14 +33,14 @@ def look_up_in_star(star: Star, key: str) -> DataFrame:
     member = star.subscribers.where(F.col(KEY) == key.strip())
     # A key has one member; the text UNKNOWN can have two.
     numbers = [row.subscriber_sk for row in member.select("subscriber_sk").collect()]
-    own_rows = star.stored_fact.where(F.col("subscriber_sk").isin(numbers))
+    own_rows = star.fact.where(F.col("subscriber_sk").isin(numbers))
     return from_star(Star(own_rows, member, star.bu_brands, star.labels)).orderBy("step_sequence")
 
 
 def from_raw(raw: RawTables, labels: Labels) -> DataFrame:
     """The same rows without a stored star schema, ordered by key and step."""
     known = raw.profiles.where(HAS_KEY).select(KEY).distinct().selectExpr(KEY, f"{KEY} AS shown")
-    resolved = Funnel.from_raw(raw).compact_counts().join(known, KEY, "left")
+    resolved = Funnel.from_raw(raw).counts().join(known, KEY, "left")
     counts = _labelled(resolved, labels).selectExpr(
         f"coalesce(shown, '{UNKNOWN}') AS {KEY}", *_DETAILS, f"{KEY} AS delivered_as", "row_count"
     )

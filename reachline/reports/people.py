@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachline.functions.statuses import IS_LOST, IS_PASSED
-from reachline.model.checkpoints import FILTERS, UNKNOWN, Checkpoint, Reason
+from reachline.model.checkpoints import LOSS_REASONS, UNKNOWN, Checkpoint
 from reachline.model.feeds import KEY
 from reachline.operators.frames import aggregate
 from reachline.transforms.funnel import Funnel
@@ -12,7 +12,6 @@ from reachline.transforms.silver import HAS_KEY
 from reachline.transforms.star import Labels
 
 SEGMENT = ("business_unit_id", "specialty", "hcp_tier")
-CHECKPOINTS_WITH_REASONS = (*FILTERS, Checkpoint.CONTACT, Checkpoint.ENGAGEMENT)
 
 # Sets of checkpoints are bit masks, which a hash aggregate can merge in place.
 _CHECKPOINT_BIT = "shiftleft(1, int(checkpoint_key))"
@@ -99,7 +98,7 @@ def by_segment(funnel: Funnel) -> DataFrame:
         row_count="sum(row_count)",
         lost_rows=f"sum(if({IS_LOST}, row_count, 0))",
     )
-    segments = funnel.profiles.where(HAS_KEY).selectExpr(KEY, *SEGMENT, "1L AS hcps")
+    segments = funnel.profiles.selectExpr(KEY, *SEGMENT, "1L AS hcps")
     placed = per_key.join(segments, KEY, "left").withColumn(
         "business_unit_id", F.expr(f"if(hcps IS NULL, '{UNKNOWN}', business_unit_id)")
     )
@@ -118,24 +117,24 @@ def by_segment(funnel: Funnel) -> DataFrame:
 
 def top_loss_institutions(funnel: Funnel, top: int = 10) -> DataFrame:
     """Per reason, the institutions that lose the most HCPs; ties go by name."""
-    reasons = [reason for reason in Reason if reason != Reason.NONE]
     losses = aggregate(
-        funnel.counts(CHECKPOINTS_WITH_REASONS).where(f"{HAS_KEY} AND reason_key != {Reason.NONE}"),
+        funnel.lost_for(*LOSS_REASONS).counts(),
         [KEY],
         reasons="bit_or(shiftleft(1, int(reason_key)))",
     )
-    staff = funnel.profiles.where(f"{HAS_KEY} AND institution_name IS NOT NULL")
+    staff = funnel.profiles.where("institution_name IS NOT NULL")
     institutions = aggregate(
         staff.join(losses, KEY, "left"),
         ["institution_name"],
         institution_hcps="count(*)",
-        **{f"lost_{r}": f"count_if(bit_get(reasons, {r}) = 1)" for r in reasons},
+        **{f"lost_{r}": f"count_if(bit_get(reasons, {r}) = 1)" for r in LOSS_REASONS},
     )
-    per_reason = ", ".join(f"{r}L, lost_{r}" for r in reasons)
+    pairs = ", ".join(f"{r}L, lost_{r}" for r in LOSS_REASONS)
+    per_reason = f"stack({len(LOSS_REASONS)}, {pairs}) AS (reason_key, lost_hcps)"
     # Spark keeps only the top rows of each task before it shuffles for a ranking like this one.
     rank = "row_number() OVER (PARTITION BY reason_key ORDER BY lost_hcps DESC, institution_name)"
     return (
-        institutions.selectExpr("*", f"stack({len(reasons)}, {per_reason}) AS (reason_key, lost_hcps)")
+        institutions.selectExpr("*", per_reason)
         .where("lost_hcps > 0")
         .selectExpr("*", f"{rank} AS loss_rank")
         .where(f"loss_rank <= {top:d}")

@@ -56,11 +56,11 @@ def subscriber_key_problems(profiles: DataFrame, contacts: DataFrame) -> DataFra
     )
 
 
-def fact_grain_breaks(compact_counts: DataFrame, profiles: DataFrame) -> DataFrame:
+def fact_grain_breaks(counts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Known HCPs with more than one row at a checkpoint; several statuses mean a conflict."""
-    # A status has one reason at a checkpoint, so compact counts hold each status once.
+    # A status has one reason at a checkpoint, so the counts hold each status once.
     groups = aggregate(
-        compact_counts.join(profiles.select(KEY).distinct(), KEY, "left_semi"),
+        counts.join(profiles.select(KEY).distinct(), KEY, "left_semi"),
         [KEY, "checkpoint_key"],
         row_count="sum(row_count)",
         distinct_statuses="count(event_status)",

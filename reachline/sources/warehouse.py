@@ -10,12 +10,10 @@ refuses to replace a file, as on HDFS; elsewhere run one writing application at
 
 import json
 import threading
-from collections.abc import Callable, Collection, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -203,15 +201,6 @@ class Warehouse:
             raise WriteConflictError(f"version {latest.version + 1} was published by another job")
 
 
-def in_parallel[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
-) -> list[Result]:
-    """Run independent Spark actions side by side, so small tables do not leave executors idle."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [action.result() for action in started]
-
-
 def _changes(start: dict, ours: dict, latest: dict) -> dict:
     changed = {name: value for name, value in ours.items() if value != start.get(name)}
     for name in changed:

@@ -4,9 +4,10 @@ That memory grows with the history, so it is kept in Parquet tables partitioned
 the executors' state stores. A batch appends to them and reads only the months that it concerns.
 """
 
-from functools import reduce
+from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,9 +17,8 @@ from reachline.model.feeds import KEY
 from reachline.operators.frames import aggregate, union_all
 from reachline.operators.skew import HotKeys, salted_join
 from reachline.sources.warehouse import Transaction, Warehouse
-from reachline.streaming.sink import kept, start_stream
+from reachline.streaming.sink import start_stream
 from reachline.transforms.messages import MESSAGE
-from reachline.transforms.silver import HAS_KEY
 
 _ENGAGEMENT_EVENTS = "state.engagement_events"
 _DELIVERY_EVENTS = "state.delivery_events"
@@ -48,48 +48,41 @@ def start_send_bounce_match(
     sends: DataFrame,
     bounces: DataFrame,
     every: str | None = None,
-    within_hours: int = 72,
+    within: timedelta = timedelta(hours=72),
 ) -> StreamingQuery:
     """Store each pair of a send and a bounce of the same message that followed it in time."""
-    if not 0 < within_hours <= 28 * 24:
-        raise ValueError("a bounce is looked for up to 28 days after its send")
-
-    def match(changes: Transaction, batch: DataFrame) -> None:
-        _match_bounces(changes, batch, within_hours * 3600)
-
     events = sends.selectExpr(*MESSAGE, "event_date", "false AS is_bounce").union(
         bounces.selectExpr(*MESSAGE, "event_date", "true AS is_bounce")
     )
-    return start_stream(_with_month(events.dropna()), warehouse, tables.SEND_BOUNCE_PAIRS, match, every)
+    complete = _with_month(events.dropna())
+    match = partial(_match_bounces, within=within)
+    return start_stream(complete, warehouse, tables.SEND_BOUNCE_PAIRS, match, every)
 
 
 def _count_engagement(changes: Transaction, batch: DataFrame) -> None:
-    with kept(aggregate(batch, batch.columns, delivered_rows="count(*)")) as delivered:
-        seen = changes.read(_ENGAGEMENT_EVENTS, batch.schema).where(_in_months_of(delivered))
-        same = reduce(Column.__and__, (delivered[c].eqNullSafe(seen[c]) for c in batch.columns))
-        unseen = delivered.join(seen, same, "left_anti").drop("delivered_rows")
-        new_events = _remember(changes, _ENGAGEMENT_EVENTS, unseen)
-
-        def people(events: DataFrame) -> DataFrame:
-            return events.where(HAS_KEY).select(*_DAY, KEY).distinct()
-
-        new_people = people(new_events).join(people(seen), [*_DAY, KEY], "left_anti")
-        increments = union_all(
-            [
-                delivered.selectExpr(*_DAY, "delivered_rows"),
-                new_events.selectExpr(*_DAY, "1L AS distinct_events"),
-                new_people.selectExpr(*_DAY, "1L AS hcps"),
-            ]
-        )
-        stored = changes.read(tables.DAILY_ENGAGEMENT, increments.schema)
-        sums = {name: f"coalesce(sum({name}), 0)" for name in increments.columns[len(_DAY) :]}
-        changes.replace(tables.DAILY_ENGAGEMENT, aggregate(stored.union(increments), _DAY, **sums))
+    """Count the days that the batch has rows for again, and leave the other days as they are."""
+    new = changes.append(_ENGAGEMENT_EVENTS, batch, partition_by=_MONTH)
+    days = _days_of(new)
+    is_touched = F.expr(_date_in("event_day", days))
+    rows = changes.read(_ENGAGEMENT_EVENTS).where(_in_months_of(days)).where(is_touched)
+    events = aggregate(rows, [*_DAY, *MESSAGE, "event_date", "link_name"], copies="count(*)")
+    counts = aggregate(
+        events,
+        _DAY,
+        delivered_rows="sum(copies)",
+        distinct_events="count(*)",
+        hcps=f"count(DISTINCT {KEY})",
+    )
+    standing = changes.read(tables.DAILY_ENGAGEMENT, counts.schema).where(~is_touched)
+    changes.replace(tables.DAILY_ENGAGEMENT, counts.union(standing))
 
 
-def _match_bounces(changes: Transaction, batch: DataFrame, within_seconds: int) -> None:
+def _match_bounces(changes: Transaction, batch: DataFrame, within: timedelta) -> None:
+    """Pair the batch's events with each other and with the stored ones that are near in time."""
     history = changes.read(_DELIVERY_EVENTS, batch.schema)
-    new = _remember(changes, _DELIVERY_EVENTS, batch.distinct())
-    old = history.where(_in_months_of(new, neighbours=1))
+    new = changes.append(_DELIVERY_EVENTS, batch, partition_by=_MONTH)
+    old = history.where(_in_months_of(_days_of(new, margin=within.days + 1)))
+    within_seconds = int(within.total_seconds())
 
     # Time is cut into periods as long as the limit. A bounce's send lies in its own period or the
     # one before, so a busy message's events are compared with their neighbours and no further.
@@ -102,9 +95,9 @@ def _match_bounces(changes: Transaction, batch: DataFrame, within_seconds: int)
         )
 
     def bounces(events: DataFrame) -> DataFrame:
-        return events.where("is_bounce").selectExpr(
-            *MESSAGE, "event_date AS bounced_at", f"explode(array({period}, {period} - 1)) AS period"
-        )
+        periods = f"explode(array({period}, {period} - 1)) AS period"
+        once = events.where("is_bounce").distinct()
+        return once.selectExpr(*MESSAGE, "event_date AS bounced_at", periods)
 
     hot = HotKeys.of(sends(old.union(new)), on)
     candidates = salted_join(sends(new), bounces(old.union(new)), on, hot=hot).union(
@@ -123,16 +116,20 @@ def _with_month(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", f"{month_of('event_date')} AS {_MONTH}")
 
 
-def _in_months_of(events: DataFrame, neighbours: int = 0) -> Column:
-    """A partition filter for the calendar months of ``events``, and so many on either side."""
-    months = (
-        events.select(_MONTH)
+def _days_of(events: DataFrame, margin: int = 0) -> set[str]:
+    """The calendar days of ``events``, and ``margin`` days on either side of each."""
+    days = (
+        events.selectExpr("date(event_date) AS day")
         .distinct()
-        .selectExpr(_MONTH, f"explode(sequence(-{neighbours}, {neighbours})) AS shift")
-        .selectExpr(f"string(add_months({_MONTH}, shift))")
+        .selectExpr(f"explode(sequence(day - {margin}, day + {margin})) AS nearby")
     )
-    return F.col(_MONTH).cast("string").isin(sorted({row[0] for row in months.collect()}))
+    return {row[0] for row in days.selectExpr("string(nearby)").collect()}
+
+
+def _in_months_of(days: set[str]) -> str:
+    return _date_in(_MONTH, {f"{day.rpartition('-')[0]}-01" for day in days})
 
 
-def _remember(changes: Transaction, table: str, events: DataFrame) -> DataFrame:
-    return changes.append(table, events.hint("rebalance", _MONTH), partition_by=_MONTH)
+def _date_in(column: str, days: set[str]) -> str:
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return f"{column} IN ({listed})" if days else "false"

@@ -10,26 +10,37 @@ whole fact: subscribers keep the number they got on arrival, and equal fact rows
 with their count.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reachline.jobs import dimensions
-from reachline.model import tables
-from reachline.model.feeds import KEY
+from reachline.model import feeds, tables
+from reachline.model.feeds import KEY, Feed
 from reachline.model.rules import RULES, EligibilityRules
+from reachline.operators.actions import side_by_side
 from reachline.operators.frames import aggregate, greatest_rows, union_all
 from reachline.operators.numbering import number_rows
+from reachline.operators.skew import repeat_rows
 from reachline.sources.raw import RawTables
-from reachline.sources.warehouse import Transaction, Warehouse, in_parallel
-from reachline.streaming.sink import TouchedBuckets, kept, start_stream
+from reachline.sources.scratch import materialize
+from reachline.sources.warehouse import Transaction, Warehouse
+from reachline.streaming.sink import TouchedBuckets, start_stream
 from reachline.transforms import silver, star
-from reachline.transforms.funnel import Funnel, with_status_flags
+from reachline.transforms.funnel import Funnel
+from reachline.transforms.outcomes import EVENT_TALLIES
 from reachline.transforms.silver import CONTACT_RANKING, HAS_KEY, PROFILE_RANKING
 
 _PROFILES = "state.funnel_profiles"
 _CONTACTS = "state.funnel_contacts"
 _TALLIES = "state.funnel_tallies"
 
+# The feeds of which the funnel needs only a number of rows per key, or per key and status.
+_STATUS_COLUMNS = {feeds.MEMBERSHIPS: "list_status", feeds.JOURNEYS: "journey_status"}
+_TALLIED_FEEDS = (*_STATUS_COLUMNS, *EVENT_TALLIES.values())
+_TALLY = (KEY, "feed", "status")
+
 _DIMENSION_SCHEMA = ", ".join(
     ["subscriber_sk bigint", *(f"{name} string" for name in star.SUBSCRIBER_COLUMNS)]
 )
@@ -39,72 +50,66 @@ def start_funnel_refresh(
     warehouse: Warehouse, raw: RawTables, every: str | None = None, rules: EligibilityRules = RULES
 ) -> StreamingQuery:
     """Publish the subscriber dimension and the fact together after each batch of streaming rows."""
+
+    def tallied(feed: Feed) -> DataFrame:
+        status = f"string({_STATUS_COLUMNS.get(feed, 'NULL')}) AS status"
+        return raw[feed].selectExpr(KEY, f"'{feed.table}' AS feed", status)
+
     rows = union_all(
         [
+            *map(tallied, _TALLIED_FEEDS),
             raw.profiles.selectExpr(KEY, f"struct({', '.join(PROFILE_RANKING)}) AS profile"),
             raw.contacts.selectExpr(KEY, f"struct({', '.join(CONTACT_RANKING)}) AS contact"),
-            raw.memberships.selectExpr(KEY, "'membership' AS tally", "list_status AS status"),
-            raw.journeys.selectExpr(KEY, "'journey' AS tally", "journey_status AS status"),
-            raw.sends.selectExpr(KEY, "'attempt' AS tally"),
-            silver.response_events(raw).selectExpr(KEY, "'response' AS tally", "event_type AS status"),
         ]
     )
-
-    def refresh(changes: Transaction, batch: DataFrame) -> None:
-        with kept(batch):
-            _refresh(changes, batch, rules)
-
-    return start_stream(rows, warehouse, "funnel_refresh", refresh, every)
+    return start_stream(rows, warehouse, "funnel_refresh", partial(_refresh, rules=rules), every)
 
 
 def _refresh(changes: Transaction, batch: DataFrame, rules: EligibilityRules) -> None:
-    buckets = TouchedBuckets(changes, batch, KEY)
-    new_profiles = batch.where("profile IS NOT NULL").selectExpr(KEY, "profile.*")
-    state = _merged_state(buckets, batch, new_profiles)
-    profiles, contacts, tallies = in_parallel(
-        changes.spark, lambda table: buckets.replace(table, state[table]), state
-    )
-    unseeded = [table for table in dimensions.SEEDS if table not in changes]
-    in_parallel(changes.spark, lambda table: dimensions.seed(changes, table), unseeded)
-
-    # Profiles without a key never change, so only this batch's need a place in the dimension.
-    unplaced = profiles.where(HAS_KEY).union(new_profiles.where(f"NOT {HAS_KEY}"))
-    members = _members(changes, buckets, silver.current_subscriber(unplaced, contacts))
-    subscribers = buckets.replace(tables.DIM_SUBSCRIBER, members)
-
-    def tally(name: str, status_column: str) -> DataFrame:
-        return tallies.where(f"tally = '{name}'").withColumnRenamed("status", status_column)
-
-    funnel = Funnel(
-        silver.current_profiles(profiles),
-        tally("membership", "list_status"),
-        tally("journey", "journey_status"),
-        tally("attempt", "status"),
-        tally("response", "event_type"),
-        rules,
+    arrived = materialize(aggregate(batch, batch.columns, row_count="count(*)"))
+    buckets = TouchedBuckets(changes, arrived, KEY)
+    new_profiles = arrived.where("profile IS NOT NULL").selectExpr(KEY, "profile.*", "row_count")
+    new_keyless = repeat_rows(new_profiles.where(f"{KEY} IS NULL"))
+    profiles, contacts, tallies, *_ = side_by_side(
+        changes.spark,
+        partial(_merge_profiles, buckets, new_profiles.drop("row_count"), new_keyless),
+        partial(_merge_contacts, buckets, arrived),
+        partial(_merge_tallies, buckets, arrived),
+        *(partial(dimensions.seed, changes, t) for t in dimensions.SEEDS if t not in changes),
     )
-    fact = star.fact_counts(funnel.compact_counts(), subscribers, changes.read(tables.DIM_BU_BRAND))
-    buckets.replace(tables.FACT, with_status_flags(fact))
 
+    def update_dimension() -> DataFrame:
+        # Profiles without a key never change, so only this batch's need a place in the dimension.
+        keyed, keyless = silver.conformed(profiles.where(HAS_KEY)), silver.conformed(new_keyless)
+        members = _members(changes, buckets, silver.with_status(keyed, keyless, contacts))
+        return buckets.replace(tables.DIM_SUBSCRIBER, members)
 
-def _merged_state(
-    buckets: TouchedBuckets, batch: DataFrame, new_profiles: DataFrame
-) -> dict[str, DataFrame]:
-    def with_stored(table: str, new_rows: DataFrame) -> DataFrame:
-        return buckets.read(table, new_rows.schema).unionByName(new_rows)
+    def rows_of(feed: Feed) -> DataFrame:
+        own = tallies.where(f"feed = '{feed.table}'")
+        return own.withColumnRenamed("status", _STATUS_COLUMNS.get(feed, "status"))
 
-    profiles = with_stored(_PROFILES, new_profiles)
-    contacts = with_stored(_CONTACTS, batch.where("contact IS NOT NULL").selectExpr(KEY, "contact.*"))
-    tallied = [KEY, "tally", "status"]
-    tallies = with_stored(
-        _TALLIES, batch.where("tally IS NOT NULL").selectExpr(*tallied, "1L AS row_count")
-    )
-    current = greatest_rows(profiles.where(HAS_KEY), [KEY], PROFILE_RANKING)
-    return {
-        _PROFILES: current.union(profiles.where(f"NOT {HAS_KEY}")),
-        _CONTACTS: greatest_rows(contacts.where(HAS_KEY), [KEY], CONTACT_RANKING),
-        _TALLIES: aggregate(tallies, tallied, row_count="sum(row_count)"),
-    }
+    funnel = Funnel.from_current(silver.conformed(profiles), RawTables(rows_of), rules, "row_count")
+    subscribers, counts = side_by_side(changes.spark, update_dimension, funnel.counts)
+    bu_brands = changes.read(tables.DIM_BU_BRAND)
+    buckets.replace(tables.FACT, star.compact_fact(counts, subscribers, bu_brands))
+
+
+def _merge_profiles(buckets: TouchedBuckets, new: DataFrame, new_keyless: DataFrame) -> DataFrame:
+    stored = buckets.read(_PROFILES, new.schema)
+    current = greatest_rows(stored.union(new).where(HAS_KEY), [KEY], PROFILE_RANKING)
+    return buckets.replace(_PROFILES, union_all([current, stored.where(f"{KEY} IS NULL"), new_keyless]))
+
+
+def _merge_contacts(buckets: TouchedBuckets, arrived: DataFrame) -> DataFrame:
+    new = arrived.where(f"contact IS NOT NULL AND {HAS_KEY}").selectExpr(KEY, "contact.*")
+    rows = buckets.read(_CONTACTS, new.schema).union(new)
+    return buckets.replace(_CONTACTS, greatest_rows(rows, [KEY], CONTACT_RANKING))
+
+
+def _merge_tallies(buckets: TouchedBuckets, arrived: DataFrame) -> DataFrame:
+    new = arrived.where("feed IS NOT NULL").selectExpr(*_TALLY, "row_count")
+    rows = buckets.read(_TALLIES, new.schema).union(new)
+    return buckets.replace(_TALLIES, aggregate(rows, _TALLY, row_count="sum(row_count)"))
 
 
 def _members(changes: Transaction, buckets: TouchedBuckets, current: DataFrame) -> DataFrame:
@@ -117,11 +122,12 @@ def _members(changes: Transaction, buckets: TouchedBuckets, current: DataFrame)
     can_change = f"{star.IS_KNOWN} AND {HAS_KEY}"
     numbers = stored.where(can_change).selectExpr(KEY, "subscriber_sk")
     attributes = current.selectExpr(*star.SUBSCRIBER_COLUMNS)
-    newcomers = attributes.join(numbers, KEY, "left_anti")
+    keyed, keyless = attributes.where(HAS_KEY), attributes.where(f"{KEY} IS NULL")
+    newcomers = keyed.join(numbers, KEY, "left_anti").union(keyless)
     return union_all(
         [
             stored.where(f"NOT ({can_change})"),
-            attributes.join(numbers, KEY),
+            keyed.join(numbers, KEY),
             number_rows(newcomers, star.SUBSCRIBER_COLUMNS, "subscriber_sk", start),
         ]
     )

@@ -6,8 +6,7 @@ same transaction as its effects, and a batch whose number is already there is sk
 No job here sets a watermark: rows may arrive months late and must still count.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,15 +59,6 @@ def start_stream(
     )
 
 
-@contextmanager
-def kept(batch: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch that is read several times. Lost blocks are recomputed from the source."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 class TouchedBuckets:
     """The part of the keyed tables that one batch concerns.
 
@@ -92,7 +82,13 @@ class TouchedBuckets:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the contents of these buckets. Returns them as stored."""
-        placed = rows.repartition(self._count, self._key).selectExpr("*", self._bucket)
+        # One task writes each bucket. Rows without a key can be many, so they are shared out.
+        writer = F.expr(f"coalesce({self._key}, string(_origin))")
+        placed = (
+            rows.selectExpr("*", self._bucket, "spark_partition_id() AS _origin")
+            .repartition(self._count, writer)
+            .drop("_origin")
+        )
         return self._changes.replace_partitions(table, placed, BUCKET, self._touched).drop(BUCKET)
 
 

@@ -16,7 +16,7 @@ from reachline.model.rules import RULES, EligibilityRules
 from reachline.operators.frames import aggregate
 from reachline.sources.warehouse import Warehouse
 from reachline.streaming.sink import start_stream, upsert
-from reachline.transforms.funnel import IS_ELIGIBLE, with_verdict
+from reachline.transforms.outcomes import IS_ELIGIBLE, with_verdict
 from reachline.transforms.silver import HAS_KEY, keyed_profiles
 
 

@@ -7,253 +7,129 @@ join, and pairing memberships with journeys is a multiplication. Reports add the
 outputs that must show every row expand them, as their last step.
 """
 
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from reachline.functions.statuses import IS_EXCLUDED, IS_FAILED, IS_PASSED
-from reachline.model import tables
 from reachline.model.checkpoints import Checkpoint, Reason
 from reachline.model.feeds import KEY
 from reachline.model.rules import RULES, EligibilityRules
 from reachline.operators.frames import aggregate, union_all
 from reachline.operators.skew import repeat_rows
 from reachline.sources.raw import RawTables
-from reachline.sources.warehouse import Snapshot
-from reachline.transforms import silver
+from reachline.transforms import outcomes, silver
+from reachline.transforms.outcomes import EVENT_TALLIES, READY_ROWS, Outcome
 from reachline.transforms.silver import HAS_KEY
 
-ALL_CHECKPOINTS = tuple(Checkpoint)
 OUTCOME_COLUMNS = ("checkpoint_key", "reason_key", "event_status")
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """One way to leave a checkpoint. ``rows`` is SQL for how many such rows a tally stands for."""
-
-    checkpoint: Checkpoint
-    status: str
-    rows: str
-    reason: Reason | str = Reason.NONE
-
-    @property
-    def struct(self) -> str:
-        return (
-            f"struct({self.checkpoint}L AS checkpoint_key, bigint({self.reason}) AS reason_key,"
-            f" '{self.status}' AS event_status, bigint({self.rows}) AS row_count)"
-        )
-
-
-IS_ELIGIBLE = f"cleared = {Checkpoint.TIER}"
-
-# An eligible HCP is ready once per list that does not suppress them, or once if they are on none.
-READY_ROWS = f"CASE WHEN NOT {IS_ELIGIBLE} THEN 0 WHEN lists = 0 THEN 1 ELSE lists - held_rows END"
-
-# Without a key a profile can be judged on consent, but cannot be followed any further.
-KEYLESS_OUTCOMES = (
-    Outcome(Checkpoint.ENTRY, "ENTERED", f"cleared >= {Checkpoint.ENTRY}"),
-    Outcome(Checkpoint.CONSENT, "EXCLUDED", f"cleared = {Checkpoint.ENTRY}", "exclusion_reason"),
-    Outcome(Checkpoint.CONSENT, "PASSED", f"cleared >= {Checkpoint.CONSENT}"),
-)
-AUDIENCE_OUTCOMES = (
-    *KEYLESS_OUTCOMES,
-    Outcome(Checkpoint.SPECIALTY, "EXCLUDED", f"cleared = {Checkpoint.CONSENT}", Reason.SPECIALTY),
-    Outcome(Checkpoint.SPECIALTY, "PASSED", f"cleared >= {Checkpoint.SPECIALTY}"),
-    Outcome(Checkpoint.TIER, "EXCLUDED", f"cleared = {Checkpoint.SPECIALTY}", Reason.TIER),
-    Outcome(Checkpoint.TIER, "PASSED", IS_ELIGIBLE),
-    Outcome(Checkpoint.SUPPRESSION, "EXCLUDED", f"if({IS_ELIGIBLE}, held_rows, 0)", Reason.SUPPRESSED),
-    Outcome(Checkpoint.SUPPRESSION, "PASSED", READY_ROWS),
-)
-
-# From here on the funnel records what happened, whether or not the filters allowed it.
-DELIVERY_OUTCOMES = (
-    Outcome(Checkpoint.ATTEMPT, "SENT", "sends > 0"),
-    Outcome(Checkpoint.CONTACT, "REACHED", "if(bounces > 0, 0, sends)"),
-)
-RESPONSE_CHECKPOINT = f"if(event_type = 'FAILED', {Checkpoint.CONTACT}L, {Checkpoint.ENGAGEMENT}L)"
-_RESPONSE_REASON = (
-    f"CASE event_type WHEN 'FAILED' THEN {Reason.BOUNCED}L"
-    f" WHEN 'OPTED_OUT' THEN {Reason.OPTED_OUT}L ELSE {Reason.NONE}L END"
-)
-
-
-def with_verdict(profiles: DataFrame, rules: EligibilityRules = RULES) -> DataFrame:
-    """Judge conformed profiles by the three filters that need nothing else.
-
-    Adds ``cleared``, the last checkpoint up to the tier filter that a profile passes, and
-    ``exclusion_reason`` for the one after. Missing consent excludes without giving a reason.
-    """
-    tested = profiles.withColumns(
-        {
-            "_consents": F.col("consent_status").isin(*rules.accepted_consents),
-            "_approved": F.col("specialty").isin(*rules.approved_specialties),
-            "_barred": F.col("hcp_tier").isin(*rules.barred_tiers),
-        }
-    )
-    stops = (
-        ("consent_status IS NOT NULL AND NOT _consents", Checkpoint.ENTRY, Reason.NO_CONSENT),
-        ("do_not_contact_flag", Checkpoint.ENTRY, Reason.DO_NOT_CONTACT),
-        ("consent_status IS NULL", Checkpoint.ENTRY, Reason.NONE),
-        ("_approved IS NOT TRUE", Checkpoint.CONSENT, Reason.SPECIALTY),
-        ("_barred", Checkpoint.SPECIALTY, Reason.TIER),
-    )
-    cleared = " ".join(f"WHEN {test} THEN {checkpoint}L" for test, checkpoint, _ in stops)
-    reasons = " ".join(f"WHEN {test} THEN {reason}L" for test, _, reason in stops)
-    return tested.selectExpr(
-        "* EXCEPT (_consents, _approved, _barred)",
-        f"CASE {cleared} ELSE {Checkpoint.TIER}L END AS cleared",
-        f"CASE {reasons} ELSE {Reason.NONE}L END AS exclusion_reason",
-    )
-
-
-def is_held(rules: EligibilityRules = RULES) -> Column:
-    """Whether a list membership suppresses its HCP; null for a null status, which does not."""
-    return F.col("list_status").isin(*rules.suppressing_statuses)
-
-
-def audience(
-    profiles: DataFrame, memberships: DataFrame, rules: EligibilityRules = RULES
-) -> DataFrame:
-    """Each key's current profile with its verdict, its ``lists`` and the ``held_rows`` among them.
-
-    ``memberships`` are counted rows.
-    """
-    tallies = aggregate(
-        memberships.withColumn("held", is_held(rules)),
-        [KEY],
-        all_rows="sum(row_count)",
-        held="sum(row_count) FILTER (WHERE held)",
-    )
-    return (
-        with_verdict(profiles.where(HAS_KEY), rules)
-        .join(tallies, KEY, "left")
-        .selectExpr(
-            "* EXCEPT (all_rows, held)",
-            "coalesce(all_rows, 0) AS lists",
-            "coalesce(held, 0) AS held_rows",
-        )
-    )
-
-
-def counted(rows: DataFrame) -> DataFrame:
-    """Plain rows as counts of one."""
-    return rows.selectExpr("*", "1L AS row_count")
-
-
-def with_status_flags(rows: DataFrame) -> DataFrame:
-    """Add the three flags of the fact. At most one is set."""
-    return rows.selectExpr(
-        "*",
-        f"{IS_PASSED} AS passed_flag",
-        f"{IS_EXCLUDED} AS excluded_flag",
-        f"{IS_FAILED} AS failed_flag",
-    )
-
-
 @dataclass(frozen=True)
 class Funnel:
-    """The funnel over current ``profiles`` and the counted rows of four Silver tables.
+    """The funnel over current, conformed profiles, with and without a key, and the other ``feeds``.
 
-    ``responses`` are the outreach events other than REACHED, which the funnel works out itself.
-    Every method takes the checkpoints that are wanted and reads only what those need.
+    Of those feeds it reads only the key and the list and journey statuses. ``weight`` is SQL for
+    the number of rows that each of their rows stands for.
     """
 
     profiles: DataFrame
-    memberships: DataFrame
-    journeys: DataFrame
-    attempts: DataFrame
-    responses: DataFrame
+    keyless_profiles: DataFrame
+    feeds: RawTables
     rules: EligibilityRules = RULES
+    weight: str = "1L"
+    checkpoints: tuple[Checkpoint, ...] = tuple(Checkpoint)
+    reasons: tuple[Reason, ...] = tuple(Reason)
 
     @classmethod
     def from_raw(cls, raw: RawTables, rules: EligibilityRules = RULES) -> "Funnel":
-        return cls(
-            silver.current_profiles(raw.profiles),
-            counted(raw.memberships),
-            counted(raw.journeys),
-            counted(raw.sends),
-            counted(silver.response_events(raw)),
-            rules,
-        )
+        profiles = raw.profiles
+        return cls(silver.keyed_profiles(profiles), silver.keyless_profiles(profiles), raw, rules)
 
     @classmethod
-    def from_silver(cls, stored: Snapshot, rules: EligibilityRules = RULES) -> "Funnel":
-        return cls(
-            stored.read(tables.CURRENT_SUBSCRIBER),
-            counted(stored.read(tables.SUPPRESSION_STATE)),
-            counted(stored.read(tables.JOURNEY_STATUS)),
-            counted(stored.read(tables.OUTREACH_ATTEMPT)),
-            counted(stored.read(tables.OUTREACH_EVENT).where("event_type != 'REACHED'")),
-            rules,
-        )
+    def from_current(
+        cls, current: DataFrame, feeds: RawTables, rules: EligibilityRules, weight: str = "1L"
+    ) -> "Funnel":
+        """The funnel of an audience that is already conformed and de-duplicated."""
+        return cls(current.where(HAS_KEY), current.where(f"{KEY} IS NULL"), feeds, rules, weight)
 
-    @cached_property
-    def audience(self) -> DataFrame:
-        return audience(self.profiles, self.memberships, self.rules)
+    def at(self, *checkpoints: Checkpoint) -> "Funnel":
+        """Only these checkpoints. Feeds that they do not need are not read."""
+        return replace(self, checkpoints=checkpoints)
+
+    def lost_for(self, *reasons: Reason) -> "Funnel":
+        """Only the rows with these reasons. Feeds that they do not need are not read."""
+        return replace(self, reasons=reasons)
 
-    def counts(self, only: Collection[Checkpoint] = ALL_CHECKPOINTS) -> DataFrame:
-        """Counts for adding up. Responses come row by row, which saves them a shuffle."""
-        return union_all([*self._tallied(only), *self._row_by_row(only)])
+    def counts(self) -> DataFrame:
+        """One row per key and outcome, partitioned by key."""
+        return self._counts(engagement_by=KEY)
 
-    def compact_counts(self, only: Collection[Checkpoint] = ALL_CHECKPOINTS) -> DataFrame:
-        """Counts for joining on the key: one row per key and outcome."""
-        parts = list(self._tallied(only))
-        if loose := list(self._row_by_row(only)):
-            by = [KEY, *OUTCOME_COLUMNS]
-            parts.append(aggregate(union_all(loose), by, row_count="sum(row_count)"))
-        return union_all(parts)
+    def totals(self) -> DataFrame:
+        """Counts without their key, for adding up. Opens and clicks then need no shuffle."""
+        return self._counts(engagement_by=f"string(NULL) AS {KEY}").drop(KEY)
 
-    def rows(self, only: Collection[Checkpoint] = ALL_CHECKPOINTS) -> DataFrame:
+    def rows(self) -> DataFrame:
         """Every checkpoint row, repeats included."""
-        return repeat_rows(self.compact_counts(only))
+        return repeat_rows(self.counts())
 
-    def _tallied(self, only: Collection[Checkpoint]) -> Iterable[DataFrame]:
-        if outcomes := wanted(AUDIENCE_OUTCOMES, only):
-            yield _unfold(self.audience, outcomes)
-        if Checkpoint.JOURNEY in only:
-            yield self._journey_counts()
-        if outcomes := wanted(DELIVERY_OUTCOMES, only):
-            yield _unfold(self._deliveries(), outcomes)
+    @cached_property
+    def audience(self) -> DataFrame:
+        """Each key's profile with its verdict, its ``lists`` and the ``held_rows`` among them."""
+        lists = aggregate(
+            self.feeds.memberships.withColumn("is_held", outcomes.is_held(self.rules)),
+            [KEY],
+            listed=f"sum({self.weight})",
+            held=f"sum({self.weight}) FILTER (WHERE is_held)",
+        )
+        judged = outcomes.with_verdict(self.profiles, self.rules)
+        return _join_by_key(judged, lists, "left").selectExpr(
+            "* EXCEPT (listed, held)",
+            "coalesce(listed, 0) AS lists",
+            "coalesce(held, 0) AS held_rows",
+        )
 
-    def _row_by_row(self, only: Collection[Checkpoint]) -> Iterable[DataFrame]:
-        if outcomes := wanted(KEYLESS_OUTCOMES, only):
-            yield _unfold(with_verdict(self.profiles.where(f"{KEY} IS NULL"), self.rules), outcomes)
-        if late := [str(c) for c in only if c >= Checkpoint.CONTACT]:
-            yield self.responses.selectExpr(
-                KEY,
-                f"{RESPONSE_CHECKPOINT} AS checkpoint_key",
-                f"{_RESPONSE_REASON} AS reason_key",
-                "event_type AS event_status",
-                "row_count",
-            ).where(f"checkpoint_key IN ({', '.join(late)})")
+    def _counts(self, engagement_by: str) -> DataFrame:
+        parts = []
+        if chosen := self._chosen(outcomes.AUDIENCE):
+            parts.append(outcomes.unfold(self.audience, [KEY], chosen))
+        if chosen := self._chosen(outcomes.KEYLESS):
+            judged = outcomes.with_verdict(self.keyless_profiles, self.rules)
+            parts.append(outcomes.add_up(judged, [KEY], chosen))
+        if Checkpoint.JOURNEY in self.checkpoints and Reason.NONE in self.reasons:
+            parts.append(self._journey_counts())
+        for offered, by in ((outcomes.DELIVERY, KEY), (outcomes.ENGAGEMENT, engagement_by)):
+            if chosen := self._chosen(offered):
+                parts.append(outcomes.unfold(self._event_tallies(chosen, by), [KEY], chosen))
+        return union_all(parts).where("row_count > 0")
+
+    def _chosen(self, offered: Iterable[Outcome]) -> list[Outcome]:
+        return [o for o in offered if o.checkpoint in self.checkpoints and o.reason in self.reasons]
 
     def _journey_counts(self) -> DataFrame:
-        ready = self.audience.selectExpr(KEY, f"{READY_ROWS} AS ready_rows").where("ready_rows > 0")
-        entries = aggregate(self.journeys, [KEY, "journey_status"], entries="sum(row_count)")
-        return ready.join(entries, KEY).selectExpr(
+        """Each journey entry once per ready row, with the journey's own text as its status."""
+        by = [KEY, "journey_status"]
+        entries = aggregate(self.feeds.journeys, by, entries=f"sum({self.weight})")
+        return _join_by_key(self.audience, entries, "inner").selectExpr(
             KEY,
             f"{Checkpoint.JOURNEY}L AS checkpoint_key",
             f"{Reason.NONE}L AS reason_key",
             "journey_status AS event_status",
-            "ready_rows * entries AS row_count",
+            f"{READY_ROWS} * entries AS row_count",
         )
 
-    def _deliveries(self) -> DataFrame:
-        sends = self.attempts.selectExpr(KEY, "row_count AS sends", "0L AS bounces")
-        bounces = self.responses.where(f"event_type = 'FAILED' AND {HAS_KEY}").selectExpr(
-            KEY, "0L AS sends", "row_count AS bounces"
+    def _event_tallies(self, chosen: Iterable[Outcome], by: str) -> DataFrame:
+        needed = sorted({tally for outcome in chosen for tally in outcome.needs})
+        events = union_all(
+            self.feeds[EVENT_TALLIES[own]].selectExpr(
+                KEY, *(f"{self.weight if tally == own else '0L'} AS {tally}" for tally in needed)
+            )
+            for own in needed
         )
-        return aggregate(sends.union(bounces), [KEY], sends="sum(sends)", bounces="sum(bounces)")
-
-
-def wanted(outcomes: Iterable[Outcome], only: Collection[Checkpoint]) -> list[Outcome]:
-    """The outcomes that belong to some checkpoints."""
-    return [outcome for outcome in outcomes if outcome.checkpoint in only]
+        return aggregate(events, [by], **{tally: f"sum({tally})" for tally in needed})
 
 
-def _unfold(tallies: DataFrame, outcomes: Iterable[Outcome]) -> DataFrame:
-    structs = ", ".join(outcome.struct for outcome in outcomes)
-    return tallies.selectExpr(KEY, f"inline(array({structs}))").where("row_count > 0")
+def _join_by_key(people: DataFrame, tallies: DataFrame, how: str) -> DataFrame:
+    # Both sides grow with the audience, and a merge join leaves the result partitioned by key.
+    return people.join(tallies.hint("merge"), KEY, how)

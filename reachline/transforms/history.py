@@ -1,11 +1,10 @@
 """The audience and the funnel as they stood at earlier times, judged by what had been loaded."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
 from reachline.functions.statuses import IS_EXCLUDED, IS_FAILED, IS_LOST
-from reachline.model import feeds
 from reachline.model.checkpoints import Checkpoint
 from reachline.model.feeds import KEY
 from reachline.model.rules import RULES, EligibilityRules
@@ -13,23 +12,16 @@ from reachline.operators.frames import aggregate, union_all
 from reachline.operators.skew import HotKeys
 from reachline.operators.timeline import Timeline, following, last_known, previous, running_total
 from reachline.sources.raw import RawTables
-from reachline.transforms import funnel, silver
-from reachline.transforms.funnel import ALL_CHECKPOINTS, Outcome, wanted
-from reachline.transforms.silver import HAS_KEY
+from reachline.transforms import outcomes, silver
+from reachline.transforms.outcomes import EVENT_TALLIES, READY_ROWS, Outcome
 
 TRACKED = ("specialty", "hcp_tier", "consent_status", "do_not_contact_flag")
 
 # Journey statuses are free text. Over time only their effect on the counts is followed.
 _JOURNEY_OUTCOMES = (
-    Outcome(Checkpoint.JOURNEY, "EXCLUDED", f"{funnel.READY_ROWS} * journeys_excluded"),
-    Outcome(Checkpoint.JOURNEY, "FAILED", f"{funnel.READY_ROWS} * journeys_failed"),
-    Outcome(Checkpoint.JOURNEY, "ENTERED", f"{funnel.READY_ROWS} * journeys_kept"),
-)
-_RESPONSES = (
-    (feeds.BOUNCES, Outcome(Checkpoint.CONTACT, "FAILED", "1")),
-    (feeds.OPT_OUTS, Outcome(Checkpoint.ENGAGEMENT, "OPTED_OUT", "1")),
-    (feeds.OPENS, Outcome(Checkpoint.ENGAGEMENT, "OPENED", "1")),
-    (feeds.CLICKS, Outcome(Checkpoint.ENGAGEMENT, "CLICKED", "1")),
+    Outcome(Checkpoint.JOURNEY, "EXCLUDED", f"{READY_ROWS} * journeys_excluded"),
+    Outcome(Checkpoint.JOURNEY, "FAILED", f"{READY_ROWS} * journeys_failed"),
+    Outcome(Checkpoint.JOURNEY, "ENTERED", f"{READY_ROWS} * journeys_kept"),
 )
 
 
@@ -62,7 +54,7 @@ def subscriber_history(profiles: DataFrame) -> DataFrame:
 def funnel_changes(
     raw: RawTables,
     period: str = "load_timestamp",
-    only: Collection[Checkpoint] = ALL_CHECKPOINTS,
+    only: Collection[Checkpoint] = tuple(Checkpoint),
     rules: EligibilityRules = RULES,
     hot: HotKeys | None = None,
 ) -> DataFrame:
@@ -73,23 +65,22 @@ def funnel_changes(
     followed through its own loads, and every state of a key adds its rows when it begins and takes
     them back when the next begins. Every period with a load appears, even if it moved nothing.
     """
+
+    def chosen(offered: Iterable[Outcome]) -> list[Outcome]:
+        return [outcome for outcome in offered if outcome.checkpoint in only]
+
     loads = RawTables(lambda feed: raw[feed].selectExpr("*", f"{period} AS period"))
-    outcomes = (*funnel.AUDIENCE_OUTCOMES, *_JOURNEY_OUTCOMES, *funnel.DELIVERY_OUTCOMES)
-    keyless = funnel.with_verdict(silver.keyless_profiles(raw.profiles), rules)
-    never_replaced = "CAST(NULL AS void) AS until"
-    sources = [
-        (_key_states(loads, only, rules, hot), outcomes),
-        (keyless.selectExpr("*", f"{period} AS period", never_replaced), funnel.KEYLESS_OUTCOMES),
-        *(
-            (loads[feed].selectExpr("period", never_replaced), [outcome])
-            for feed, outcome in _RESPONSES
-            if outcome.checkpoint in only
-        ),
-    ]
-    spans = union_all(
-        _spans(states, chosen) for states, offered in sources if (chosen := wanted(offered, only))
-    )
-    signed = spans.selectExpr(
+    revocable = chosen((*outcomes.AUDIENCE, *_JOURNEY_OUTCOMES, *outcomes.DELIVERY))
+    parts = [outcomes.add_up(_key_states(loads, only, rules, hot), ["period", "until"], revocable)]
+    if lasting := chosen(outcomes.KEYLESS):
+        keyless = silver.keyless_profiles(loads.profiles, per=("period",))
+        parts.append(outcomes.add_up(outcomes.with_verdict(keyless, rules), ["period"], lasting))
+    if lasting := chosen(outcomes.ENGAGEMENT):
+        tallies = (tally for outcome in lasting for tally in outcome.needs)
+        events = union_all(loads[EVENT_TALLIES[t]].selectExpr("period", f"1 AS {t}") for t in tallies)
+        parts.append(outcomes.add_up(events, ["period"], lasting))
+
+    signed = union_all(parts).selectExpr(
         "checkpoint_key",
         "event_status",
         "stack(2, period, row_count, until, -row_count) AS (period, row_count)",
@@ -108,10 +99,10 @@ def _key_states(
 ) -> DataFrame:
     """Each key's verdict and tallies from ``period`` up to ``until``."""
     by = [KEY, "period"]
-    profiles = silver.keyed_profiles(loads.profiles, per=("period",))
-    held = loads.memberships.withColumn("held", funnel.is_held(rules))
+    judged = outcomes.with_verdict(silver.keyed_profiles(loads.profiles, per=("period",)), rules)
+    held = loads.memberships.withColumn("held", outcomes.is_held(rules))
     steps = [
-        funnel.with_verdict(profiles, rules).selectExpr(*by, "cleared AS verdict"),
+        judged.selectExpr(*by, "struct(cleared, exclusion_reason) AS verdict"),
         aggregate(held, by, new_lists="count(*)", new_held_rows="count_if(held)"),
     ]
     if Checkpoint.JOURNEY in only:
@@ -124,9 +115,9 @@ def _key_states(
                 new_journeys_kept=f"count_if(NOT {IS_LOST})",
             )
         )
-    if wanted(funnel.DELIVERY_OUTCOMES, only):
+    if Checkpoint.ATTEMPT in only or Checkpoint.CONTACT in only:
         steps.append(aggregate(loads.sends, by, new_sends="count(*)"))
-        steps.append(aggregate(loads.bounces, by, new_bounces=f"count_if({HAS_KEY})"))
+        steps.append(aggregate(loads.bounces, by, new_bounces="count(*)"))
 
     arrivals = union_all(steps)
     tallies = {
@@ -138,16 +129,5 @@ def _key_states(
         Timeline.of(arrivals, KEY, ["period"], hot)
         .scan(standing=last_known("verdict"), until=following("period"), **tallies)
         .rows()
-        .selectExpr("*", "coalesce(standing, 0) AS cleared")
-    )
-
-
-def _spans(states: DataFrame, outcomes: list[Outcome]) -> DataFrame:
-    """The rows of each outcome that exist from ``period`` up to ``until``."""
-    totals = {f"rows_{i}": f"sum(bigint({outcome.rows}))" for i, outcome in enumerate(outcomes)}
-    structs = ", ".join(
-        Outcome(outcome.checkpoint, outcome.status, name).struct
-        for name, outcome in zip(totals, outcomes)
+        .selectExpr("*", "standing.*")
     )
-    summed = aggregate(states, ["period", "until"], **totals)
-    return summed.selectExpr("period", "until", f"inline(array({structs}))")

@@ -7,6 +7,7 @@ from reachline.model.feeds import KEY
 from reachline.operators.frames import aggregate, greatest_rows, union_all
 from reachline.operators.skew import repeat_rows, salted_join
 from reachline.sources.raw import RawTables
+from reachline.sources.warehouse import Snapshot
 
 # A key's current row is its latest load, and among equals the greatest row in table order. Columns
 # after the last one that Silver keeps could only separate rows that Silver sees as equal.
@@ -29,26 +30,24 @@ def subscriber(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
 def subscriber_counts(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
     """The same, with a key's contact rows of one status as a ``row_count`` rather than as pairs."""
     statuses = aggregate(contacts.where(HAS_KEY), [KEY, "subscriber_status"], matches="count(*)")
-    matched = salted_join(profiles.selectExpr(KEY, *_CONFORMED), statuses, [KEY], "left")
+    matched = salted_join(conformed(profiles), statuses, [KEY], "left")
     return matched.selectExpr(KEY, *PROFILE_COLUMNS, _STATUS, "coalesce(matches, 1) AS row_count")
 
 
+def conformed(profiles: DataFrame, *also: str) -> DataFrame:
+    """Raw profiles with the do-not-contact text as a boolean; only the word true sets it."""
+    return profiles.selectExpr(KEY, *_CONFORMED, *also)
+
+
 def keyed_profiles(profiles: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """The current profile of each key, or of each key and value of the ``per`` columns."""
     current = greatest_rows(profiles.where(HAS_KEY), [KEY, *per], PROFILE_RANKING)
-    return current.selectExpr(KEY, *per, *_CONFORMED, "load_timestamp")
+    return conformed(current, *per, "load_timestamp")
 
 
-def keyless_profiles(profiles: DataFrame) -> DataFrame:
+def keyless_profiles(profiles: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Profiles without a key. Nothing can replace them, so all of them are current."""
-    # The literal lets Spark drop this branch from any plan that asks for rows with a key.
-    no_key = f"CAST(NULL AS string) AS {KEY}"
-    return profiles.where(f"{KEY} IS NULL").selectExpr(no_key, *_CONFORMED, "load_timestamp")
-
-
-def current_profiles(profiles: DataFrame) -> DataFrame:
-    """One conformed row per key, and every row without one."""
-    return keyed_profiles(profiles).unionByName(keyless_profiles(profiles))
+    return conformed(profiles.where(f"{KEY} IS NULL"), *per, "load_timestamp")
 
 
 def current_contacts(contacts: DataFrame) -> DataFrame:
@@ -58,9 +57,14 @@ def current_contacts(contacts: DataFrame) -> DataFrame:
 
 def current_subscriber(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
     """Current profiles with their current status: the audience that Gold is built from."""
-    statuses = current_contacts(contacts).selectExpr(KEY, "subscriber_status")
-    keyed = keyed_profiles(profiles).join(statuses, KEY, "left")
-    return union_all([keyed, keyless_profiles(profiles)]).selectExpr(KEY, *PROFILE_COLUMNS, _STATUS)
+    keyed, keyless = keyed_profiles(profiles), keyless_profiles(profiles)
+    return with_status(keyed, keyless, current_contacts(contacts))
+
+
+def with_status(keyed: DataFrame, keyless: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The same from rows that are already current. Profiles without a key bypass the join."""
+    matched = keyed.join(contacts.selectExpr(KEY, "subscriber_status"), KEY, "left")
+    return union_all([matched, keyless]).selectExpr(KEY, *PROFILE_COLUMNS, _STATUS)
 
 
 def as_delivered(rows: DataFrame) -> DataFrame:
@@ -82,17 +86,13 @@ APPEND_ONLY = {
 }
 
 
-def response_events(raw: RawTables) -> DataFrame:
-    """What came back after sending: bounces, opt-outs, opens and clicks."""
-    return union_all(
-        _events(raw[feed], event_type, feed.time_column, detail)
-        for feed, event_type, detail in (
-            (feeds.BOUNCES, "FAILED", "bounce_category"),
-            (feeds.OPT_OUTS, "OPTED_OUT", "unsub_reason"),
-            (feeds.OPENS, "OPENED", None),
-            (feeds.CLICKS, "CLICKED", "link_name"),
-        )
-    )
+# What comes back after sending: each feed's event type, and the column that is its detail.
+_RESPONSES = {
+    feeds.BOUNCES: ("FAILED", "bounce_category"),
+    feeds.OPT_OUTS: ("OPTED_OUT", "unsub_reason"),
+    feeds.OPENS: ("OPENED", None),
+    feeds.CLICKS: ("CLICKED", "link_name"),
+}
 
 
 def reached_events(sends: DataFrame, bounces: DataFrame) -> DataFrame:
@@ -103,7 +103,24 @@ def reached_events(sends: DataFrame, bounces: DataFrame) -> DataFrame:
 
 def outreach_event(raw: RawTables) -> DataFrame:
     """Responses and successful deliveries in one table."""
-    return response_events(raw).unionByName(reached_events(raw.sends, raw.bounces))
+    responses = (
+        _events(raw[feed], event_type, feed.time_column, detail)
+        for feed, (event_type, detail) in _RESPONSES.items()
+    )
+    return union_all([*responses, reached_events(raw.sends, raw.bounces)])
+
+
+def by_feed(stored: Snapshot) -> RawTables:
+    """The stored Silver rows that came from each list, journey and event feed."""
+    tables_of = {feed: table for table, (feed, _) in APPEND_ONLY.items()}
+
+    def rows_of(feed: feeds.Feed) -> DataFrame:
+        if feed in tables_of:
+            return stored.read(tables_of[feed])
+        event_type, _ = _RESPONSES[feed]
+        return stored.read(tables.OUTREACH_EVENT).where(f"event_type = '{event_type}'")
+
+    return RawTables(rows_of)
 
 
 def _events(rows: DataFrame, event_type: str, time: str, detail: str | None = None) -> DataFrame:

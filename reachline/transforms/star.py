@@ -9,9 +9,10 @@ from reachline.model.checkpoints import UNKNOWN, UNKNOWN_KEY
 from reachline.model.feeds import KEY
 from reachline.operators.frames import literal_table, union_all
 from reachline.operators.numbering import number_rows
-from reachline.operators.skew import repeat_rows
+from reachline.operators.skew import counted, repeat_rows
 from reachline.sources.warehouse import Snapshot
-from reachline.transforms.funnel import OUTCOME_COLUMNS, counted, with_status_flags
+from reachline.transforms.funnel import OUTCOME_COLUMNS
+from reachline.transforms.outcomes import with_status_flags
 from reachline.transforms.silver import HAS_KEY
 
 PROFILE_ATTRIBUTES = (
@@ -44,11 +45,10 @@ class Labels:
 class Star:
     """One published version of the fact and its dimensions.
 
-    The batch refresh stores every fact row. The streaming refresh stores equal rows once, with a
-    ``row_count``. ``fact`` and ``counts`` give either form of both.
+    The fact is stored either row by row or compactly, with equal rows once and their ``row_count``.
     """
 
-    stored_fact: DataFrame
+    fact: DataFrame
     subscribers: DataFrame
     bu_brands: DataFrame
     labels: Labels
@@ -63,16 +63,13 @@ class Star:
         )
 
     @property
-    def fact(self) -> DataFrame:
-        return repeat_rows(self.stored_fact) if self._is_counted else self.stored_fact
+    def is_compact(self) -> bool:
+        return "row_count" in self.fact.columns
 
     @property
     def counts(self) -> DataFrame:
-        return self.stored_fact if self._is_counted else counted(self.stored_fact)
-
-    @property
-    def _is_counted(self) -> bool:
-        return "row_count" in self.stored_fact.columns
+        """The fact with a ``row_count``, whichever way it is stored."""
+        return self.fact if self.is_compact else counted(self.fact)
 
 
 def seed_rows(spark: SparkSession, seed: members.Seed) -> DataFrame:
@@ -97,25 +94,14 @@ def with_unknown_member(subscribers: DataFrame) -> DataFrame:
     return union_all([subscribers, literal_table(subscribers.sparkSession, member, schema)])
 
 
-def fact_counts(counts: DataFrame, subscribers: DataFrame, bu_brands: DataFrame) -> DataFrame:
-    """Give compact checkpoint counts their dimension keys. What matches nothing is unknown."""
-    resolved = (
-        subscribers.where(f"{IS_KNOWN} AND {HAS_KEY}")
-        .join(bu_brands, BU_BRAND, "left")
-        .selectExpr(KEY, "subscriber_sk", "bu_brand_key")
-    )
-    return counts.join(resolved, KEY, "left").selectExpr(
-        KEY,
-        f"coalesce(subscriber_sk, {UNKNOWN_KEY}) AS subscriber_sk",
-        f"coalesce(bu_brand_key, {UNKNOWN_KEY}) AS bu_brand_key",
-        *OUTCOME_COLUMNS,
-        "row_count",
-    )
+def compact_fact(counts: DataFrame, subscribers: DataFrame, bu_brands: DataFrame) -> DataFrame:
+    """Checkpoint counts with their dimension keys and flags. What matches nothing is unknown."""
+    return with_status_flags(_resolved(counts, subscribers, bu_brands))
 
 
 def fact(counts: DataFrame, subscribers: DataFrame, bu_brands: DataFrame) -> DataFrame:
-    """The factless fact: a row's existence is the measurement."""
-    return with_status_flags(repeat_rows(fact_counts(counts, subscribers, bu_brands).drop(KEY)))
+    """The same row by row. It has no measure: a row's existence is the measurement."""
+    return with_status_flags(repeat_rows(_resolved(counts, subscribers, bu_brands).drop(KEY)))
 
 
 def new_bu_brands(profiles: DataFrame, bu_brands: DataFrame) -> DataFrame:
@@ -134,3 +120,18 @@ def new_bu_brands(profiles: DataFrame, bu_brands: DataFrame) -> DataFrame:
 def next_key(dimension: DataFrame, column: str) -> int:
     """The first surrogate key that is still free."""
     return dimension.selectExpr(f"greatest(max({column}), 0) + 1").first()[0]
+
+
+def _resolved(counts: DataFrame, subscribers: DataFrame, bu_brands: DataFrame) -> DataFrame:
+    keys = (
+        subscribers.where(f"{IS_KNOWN} AND {HAS_KEY}")
+        .join(bu_brands, BU_BRAND, "left")
+        .selectExpr(KEY, "subscriber_sk", "bu_brand_key")
+    )
+    return counts.join(keys, KEY, "left").selectExpr(
+        KEY,
+        f"coalesce(subscriber_sk, {UNKNOWN_KEY}) AS subscriber_sk",
+        f"coalesce(bu_brand_key, {UNKNOWN_KEY}) AS bu_brand_key",
+        *OUTCOME_COLUMNS,
+        "row_count",
+    )
