@@ -132,6 +132,22 @@ def successful_loads(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(tables.LOADED_FILES, LEDGER_SCHEMA).where(f"load_status = '{SUCCESS}'")
 
 
+def rejected_records(snapshot: Snapshot, folder: str) -> DataFrame:
+    """``(file_path, record_no, record_text)`` of the files under ``folder`` that were turned away."""
+    spark = snapshot.spark
+    ledger = snapshot.read(tables.LOADED_FILES, LEDGER_SCHEMA)
+    listing = list_files(spark, folder).join(
+        ledger.where(f"load_status = '{SKIPPED}'"), "file_path", "left_semi"
+    )
+    files = [LandedFile(*row) for row in listing.take(FILES_PER_LOAD + 1)]
+    if len(files) > FILES_PER_LOAD:
+        raise ValueError(f"{folder} has over {FILES_PER_LOAD} rejected files; archive the old ones")
+    if not files:
+        return literal_table(spark, [], "file_path string, record_no bigint, record_text string")
+    paths = literal_table(spark, [(f.uri, f.file_path) for f in files], "uri string, file_path string")
+    return csv_files.read_records(spark, files).join(F.broadcast(paths), "uri").drop("uri")
+
+
 def _load_feed(changes: Transaction, feed: Feed, files: list[LandedFile]) -> list[FileOutcome]:
     table = tables.raw_table(feed)
     accepted = accepted_files(changes.spark, feed, files) if files else {}

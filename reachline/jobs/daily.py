@@ -27,17 +27,21 @@ def load_and_refresh(
 ) -> None:
     """Load new files, then refresh Silver and Gold.
 
-    Each layer is published when it is complete, so after a stop the same call finishes the work. A
-    warehouse that has no access policies gets the standard ones before any data arrives.
+    Each layer is published when it is complete, so after a stop the same call finishes the work.
     """
-    with warehouse.transaction() as changes:
-        if not Policies.stored(changes).bindings:
-            POLICIES.attach(changes)
+    ensure_policies(warehouse)
     load_landing(warehouse, landing_folder, as_of, arrivals=arrivals)
     refresh_silver(warehouse)
     refresh_gold(warehouse, rules)
 
 
+def ensure_policies(warehouse: Warehouse) -> None:
+    """Attach the standard access policies to a warehouse that has none."""
+    with warehouse.transaction() as changes:
+        if not Policies.stored(changes).bindings:
+            POLICIES.attach(changes)
+
+
 def landing_to_report(
     spark: SparkSession,
     landing_folder: str,

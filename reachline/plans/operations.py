@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachline.governance.policies import POLICIES, Policies
 from reachline.plans.defaults import AS_OF
-from reachline.reports import operations
+from reachline.reports import operations, quality
 from reachline.reports.health import health_report
 from reachline.sources.raw import STATEMENT_LOG, RawTables, read_table
 from reachline.transforms.funnel import Funnel
@@ -62,7 +62,8 @@ def health_check_run(
     """The freshness, lag, quality, cross-check, row-count and usage checks as one report."""
     raw = RawTables.in_folder(spark, folder)
     counts = Funnel.from_raw(raw).totals()
-    return health_report(raw, counts, _statements(spark, folder), policies, as_of)
+    layers = quality.layer_row_counts(raw.profiles, raw.contacts)
+    return health_report(raw, counts, layers, _statements(spark, folder), policies, as_of)
 
 
 def _statements(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,13 +10,27 @@ from reachline.operators.frames import aggregate, union_all
 from reachline.reports import funnel, operations, quality
 from reachline.sources.raw import RawTables
 from reachline.sources.scratch import materialize
+from reachline.sources.warehouse import Snapshot
 from reachline.transforms.funnel import OUTCOME_COLUMNS
-from reachline.transforms.star import Labels
+from reachline.transforms.star import Labels, Star
+
+
+def warehouse_health(snapshot: Snapshot, statements: DataFrame, as_of: datetime) -> DataFrame:
+    """The health report on what a warehouse has published."""
+    return health_report(
+        RawTables.stored(snapshot),
+        Star.stored(snapshot).counts,
+        quality.stored_layer_row_counts(snapshot),
+        statements,
+        Policies.stored(snapshot),
+        as_of,
+    )
 
 
 def health_report(
     raw: RawTables,
     counts: DataFrame,
+    layer_counts: DataFrame,
     statements: DataFrame,
     policies: Policies,
     as_of: datetime,
@@ -30,6 +44,7 @@ def health_report(
     labels = Labels.seeded(counts.sparkSession)
     totals = materialize(aggregate(counts, OUTCOME_COLUMNS, row_count="sum(row_count)"))
     reconciled = funnel.reconciliation(funnel.checkpoint_summary(totals, labels))
+    refreshes = operations.recent_refreshes(statements, as_of, levels=levels)
     difference = "recomputed_count - automation_studio_reported_count"
     return union_all(
         [
@@ -42,7 +57,7 @@ def health_report(
             ),
             _findings(
                 "refresh_lag",
-                operations.refresh_lag(operations.recent_refreshes(statements, as_of, levels=levels)),
+                operations.refresh_lag(refreshes),
                 subject=operations.TABLE_NAME,
                 observed="max_lag_sec",
                 breached="lag_status = 'BREACH'",
@@ -63,10 +78,10 @@ def health_report(
             ),
             _findings(
                 "layer_row_counts",
-                quality.layer_row_counts(raw.profiles, raw.contacts),
+                layer_counts,
                 subject="'subscriber'",
                 observed="silver_row_count - gold_row_count",
-                breached="bronze_row_count != silver_row_count OR bronze_row_count != gold_row_count",
+                breached="bronze_row_count != silver_row_count OR observed != 0",
             ),
             _findings(
                 "usage_tracking",

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from reachline.functions.statuses import IS_EXCLUDED
-from reachline.model import feeds
+from reachline.model import feeds, tables
 from reachline.model.checkpoints import FILTERS, UNKNOWN, Checkpoint
 from reachline.model.feeds import KEY
 from reachline.operators.frames import aggregate, greatest_rows, literal_table, union_all
@@ -13,6 +13,7 @@ from reachline.operators.skew import HotKeys
 from reachline.operators.timeline import Timeline, running_total
 from reachline.sources.raw import RawTables
 from reachline.sources.scratch import materialize
+from reachline.sources.warehouse import Snapshot
 from reachline.transforms.history import funnel_changes
 from reachline.transforms.silver import HAS_KEY
 from reachline.transforms.star import IS_KNOWN, Labels, Star
@@ -46,6 +47,17 @@ def layer_row_counts(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
+def stored_layer_row_counts(snapshot: Snapshot) -> DataFrame:
+    """The same three numbers, counted in a warehouse's tables, so that a stale layer shows."""
+    layers = {
+        "bronze_row_count": RawTables.stored(snapshot).profiles,
+        "silver_row_count": snapshot.read(tables.SUBSCRIBER),
+        "gold_row_count": snapshot.read(tables.DIM_SUBSCRIBER).where(IS_KNOWN),
+    }
+    rows = union_all(table.selectExpr(f"'{name}' AS layer") for name, table in layers.items())
+    return aggregate(rows, [], **{name: f"count_if(layer = '{name}')" for name in layers})
+
+
 def subscriber_key_problems(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
     """Keys that have more than one Silver row, or are spelled like the unknown member."""
     is_reserved = f"{KEY} = '{UNKNOWN}'"

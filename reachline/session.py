@@ -8,6 +8,15 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python line of every column expression costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates more classes than the default cache holds, and every batch repeats them.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # The jobs add no per-session jars, and a class loader per session slows code generation down.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Streaming state has a row per subscriber, which should not have to fit in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

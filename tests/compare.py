@@ -1,7 +1,8 @@
 """Comparing a DataFrame with DuckDB SQL over the same folder of tables."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -43,3 +44,23 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     columns, rows = run_sql(folder, sql)
     assert actual.columns == columns
     assert_same_rows(actual, rows)
+
+
+def start_comparisons(request, settings: dict, sql_of: dict) -> Iterator[dict[tuple, Future]]:
+    """Run a module's selected ``(query, setting)`` comparisons a few at a time.
+
+    On tables this small a query spends its time planning, in one thread.
+    """
+
+    def compare(query: Callable, setting: str) -> None:
+        session, folder = settings[setting]
+        assert_matches_sql(query(session, folder), folder, sql_of[query])
+
+    selected = [
+        (item.callspec.params["query"], item.callspec.params["setting"])
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
