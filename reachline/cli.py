@@ -15,6 +15,7 @@ from reachline.governance.access import read_as
 from reachline.jobs import bronze, daily
 from reachline.jobs.anonymize import anonymize_unsubscribed
 from reachline.jobs.gold import refresh_gold
+from reachline.jobs.maintenance import compact_table
 from reachline.jobs.silver import refresh_silver
 from reachline.operators.frames import literal_table
 from reachline.reports import health, landing, lineage, operations, questions, views
@@ -59,14 +60,19 @@ def refresh(warehouse: Warehouse) -> None:
 
 
 def anonymize(warehouse: Warehouse) -> DataFrame:
-    """Overwrite unsubscribed contacts' provider numbers, and list old copies still to be deleted."""
+    """Overwrite unsubscribed contacts' provider numbers, and list old copies to delete."""
     return _folders(warehouse, anonymize_unsubscribed(warehouse))
 
 
 def superseded(warehouse: Warehouse, keep_versions: int = 10) -> DataFrame:
     """List the folders that recent versions no longer use, for deletion while no job is running."""
-    unused = (warehouse.superseded(table, keep_versions) for table in warehouse.snapshot())
-    return _folders(warehouse, [warehouse.root.path(name) for names in unused for name in names])
+    unused = warehouse.superseded(warehouse.snapshot(), keep_versions)
+    return _folders(warehouse, [warehouse.root.path(name) for name in unused])
+
+
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Rewrite a table that many small loads have built up."""
+    compact_table(warehouse, table)
 
 
 def sql(warehouse: Warehouse, statement: str) -> DataFrame:
@@ -121,7 +127,7 @@ def queries() -> None:
 
 
 _COMMANDS = (
-    *(run, load, import_raw, refresh, anonymize, superseded),
+    *(run, load, import_raw, refresh, anonymize, superseded, compact),
     *(sql, ask, lookup, read, freshness, rejected, check, query, queries),
 )
 
@@ -130,7 +136,8 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of ``reachline.plans`` that return a DataFrame, by name."""
     found = {}
     for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, member in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
+        module = importlib.import_module(info.name)
+        for name, member in inspect.getmembers(module, inspect.isfunction):
             is_query = member.__annotations__.get("return") is DataFrame
             if is_query and member.__module__ == info.name and not name.startswith("_"):
                 found[name] = member

@@ -1,4 +1,4 @@
-"""SQL predicates over ``event_status``. None of them is ever null."""
+"""SQL predicates over status texts. None of them is ever null."""
 
 from reachline.model.checkpoints import EXCLUDED_STATUSES, FAILED_STATUSES, PASSED_STATUSES
 
@@ -12,3 +12,5 @@ IS_PASSED = _status_in(PASSED_STATUSES)
 IS_EXCLUDED = _status_in(EXCLUDED_STATUSES)
 IS_FAILED = _status_in(FAILED_STATUSES)
 IS_LOST = _status_in(EXCLUDED_STATUSES + FAILED_STATUSES)
+
+IS_HARD_BOUNCE = "lower(bounce_category) <=> 'hard bounce'"

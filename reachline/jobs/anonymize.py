@@ -17,4 +17,4 @@ def anonymize_unsubscribed(warehouse: Warehouse) -> list[str]:
     with warehouse.transaction() as changes:
         raw = RawTables.stored(changes)
         changes.replace(table, anonymized(raw.profiles, raw.contacts))
-    return warehouse.purge(table)
+    return warehouse.purge([table])

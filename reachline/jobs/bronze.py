@@ -96,7 +96,7 @@ def accepted_files(
         csv_files.read_fields(spark, feed, files),
         ["uri"],
         records="count(*)",
-        is_bad=f"bool_or({csv_files.has_unreadable_value(feed)})",
+        is_bad=f"bool_or({csv_files.rejects_file(feed)})",
     ).collect()
     sizes = {verdict.uri: verdict.records for verdict in verdicts}
     rejected = {verdict.uri for verdict in verdicts if verdict.is_bad}
@@ -121,7 +121,7 @@ def raw_rows(spark: SparkSession, feed: Feed, files: Collection[LandedFile]) ->
 def import_raw_tables(
     warehouse: Warehouse, raw: RawTables, feeds: Collection[Feed] = FEEDS
 ) -> None:
-    """Start a warehouse from raw tables that were loaded elsewhere. Tables it has stay as they are."""
+    """Start a warehouse from raw tables loaded elsewhere. Tables it has stay as they are."""
     with warehouse.transaction() as changes:
         missing = [feed for feed in feeds if tables.raw_table(feed) not in changes]
         for_each(warehouse.spark, lambda f: changes.append(tables.raw_table(f), raw[f]), missing)
@@ -133,7 +133,7 @@ def successful_loads(snapshot: Snapshot) -> DataFrame:
 
 
 def rejected_records(snapshot: Snapshot, folder: str) -> DataFrame:
-    """``(file_path, record_no, record_text)`` of the files under ``folder`` that were turned away."""
+    """``(file_path, record_no, record_text)`` of the rejected files under ``folder``."""
     spark = snapshot.spark
     ledger = snapshot.read(tables.LOADED_FILES, LEDGER_SCHEMA)
     listing = list_files(spark, folder).join(
@@ -144,7 +144,8 @@ def rejected_records(snapshot: Snapshot, folder: str) -> DataFrame:
         raise ValueError(f"{folder} has over {FILES_PER_LOAD} rejected files; archive the old ones")
     if not files:
         return literal_table(spark, [], "file_path string, record_no bigint, record_text string")
-    paths = literal_table(spark, [(f.uri, f.file_path) for f in files], "uri string, file_path string")
+    names = [(file.uri, file.file_path) for file in files]
+    paths = literal_table(spark, names, "uri string, file_path string")
     return csv_files.read_records(spark, files).join(F.broadcast(paths), "uri").drop("uri")
 
 
@@ -155,8 +156,10 @@ def _load_feed(changes: Transaction, feed: Feed, files: list[LandedFile]) -> lis
     if filled or table not in changes:
         changes.append(table, raw_rows(changes.spark, feed, filled))
     return [
-        FileOutcome(f.file_path, feed.label, accepted.get(f, 0), SUCCESS if f in accepted else SKIPPED)
-        for f in files
+        FileOutcome(file.file_path, feed.label, accepted[file], SUCCESS)
+        if file in accepted
+        else FileOutcome(file.file_path, feed.label, 0, SKIPPED)
+        for file in files
     ]
 
 
@@ -183,7 +186,7 @@ def _audit(
 
 
 def _table_sizes(snapshot: Snapshot, feeds: Collection[Feed]) -> Counter[str]:
-    """Rows per raw table. They only grow, so only a table without an audit row has to be counted."""
+    """Rows per raw table. They only grow, so only a table without an audit row is counted."""
     sizes = Counter()
     if tables.LOAD_AUDIT in snapshot:
         audited = snapshot.read(tables.LOAD_AUDIT).groupBy("target_table").max("rows_loaded")

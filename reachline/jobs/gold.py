@@ -54,6 +54,7 @@ def snapshot_reconciliation(warehouse: Warehouse, reconciled: DataFrame, as_of:
     stamped = reconciled.selectExpr("*", f"{moment(as_of)} AS computed_timestamp")
     with warehouse.transaction() as changes:
         changes.replace(tables.RECONCILIATION_SNAPSHOT, stamped)
+    warehouse.purge([tables.RECONCILIATION_SNAPSHOT])
 
 
 def _groundwork(changes: Transaction, raw: RawTables) -> list[Callable]:

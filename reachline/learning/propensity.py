@@ -105,7 +105,7 @@ def _loaded_before(raw: RawTables, cutoff: datetime) -> RawTables:
 
 
 def _prior_messages(single: float | None, paired: float | None) -> float:
-    """The prior's weight, from the chances that one, and that two, of a recipient's messages hit."""
+    """The prior's weight, from the chances that one and that two of a person's messages hit."""
     if single is None or not 0 < single < 1:
         return 2.0
     correlation = (paired - single**2) / (single * (1 - single))

@@ -48,7 +48,7 @@ def with_segments(rates: DataFrame, segments: int = 3, grid: int = 128) -> DataF
 
 
 def _histogram(rates: DataFrame, grid: int) -> list[tuple]:
-    """At most ``(grid + 1) ** 2`` weighted points: the distinct ones, or else means of grid cells."""
+    """At most ``(grid + 1) ** 2`` weighted points: the distinct ones, or else cell means."""
     exact = rates.groupBy(*RATES).count().take(grid**2 + 1)
     if len(exact) <= grid**2:
         return exact

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -9,9 +10,10 @@ from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
-    """The results of all steps. If one fails, the others still finish before its error is raised."""
+    """The results of all steps. If one fails, the others finish before its error is raised."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        started = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in started]
 
 

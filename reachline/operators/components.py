@@ -12,6 +12,7 @@ from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reachline.operators.frames import aggregate
 from reachline.operators.skew import HotKeys, hot_key_rows, salted_join
@@ -48,17 +49,18 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(ends: DataFrame, seed: int) -> DataFrame:
-    own, other = (f"struct(xxhash64({seed}, {n}) AS rank, {n} AS name)" for n in ("node", "neighbour"))
-    return aggregate(ends, ["node"], leader=f"min(least({own}, {other})).name")
+    def ranked(node: str) -> str:
+        return f"struct(xxhash64({seed}, {node}) AS rank, {node} AS name)"
+
+    first = f"least({ranked('node')}, {ranked('neighbour')})"
+    return aggregate(ends, ["node"], leader=f"min({first}).name")
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     """Put each node's leader, where it has one, in place of the node in ``column``."""
     lookup = leaders.selectExpr(f"node AS {column}", "leader AS _leader")
     joined = salted_join(rows, lookup, [column], "left", replace(hubs, columns=(column,)))
-    return joined.selectExpr(
-        *(f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns)
-    )
+    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
 def _roots_of_remainder(edges: DataFrame) -> DataFrame:

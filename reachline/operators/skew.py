@@ -85,25 +85,31 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    condition: str = "true",
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``lookup`` with few rows per key.
 
     The rows of a hot key are dealt out over several tasks and its lookup rows are copied to each.
     Adaptive execution cannot do this when the lookup comes straight from an aggregate, which is the
-    usual case here. Pass ``hot`` when a cheaper frame than ``rows`` shows the same hot keys.
+    usual case here. Pass ``hot`` when a cheaper frame than ``rows`` shows the same hot keys, and
+    a ``condition`` for whatever a match needs besides equal keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
+    if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in on):
+        raise ValueError(f"{on} must have the same types on both sides to hash alike")
     hot = HotKeys.of(rows, on) if hot is None else hot
-    if not hot:
-        return rows.join(lookup, list(on), how)
-    dealt = rows.selectExpr(
-        "*", f"if({hot.is_hot}, pmod({_SCATTER}, {hot.part_count}), 0) AS _salt"
-    )
-    copied = lookup.selectExpr(
-        "*", f"explode(sequence(0L, if({hot.is_hot}, {hot.part_count} - 1L, 0L))) AS _salt"
-    )
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    if hot:
+        dealt = f"if({hot.is_hot}, pmod({_SCATTER}, {hot.part_count}), 0)"
+        copied = f"explode(sequence(0L, if({hot.is_hot}, {hot.part_count} - 1L, 0L)))"
+        rows = rows.selectExpr("*", f"{dealt} AS _salt")
+        lookup = lookup.selectExpr("*", f"{copied} AS _salt")
+        on = [*on, "_salt"]
+    theirs = {name: f"_lookup_{name}" for name in on}
+    equal_keys = " AND ".join(f"{ours} = {other}" for ours, other in theirs.items())
+    matches = F.expr(f"{equal_keys} AND ({condition})")
+    joined = rows.join(lookup.withColumnsRenamed(theirs), matches, how)
+    return joined.drop("_salt", *theirs.values())
 
 
 def counted(rows: DataFrame) -> DataFrame:
@@ -118,12 +124,12 @@ def repeat_rows(counts: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     ``order_by`` the result is sorted, and the copies of one row may span several partitions.
     """
     spark = counts.sparkSession
-    chunks = _cut(counts.where("row_count > 0"), hot_key_rows(spark), "_chunk")
-    chunks = chunks.repartition(shuffle_width(spark))
+    width = shuffle_width(spark)
+    chunks = _cut(counts.where("row_count > 0"), hot_key_rows(spark), "_chunk").repartition(width)
     if order_by:
         order = [*order_by, "_chunk"]
         pieces = _cut(chunks, _COPIES_PER_SORTED_ROW, "_piece").drop("_piece")
-        chunks = pieces.repartitionByRange(shuffle_width(spark), *order).sortWithinPartitions(*order)
+        chunks = pieces.repartitionByRange(width, *order).sortWithinPartitions(*order)
     copies = chunks.selectExpr("*", "explode(array_repeat(0, int(row_count))) AS _copy")
     return copies.drop("row_count", "_chunk", "_copy")
 

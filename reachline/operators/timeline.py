@@ -35,7 +35,8 @@ class Scan:
     running: bool = False
 
     def over(self, value: str, window: str, frame: str) -> str:
-        return f"{self.function.format(value=value)} OVER ({window} {frame if self.running else ''})"
+        call = self.function.format(value=value)
+        return f"{call} OVER ({window} {frame if self.running else ''})"
 
 
 def running_total(value: str) -> Scan:

@@ -45,8 +45,9 @@ WITH entrants AS (
     SELECT subscriber_key, event_date FROM raw_open
     UNION ALL SELECT subscriber_key, event_date FROM raw_click
 )
-SELECT cohort_month, date_diff('month', cohort_month, event_date::DATE) AS months_since, cohort_size,
-       count(DISTINCT subscriber_key) AS engaged_hcps, engaged_hcps / cohort_size AS engaged_share
+SELECT cohort_month, date_diff('month', cohort_month, event_date::DATE) AS months_since,
+       cohort_size, count(DISTINCT subscriber_key) AS engaged_hcps,
+       engaged_hcps / cohort_size AS engaged_share
 FROM (SELECT *, count() OVER (PARTITION BY cohort_month) AS cohort_size FROM entrants)
 JOIN events USING (subscriber_key)
 WHERE event_date >= entered_at GROUP BY cohort_month, months_since, cohort_size
@@ -95,7 +96,8 @@ def _own_history_scores(responses: str, outcome: str, score: str) -> str:
           AND event_date IS NOT NULL
     ), later AS (
         SELECT job_id, subscriber_key, {outcome} AS outcome,
-               (SELECT count() FROM earlier e WHERE e.subscriber_key = m.subscriber_key) AS messages,
+               (SELECT count() FROM earlier e WHERE e.subscriber_key = m.subscriber_key)
+                   AS messages,
                (SELECT count() FROM earlier e WHERE e.subscriber_key = m.subscriber_key AND hit)
                    AS hits
         FROM ({MESSAGES}) m WHERE sent_at >= TIMESTAMP '2026-04-01'

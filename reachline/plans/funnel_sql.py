@@ -33,7 +33,9 @@ SELECT responsible_party_type, count() AS hcps_affected
 FROM ({LABELLED_CHECKPOINTS}) WHERE reason_key > 0 GROUP BY ALL ORDER BY hcps_affected DESC
 """
 
-COMPLIANCE_LOSS = f"SELECT * FROM ({WHERE_AND_WHY_LOST}) WHERE responsible_party = 'Compliance_Team'"
+COMPLIANCE_LOSS = f"""
+SELECT * FROM ({WHERE_AND_WHY_LOST}) WHERE responsible_party = 'Compliance_Team'
+"""
 
 BRAND_OPS_LOSS = f"SELECT * FROM ({WHERE_AND_WHY_LOST}) WHERE responsible_party = 'Brand_Ops'"
 
@@ -120,7 +122,8 @@ WITH everything AS (
     SELECT month_start, 6, journey_status FROM listed JOIN known USING (month_start, subscriber_key)
     WHERE NOT held AND feed = 'journey'
     UNION ALL
-    SELECT month_start, 7, 'SENT' FROM known WHERE feed = 'SENT' GROUP BY month_start, subscriber_key
+    SELECT month_start, 7, 'SENT' FROM known WHERE feed = 'SENT'
+    GROUP BY month_start, subscriber_key
     UNION ALL
     SELECT month_start, 8, 'REACHED' FROM (SELECT * FROM known WHERE feed = 'SENT')
     ANTI JOIN (SELECT * FROM known WHERE feed = 'FAILED') USING (month_start, subscriber_key)

@@ -45,7 +45,7 @@ def governed_subscriber_read(
     roles: tuple[str, ...] = ("ACCOUNTADMIN", "BRAND_OPS_ADMIN", "PII_VIEWER", "DATA_ANALYST"),
     grants: tuple[Grant, ...] = REVIEWED_GRANTS,
 ) -> DataFrame:
-    """Silver subscriber as each role sees it, with row access, masking and the personal-data tag."""
+    """Silver subscriber as each role sees it: filtered, masked and tagged as personal data."""
     raw = RawTables.in_folder(spark, folder)
     subscriber = silver.subscriber(raw.profiles, raw.contacts)
     return access.as_each_role(subscriber, tables.SUBSCRIBER, roles, Policies(grants=grants))
@@ -56,17 +56,21 @@ def policy_attachment_audit(
 ) -> DataFrame:
     """Each bound policy with the values it protects and those it leaves readable."""
     raw = RawTables.in_folder(spark, folder)
-    bound_tables = {tables.raw_table(feed): counted(raw[feed]) for feed in (feeds.PROFILES, feeds.CONTACTS)}
-    bound_tables[tables.SUBSCRIBER] = silver.subscriber_counts(raw.profiles, raw.contacts)
     # The dimension holds the values of the current subscribers; its numbering plays no part here.
-    bound_tables[tables.DIM_SUBSCRIBER] = counted(silver.current_subscriber(raw.profiles, raw.contacts))
+    bound_tables = {
+        tables.raw_table(feeds.PROFILES): counted(raw.profiles),
+        tables.raw_table(feeds.CONTACTS): counted(raw.contacts),
+        tables.SUBSCRIBER: silver.subscriber_counts(raw.profiles, raw.contacts),
+        tables.DIM_SUBSCRIBER: counted(silver.current_subscriber(raw.profiles, raw.contacts)),
+    }
     return access.attachment_audit(bound_tables, Policies(bindings=bindings))
 
 
 def anonymize_unsubscribed_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the monthly retention job on a stored copy of the raw audience, and return that copy."""
     warehouse = Warehouse.scratch(spark)
-    import_raw_tables(warehouse, RawTables.in_folder(spark, folder), (feeds.PROFILES, feeds.CONTACTS))
+    raw = RawTables.in_folder(spark, folder)
+    import_raw_tables(warehouse, raw, (feeds.PROFILES, feeds.CONTACTS))
     anonymize_unsubscribed(warehouse)
     return warehouse.read(tables.raw_table(feeds.PROFILES))
 
@@ -84,6 +88,11 @@ def sends_after_opt_out(spark: SparkSession, folder: str) -> DataFrame:
     return compliance.sends_after_opt_out(raw.sends, raw.opt_outs)
 
 
+def sends_after_hard_bounce(spark: SparkSession, folder: str) -> DataFrame:
+    """The people who were mailed after a hard bounce, and whether a list holds them back by now."""
+    return compliance.sends_after_hard_bounce(RawTables.in_folder(spark, folder))
+
+
 def consent_at_send_time(spark: SparkSession, folder: str) -> DataFrame:
     """Every send, judged by the consent on file when it went out."""
     raw = RawTables.in_folder(spark, folder)

@@ -57,7 +57,8 @@ ANONYMIZED_PROFILES = """
 WITH leavers AS (FROM raw_subscribers WHERE subscriber_status = 'Unsubscribed')
 SELECT * FROM raw_hcp_subscriber ANTI JOIN leavers USING (subscriber_key)
 UNION ALL
-SELECT * REPLACE ('ANONYMIZED' AS npi) FROM raw_hcp_subscriber SEMI JOIN leavers USING (subscriber_key)
+SELECT * REPLACE ('ANONYMIZED' AS npi)
+FROM raw_hcp_subscriber SEMI JOIN leavers USING (subscriber_key)
 """
 
 EXPIRED_CONTACTS = f"""
@@ -87,6 +88,17 @@ JOIN (SELECT subscriber_key, min(unsub_date_utc) AS opted_out_at FROM raw_unsubs
 WHERE event_date > opted_out_at GROUP BY ALL
 """
 
+SENDS_AFTER_HARD_BOUNCE = """
+SELECT subscriber_key, bounced_at, count() AS late_sends, count(DISTINCT job_id) AS late_jobs,
+       min(event_date) AS first_late_send, max(event_date) AS last_late_send,
+       EXISTS (FROM raw_listsubscribers l
+               WHERE l.subscriber_key = s.subscriber_key AND list_status = 'Held') AS is_held
+FROM raw_sent s
+JOIN (SELECT subscriber_key, min(event_date) AS bounced_at FROM raw_bounce
+      WHERE bounce_category ILIKE 'hard bounce' GROUP BY ALL) USING (subscriber_key)
+WHERE event_date > bounced_at GROUP BY subscriber_key, bounced_at
+"""
+
 CONSENT_AT_SEND_TIME = f"""
 WITH sends AS (
     SELECT job_id, subscriber_key, event_date,

@@ -9,6 +9,7 @@ from reachline.governance.policies import POLICIES, Policies
 from reachline.plans.defaults import AS_OF
 from reachline.reports import operations, quality
 from reachline.reports.health import health_report
+from reachline.reports.views import VIEW_MEASURES
 from reachline.sources.raw import STATEMENT_LOG, RawTables, read_table
 from reachline.transforms.funnel import Funnel
 
@@ -26,6 +27,12 @@ def ingest_freshness(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     return operations.ingest_freshness(loads, as_of)
 
 
+def load_gaps(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The stretches of days on which a raw table got no rows."""
+    loads = operations.loads_in_raw_tables(RawTables.in_folder(spark, folder))
+    return operations.load_gaps(loads, as_of)
+
+
 def refresh_lag(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each derived table's refresh lag over the last week against its target."""
     return operations.refresh_lag(operations.recent_refreshes(_statements(spark, folder), as_of))
@@ -41,6 +48,11 @@ def usage_tracking(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     return operations.usage_tracking(_statements(spark, folder), as_of)
 
 
+def view_usage(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How many statements and users read each consumer view in the last 30 days."""
+    return operations.view_usage(_statements(spark, folder), VIEW_MEASURES, as_of)
+
+
 def retirement_gate(
     spark: SparkSession,
     folder: str,

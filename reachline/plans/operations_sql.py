@@ -7,6 +7,7 @@ from reachline.plans.quality_sql import (
     LAYER_ROW_COUNTS,
     SOURCE_CROSS_CHECK,
 )
+from reachline.reports.views import VIEW_MEASURES
 
 INGEST_FRESHNESS = f"""
 WITH latest AS (
@@ -20,6 +21,20 @@ SELECT *,
 FROM latest ORDER BY hours_since_load DESC NULLS FIRST
 """
 
+LOAD_GAPS = f"""
+WITH loaded AS (
+    SELECT DISTINCT target_table, load_timestamp::DATE AS day FROM ({ALL_RAW_ROWS})
+), missed AS (
+    SELECT target_table, unnest(range(min(day), DATE '2026-07-01', INTERVAL 1 DAY))::DATE AS day
+    FROM loaded GROUP BY target_table
+    EXCEPT FROM loaded
+)
+SELECT target_table, min(day) AS first_missed, max(day) AS last_missed, count() AS missed_days
+FROM (SELECT *, day - (row_number() OVER (PARTITION BY target_table ORDER BY day))::INT AS island
+      FROM missed)
+GROUP BY target_table, island
+"""
+
 REFRESHES = """
 SELECT qualified_name AS dynamic_table_name, statement_id, refresh_start_time, target_lag_sec,
        epoch(date_trunc('second', refresh_end_time) - date_trunc('second', data_timestamp))::BIGINT
@@ -33,7 +48,8 @@ _LAST_WEEK = f"SELECT * FROM ({REFRESHES}) WHERE refresh_start_time > TIMESTAMP
 _LAST_MONTH = "SELECT * FROM warehouse_history WHERE start_time > TIMESTAMP '2026-06-01'"
 
 REFRESH_LAG = f"""
-SELECT dynamic_table_name, target_lag_sec, avg(lag_sec) AS mean_lag_sec, max(lag_sec) AS max_lag_sec,
+SELECT dynamic_table_name, target_lag_sec, avg(lag_sec) AS mean_lag_sec,
+       max(lag_sec) AS max_lag_sec,
        if(max_lag_sec > 2 * target_lag_sec, 'BREACH', 'OK') AS lag_status
 FROM ({_LAST_WEEK}) GROUP BY dynamic_table_name, target_lag_sec
 """
@@ -57,7 +73,8 @@ SELECT *, notice_days >= 90 AND recent_queries = 0 AS can_retire
 FROM (
     SELECT object_name, DATE '2026-07-01' - noticed::DATE AS notice_days,
            (SELECT count() FROM ({_LAST_MONTH})
-            WHERE regexp_matches(lower(query_text), '(?s)' || replace(lower(object_name), '_', '.')))
+            WHERE regexp_matches(
+                lower(query_text), '(?s)' || replace(lower(object_name), '_', '.')))
                AS recent_queries
     FROM (VALUES ('FACT_PROGRAM_RECONCILIATION', '2026-03-03'),
                  ('FACT_FUNNEL_RECONCILIATION', '2026-02-01'),
@@ -65,18 +82,29 @@ FROM (
 )
 """
 
-# Splitting at dots, an object is the start of any piece that follows one ending in the word GOLD.
-GOLD_DIRECT_ACCESS = rf"""
-WITH pieces AS (
-    SELECT statement_id, user_name, start_time, unnest(string_split(query_text, '.')) AS piece,
-           unnest(string_split(query_text, '.')[2:]) AS next_piece
-    FROM ({_LAST_MONTH}) WHERE qualified_name IS NULL AND user_name IS DISTINCT FROM 'svc_analyst'
-)
-SELECT user_name, upper(regexp_extract(next_piece, '^\w+')) AS object_name,
-       count(DISTINCT statement_id) AS statements, max(start_time) AS last_used
-FROM pieces
-WHERE upper(regexp_extract(piece, '\w+$')) = 'GOLD' AND regexp_matches(next_piece, '^\w')
-GROUP BY ALL
+# Splitting at dots, one piece ends in a layer's name and the next starts with an object's.
+_MENTIONS = rf"""
+SELECT statement_id, user_name, start_time, upper(regexp_extract(piece, '\w+$')) AS layer,
+       upper(regexp_extract(next_piece, '^\w+')) AS object_name
+FROM (SELECT *, unnest(string_split(query_text, '.')) AS piece,
+             unnest(string_split(query_text, '.')[2:]) AS next_piece
+      FROM ({_LAST_MONTH}) WHERE qualified_name IS NULL)
+WHERE object_name <> ''
+"""
+
+GOLD_DIRECT_ACCESS = f"""
+SELECT user_name, object_name, count(DISTINCT statement_id) AS statements,
+       max(start_time) AS last_used
+FROM ({_MENTIONS}) WHERE layer = 'GOLD' AND user_name IS DISTINCT FROM 'svc_analyst' GROUP BY ALL
+"""
+
+VIEW_USAGE = f"""
+SELECT view_name, view_name IN {list(VIEW_MEASURES)} AS is_published,
+       count(DISTINCT statement_id) AS statements, count(DISTINCT user_name) AS users,
+       max(start_time) AS last_used
+FROM (SELECT *, lower(object_name) AS view_name FROM ({_MENTIONS}) WHERE layer = 'SEMANTIC')
+FULL JOIN (SELECT unnest({list(VIEW_MEASURES)}) AS view_name) USING (view_name)
+GROUP BY view_name
 """
 
 HEALTH_REPORT = f"""
@@ -84,7 +112,8 @@ SELECT check_name, subject, observed, breached FROM (
     SELECT 'ingest_freshness', target_table, hours_since_load::DOUBLE, freshness_status = 'BREACH'
     FROM ({INGEST_FRESHNESS})
     UNION ALL
-    SELECT 'refresh_lag', dynamic_table_name, max_lag_sec, lag_status = 'BREACH' FROM ({REFRESH_LAG})
+    SELECT 'refresh_lag', dynamic_table_name, max_lag_sec, lag_status = 'BREACH'
+    FROM ({REFRESH_LAG})
     UNION ALL
     SELECT 'quality_sla', from_checkpoint_name, unexplained_pct, quality_status = 'SLA_BREACH'
     FROM ({QUALITY_SLA})

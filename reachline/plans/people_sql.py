@@ -24,7 +24,8 @@ FROM placed GROUP BY checkpoint_key, ROLLUP (business_unit_id, specialty, hcp_ti
 
 FUNNEL_DISTINCT_HCPS = f"""
 WITH visits AS (
-    SELECT subscriber_key, checkpoint_key, bool_or({IS_PASSED}) AS passed, bool_or({IS_LOST}) AS lost
+    SELECT subscriber_key, checkpoint_key, bool_or({IS_PASSED}) AS passed,
+           bool_or({IS_LOST}) AS lost
     FROM ({KNOWN_CHECKPOINTS}) GROUP BY ALL
 ), streaks AS (
     SELECT *, sum(passed::INT) OVER (PARTITION BY subscriber_key ORDER BY checkpoint_key) AS passes

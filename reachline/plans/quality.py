@@ -47,7 +47,14 @@ def source_cross_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_cross_check_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged filter run against the exclusions in the data as it stood at that moment."""
-    return quality.source_cross_check_by_run(RawTables.in_folder(spark, folder), Labels.seeded(spark))
+    raw = RawTables.in_folder(spark, folder)
+    return quality.source_cross_check_by_run(raw, Labels.seeded(spark))
+
+
+def activity_log_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged filter runs whose counts are missing or do not add up."""
+    log = RawTables.in_folder(spark, folder).activity_log
+    return quality.activity_log_problems(log, Labels.seeded(spark))
 
 
 def duplicate_hcp_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,8 @@ FEED_LAYOUTS = " UNION ALL ".join(
 )
 
 LAYER_ROW_COUNTS = f"""
-SELECT count() FILTER (layer = 1) AS bronze_row_count, count() FILTER (layer = 2) AS silver_row_count,
+SELECT count() FILTER (layer = 1) AS bronze_row_count,
+       count() FILTER (layer = 2) AS silver_row_count,
        count() FILTER (layer = 3) - 1 AS gold_row_count
 FROM (SELECT 1 AS layer FROM raw_hcp_subscriber
       UNION ALL SELECT 2 FROM ({SUBSCRIBER}) UNION ALL SELECT 3 FROM ({DIM_SUBSCRIBER}))
@@ -126,10 +127,37 @@ FROM runs LEFT JOIN exclusions USING (run_timestamp, checkpoint_key)
 GROUP BY activity_name, run_id, run_timestamp, reported_count
 """
 
+ACTIVITY_LOG_PROBLEMS = f"""
+WITH reports AS (
+    SELECT DISTINCT run_id, checkpoint_key, activity_name, input_count, output_count, excluded_count
+    FROM raw_automation_activity_log JOIN ({DIM_CHECKPOINT}) ON checkpoint_name = activity_name
+    WHERE checkpoint_key BETWEEN 2 AND 5 AND run_id IS NOT NULL
+), steps AS (
+    SELECT *, count() OVER (PARTITION BY run_id, checkpoint_key) AS variants FROM reports
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, checkpoint_key
+        ORDER BY input_count DESC NULLS LAST, output_count DESC NULLS LAST,
+                 excluded_count DESC NULLS LAST) = 1
+), judged AS (
+    SELECT s.run_id, s.activity_name,
+           unnest([if(s.variants > 1, 'CONFLICT', NULL),
+                   if(s.input_count + s.output_count + s.excluded_count IS NULL,
+                      'INCOMPLETE', NULL),
+                   if(s.output_count + s.excluded_count <> s.input_count, 'ARITHMETIC', NULL),
+                   if(earlier.output_count <> s.input_count, 'HANDOVER', NULL)]) AS problem,
+           s.input_count, s.output_count, s.excluded_count, earlier.output_count AS previous_output
+    FROM steps s
+    LEFT JOIN steps earlier
+        ON earlier.run_id = s.run_id AND earlier.checkpoint_key = s.checkpoint_key - 1
+)
+SELECT * FROM judged WHERE problem IS NOT NULL
+"""
+
 DUPLICATE_CLUSTERS = """
 WITH RECURSIVE held AS (
     SELECT subscriber_key,
-           if(regexp_full_match(npi, '[0-9]{10}') AND npi <> '0000000000', 'npi ' || npi, NULL) AS id
+           if(regexp_full_match(npi, '[0-9]{10}') AND npi <> '0000000000', 'npi ' || npi, NULL)
+               AS id
     FROM raw_hcp_subscriber WHERE subscriber_key IS NOT NULL
     UNION
     SELECT subscriber_key, if(regexp_full_match(address, '[^@]+@[^@]+'), 'mail ' || address, NULL)

@@ -17,21 +17,10 @@ from reachline.sources.warehouse import Warehouse
 from reachline.transforms.silver import APPEND_ONLY
 from reachline.transforms.star import Star
 
-# The figure that each view is read for.
-_VIEW_MEASURES = {
-    "vw_hcp_funnel": "hcps_at_checkpoint",
-    "vw_where_and_why_lost": "hcps_affected",
-    "vw_loss_root_cause_category": "hcps_affected",
-    "vw_unknown_unreconciled_population": "unknown_hcp_count",
-    "vw_compliance_loss": "hcps_affected",
-    "vw_brand_ops_loss": "hcps_affected",
-    "vw_funnel_reconciliation": "unexplained_difference",
-    "vw_hcp_lineage": "bigint(NULL)",
-    "vw_executive_summary": "bigint(NULL)",
-}
 VIEW_OVERVIEW = " UNION ALL ".join(
-    f"SELECT '{view}' AS view_name, count(*) AS row_count, sum({measure}) AS measure_sum FROM {view}"
-    for view, measure in _VIEW_MEASURES.items()
+    f"SELECT '{view}' AS view_name, count(*) AS row_count,"
+    f" sum(bigint({measure or 'NULL'})) AS measure_sum FROM {view}"
+    for view, measure in views.VIEW_MEASURES.items()
 )
 
 COMMON_QUESTIONS = (
@@ -60,7 +49,9 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return quality.describe_star(_published_star(spark, folder))
 
 
-def semantic_views_sql(spark: SparkSession, folder: str, statement: str = VIEW_OVERVIEW) -> DataFrame:
+def semantic_views_sql(
+    spark: SparkSession, folder: str, statement: str = VIEW_OVERVIEW
+) -> DataFrame:
     """Publish the nine consumer views and answer SQL against them; by default, size up each."""
     return views.query_views(_published_star(spark, folder, compact=True), statement)
 

@@ -54,7 +54,7 @@ def dim_subscriber_stable_merge(
 def fact_subscriber_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Every checkpoint row with its dimension keys and status flags."""
     funnel = funnel_in(spark, folder)
-    # Profiles without a key are numbered last, so the fact needs no more of the dimension than this.
+    # Profiles without a key are numbered last, so this much of the dimension is enough.
     keys = funnel.profiles.selectExpr(KEY, *star.BU_BRAND)
     subscribers = number_rows(keys, [KEY], "subscriber_sk")
     return star.fact(funnel.counts(), subscribers, star.seed_rows(spark, members.BU_BRANDS))

@@ -43,7 +43,9 @@ FROM (
 )
 """
 
-_ATTRIBUTES = "npi, specialty, hcp_tier, license_state, institution_name, business_unit_id, brand_id"
+_ATTRIBUTES = (
+    "npi, specialty, hcp_tier, license_state, institution_name, business_unit_id, brand_id"
+)
 
 DIM_SUBSCRIBER = f"""
 SELECT row_number() OVER (ORDER BY subscriber_key, {_ATTRIBUTES}, subscriber_status)

@@ -36,7 +36,11 @@ def sends_to_excluded(raw: RawTables, rules: EligibilityRules = RULES) -> DataFr
         )
     )
     mailed = aggregate(
-        raw.sends, [KEY], sends="count(*)", jobs="count(DISTINCT job_id)", last_send="max(event_date)"
+        raw.sends,
+        [KEY],
+        sends="count(*)",
+        jobs="count(DISTINCT job_id)",
+        last_send="max(event_date)",
     )
     return excluded.join(mailed, KEY)
 

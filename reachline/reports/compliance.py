@@ -2,71 +2,63 @@
 
 from pyspark.sql import DataFrame
 
+from reachline.functions.statuses import IS_HARD_BOUNCE
 from reachline.functions.times import whole_seconds_between
 from reachline.model.feeds import KEY
 from reachline.model.rules import RULES, EligibilityRules
+from reachline.operators.as_of import as_of_join
 from reachline.operators.frames import aggregate, union_all
 from reachline.operators.skew import HotKeys, salted_join
 from reachline.operators.timeline import Timeline, last_known, running_total
+from reachline.sources.raw import RawTables
 from reachline.transforms.history import profile_versions
+from reachline.transforms.outcomes import is_held
 from reachline.transforms.silver import HAS_KEY
 
 
 def sends_after_opt_out(sends: DataFrame, opt_outs: DataFrame) -> DataFrame:
     """People who were mailed after their first opt-out; there is no grace period."""
     left = aggregate(opt_outs, [KEY], opted_out_at="min(unsub_date_utc)")
-    mailed = sends.where(HAS_KEY).selectExpr(KEY, "job_id", "event_date")
-    return aggregate(
-        salted_join(mailed, left, [KEY]).where("event_date > opted_out_at"),
-        [KEY, "opted_out_at"],
-        late_sends="count(*)",
-        late_jobs="count(DISTINCT job_id)",
-        first_late_send="min(event_date)",
-        last_late_send="max(event_date)",
-    )
+    return _sends_after(sends, left, "opted_out_at")
+
+
+def sends_after_hard_bounce(raw: RawTables, rules: EligibilityRules = RULES) -> DataFrame:
+    """People who were mailed after their first hard bounce, and whether any list holds them back.
+
+    The suppression filter is there to stop such mail, but it only looks at list statuses.
+    """
+    hard_bounces = raw.bounces.where(IS_HARD_BOUNCE)
+    bounced = aggregate(hard_bounces, [KEY], bounced_at="min(event_date)")
+    held = raw.memberships.where(is_held(rules)).selectExpr(KEY, "true AS is_held").distinct()
+    return _sends_after(raw.sends, bounced, "bounced_at").join(held, KEY, "left").fillna(False)
 
 
 def consent_at_send_time(
     sends: DataFrame, profiles: DataFrame, rules: EligibilityRules = RULES
 ) -> DataFrame:
-    """Every send, judged by the profile that was on file when it went out.
-
-    Sends and profile versions are merged into one timeline per key, so the work grows with their
-    sum and not with their product.
-    """
+    """Every send, judged by the profile that was on file when it went out."""
     versions = profile_versions(profiles).selectExpr(
-        KEY,
-        "valid_from AS event_date",
-        "false AS is_send",
-        "struct(valid_from, consent_status, do_not_contact_flag) AS profile",
+        KEY, "valid_from", "struct(valid_from, consent_status, do_not_contact_flag) AS version"
     )
-    events = union_all([sends.selectExpr(KEY, "event_date", "true AS is_send", "job_id"), versions])
     hot = HotKeys.of(sends.select(KEY).union(profiles.select(KEY)), [KEY])
-    # A send without a time sorts before every version, so it finds no profile.
-    judged = (
-        Timeline.of(events, KEY, ["event_date", "is_send"], hot)
-        .scan(on_file=last_known("profile"))
-        .rows()
-        .where("is_send")
-    )
-    consents = judged["on_file.consent_status"].isin(*rules.accepted_consents)
+    mailed = sends.selectExpr("job_id", KEY, "event_date")
+    judged = as_of_join(mailed, versions, KEY, "event_date", hot)
+    consents = judged["version.consent_status"].isin(*rules.accepted_consents)
     return judged.withColumn("consents", consents).selectExpr(
-        "job_id",
-        KEY,
-        "event_date",
-        "on_file.valid_from AS profile_loaded_at",
-        "on_file.consent_status",
+        *mailed.columns,
+        "version.valid_from AS profile_loaded_at",
+        "version.consent_status",
         """CASE
-            WHEN on_file IS NULL THEN 'NO_PROFILE'
+            WHEN version IS NULL THEN 'NO_PROFILE'
             WHEN consents IS NOT TRUE THEN 'NO_CONSENT'
-            WHEN on_file.do_not_contact_flag THEN 'DO_NOT_CONTACT'
+            WHEN version.do_not_contact_flag THEN 'DO_NOT_CONTACT'
             ELSE 'ALLOWED'
         END AS verdict""",
     )
 
 
 def opt_out_attribution(opt_outs: DataFrame, sends: DataFrame) -> DataFrame:
-    """Tie each dated opt-out to the last e-mail sent at or before it; ties go to the greatest job."""
+    """Tie each dated opt-out to the last send at or before it; ties go to the greatest job."""
     moments = opt_outs.selectExpr(KEY, "unsub_date_utc AS event_date").dropna().distinct()
     hot = HotKeys.of(sends.select(KEY).union(opt_outs.select(KEY)).where(HAS_KEY), [KEY])
     dated_sends = sends.where("event_date IS NOT NULL").selectExpr(KEY, "event_date", "job_id")
@@ -95,3 +87,15 @@ def opt_out_attribution(opt_outs: DataFrame, sends: DataFrame) -> DataFrame:
             f"{whole_seconds_between('send.event_date', 'event_date')} AS seconds_to_opt_out",
         )
     )
+
+
+def _sends_after(sends: DataFrame, deadlines: DataFrame, deadline: str) -> DataFrame:
+    mailed = sends.where(HAS_KEY).selectExpr(KEY, "job_id", "event_date")
+    return aggregate(
+        salted_join(mailed, deadlines, [KEY], condition=f"event_date > {deadline}"),
+        [KEY, deadline],
+        late_sends="count(*)",
+        late_jobs="count(DISTINCT job_id)",
+        first_late_send="min(event_date)",
+        last_late_send="max(event_date)",
+    )

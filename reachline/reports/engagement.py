@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from reachline.functions.addresses import mail_domain
+from reachline.functions.statuses import IS_HARD_BOUNCE
 from reachline.functions.times import month_of, seconds_between
 from reachline.model.feeds import KEY
 from reachline.operators.frames import aggregate, union_all
@@ -49,9 +50,7 @@ def domain_deliverability(raw: RawTables) -> DataFrame:
     events = union_all(
         [
             raw.sends.selectExpr(KEY, "false AS is_bounce", "false AS is_hard"),
-            raw.bounces.selectExpr(
-                KEY, "true AS is_bounce", "lower(bounce_category) = 'hard bounce' AS is_hard"
-            ),
+            raw.bounces.selectExpr(KEY, "true AS is_bounce", f"{IS_HARD_BOUNCE} AS is_hard"),
         ]
     )
     per_key = aggregate(
@@ -164,8 +163,9 @@ def approx_heavy_openers(opens: DataFrame, share: float = 0.01) -> DataFrame:
         total_opens="sum(opens)",
         sketch=f"approx_top_k_combine(sketch, {_TRACKED_OPENERS})",
     )
+    estimates = f"inline(approx_top_k_estimate(sketch, {_TRACKED_OPENERS}))"
     return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {_TRACKED_OPENERS}))", "total_opens")
+        merged.selectExpr(estimates, "total_opens")
         .where(f"count >= {0.75 * share}D * total_opens")
         .selectExpr(f"item AS {KEY}", "count AS approx_opens", "total_opens")
     )

@@ -41,7 +41,9 @@ def rejected_values(records: DataFrame) -> DataFrame:
         .selectExpr("file_path", "record_no", f"inline({_by_feed(checks)})")
         .where("is_bad")
     )
-    files = aggregate(records, ["file_path"], header_no="min(record_no)", rows_withheld="count(*) - 1")
+    files = aggregate(
+        records, ["file_path"], header_no="min(record_no)", rows_withheld="count(*) - 1"
+    )
     return (
         salted_join(suspects, files, ["file_path"], hot=HotKeys.of(records, ["file_path"]))
         .where("record_no > header_no")

@@ -1,6 +1,6 @@
 """Is the product on time, and who uses it: checks over load times and the statement log."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -48,6 +48,28 @@ def ingest_freshness(
     )
 
 
+def load_gaps(loads: DataFrame, as_of: datetime) -> DataFrame:
+    """Each stretch of whole days without a load, from a table's first load up to the clock's day.
+
+    Freshness only sees the present; this is the record of how the daily schedule was kept.
+    """
+    today = f"date({moment(as_of)})"
+    days = loads.selectExpr("target_table", "date(load_timestamp) AS day").where(f"day < {today}")
+    # The window holds one row per calendar day.
+    next_load = f"lead(day, 1, {today}) OVER (PARTITION BY target_table ORDER BY day)"
+    return (
+        days.distinct()
+        .selectExpr("*", f"{next_load} AS next_load")
+        .selectExpr(
+            "target_table",
+            "day + 1 AS first_missed",
+            "next_load - 1 AS last_missed",
+            "datediff(next_load, day) - 1L AS missed_days",
+        )
+        .where("missed_days > 0")
+    )
+
+
 def refreshes(
     statements: DataFrame, database: str = DATABASE, levels: ServiceLevels = SERVICE_LEVELS
 ) -> DataFrame:
@@ -109,7 +131,10 @@ def slow_spells(refreshed: DataFrame, hot: HotKeys | None = None) -> DataFrame:
 
 
 def usage_tracking(
-    statements: DataFrame, as_of: datetime, newest: int = 200, levels: ServiceLevels = SERVICE_LEVELS
+    statements: DataFrame,
+    as_of: datetime,
+    newest: int = 200,
+    levels: ServiceLevels = SERVICE_LEVELS,
 ) -> DataFrame:
     """The newest recent statements that name a consumer view."""
     return (
@@ -157,23 +182,46 @@ def gold_direct_access(
     levels: ServiceLevels = SERVICE_LEVELS,
 ) -> DataFrame:
     """Who has lately named which Gold object, although only the views are supported."""
-    # The name is looked ahead at, not consumed, since it may itself be the next GOLD.
-    names = r"regexp_extract_all(query_text, r'(?i)(?<!\w)GOLD\.(?=(\w+))', 1)"
     is_permitted = F.col("user_name").isin(*permitted_users).eqNullSafe(True)
-    mentions = (
-        _recent(statements, as_of, levels)
-        .where("qualified_name IS NULL")
-        .where(~is_permitted)
-        .selectExpr(
-            "user_name",
-            "start_time",
-            f"explode(array_distinct(transform({names}, name -> upper(name)))) AS object_name",
-        )
-    )
+    mentions = _objects_named(_recent(statements, as_of, levels).where(~is_permitted), "GOLD")
     return aggregate(
         mentions, ["user_name", "object_name"], statements="count(*)", last_used="max(start_time)"
     )
 
 
+def view_usage(
+    statements: DataFrame,
+    published: Iterable[str],
+    as_of: datetime,
+    levels: ServiceLevels = SERVICE_LEVELS,
+) -> DataFrame:
+    """Recent statements and users per view: who a change would affect, and what nobody reads.
+
+    Every ``published`` view has a row, and so has each other name that consumers have asked for.
+    """
+    mentions = _objects_named(_recent(statements, as_of, levels), "SEMANTIC")
+    names = [(name.upper(), True) for name in published]
+    offered = literal_table(mentions.sparkSession, names, "object_name string, offered boolean")
+    return aggregate(
+        union_all([mentions, offered]),
+        ["lower(object_name) AS view_name"],
+        is_published="count(offered) > 0",
+        statements="count(start_time)",
+        users="count(DISTINCT user_name)",
+        last_used="max(start_time)",
+    )
+
+
+def _objects_named(statements: DataFrame, layer: str) -> DataFrame:
+    """One row per consumer statement and object of ``layer`` that its text names."""
+    # The name is looked ahead at, not consumed, since it may itself be the layer of the next.
+    names = rf"regexp_extract_all(query_text, r'(?i)(?<!\w){layer}\.(?=(\w+))', 1)"
+    return statements.where("qualified_name IS NULL").selectExpr(
+        "user_name",
+        "start_time",
+        f"explode(array_distinct(transform({names}, name -> upper(name)))) AS object_name",
+    )
+
+
 def _recent(statements: DataFrame, as_of: datetime, levels: ServiceLevels) -> DataFrame:
     return statements.where(f"start_time > {days_before(as_of, levels.usage_window_days)}")

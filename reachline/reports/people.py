@@ -42,8 +42,8 @@ def distinct_hcps(counts: DataFrame) -> DataFrame:
             f" count_if(passed & {so_far} = {so_far}) AS unbroken_hcps)"
         )
 
-    lines = aggregate(people.where("is_known"), [], lines=f"array({', '.join(map(line, Checkpoint))})")
-    return lines.selectExpr("inline(lines)")
+    lines = f"array({', '.join(map(line, Checkpoint))})"
+    return aggregate(people.where("is_known"), [], lines=lines).selectExpr("inline(lines)")
 
 
 def final_outcome(counts: DataFrame, labels: Labels) -> DataFrame:

@@ -37,7 +37,7 @@ _EVENT_FEEDS = tuple(f for f in _KEYED_FEEDS if f.time_column)
 
 
 def layer_row_counts(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
-    """How many subscriber rows each layer gets from these deliveries, without building the layers."""
+    """How many subscriber rows each layer gets from these deliveries, without building it."""
     return aggregate(
         _rows_per_key(profiles, contacts),
         [],
@@ -173,6 +173,41 @@ def source_cross_check_by_run(raw: RawTables, labels: Labels) -> DataFrame:
     )
 
 
+def activity_log_problems(activity_log: DataFrame, labels: Labels) -> DataFrame:
+    """Where the sender's log contradicts itself, which bounds what a cross-check against it proves.
+
+    One row per run, filter and problem. CONFLICT: the filter was logged with different counts.
+    INCOMPLETE: a count is null. ARITHMETIC: input less output is not the number excluded.
+    HANDOVER: the input is not the output of the filter before.
+    """
+    counts = ("input_count", "output_count", "excluded_count")
+    logged = f"struct({', '.join(counts)})"
+    steps = aggregate(
+        _filter_runs(activity_log, labels).where("run_id IS NOT NULL"),
+        ["run_id", "checkpoint_key", "activity_name"],
+        logged=f"max({logged})",
+        is_conflict=f"min({logged}) != max({logged})",
+    ).selectExpr("*", "logged.*")
+    # The window holds a run's four filters.
+    handed_over = (
+        "max(output_count) OVER (PARTITION BY run_id ORDER BY checkpoint_key"
+        " RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    )
+    tests = {
+        "CONFLICT": "is_conflict",
+        "INCOMPLETE": " OR ".join(f"{count} IS NULL" for count in counts),
+        "ARITHMETIC": "try_subtract(input_count, output_count) != excluded_count",
+        "HANDOVER": "input_count != previous_output",
+    }
+    findings = ", ".join(f"'{problem}', {test}" for problem, test in tests.items())
+    return (
+        steps.selectExpr("*", f"{handed_over} AS previous_output")
+        .selectExpr("*", f"stack({len(tests)}, {findings}) AS (problem, applies)")
+        .where("applies")
+        .selectExpr("run_id", "activity_name", "problem", *counts, "previous_output")
+    )
+
+
 def describe_tables(named_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, keys and time span of each Silver table. The activity log's key is its run."""
 

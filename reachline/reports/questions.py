@@ -77,7 +77,7 @@ def answer(star: Star, questions: Iterable[str]) -> DataFrame:
     readings = {question: interpret(question) for question in questions}
     asked = literal_table(
         star.subscribers.sparkSession,
-        [(q, *([term.name for term in terms] if terms else [None] * 2)) for q, terms in readings.items()],
+        [(question, *_names(reading)) for question, reading in readings.items()],
         "question string, subject string, breakdown string",
     )
     wanted = sorted(set(filter(None, readings.values()))) or [(SUBJECTS[-1], BREAKDOWNS[-1])]
@@ -111,6 +111,10 @@ def answer(star: Star, questions: Iterable[str]) -> DataFrame:
     )
 
 
+def _names(reading: tuple[Term, Term] | None) -> list[str | None]:
+    return [term.name for term in reading] if reading else [None, None]
+
+
 def _first_mentioned(terms: Sequence[Term], question: str) -> Term | None:
     mentioned = (t for t in terms if re.search(rf"\b({t.keywords})", question, re.IGNORECASE))
     return next(mentioned, None)

@@ -6,6 +6,19 @@ from reachline.model.rules import SERVICE_LEVELS, ServiceLevels
 from reachline.reports import funnel, lineage
 from reachline.transforms.star import Star
 
+# Each view with the figure that it is read for, if it has one.
+VIEW_MEASURES = {
+    "vw_hcp_funnel": "hcps_at_checkpoint",
+    "vw_where_and_why_lost": "hcps_affected",
+    "vw_loss_root_cause_category": "hcps_affected",
+    "vw_unknown_unreconciled_population": "unknown_hcp_count",
+    "vw_compliance_loss": "hcps_affected",
+    "vw_brand_ops_loss": "hcps_affected",
+    "vw_funnel_reconciliation": "unexplained_difference",
+    "vw_hcp_lineage": None,
+    "vw_executive_summary": None,
+}
+
 
 def consumer_views(star: Star, levels: ServiceLevels = SERVICE_LEVELS) -> dict[str, DataFrame]:
     """The views by name. All show the same version of the fact and are computed when read."""

@@ -22,7 +22,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session, or get the running one. Sizing is left to ``settings`` or spark-submit."""
     builder = SparkSession.builder.appName("reachline").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -2,7 +2,8 @@
 
 The first record is a header and is skipped. Fields bind by position and are not trimmed; empty and
 missing fields are null, surplus ones are dropped. Quoted fields may hold commas, doubled quotes and
-line breaks, and a backslash is an ordinary character.
+line breaks, and a backslash is an ordinary character. Where a file ends its lines with CR LF, a
+quoted CR LF reads as LF; Spark's reader does that, and the other ways of reading follow it.
 
 Spark can honour quoted line breaks only by giving a whole file to one task. That suits small files.
 A large file is split by line if no line leaves a quote open, and otherwise its records are put back
@@ -18,17 +19,23 @@ from pyspark.sql import functions as F
 from reachline.functions.parsing import is_unreadable, typed
 from reachline.model.feeds import Feed
 from reachline.operators.frames import aggregate, literal_table, union_all
-from reachline.operators.timeline import Timeline, running_total
+from reachline.operators.timeline import Timeline, last_known, running_total
 from reachline.sources.landing import LandedFile
 
 WHOLE_FILE_BYTES_SETTING = "spark.reachline.wholeFileBytes"
 
 _DEFAULT_WHOLE_FILE_BYTES = 64 * 1024 * 1024
-_DIALECT = {"quote": '"', "escape": '"'}
+# No record is this long. A quote that stays open further than this was never meant to open.
+_MAX_RECORD_LINES = 100_000
+# The third option defaults to NUL, which would make that character vanish from quoted fields.
+_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_fields(spark: SparkSession, feed: Feed, files: Collection[LandedFile]) -> DataFrame:
-    """One row per data record: the feed's columns as text, and the ``uri`` of its file."""
+    """One row per data record: the feed's columns as text, and the ``uri`` of its file.
+
+    ``is_runaway`` marks a record whose quote does not close, and that has no fields.
+    """
     limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES)))
     small = [file for file in files if file.size <= limit]
     large = [file for file in files if file.size > limit]
@@ -38,36 +45,44 @@ def read_fields(spark: SparkSession, feed: Feed, files: Collection[LandedFile])
     parts = [
         spark.read.options(**_DIALECT, header=True, multiLine=whole)
         .csv(_patterns(group), _text_schema(feed.columns))
-        .selectExpr("*", "_metadata.file_path AS uri")
+        .selectExpr("*", "_metadata.file_path AS uri", "false AS is_runaway")
         for group, whole in ((small, True), (plain, False))
         if group
     ]
     if folded:
         data = read_records(spark, folded).where("record_no > 1")
         parsed = data.withColumn("fields", split_record(feed.columns))
-        parts.append(parsed.selectExpr("fields.*", "uri"))
-    return union_all(parts or [literal_table(spark, [], _text_schema([*feed.columns, "uri"]))])
+        parts.append(parsed.selectExpr("fields.*", "uri", "record_text IS NULL AS is_runaway"))
+    schema = f"{_text_schema(feed.columns)}, uri string, is_runaway boolean"
+    return union_all(parts) if parts else literal_table(spark, [], schema)
 
 
 def read_records(spark: SparkSession, files: Collection[LandedFile]) -> DataFrame:
     """``(uri, record_no, record_text)`` of every record as written, headers included.
 
-    A line starts a record when the lines before it hold an even number of quotes.
+    A line starts a record when the lines before it hold an even number of quotes. The text of a
+    runaway record is null, since it could be the whole rest of the file.
     """
+    starts_record = "(toggles - toggle) % 2 = 0"
     numbered = (
-        Timeline.of(_lines(spark, files), "uri", ["block", "line"])
-        .scan(toggles=running_total("toggle"))
-        .scan(record_no=running_total("1 - (toggles - toggle) % 2"))
+        Timeline.of(_lines(spark, files), "uri", ["block", "position"])
+        .scan(toggles=running_total("toggle"), line=running_total("1"))
+        .scan(
+            record_no=running_total(f"int({starts_record})"),
+            first_line=last_known(f"if({starts_record}, line, NULL)"),
+        )
         .rows()
     )
-    is_whole_record = "toggle = 0 AND toggles % 2 = 0"
+    is_whole_record = "toggle = 0 AND line = first_line"
+    joined = r"array_join(array_sort(collect_list(struct(line, text))).text, '\n')"
     rejoined = aggregate(
-        numbered.where(f"NOT ({is_whole_record})"),
+        numbered.where(f"NOT ({is_whole_record}) AND line - first_line <= {_MAX_RECORD_LINES}"),
         ["uri", "record_no"],
-        text=r"array_join(array_sort(collect_list(struct(block, line, text))).text, '\n')",
+        text=f"if(count(*) > {_MAX_RECORD_LINES}, NULL, {joined})",
     )
     records = numbered.where(is_whole_record).select(rejoined.columns).union(rejoined)
-    return records.selectExpr("uri", "record_no", r"regexp_replace(text, r'\r\z', '') AS record_text")
+    plain = r"if(endswith(text, '\r'), regexp_replace(text, r'\r(?=\n|\z)', ''), text)"
+    return records.selectExpr("uri", "record_no", f"{plain} AS record_text")
 
 
 def split_record(columns: Sequence[str]) -> Column:
@@ -75,10 +90,10 @@ def split_record(columns: Sequence[str]) -> Column:
     return F.from_csv("record_text", _text_schema(columns), _DIALECT)
 
 
-def has_unreadable_value(feed: Feed) -> str:
-    """SQL over text fields that is true for a record which rejects its file."""
+def rejects_file(feed: Feed) -> str:
+    """SQL over ``read_fields`` that is true for a record which cannot be loaded."""
     tests = [is_unreadable(name, data_type) for name, data_type in feed.typed_columns.items()]
-    return " OR ".join(tests) or "false"
+    return " OR ".join(["is_runaway", *tests])
 
 
 def typed_columns(feed: Feed) -> list[str]:
@@ -92,7 +107,7 @@ def _lines(spark: SparkSession, files: Collection[LandedFile]) -> DataFrame:
     return spark.read.text(_patterns(files), lineSep="\n").selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
+        "monotonically_increasing_id() AS position",
         "value AS text",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggle""",
     )
@@ -101,7 +116,9 @@ def _lines(spark: SparkSession, files: Collection[LandedFile]) -> DataFrame:
 def _files_with_quoted_line_breaks(spark: SparkSession, files: list[LandedFile]) -> set[LandedFile]:
     if not files:
         return set()
-    found = _lines(spark, files).where("toggle = 1").select("uri").distinct().collect()
+    # Splitting by line would also cut at a carriage return in the middle of one.
+    breaks_a_field = r"toggle = 1 OR instr(text, '\r') BETWEEN 1 AND length(text) - 1"
+    found = _lines(spark, files).where(breaks_a_field).select("uri").distinct().collect()
     uris = {row.uri for row in found}
     return {file for file in files if file.uri in uris}
 

@@ -1,6 +1,9 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from reachline.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-machine session may leave it unset."""
@@ -29,9 +34,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return root.path(name)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, as a long-running job must."""
+    root = Folder(spark, shared_root(spark))
+    name = f"reachline-steps-{uuid4().hex}"
+    token = _enclosing_folder.set(root.path(name))
+    try:
+        yield
+    finally:
+        _enclosing_folder.reset(token)
+        root.remove(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and read them back, which also cuts their lineage."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{_enclosing_folder.get() or scratch_folder(spark, 'step')}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

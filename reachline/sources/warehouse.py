@@ -53,6 +53,9 @@ class Snapshot:
         """The folders that make up a table, oldest first."""
         return self._tables[table]["folders"] if table in self else []
 
+    def partition_column(self, table: str) -> str | None:
+        return self._tables.get(table, {}).get("partition_by")
+
     def read(self, table: str, schema: str | StructType | None = None) -> DataFrame:
         """A table's rows. Given a ``schema``, a table that was never written reads as empty."""
         if table in self:
@@ -78,6 +81,10 @@ class Transaction(Snapshot):
         super().__init__(start._warehouse, start.version, {**start._tables}, {**start.properties})
         self.start = start
 
+    @property
+    def written_tables(self) -> list[str]:
+        return [table for table in self if self.folders(table) != self.start.folders(table)]
+
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as stored."""
         return self._write(table, rows, partition_by, kept=[])
@@ -102,8 +109,14 @@ class Transaction(Snapshot):
             stored = StructType.fromJson(self._tables[table]["schema"]).simpleString()
             if stored != schema.simpleString():
                 raise ValueError(f"{table} holds {stored}, not {schema.simpleString()}")
+            if partition_by != self.partition_column(table):
+                raise ValueError(f"{table} is partitioned by {self.partition_column(table)}")
         written = self._warehouse._write_folder(table, rows, partition_by)
-        self._tables[table] = {"schema": schema.jsonValue(), "folders": [*kept, *written]}
+        self._tables[table] = {
+            "schema": schema.jsonValue(),
+            "partition_by": partition_by,
+            "folders": [*kept, *written],
+        }
         return self.read_folders(table, written)
 
     def _manifest_after(self, latest: Snapshot) -> dict | None:
@@ -148,21 +161,26 @@ class Warehouse:
         with _COMMIT_LOCK:
             self._publish(changes)
 
-    def superseded(self, table: str, keep_versions: int = 1) -> list[str]:
-        """A table's folders that none of the newest versions uses: replaced, or never published."""
+    def superseded(self, tables: Iterable[str], keep_versions: int = 1) -> list[str]:
+        """The tables' folders that the newest versions do not use: replaced, or never published."""
+        if keep_versions < 1:
+            raise ValueError("the latest version is always kept")
         latest = self._latest_version()
-        versions = range(max(latest - keep_versions, 0) + 1, latest + 1)
-        used = {f.partition("/")[0] for v in versions for f in self.snapshot(v).folders(table)}
-        base = _table_folder(table)
-        return [f"{base}/{name}" for name in self.root.list(base) if name not in used]
+        kept = [self.snapshot(v) for v in range(max(latest - keep_versions, 0) + 1, latest + 1)]
+        unused = []
+        for table in tables:
+            base = _table_folder(table)
+            used = {name.partition("/")[0] for version in kept for name in version.folders(table)}
+            unused += [f"{base}/{name}" for name in self.root.list(base) if name not in used]
+        return unused
 
-    def purge(self, table: str, keep_versions: int = 1) -> list[str]:
-        """Remove the superseded folders that this object wrote, while no job writes the table.
+    def purge(self, tables: Iterable[str], keep_versions: int = 1) -> list[str]:
+        """Remove the superseded folders that this object wrote, while no job writes these tables.
 
         Folders from earlier runs are never removed; their addresses are returned to the caller.
         """
         left = []
-        for name in self.superseded(table, keep_versions):
+        for name in self.superseded(tables, keep_versions):
             if name in self._own_folders:
                 self.root.remove(name)
                 self._own_folders.discard(name)

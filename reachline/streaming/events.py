@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reachline.functions.times import month_of, seconds_between, ticks, whole_seconds_between
+from reachline.functions.times import month_of, seconds_between, ticks
 from reachline.model import tables
 from reachline.model.feeds import KEY
 from reachline.operators.frames import aggregate, union_all
@@ -81,7 +81,8 @@ def _match_bounces(changes: Transaction, batch: DataFrame, within: timedelta) ->
     """Pair the batch's events with each other and with the stored ones that are near in time."""
     history = changes.read(_DELIVERY_EVENTS, batch.schema)
     new = changes.append(_DELIVERY_EVENTS, batch, partition_by=_MONTH)
-    old = history.where(_in_months_of(_days_of(new, margin=within.days + 1)))
+    nearby = _days_of(new, margin=within.days + 1)
+    old = history.where(_in_months_of(nearby)).where(_date_in("date(event_date)", nearby))
     within_seconds = int(within.total_seconds())
 
     # Time is cut into periods as long as the limit. A bounce's send lies in its own period or the
@@ -103,13 +104,15 @@ def _match_bounces(changes: Transaction, batch: DataFrame, within: timedelta) ->
     candidates = salted_join(sends(new), bounces(old.union(new)), on, hot=hot).union(
         salted_join(sends(old), bounces(new), on, hot=hot)
     )
+    delay = seconds_between("sent_at", "bounced_at")
     pairs = (
-        candidates.where(f"{seconds_between('sent_at', 'bounced_at')} BETWEEN 0 AND {within_seconds}")
-        .selectExpr(*_PAIR, f"{whole_seconds_between('sent_at', 'bounced_at')} AS delay_seconds")
+        candidates.where(f"{delay} BETWEEN 0 AND {within_seconds}")
+        .selectExpr(*_PAIR, f"bigint({delay}) AS delay_seconds")
         .distinct()
     )
     stored = changes.read(tables.SEND_BOUNCE_PAIRS, pairs.schema)
-    changes.append(tables.SEND_BOUNCE_PAIRS, pairs.join(stored, _PAIR, "left_anti"))
+    known = stored.where(_date_in("date(sent_at)", nearby))
+    changes.append(tables.SEND_BOUNCE_PAIRS, pairs.join(known, _PAIR, "left_anti"))
 
 
 def _with_month(events: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from reachline.streaming.sink import TouchedBuckets, start_stream
 from reachline.transforms import silver, star
 from reachline.transforms.funnel import Funnel
 from reachline.transforms.outcomes import EVENT_TALLIES
-from reachline.transforms.silver import CONTACT_RANKING, HAS_KEY, PROFILE_RANKING
+from reachline.transforms.silver import CONTACT_RANKING, HAS_KEY, NO_KEY, PROFILE_RANKING
 
 _PROFILES = "state.funnel_profiles"
 _CONTACTS = "state.funnel_contacts"
@@ -69,7 +69,7 @@ def _refresh(changes: Transaction, batch: DataFrame, rules: EligibilityRules) ->
     arrived = materialize(aggregate(batch, batch.columns, row_count="count(*)"))
     buckets = TouchedBuckets(changes, arrived, KEY)
     new_profiles = arrived.where("profile IS NOT NULL").selectExpr(KEY, "profile.*", "row_count")
-    new_keyless = repeat_rows(new_profiles.where(f"{KEY} IS NULL"))
+    new_keyless = repeat_rows(new_profiles.where(NO_KEY))
     profiles, contacts, tallies, *_ = side_by_side(
         changes.spark,
         partial(_merge_profiles, buckets, new_profiles.drop("row_count"), new_keyless),
@@ -78,18 +78,16 @@ def _refresh(changes: Transaction, batch: DataFrame, rules: EligibilityRules) ->
         *(partial(dimensions.seed, changes, t) for t in dimensions.SEEDS if t not in changes),
     )
 
-    def update_dimension() -> DataFrame:
-        # Profiles without a key never change, so only this batch's need a place in the dimension.
-        keyed, keyless = silver.conformed(profiles.where(HAS_KEY)), silver.conformed(new_keyless)
-        members = _members(changes, buckets, silver.with_status(keyed, keyless, contacts))
-        return buckets.replace(tables.DIM_SUBSCRIBER, members)
-
     def rows_of(feed: Feed) -> DataFrame:
         own = tallies.where(f"feed = '{feed.table}'")
         return own.withColumnRenamed("status", _STATUS_COLUMNS.get(feed, "status"))
 
     funnel = Funnel.from_current(silver.conformed(profiles), RawTables(rows_of), rules, "row_count")
-    subscribers, counts = side_by_side(changes.spark, update_dimension, funnel.counts)
+    # Profiles without a key never change, so only this batch's need a place in the dimension.
+    to_place = silver.with_status(funnel.profiles, silver.conformed(new_keyless), contacts)
+    subscribers, counts = side_by_side(
+        changes.spark, partial(_merge_members, changes, buckets, to_place), funnel.counts
+    )
     bu_brands = changes.read(tables.DIM_BU_BRAND)
     buckets.replace(tables.FACT, star.compact_fact(counts, subscribers, bu_brands))
 
@@ -97,7 +95,7 @@ def _refresh(changes: Transaction, batch: DataFrame, rules: EligibilityRules) ->
 def _merge_profiles(buckets: TouchedBuckets, new: DataFrame, new_keyless: DataFrame) -> DataFrame:
     stored = buckets.read(_PROFILES, new.schema)
     current = greatest_rows(stored.union(new).where(HAS_KEY), [KEY], PROFILE_RANKING)
-    return buckets.replace(_PROFILES, union_all([current, stored.where(f"{KEY} IS NULL"), new_keyless]))
+    return buckets.replace(_PROFILES, current, keyless=stored.where(NO_KEY).union(new_keyless))
 
 
 def _merge_contacts(buckets: TouchedBuckets, arrived: DataFrame) -> DataFrame:
@@ -112,8 +110,8 @@ def _merge_tallies(buckets: TouchedBuckets, arrived: DataFrame) -> DataFrame:
     return buckets.replace(_TALLIES, aggregate(rows, _TALLY, row_count="sum(row_count)"))
 
 
-def _members(changes: Transaction, buckets: TouchedBuckets, current: DataFrame) -> DataFrame:
-    """The dimension rows of the touched buckets; newcomers get the next free numbers."""
+def _merge_members(changes: Transaction, buckets: TouchedBuckets, current: DataFrame) -> DataFrame:
+    """Update the dimension's touched buckets; newcomers get the next free numbers."""
     stored = buckets.read(tables.DIM_SUBSCRIBER, _DIMENSION_SCHEMA)
     if tables.DIM_SUBSCRIBER in changes:
         start = star.next_key(changes.read(tables.DIM_SUBSCRIBER), "subscriber_sk")
@@ -121,13 +119,12 @@ def _members(changes: Transaction, buckets: TouchedBuckets, current: DataFrame)
         stored, start = star.with_unknown_member(stored), 1
     can_change = f"{star.IS_KNOWN} AND {HAS_KEY}"
     numbers = stored.where(can_change).selectExpr(KEY, "subscriber_sk")
-    attributes = current.selectExpr(*star.SUBSCRIBER_COLUMNS)
-    keyed, keyless = attributes.where(HAS_KEY), attributes.where(f"{KEY} IS NULL")
-    newcomers = keyed.join(numbers, KEY, "left_anti").union(keyless)
-    return union_all(
-        [
-            stored.where(f"NOT ({can_change})"),
-            keyed.join(numbers, KEY),
-            number_rows(newcomers, star.SUBSCRIBER_COLUMNS, "subscriber_sk", start),
-        ]
+    attributes = materialize(current.selectExpr(*star.SUBSCRIBER_COLUMNS))
+    keyed = attributes.where(HAS_KEY)
+    newcomers = keyed.join(numbers, KEY, "left_anti").union(attributes.where(NO_KEY))
+    numbered = number_rows(newcomers, star.SUBSCRIBER_COLUMNS, "subscriber_sk", start)
+    return buckets.replace(
+        tables.DIM_SUBSCRIBER,
+        numbered.where(HAS_KEY).unionByName(keyed.join(numbers, KEY)),
+        keyless=stored.where(f"NOT ({can_change})").union(numbered.where(NO_KEY)),
     )

@@ -14,12 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from reachline.operators.skew import shuffle_width
-from reachline.sources.scratch import materialize
+from reachline.sources.scratch import materialize, short_lived_scratch
 from reachline.sources.warehouse import Transaction, Warehouse
 
 BUCKET = "bucket"
 
 _BUCKETS_PROPERTY = "buckets"
+_BATCHES_PER_PURGE = 10
+_VERSIONS_KEPT_FOR_READERS = 50
 
 
 def start_stream(
@@ -38,7 +40,7 @@ def start_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         progress = f"stream.{name}"
-        with warehouse.transaction() as changes:
+        with short_lived_scratch(warehouse.spark), warehouse.transaction() as changes:
             published = changes.properties.get(progress, -1)
             if batch_id < published:
                 raise RuntimeError(f"the checkpoint of {name} is older than its tables")
@@ -48,6 +50,8 @@ def start_stream(
                 return
             apply_batch(changes, batch)
             changes.properties[progress] = batch_id
+        if (batch_id + 1) % _BATCHES_PER_PURGE == 0:
+            warehouse.purge(changes.written_tables, _VERSIONS_KEPT_FOR_READERS)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -76,19 +80,21 @@ class TouchedBuckets:
     def read(self, table: str, schema: str | StructType) -> DataFrame:
         """The stored rows of these buckets; none if the table is new."""
         rows = self._changes.read(table, schema)
-        if table in self._changes:
-            rows = rows.where(F.col(BUCKET).isin(self._touched)).drop(BUCKET)
-        return rows
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the contents of these buckets. Returns them as stored."""
-        # One task writes each bucket. Rows without a key can be many, so they are shared out.
-        writer = F.expr(f"coalesce({self._key}, string(_origin))")
-        placed = (
-            rows.selectExpr("*", self._bucket, "spark_partition_id() AS _origin")
-            .repartition(self._count, writer)
-            .drop("_origin")
-        )
+        if table not in self._changes:
+            return rows
+        if self._changes.partition_column(table) != BUCKET:
+            raise ValueError(f"{table} is kept by a batch job; give the stream its own warehouse")
+        return rows.where(F.col(BUCKET).isin(self._touched)).drop(BUCKET)
+
+    def replace(self, table: str, rows: DataFrame, keyless: DataFrame | None = None) -> DataFrame:
+        """Make ``rows``, a few per key, the contents of these buckets. Returns them as stored.
+
+        One task writes each bucket. ``keyless`` rows can be many, and are written where they lie.
+        """
+        placed = rows.repartition(self._count, self._key)
+        if keyless is not None:
+            placed = placed.unionByName(keyless)
+        placed = placed.selectExpr("*", self._bucket)
         return self._changes.replace_partitions(table, placed, BUCKET, self._touched).drop(BUCKET)
 
 

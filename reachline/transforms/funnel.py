@@ -21,7 +21,7 @@ from reachline.operators.skew import repeat_rows
 from reachline.sources.raw import RawTables
 from reachline.transforms import outcomes, silver
 from reachline.transforms.outcomes import EVENT_TALLIES, READY_ROWS, Outcome
-from reachline.transforms.silver import HAS_KEY
+from reachline.transforms.silver import HAS_KEY, NO_KEY
 
 OUTCOME_COLUMNS = ("checkpoint_key", "reason_key", "event_status")
 
@@ -52,7 +52,7 @@ class Funnel:
         cls, current: DataFrame, feeds: RawTables, rules: EligibilityRules, weight: str = "1L"
     ) -> "Funnel":
         """The funnel of an audience that is already conformed and de-duplicated."""
-        return cls(current.where(HAS_KEY), current.where(f"{KEY} IS NULL"), feeds, rules, weight)
+        return cls(current.where(HAS_KEY), current.where(NO_KEY), feeds, rules, weight)
 
     def at(self, *checkpoints: Checkpoint) -> "Funnel":
         """Only these checkpoints. Feeds that they do not need are not read."""

@@ -76,8 +76,11 @@ def funnel_changes(
         keyless = silver.keyless_profiles(loads.profiles, per=("period",))
         parts.append(outcomes.add_up(outcomes.with_verdict(keyless, rules), ["period"], lasting))
     if lasting := chosen(outcomes.ENGAGEMENT):
-        tallies = (tally for outcome in lasting for tally in outcome.needs)
-        events = union_all(loads[EVENT_TALLIES[t]].selectExpr("period", f"1 AS {t}") for t in tallies)
+        events = union_all(
+            loads[EVENT_TALLIES[tally]].selectExpr("period", f"1 AS {tally}")
+            for outcome in lasting
+            for tally in outcome.needs
+        )
         parts.append(outcomes.add_up(events, ["period"], lasting))
 
     signed = union_all(parts).selectExpr(

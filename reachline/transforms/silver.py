@@ -16,6 +16,7 @@ PROFILE_RANKING = ("load_timestamp", *PROFILE_COLUMNS)
 CONTACT_RANKING = ("load_timestamp", "subscriber_id", "email_address", "subscriber_status")
 
 HAS_KEY = f"{KEY} IS NOT NULL"
+NO_KEY = f"{KEY} IS NULL"
 
 _FLAG = "coalesce(upper(do_not_contact_flag) = 'TRUE', false) AS do_not_contact_flag"
 _CONFORMED = tuple(_FLAG if name == "do_not_contact_flag" else name for name in PROFILE_COLUMNS)
@@ -47,7 +48,7 @@ def keyed_profiles(profiles: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
 
 def keyless_profiles(profiles: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Profiles without a key. Nothing can replace them, so all of them are current."""
-    return conformed(profiles.where(f"{KEY} IS NULL"), *per, "load_timestamp")
+    return conformed(profiles.where(NO_KEY), *per, "load_timestamp")
 
 
 def current_contacts(contacts: DataFrame) -> DataFrame:

@@ -144,7 +144,8 @@ _VOCABULARY = {
     "business_unit_id": ["BU_PHARMA", "BU_PHARMA", "BU_VACCINES", "bu_pharma", "UNKNOWN"],
     "brand_id": ["BRAND_CARDIOMET", "BRAND_CARDIOMET", "BRAND_X", "UNKNOWN"],
     "email_address": [f"p{n}@d{n % 4}.example" for n in range(200)]
-    + [" P1@D1.EXAMPLE ", "none", "@x.example", "a@b@c", "a@ ", "a***@x", "\U0001f600z@x.example"] * 8,
+    + [" P1@D1.EXAMPLE ", "none", "@x.example", "a@b@c", "a@ ", "a***@x"] * 8
+    + ["\U0001f600z@x.example"] * 8,
     "subscriber_status": ["Active", "Unsubscribed", "Unsubscribed", "unsubscribed"],
     "list_status": ["Active", "Active", "Held", "held", "Bounced"],
     "journey_status": ["ENTERED", "ENTERED", "Exited", "EXCLUDED", "FAILED", "OPTED_OUT", "PASSED"],
@@ -166,19 +167,21 @@ _VOCABULARY = {
         "select * from outreach.gold.fact funnel\nreconciliation",
     ],
     "user_name": ["ana", "svc_analyst", "SVC_ANALYST"],
-    "qualified_name": ["OUTREACH.SILVER.A"] * 4 + ["outreach.silver.a", "OUTREACH_TEST.A", None, None],
+    "qualified_name": ["OUTREACH.SILVER.A"] * 4
+    + ["outreach.silver.a", "OUTREACH_TEST.A", None, None],
     "target_lag_sec": [1800, 1800, 1800, 900],
 }
+_NEVER_NULL = ("load_timestamp", "source_file_name", "start_time")
 _SIZES = {feeds.SENDS: 900, feeds.OPENS: 500, feeds.BOUNCES: 60, feeds.OPT_OUTS: 60}
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """Tables full of nulls, ties, copies and boundary values, in which one key is hot everywhere."""
+    """Tables full of nulls, ties, copies and boundary values, with one key hot everywhere."""
     draw = random.Random(seed)
     keys = [*(f"HCP{number:05d}" for number in range(2, 70)), *_ODD_KEYS]
 
     def value(name: str, kind: str):
-        if name not in ("load_timestamp", "source_file_name", "start_time") and draw.random() < 0.08:
+        if name not in _NEVER_NULL and draw.random() < 0.08:
             return None
         if name == "subscriber_key":
             return "HCP00001" if draw.random() < 0.3 else draw.choice(keys)

@@ -126,7 +126,8 @@ def test_an_empty_checkpoint_is_not_bridged(spark):
 
 def test_only_the_word_true_sets_the_flag(spark, folder_of):
     flags = {"a": "TRUE", "b": "true", "c": "1", "d": "Y", "e": None, "f": " true"}
-    folder = folder_of(raw_hcp_subscriber=[profile(k, do_not_contact_flag=f) for k, f in flags.items()])
+    rows = [profile(key, do_not_contact_flag=flag) for key, flag in flags.items()]
+    folder = folder_of(raw_hcp_subscriber=rows)
     flagged = silver.silver_subscriber(spark, folder).where("do_not_contact_flag")
     assert {row.subscriber_key for row in flagged.collect()} == {"a", "b"}
 
@@ -140,7 +141,8 @@ def test_the_latest_load_wins_and_ties_go_to_the_greatest_row(spark, folder_of):
         profile("tied", npi="1", first_name="a"),
     ]
     current = silver.current_subscriber(spark, folder_of(raw_hcp_subscriber=rows))
-    assert_same_rows(current.select(current.columns[:3]), [("late", None, None), ("tied", "1", "a")])
+    chosen = current.select("subscriber_key", "npi", "first_name")
+    assert_same_rows(chosen, [("late", None, None), ("tied", "1", "a")])
 
 
 def test_rules_are_data(spark, traced):
@@ -159,7 +161,8 @@ def test_lineage_is_ordered_even_where_one_key_spans_partitions(strained, awkwar
     [("\tH07 ", [0, 1, 2, 3]), ("X99", []), ("UNKNOWN", [6, 7]), ("x' or '1'='1", [])],
 )
 def test_lookup_takes_the_key_as_a_value(spark, traced, key, steps):
-    assert [row.step_sequence for row in funnel.lineage_lookup(spark, traced, key).collect()] == steps
+    found = funnel.lineage_lookup(spark, traced, key).collect()
+    assert [row.step_sequence for row in found] == steps
 
 
 @pytest.mark.parametrize(
@@ -195,8 +198,9 @@ def walk(person: dict):
     yield from [(8, 6, "FAILED")] * person["bounces"] or [(8, -1, "REACHED")] * person["sends"]
     yield 1, -1, "ENTERED"
     consent, flagged = person["consent_status"], person["do_not_contact_flag"] == "tRuE"
+    refusal = 1 if consent == "Pending" else 2 if flagged else -1
     for checkpoint, passes, reason in (
-        (2, consent == "Opted-In" and not flagged, 1 if consent == "Pending" else 2 if flagged else -1),
+        (2, consent == "Opted-In" and not flagged, refusal),
         (3, person["specialty"] == "Oncology", 3),
         (4, person["hcp_tier"] != "Tier3", 4),
     ):

@@ -128,8 +128,8 @@ def test_onboarded_brands_keep_their_keys(warehouse, raw_of):
 def test_merging_keeps_numbers_and_ignores_stale_rows(warehouse, raw_of):
     def merge(*rows: dict):
         dimensions.merge_subscribers(warehouse, raw_of(raw_hcp_subscriber=list(rows)).profiles)
-        stored = warehouse.read(tables.STABLE_SUBSCRIBER)
-        return sorted(stored.select("subscriber_sk", "subscriber_key", "npi", "merge_action").collect())
+        stored = warehouse.read(tables.STABLE_SUBSCRIBER).collect()
+        return sorted((r.subscriber_sk, r.subscriber_key, r.npi, r.merge_action) for r in stored)
 
     earlier, later = LOADED - timedelta(days=1), LOADED + timedelta(days=1)
     merge(profile("M", npi="1"), profile("Z", npi="1"))
@@ -139,7 +139,11 @@ def test_merging_keeps_numbers_and_ignores_stale_rows(warehouse, raw_of):
         profile("Z", npi="0", load_timestamp=earlier),
     )
     merged = merge(*delivery)
-    assert merged == [(1, "M", None, "UPDATED"), (2, "Z", "1", "UNCHANGED"), (3, "A", "2", "INSERTED")]
+    assert merged == [
+        (1, "M", None, "UPDATED"),
+        (2, "Z", "1", "UNCHANGED"),
+        (3, "A", "2", "INSERTED"),
+    ]
     assert merge(*delivery) == [(*row[:3], "UNCHANGED") for row in merged]
 
 

@@ -81,7 +81,8 @@ def test_a_coarse_histogram_costs_little(spark):
 
 
 @pytest.mark.parametrize(
-    ("points", "segments"), [([], []), ([(0.5, 0.0)] * 2, [1, 1]), ([(0.0, 0.0), (1.0, 0.0)], [1, 2])]
+    ("points", "segments"),
+    [([], []), ([(0.5, 0.0)] * 2, [1, 1]), ([(0.0, 0.0), (1.0, 0.0)], [1, 2])],
 )
 def test_fewer_distinct_points_give_fewer_segments(spark, points, segments):
     assert sorted(segmented(spark, points)[1]) == segments

@@ -53,19 +53,22 @@ def test_fields_survive_the_trip_through_a_file(spark, inbox, reading, line_end)
         session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
         session.conf.set("spark.reachline.hotKeyRows", "50")
     draw = random.Random(2)
-    pieces = ["a", " ", ",", '"', '""', "\\", "#", "é", "\t", "'", "null"]
-    pieces += [] if reading == "split by line" else ["\n", "\n\n"]
-    records = [
-        [f"k{n}", *("".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(n % 6))]
-        for n in range(400)
-    ]
+    pieces = ["a", " ", ",", '"', '""', "\\", "#", "é", "\t", "'", "null", "\0", "\u2028"]
+    if reading != "split by line":
+        pieces += ["\n", "\n\n", "\r", "\r\n"]
+
+    def text() -> str:
+        return "".join(draw.choices(pieces, k=draw.randrange(5)))
+
+    records = [[f"{text()}k{n}", *(text() for _ in range(n % 6))] for n in range(400)]
     quotings = [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]
     lines = [csv_record(record, draw.choice(quotings)) for record in records]
     land(inbox, "listsubscribers.csv", *lines, line_end=line_end)
 
     files = [LandedFile(*row) for row in list_files(session, str(inbox)).collect()]
-    read = csv_files.read_fields(session, feeds.MEMBERSHIPS, files).drop("uri")
-    assert_same_rows(read, [[field or None for field in [*r, "", "", ""][:4]] for r in records])
+    read = csv_files.read_fields(session, feeds.MEMBERSHIPS, files).drop("uri", "is_runaway")
+    padded = ([*record, "", "", ""][:4] for record in records)
+    assert_same_rows(read, [[f.replace(line_end, "\n") or None for f in row] for row in padded])
 
 
 @pytest.mark.parametrize(
@@ -112,6 +115,23 @@ def test_one_bad_value_rejects_its_file_and_no_other(warehouse, inbox):
     )
 
 
+def test_a_quote_that_never_closes_rejects_a_large_file(strained, inbox, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_MAX_RECORD_LINES", 20)
+    land(inbox, "broken/sent.csv", GOOD_SEND, '"J1,L1', *[GOOD_SEND] * 60)
+    land(inbox, "folded/sent.csv", '"J\n1",L1', *[GOOD_SEND] * 60)
+    land(inbox, "returned/sent.csv", '"J\r1",L1', *[GOOD_SEND] * 60)
+    warehouse = Warehouse(strained, str(tmp_path / "warehouse"))
+    load_sends(warehouse, inbox)
+    assert_same_rows(
+        ledger(warehouse),
+        [
+            ("broken/sent.csv", 0, "SKIPPED"),
+            ("folded/sent.csv", 61, "SUCCESS"),
+            ("returned/sent.csv", 61, "SUCCESS"),
+        ],
+    )
+
+
 def test_rows_carry_their_file_and_its_landing_time(strained, inbox, tmp_path):
     landed_at = datetime(2025, 3, 9, 2, 30)
     path = land(inbox, "day [1]/a%20b/hcp_subscribers.csv", "H01,9000000001")

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame
 
+from reachline.operators.as_of import as_of_join
 from reachline.operators.components import connected_components
 from reachline.operators.frames import literal_table
 from reachline.operators.numbering import SLICE, number_rows
@@ -52,6 +53,23 @@ def test_salted_join_spreads_even_identical_rows(strained):
 def test_salted_join_refuses_joins_that_salting_would_falsify(skewed):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, skewed, ["key"], "full")
+    with pytest.raises(ValueError, match="same types"):
+        salted_join(skewed, skewed.selectExpr("int(time) AS time"), ["time"])
+
+
+def test_as_of_join_with_few_and_with_many_versions(strained, skewed):
+    starts = {"hot": range(50, 2000, 7), "3": [0, 700, 1400], "4": [1999], "absent": [0]}
+    versions = [(key, start, f"from {start}") for key in starts for start in starts[key]]
+    schema = "key string, valid_from bigint, version string"
+    rows = skewed.selectExpr("key", "nullif(time, 1000) AS time")
+
+    def in_force(key: str | None, time: int | None) -> str | None:
+        begun = [start for start in starts.get(key, []) if time is not None and start <= time]
+        return f"from {max(begun)}" if begun else None
+
+    hot = HotKeys.of(rows, ["key"])
+    joined = as_of_join(rows, literal_table(strained, versions, schema), "key", "time", hot)
+    assert_same_rows(joined, [(*row, in_force(*row)) for row in rows.collect()])
 
 
 @pytest.mark.parametrize("order_by", [(), ("name",)])

@@ -20,7 +20,7 @@ def plan_of(capsys):
 def scans(plan: str) -> list[tuple[str, str]]:
     """Each scanned table with the description of its scan."""
     sections = (section for section in plan.split("\n\n") if "Location:" in section)
-    return [(re.search(r"(\w+)(\.parquet)?\]\n", s.partition("Location:")[2])[1], s) for s in sections]
+    return [(re.search(r"(\w+)\.parquet\]", section)[1], section) for section in sections]
 
 
 @pytest.mark.parametrize(

@@ -87,6 +87,7 @@ SQL_OF = {
     governance.anonymize_unsubscribed_contacts: governance_sql.ANONYMIZED_PROFILES,
     governance.retention_expired_contacts: governance_sql.EXPIRED_CONTACTS,
     governance.sends_after_opt_out: governance_sql.SENDS_AFTER_OPT_OUT,
+    governance.sends_after_hard_bounce: governance_sql.SENDS_AFTER_HARD_BOUNCE,
     governance.consent_at_send_time: governance_sql.CONSENT_AT_SEND_TIME,
     governance.opt_out_attribution: governance_sql.OPT_OUT_ATTRIBUTION,
     engagement.send_job_performance: engagement_sql.SEND_JOB_PERFORMANCE,
@@ -99,13 +100,16 @@ SQL_OF = {
     quality.late_arrival_profile: quality_sql.LATE_ARRIVAL_PROFILE,
     quality.source_cross_check: quality_sql.SOURCE_CROSS_CHECK,
     quality.source_cross_check_by_run: quality_sql.SOURCE_CROSS_CHECK_BY_RUN,
+    quality.activity_log_problems: quality_sql.ACTIVITY_LOG_PROBLEMS,
     quality.duplicate_hcp_clusters: quality_sql.DUPLICATE_CLUSTERS,
     quality.rejected_values_report: quality_sql.REJECTED_VALUES,
     quality.feed_shape_drift: quality_sql.SHAPE_DRIFT,
     operations.ingest_freshness: operations_sql.INGEST_FRESHNESS,
+    operations.load_gaps: operations_sql.LOAD_GAPS,
     operations.refresh_lag: operations_sql.REFRESH_LAG,
     operations.sustained_lag: operations_sql.SUSTAINED_LAG,
     operations.usage_tracking: operations_sql.USAGE_TRACKING,
+    operations.view_usage: operations_sql.VIEW_USAGE,
     operations.retirement_gate: operations_sql.RETIREMENT_GATE,
     operations.gold_direct_access: operations_sql.GOLD_DIRECT_ACCESS,
     operations.health_check_run: operations_sql.HEALTH_REPORT,

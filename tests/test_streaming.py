@@ -3,18 +3,21 @@
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reachline.model import feeds, tables
-from reachline.plans import funnel as funnel_plans
-from reachline.plans import star as star_plans
+from reachline.operators.actions import side_by_side
+from reachline.plans.funnel import hcp_lineage
+from reachline.plans.star import dim_subscriber
 from reachline.reports import lineage
 from reachline.sources.raw import SCHEMAS, STATEMENT_LOG, RawTables, stream_table, table_path
+from reachline.sources.scratch import materialize
 from reachline.sources.warehouse import Warehouse
-from reachline.streaming import events, funnel, ingest, lag, subscribers
+from reachline.streaming import events, funnel, ingest, lag, sink, subscribers
 from reachline.transforms.silver import APPEND_ONLY
 from reachline.transforms.star import Star
 from tests.compare import assert_same_rows
@@ -95,12 +98,33 @@ def test_an_older_profile_overwrites_nothing_and_other_buckets_stay(warehouse, r
     assert_same_rows(stored.where("reason_key > 0"), [("A", 4, 4, "EXCLUDED", LOADED)])
 
 
+def test_a_running_stream_clears_up_after_itself(spark, warehouse, inbox, deliver, monkeypatch):
+    monkeypatch.setattr(sink, "_BATCHES_PER_PURGE", 2)
+    monkeypatch.setattr(sink, "_VERSIONS_KEPT_FOR_READERS", 2)
+    steps = []
+
+    def keep_latest(changes, batch):
+        (step,) = side_by_side(spark, lambda: materialize(batch))
+        steps.extend(step.inputFiles())
+        changes.replace("live.latest", step)
+
+    for _ in range(4):
+        deliver(raw_sent=[event("A")])
+    sends = RawTables.streaming(spark, inbox, files_per_batch=1).sends
+    sink.start_stream(sends, warehouse, "latest", keep_latest).awaitTermination()
+
+    assert len(warehouse.root.list("live/latest")) == 2
+    assert warehouse.snapshot(3).read("live.latest").count() == 1
+    assert len(steps) == 4 and not any(Path(urlparse(uri).path).exists() for uri in steps)
+
+
 def test_late_and_repeated_rows_correct_their_own_day(warehouse, raw, deliver):
     next_day = NOON + timedelta(days=1)
     deliver(raw_open=[event("A", at=NOON), event(None, None, NOON), event("A", at=next_day)])
     events.start_daily_engagement(warehouse, raw.opens, raw.clicks).awaitTermination()
+    again = event(None, None, NOON, is_unique="1")
     deliver(
-        raw_open=[event(None, None, NOON, is_unique="1"), event("A", "J2", NOON), event("B", at=None)],
+        raw_open=[again, event("A", "J2", NOON), event("B", at=None)],
         raw_click=[event("A", at=NOON, link_name=link) for link in ("x", "x", "X")],
     )
     events.start_daily_engagement(warehouse, raw.opens, raw.clicks).awaitTermination()
@@ -145,7 +169,8 @@ def test_late_refreshes_create_extend_and_split_alerts(spark, warehouse, inbox,
             for hour in slow + fast
         ]
         deliver(warehouse_history=rows)
-        lag.start_lag_alerts(warehouse, stream_table(spark, inbox, STATEMENT_LOG)).awaitTermination()
+        statements = stream_table(spark, inbox, STATEMENT_LOG)
+        lag.start_lag_alerts(warehouse, statements).awaitTermination()
         alerts = warehouse.read(tables.LAG_ALERTS)
         return sorted(alerts.select("first_statement_id", "slow_refreshes").collect())
 
@@ -168,8 +193,8 @@ def test_the_live_star_ends_like_a_batch_build_and_renumbers_nobody(
 
     assert numbers[0] < numbers[1] <= numbers[2]
     assert sorted(number for number, _ in numbers[2]) == [-1, *range(1, len(numbers[2]))]
-    assert_same_rows(lineage.from_star(live), funnel_plans.hcp_lineage(spark, awkward))
+    assert_same_rows(lineage.from_star(live), hcp_lineage(spark, awkward))
     assert_same_rows(
         live.subscribers.drop("subscriber_sk", "bucket"),
-        star_plans.dim_subscriber(spark, awkward).drop("subscriber_sk"),
+        dim_subscriber(spark, awkward).drop("subscriber_sk"),
     )

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from reachline.jobs.maintenance import compact_table
 from reachline.sources import scratch
 from reachline.sources.warehouse import MissingTableError, Warehouse, WriteConflictError
 
@@ -62,6 +63,17 @@ def test_only_the_listed_partitions_are_replaced(spark, warehouse):
     assert ids(warehouse.read("live.a")) == [0, 3, 10]
 
 
+@pytest.mark.parametrize("column", [None, "part"])
+def test_compacting_keeps_rows_and_partitions(spark, warehouse, column):
+    with warehouse.transaction() as changes:
+        for _ in range(3):
+            changes.append("live.a", spark.range(2).selectExpr("id", "7 AS part"), column)
+    compact_table(warehouse, "live.a")
+    compacted = warehouse.snapshot()
+    assert ids(compacted.read("live.a")) == [0, 0, 0, 1, 1, 1]
+    assert (len(compacted.folders("live.a")), compacted.partition_column("live.a")) == (1, column)
+
+
 def test_rows_of_another_shape_are_not_appended(spark, warehouse):
     store(warehouse, "gold.a", 1)
     with pytest.raises(ValueError, match="gold.a holds"), warehouse.transaction() as changes:
@@ -83,9 +95,9 @@ def test_purge_removes_its_own_old_folders_and_reports_the_others(spark, warehou
     store(warehouse, "gold.a", 2)
     store(warehouse, "gold.a", 3)
 
-    warehouse.purge("gold.a", keep_versions=2)
+    warehouse.purge(["gold.a"], keep_versions=2)
     assert len(on_disk()) == 3
-    assert {Path(left).name for left in warehouse.purge("gold.a")} == from_earlier_run
+    assert {Path(left).name for left in warehouse.purge(["gold.a"])} == from_earlier_run
     assert on_disk() == from_earlier_run | set(warehouse.snapshot().folders("gold.a"))
 
 
