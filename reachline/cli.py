@@ -14,9 +14,7 @@ from reachline.functions.times import utc_now
 from reachline.governance.access import read_as
 from reachline.jobs import bronze, daily
 from reachline.jobs.anonymize import anonymize_unsubscribed
-from reachline.jobs.gold import refresh_gold
 from reachline.jobs.maintenance import compact_table
-from reachline.jobs.silver import refresh_silver
 from reachline.operators.frames import literal_table
 from reachline.reports import health, landing, lineage, operations, questions, views
 from reachline.session import build_session
@@ -30,7 +28,7 @@ _OPTIONS = {
     "landing_folder": {"help": "the folder in which CSV files land"},
     "data": {"help": "a folder of Parquet tables, each named TABLE.parquet"},
     "as_of": {"help": "the clock, in UTC (default: now)", "type": datetime.fromisoformat},
-    "every": {"help": "how often to look for files, such as '5 minutes' (default: once)"},
+    "every": {"help": "how often to look for files (default: %(default)s)"},
     "keep_versions": {"help": "how many of the newest versions stay readable", "type": int},
 }
 
@@ -42,9 +40,14 @@ def run(warehouse: Warehouse, landing_folder: str, as_of: datetime | None = None
     return daily.funnel_movement(before, warehouse.snapshot()).orderBy("checkpoint_key")
 
 
-def load(warehouse: Warehouse, landing_folder: str, every: str | None = None) -> None:
-    """Load new files into the raw tables as a stream, once or continuously."""
-    start_landing_ingest(warehouse, landing_folder, every).awaitTermination()
+def watch(warehouse: Warehouse, landing_folder: str, every: str = "30 minutes") -> None:
+    """Keep running, and load and refresh whenever new files have landed."""
+    start_landing_ingest(warehouse, landing_folder, every, refresh=True).awaitTermination()
+
+
+def load(warehouse: Warehouse, landing_folder: str, as_of: datetime | None = None) -> None:
+    """Load new files into the raw tables."""
+    bronze.load_landing(warehouse, landing_folder, as_of or utc_now())
 
 
 def import_raw(warehouse: Warehouse, data: str) -> None:
@@ -54,9 +57,7 @@ def import_raw(warehouse: Warehouse, data: str) -> None:
 
 def refresh(warehouse: Warehouse) -> None:
     """Refresh Silver and Gold from the raw tables."""
-    daily.ensure_policies(warehouse)
-    refresh_silver(warehouse)
-    refresh_gold(warehouse)
+    daily.refresh(warehouse)
 
 
 def anonymize(warehouse: Warehouse) -> DataFrame:
@@ -127,7 +128,7 @@ def queries() -> None:
 
 
 _COMMANDS = (
-    *(run, load, import_raw, refresh, anonymize, superseded, compact),
+    *(run, watch, load, import_raw, refresh, anonymize, superseded, compact),
     *(sql, ask, lookup, read, freshness, rejected, check, query, queries),
 )
 

@@ -41,7 +41,7 @@ def read_as(snapshot: Snapshot, table: str, role: str) -> DataFrame:
 def as_each_role(
     rows: DataFrame, table: str, roles: tuple[str, ...], policies: Policies = POLICIES
 ) -> DataFrame:
-    """What each of several roles sees, for an access review. The table is read once."""
+    """What each of several roles sees, for an access audit. The table is read once."""
     per_role = rows.select(F.explode(F.lit(list(roles))).alias("role_name"), "*")
     return _under_policies(per_role, table, F.col("role_name"), policies)
 

@@ -10,7 +10,7 @@ from datetime import datetime
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachline.model import tables
@@ -20,6 +20,7 @@ from reachline.operators.frames import aggregate, literal_table, union_all
 from reachline.sources import csv_files
 from reachline.sources.landing import LandedFile, list_files
 from reachline.sources.raw import RawTables
+from reachline.sources.scratch import short_lived_scratch
 from reachline.sources.warehouse import Snapshot, Transaction, Warehouse
 
 # Bounds the per-file facts that one transaction fetches and broadcasts; more files take more.
@@ -56,7 +57,7 @@ def load_landing(
     listing = list_files(warehouse.spark, folder, feeds, arrivals)
     loaded = FILES_PER_LOAD
     while loaded == FILES_PER_LOAD:
-        with warehouse.transaction() as changes:
+        with short_lived_scratch(warehouse.spark), warehouse.transaction() as changes:
             loaded = load_files(changes, listing, as_of, feeds)
 
 
@@ -89,32 +90,28 @@ def load_files(
 
 
 def accepted_files(
-    spark: SparkSession, feed: Feed, files: Collection[LandedFile]
+    fields: DataFrame, feed: Feed, files: Collection[LandedFile]
 ) -> dict[LandedFile, int]:
-    """The files without a single unreadable count or timestamp, with their numbers of rows."""
-    verdicts = aggregate(
-        csv_files.read_fields(spark, feed, files),
-        ["uri"],
-        records="count(*)",
-        is_bad=f"bool_or({csv_files.rejects_file(feed)})",
-    ).collect()
+    """The files whose text ``fields`` are all readable, with their numbers of rows."""
+    is_bad = f"bool_or({csv_files.rejects_file(feed)})"
+    verdicts = aggregate(fields, ["uri"], records="count(*)", is_bad=is_bad).collect()
     sizes = {verdict.uri: verdict.records for verdict in verdicts}
+    if strays := sizes.keys() - {file.uri for file in files}:
+        raise RuntimeError(f"rows came from files that were not listed: {sorted(strays)}")
     rejected = {verdict.uri for verdict in verdicts if verdict.is_bad}
     return {file: sizes.get(file.uri, 0) for file in files if file.uri not in rejected}
 
 
-def raw_rows(spark: SparkSession, feed: Feed, files: Collection[LandedFile]) -> DataFrame:
+def raw_rows(fields: DataFrame, feed: Feed, accepted: Collection[LandedFile]) -> DataFrame:
     """The rows that accepted files add to their raw table: typed, and stamped with their origin."""
     origins = literal_table(
-        spark,
-        [(file.uri, file.file_path, file.landed_at) for file in files],
+        fields.sparkSession,
+        [(file.uri, file.file_path, file.landed_at) for file in accepted],
         "uri string, source_file_name string, load_timestamp timestamp_ntz",
     )
     source_file = ["source_file_name"] if feed.keeps_source_file else []
-    return (
-        csv_files.read_fields(spark, feed, files)
-        .join(F.broadcast(origins), "uri", "left")
-        .selectExpr(*csv_files.typed_columns(feed), *source_file, "load_timestamp")
+    return fields.join(F.broadcast(origins), "uri").selectExpr(
+        *csv_files.typed_columns(feed), *source_file, "load_timestamp"
     )
 
 
@@ -151,10 +148,10 @@ def rejected_records(snapshot: Snapshot, folder: str) -> DataFrame:
 
 def _load_feed(changes: Transaction, feed: Feed, files: list[LandedFile]) -> list[FileOutcome]:
     table = tables.raw_table(feed)
-    accepted = accepted_files(changes.spark, feed, files) if files else {}
-    filled = [file for file, rows in accepted.items() if rows]
-    if filled or table not in changes:
-        changes.append(table, raw_rows(changes.spark, feed, filled))
+    fields = csv_files.read_fields(changes.spark, feed, files)
+    accepted = accepted_files(fields, feed, files)
+    if any(accepted.values()) or table not in changes:
+        changes.append(table, raw_rows(fields, feed, accepted))
     return [
         FileOutcome(file.file_path, feed.label, accepted[file], SUCCESS)
         if file in accepted

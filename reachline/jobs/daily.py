@@ -17,6 +17,16 @@ from reachline.sources.warehouse import Snapshot, Warehouse
 from reachline.transforms.funnel import Funnel
 from reachline.transforms.star import Star
 
+# The tables of which every refresh supersedes a whole copy.
+REWRITTEN_TABLES = (
+    tables.SUBSCRIBER,
+    tables.CURRENT_SUBSCRIBER,
+    tables.OUTREACH_EVENT,
+    tables.KEY_PROBLEMS,
+    tables.DIM_SUBSCRIBER,
+    tables.FACT,
+)
+
 
 def load_and_refresh(
     warehouse: Warehouse,
@@ -29,17 +39,17 @@ def load_and_refresh(
 
     Each layer is published when it is complete, so after a stop the same call finishes the work.
     """
-    ensure_policies(warehouse)
     load_landing(warehouse, landing_folder, as_of, arrivals=arrivals)
-    refresh_silver(warehouse)
-    refresh_gold(warehouse, rules)
+    refresh(warehouse, rules)
 
 
-def ensure_policies(warehouse: Warehouse) -> None:
-    """Attach the standard access policies to a warehouse that has none."""
+def refresh(warehouse: Warehouse, rules: EligibilityRules = RULES) -> None:
+    """Refresh Silver, then Gold. A warehouse without access policies gets the standard ones."""
+    refresh_silver(warehouse)
     with warehouse.transaction() as changes:
         if not Policies.stored(changes).bindings:
             POLICIES.attach(changes)
+    refresh_gold(warehouse, rules)
 
 
 def landing_to_report(

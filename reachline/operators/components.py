@@ -64,7 +64,7 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame, hubs: HotKeys) ->
 
 
 def _roots_of_remainder(edges: DataFrame) -> DataFrame:
-    """``(node, leader)`` with one leader per component, by union-find."""
+    """``(node, leader)`` by union-find. The least node leads, in whatever order edges come."""
 
     # Defined in here so that it travels to the executor by value, without an import of the library.
     def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +78,8 @@ def _roots_of_remainder(edges: DataFrame) -> DataFrame:
 
         for batch in batches:
             for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
+                least, greatest = sorted((root(a), root(b)))
+                parents[greatest] = least
         if parents:
             nodes = list(parents)
             columns = [pa.array(values, batch["a"].type) for values in (nodes, map(root, nodes))]

@@ -11,7 +11,8 @@ from reachline.operators.frames import aggregate
 
 HOT_KEY_ROWS_SETTING = "spark.reachline.hotKeyRows"
 
-_DEFAULT_HOT_KEY_ROWS = 100_000
+_DEFAULT_HOT_KEY_ROWS = 50_000
+_BROADCAST_ROWS = 10_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
 _PARTS_PER_PARTITION = 4
 # A sort balances rows, not their counts, so the counts that it sees have to be small.
@@ -27,6 +28,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def most_parts(spark: SparkSession) -> int:
+    """How finely hot rows may be cut: finer than the shuffle, whose hashing pairs some up."""
+    return _PARTS_PER_PARTITION * shuffle_width(spark)
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which one key is too much for one task."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
@@ -44,19 +50,20 @@ class HotKeys:
     parts: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
+    def of(cls, rows: DataFrame, columns: Sequence[str], above: int | None = None) -> "HotKeys":
         """Estimate key sizes in one pass over the key columns. Null is a key like any other.
 
-        As many keys are kept as the shuffle has partitions. Any further key is smaller than an
-        average partition and needs no splitting.
+        A key is hot ``above`` so many rows, by default the session's setting. As many keys are kept
+        as the shuffle has partitions; any further key is smaller than an average partition.
         """
-        width, threshold = shuffle_width(rows.sparkSession), hot_key_rows(rows.sparkSession)
+        width = shuffle_width(rows.sparkSession)
+        threshold = above or hot_key_rows(rows.sparkSession)
         fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / threshold)
         sighted = rows.selectExpr(f"{_fingerprint(columns)} AS fingerprint").sample(fraction, 0)
         sizes = aggregate(sighted, ["fingerprint"], size=f"count(*) / {fraction}D")
         largest = sizes.where(f"size > {threshold}").orderBy(F.desc("size")).take(width)
-        most_parts = width * _PARTS_PER_PARTITION
-        parts = {key: min(ceil(size / threshold), most_parts) for key, size in largest}
+        limit = most_parts(rows.sparkSession)
+        parts = {key: min(ceil(size / threshold), limit) for key, size in largest}
         return cls(tuple(columns), parts)
 
     def __bool__(self) -> bool:
@@ -112,6 +119,15 @@ def salted_join(
     return joined.drop("_salt", *theirs.values())
 
 
+def join_usually_small(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast a narrow ``lookup`` if it proves to have few rows, and salt the join if not."""
+    if len(lookup.selectExpr("1").take(_BROADCAST_ROWS + 1)) <= _BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how)
+
+
 def counted(rows: DataFrame) -> DataFrame:
     """Plain rows with a ``row_count`` of one."""
     return rows.selectExpr("*", "1L AS row_count")

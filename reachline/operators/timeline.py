@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reachline.operators.frames import aggregate
 from reachline.operators.numbering import SLICE, ordered_slices
-from reachline.operators.skew import HotKeys, shuffle_width
+from reachline.operators.skew import HotKeys, most_parts
 from reachline.sources.scratch import materialize
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -87,10 +87,15 @@ class Timeline:
         hot = HotKeys.of(rows, [key]) if hot is None else hot
         if not hot:
             return cls(key, tuple(order), rows)
-        width = shuffle_width(rows.sparkSession)
-        sliced = materialize(ordered_slices(rows.where(hot.is_hot), [key, *order], width))
+        slices = min(sum(hot.parts.values()), most_parts(rows.sparkSession))
+        sliced = materialize(ordered_slices(rows.where(hot.is_hot), [key, *order], slices))
         return cls(key, tuple(order), rows.where(f"NOT {hot.is_hot}"), sliced)
 
+    @classmethod
+    def in_slices(cls, rows: DataFrame, key: str, slices: str, order: Sequence[str]) -> "Timeline":
+        """For rows whose ``slices`` column already cuts each key into few, ordered parts."""
+        return cls(key, tuple(order), rows.limit(0), rows.selectExpr("*", f"{slices} AS {SLICE}"))
+
     def scan(self, **scans: Scan) -> "Timeline":
         """Add one column per keyword."""
         window = self._window(self.key)
@@ -144,6 +149,6 @@ class Timeline:
             + f" AS {name}"
             for name, s in scans.items()
         ]
-        # Slices are ranges, so there are fewer summaries than slices plus hot keys.
+        # Slices are ranges, so there is one summary per slice, and one more per key at most.
         same_slice = F.expr(f"{self.key} <=> _key AND {SLICE} = _index")
         return sliced.join(F.broadcast(carried), same_slice).selectExpr(*sliced.columns, *added)

@@ -17,8 +17,8 @@ from reachline.sources.raw import RawTables
 from reachline.sources.warehouse import Warehouse
 from reachline.transforms import silver
 
-# The grants under review. A grant that was made twice counts once.
-REVIEWED_GRANTS = (
+# Which business units each role may see. A grant that was made twice counts once.
+GRANTS = (
     Grant("BRAND_OPS_ADMIN", "BU_PHARMA"),
     Grant("BRAND_OPS_ADMIN", "BU_PHARMA"),
     Grant("DATA_ANALYST", "BU_VACCINES"),
@@ -43,7 +43,7 @@ def governed_subscriber_read(
     spark: SparkSession,
     folder: str,
     roles: tuple[str, ...] = ("ACCOUNTADMIN", "BRAND_OPS_ADMIN", "PII_VIEWER", "DATA_ANALYST"),
-    grants: tuple[Grant, ...] = REVIEWED_GRANTS,
+    grants: tuple[Grant, ...] = GRANTS,
 ) -> DataFrame:
     """Silver subscriber as each role sees it: filtered, masked and tagged as personal data."""
     raw = RawTables.in_folder(spark, folder)

@@ -1,5 +1,7 @@
 """Each HCP's path through the funnel, stage by stage, with readable reasons and owners."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from reachline.model.checkpoints import UNKNOWN
 from reachline.model.feeds import KEY
 from reachline.operators.skew import repeat_rows
 from reachline.sources.raw import RawTables
-from reachline.transforms.funnel import Funnel
+from reachline.transforms.funnel import OUTCOME_COLUMNS, Funnel
 from reachline.transforms.silver import HAS_KEY
 from reachline.transforms.star import Labels, Star
 
@@ -21,27 +23,25 @@ _DETAILS = (
 
 
 def from_star(star: Star) -> DataFrame:
-    """Every fact row, labelled. Unordered, so that a consumer's filter reaches the files."""
-    keys = star.subscribers.selectExpr("subscriber_sk", KEY)
-    rows = star.fact.drop(KEY).join(keys, "subscriber_sk")
-    rows = repeat_rows(rows) if star.is_compact else rows
-    return _labelled(rows, star.labels).selectExpr(KEY, *_DETAILS)
+    """Every fact row, labelled, in no particular order."""
+    counts = star.counts_by_subscriber().selectExpr(KEY, *OUTCOME_COLUMNS, "row_count")
+    return star.labels.attach(repeat_rows(counts)).selectExpr(KEY, *_DETAILS)
 
 
 def look_up_in_star(star: Star, key: str) -> DataFrame:
-    """One HCP's lineage. The surrogate key is fetched first, so the fact scan can skip by it."""
+    """One HCP's lineage. The surrogate key is fetched first, to filter the fact at its scan."""
     member = star.subscribers.where(F.col(KEY) == key.strip())
     # A key has one member; the text UNKNOWN can have two.
     numbers = [row.subscriber_sk for row in member.select("subscriber_sk").collect()]
     own_rows = star.fact.where(F.col("subscriber_sk").isin(numbers))
-    return from_star(Star(own_rows, member, star.bu_brands, star.labels)).orderBy("step_sequence")
+    return from_star(replace(star, fact=own_rows, subscribers=member)).orderBy("step_sequence")
 
 
 def from_raw(raw: RawTables, labels: Labels) -> DataFrame:
     """The same rows without a stored star schema, ordered by key and step."""
     known = raw.profiles.where(HAS_KEY).select(KEY).distinct().selectExpr(KEY, f"{KEY} AS shown")
     resolved = Funnel.from_raw(raw).counts().join(known, KEY, "left")
-    counts = _labelled(resolved, labels).selectExpr(
+    counts = labels.attach(resolved).selectExpr(
         f"coalesce(shown, '{UNKNOWN}') AS {KEY}", *_DETAILS, f"{KEY} AS delivered_as", "row_count"
     )
     # The delivered key keeps the many rows shown as UNKNOWN from sorting into one partition.
@@ -54,8 +54,3 @@ def look_up_in_raw(raw: RawTables, labels: Labels, key: str) -> DataFrame:
     if key.strip() == UNKNOWN:
         return from_raw(raw, labels).where(is_wanted)
     return from_raw(RawTables(lambda feed: raw[feed].where(is_wanted)), labels).where(is_wanted)
-
-
-def _labelled(rows: DataFrame, labels: Labels) -> DataFrame:
-    with_checkpoint = rows.join(F.broadcast(labels.checkpoints), "checkpoint_key")
-    return with_checkpoint.join(F.broadcast(labels.reasons), "reason_key", "left")

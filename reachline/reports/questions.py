@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from reachline.functions.statuses import IS_EXCLUDED, IS_LOST
 from reachline.model.checkpoints import Checkpoint, Reason
 from reachline.operators.frames import aggregate, literal_table
-from reachline.transforms.funnel import OUTCOME_COLUMNS
 from reachline.transforms.star import IS_KNOWN, Star
 
 
@@ -86,12 +85,7 @@ def answer(star: Star, questions: Iterable[str]) -> DataFrame:
         f" {breakdown.sql} AS label, {subject.sql} AS applies)"
         for subject, breakdown in wanted
     )
-    facts = (
-        aggregate(star.counts, ["subscriber_sk", *OUTCOME_COLUMNS], row_count="sum(row_count)")
-        .join(star.subscribers, "subscriber_sk")
-        .join(F.broadcast(star.labels.checkpoints), "checkpoint_key")
-        .join(F.broadcast(star.labels.reasons), "reason_key")
-    )
+    facts = star.labels.attach(star.counts_by_subscriber())
     answers = aggregate(
         facts.selectExpr("subscriber_sk", "row_count", f"inline(array({groups}))").where("applies"),
         ["subject", "breakdown", "label"],

@@ -10,10 +10,9 @@ A large file is split by line if no line leaves a quote open, and otherwise its
 together from its lines, so no file is too large for the cluster to share.
 """
 
-import re
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from reachline.functions.parsing import is_unreadable, typed
@@ -21,12 +20,16 @@ from reachline.model.feeds import Feed
 from reachline.operators.frames import aggregate, literal_table, union_all
 from reachline.operators.timeline import Timeline, last_known, running_total
 from reachline.sources.landing import LandedFile
+from reachline.sources.scratch import materialize
 
 WHOLE_FILE_BYTES_SETTING = "spark.reachline.wholeFileBytes"
 
 _DEFAULT_WHOLE_FILE_BYTES = 64 * 1024 * 1024
 # No record is this long. A quote that stays open further than this was never meant to open.
 _MAX_RECORD_LINES = 100_000
+_HAS_UNQUOTED_LINE_BREAK = (
+    r"""contains(regexp_replace(text, r'(?<![^,])("[^"]*")++(?=,|\r?\z)', ''), '\n')"""
+)
 # The third option defaults to NUL, which would make that character vanish from quoted fields.
 _DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -34,7 +37,7 @@ _DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 def read_fields(spark: SparkSession, feed: Feed, files: Collection[LandedFile]) -> DataFrame:
     """One row per data record: the feed's columns as text, and the ``uri`` of its file.
 
-    ``is_runaway`` marks a record whose quote does not close, and that has no fields.
+    ``is_broken`` marks lines that a stray quote has run together; they have no fields.
     """
     limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES)))
     small = [file for file in files if file.size <= limit]
@@ -43,43 +46,45 @@ def read_fields(spark: SparkSession, feed: Feed, files: Collection[LandedFile])
     plain = [file for file in large if file not in folded]
 
     parts = [
-        spark.read.options(**_DIALECT, header=True, multiLine=whole)
-        .csv(_patterns(group), _text_schema(feed.columns))
-        .selectExpr("*", "_metadata.file_path AS uri", "false AS is_runaway")
+        _reader(spark)
+        .options(**_DIALECT, header=True, multiLine=whole)
+        .csv(_paths(group), _text_schema(feed.columns))
+        .selectExpr("*", "_metadata.file_path AS uri", "false AS is_broken")
         for group, whole in ((small, True), (plain, False))
         if group
     ]
     if folded:
         data = read_records(spark, folded).where("record_no > 1")
         parsed = data.withColumn("fields", split_record(feed.columns))
-        parts.append(parsed.selectExpr("fields.*", "uri", "record_text IS NULL AS is_runaway"))
-    schema = f"{_text_schema(feed.columns)}, uri string, is_runaway boolean"
+        parts.append(parsed.selectExpr("fields.*", "uri", "record_text IS NULL AS is_broken"))
+    schema = f"{_text_schema(feed.columns)}, uri string, is_broken boolean"
     return union_all(parts) if parts else literal_table(spark, [], schema)
 
 
 def read_records(spark: SparkSession, files: Collection[LandedFile]) -> DataFrame:
     """``(uri, record_no, record_text)`` of every record as written, headers included.
 
-    A line starts a record when the lines before it hold an even number of quotes. The text of a
-    runaway record is null, since it could be the whole rest of the file.
+    A line starts a record when the lines before it hold an even number of quotes. Where a stray
+    quote runs lines together, perhaps the whole rest of the file, the text is null.
     """
     starts_record = "(toggles - toggle) % 2 = 0"
-    numbered = (
-        Timeline.of(_lines(spark, files), "uri", ["block", "position"])
+    numbered = materialize(
+        Timeline.in_slices(_lines(spark, files), "uri", "block", ["position"])
         .scan(toggles=running_total("toggle"), line=running_total("1"))
         .scan(
             record_no=running_total(f"int({starts_record})"),
             first_line=last_known(f"if({starts_record}, line, NULL)"),
         )
         .rows()
+        .selectExpr("uri", "record_no", "line - first_line AS part", "toggle", "text")
     )
-    is_whole_record = "toggle = 0 AND line = first_line"
-    joined = r"array_join(array_sort(collect_list(struct(line, text))).text, '\n')"
+    is_whole_record = "toggle = 0 AND part = 0"
+    joined = r"array_join(array_sort(collect_list(struct(part, text))).text, '\n')"
     rejoined = aggregate(
-        numbered.where(f"NOT ({is_whole_record}) AND line - first_line <= {_MAX_RECORD_LINES}"),
+        numbered.where(f"NOT ({is_whole_record}) AND part <= {_MAX_RECORD_LINES}"),
         ["uri", "record_no"],
         text=f"if(count(*) > {_MAX_RECORD_LINES}, NULL, {joined})",
-    )
+    ).selectExpr("uri", "record_no", f"if({_HAS_UNQUOTED_LINE_BREAK}, NULL, text) AS text")
     records = numbered.where(is_whole_record).select(rejoined.columns).union(rejoined)
     plain = r"if(endswith(text, '\r'), regexp_replace(text, r'\r(?=\n|\z)', ''), text)"
     return records.selectExpr("uri", "record_no", f"{plain} AS record_text")
@@ -93,7 +98,7 @@ def split_record(columns: Sequence[str]) -> Column:
 def rejects_file(feed: Feed) -> str:
     """SQL over ``read_fields`` that is true for a record which cannot be loaded."""
     tests = [is_unreadable(name, data_type) for name, data_type in feed.typed_columns.items()]
-    return " OR ".join(["is_runaway", *tests])
+    return " OR ".join(["is_broken", *tests])
 
 
 def typed_columns(feed: Feed) -> list[str]:
@@ -104,7 +109,7 @@ def typed_columns(feed: Feed) -> list[str]:
 
 def _lines(spark: SparkSession, files: Collection[LandedFile]) -> DataFrame:
     """Each line with its place in the file; ``toggle`` is 1 if it opens or closes a quote."""
-    return spark.read.text(_patterns(files), lineSep="\n").selectExpr(
+    return _reader(spark).text(_paths(files), lineSep="\n").selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS position",
@@ -127,6 +132,10 @@ def _text_schema(columns: Sequence[str]) -> str:
     return ", ".join(f"{name} string" for name in columns)
 
 
-def _patterns(files: Collection[LandedFile]) -> list[str]:
-    """Spark reads paths as glob patterns; these match nothing but the files themselves."""
-    return sorted(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.location) for file in files)
+def _paths(files: Collection[LandedFile]) -> list[str]:
+    return sorted(file.location for file in files)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that takes paths as they are. Senders' folder names are not glob patterns."""
+    return spark.read.option("__globPaths__", False)

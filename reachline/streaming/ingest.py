@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reachline.functions.times import utc_now
+from reachline.jobs import daily
 from reachline.jobs.bronze import FILES_PER_LOAD, load_files
 from reachline.sources.landing import stream_files
 from reachline.sources.raw import RawTables
 from reachline.sources.warehouse import Transaction, Warehouse
-from reachline.streaming.sink import start_stream
+from reachline.streaming.sink import VERSIONS_KEPT_FOR_READERS, start_stream
 from reachline.transforms.silver import APPEND_ONLY
 
 
@@ -22,18 +23,25 @@ def start_landing_ingest(
     every: str | None = None,
     arrivals: DataFrame | None = None,
     clock: Callable[[], datetime] = utc_now,
+    refresh: bool = False,
 ) -> StreamingQuery:
     """Load each CSV file that lands under ``folder`` once, by the rules of the batch load.
 
     The stream's rows are files rather than records, because a file is accepted or rejected whole,
-    and so that one transaction covers all ten feeds and their audit.
+    and so that one transaction covers all ten feeds and their audit. With ``refresh``, Silver and
+    Gold follow each load, which keeps them within ``every`` plus one run of the landing folder.
     """
 
     def load(changes: Transaction, files: DataFrame) -> None:
         load_files(changes, files, clock())
 
+    def follow() -> None:
+        if refresh:
+            daily.refresh(warehouse)
+            warehouse.purge(daily.REWRITTEN_TABLES, VERSIONS_KEPT_FOR_READERS)
+
     files = stream_files(warehouse.spark, folder, FILES_PER_LOAD, arrivals)
-    return start_stream(files, warehouse, "landing_ingest", load, every)
+    return start_stream(files, warehouse, "landing_ingest", load, every, after_batch=follow)
 
 
 def start_silver_append(

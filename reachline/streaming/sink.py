@@ -7,21 +7,21 @@ No job here sets a watermark: rows may arrive months late and must still count.
 """
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reachline.operators.skew import shuffle_width
 from reachline.sources.scratch import materialize, short_lived_scratch
 from reachline.sources.warehouse import Transaction, Warehouse
 
 BUCKET = "bucket"
+VERSIONS_KEPT_FOR_READERS = 50
 
 _BUCKETS_PROPERTY = "buckets"
 _BATCHES_PER_PURGE = 10
-_VERSIONS_KEPT_FOR_READERS = 50
 
 
 def start_stream(
@@ -31,27 +31,31 @@ def start_stream(
     apply_batch: Callable[[Transaction, DataFrame], object],
     every: str | None = None,
     output_mode: str = "append",
+    after_batch: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Start or resume the stream called ``name``, whose progress is kept in the warehouse folder.
 
     It runs a batch ``every`` so long, such as ``"30 minutes"``. Without that it works off what has
-    arrived and stops, which suits a scheduler.
+    arrived and stops, which suits a scheduler. ``after_batch`` runs at least once after each batch
+    has been published.
     """
+    progress = f"stream.{name}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        progress = f"stream.{name}"
-        with short_lived_scratch(warehouse.spark), warehouse.transaction() as changes:
-            published = changes.properties.get(progress, -1)
-            if batch_id < published:
-                raise RuntimeError(f"the checkpoint of {name} is older than its tables")
-            if batch_id == published:
-                # The batch must still run, or stateful operators would not save their state.
-                batch.write.format("noop").mode("append").save()
-                return
-            apply_batch(changes, batch)
-            changes.properties[progress] = batch_id
+        with short_lived_scratch(warehouse.spark):
+            with warehouse.transaction() as changes:
+                published = changes.properties.get(progress, -1)
+                if batch_id > published:
+                    apply_batch(changes, batch)
+                    changes.properties[progress] = batch_id
+                elif batch_id == published:
+                    # The batch must still run, or stateful operators would not save their state.
+                    batch.write.format("noop").mode("append").save()
+                else:
+                    raise RuntimeError(f"the checkpoint of {name} is older than its tables")
+            after_batch()
         if (batch_id + 1) % _BATCHES_PER_PURGE == 0:
-            warehouse.purge(changes.written_tables, _VERSIONS_KEPT_FOR_READERS)
+            warehouse.purge(changes.written_tables, VERSIONS_KEPT_FOR_READERS)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -66,15 +70,18 @@ def start_stream(
 class TouchedBuckets:
     """The part of the keyed tables that one batch concerns.
 
-    Such tables are partitioned by a hash of their key, into as many buckets as the session had
-    shuffle partitions when the first was written. Other buckets are neither read nor rewritten.
+    Such tables are partitioned by a hash of their key, into as many buckets as the cluster had
+    cores when the first was written. Other buckets are neither read nor rewritten.
     """
 
     def __init__(self, changes: Transaction, batch: DataFrame, key: str):
         self._changes = changes
         self._key = key
-        self._count = changes.properties.setdefault(_BUCKETS_PROPERTY, shuffle_width(changes.spark))
-        self._bucket = f"pmod(hash({key}), {self._count}) AS {BUCKET}"
+        cores = changes.spark.sparkContext.defaultParallelism
+        count = changes.properties.setdefault(_BUCKETS_PROPERTY, cores)
+        # With a multiple of the buckets, all the keys that hash to one writer share a bucket.
+        self._writers = count * ceil(cores / count)
+        self._bucket = f"pmod(hash({key}), {count}) AS {BUCKET}"
         self._touched = [row[0] for row in batch.selectExpr(self._bucket).distinct().collect()]
 
     def read(self, table: str, schema: str | StructType) -> DataFrame:
@@ -89,9 +96,9 @@ class TouchedBuckets:
     def replace(self, table: str, rows: DataFrame, keyless: DataFrame | None = None) -> DataFrame:
         """Make ``rows``, a few per key, the contents of these buckets. Returns them as stored.
 
-        One task writes each bucket. ``keyless`` rows can be many, and are written where they lie.
+        ``keyless`` rows can be many, and are written where they lie.
         """
-        placed = rows.repartition(self._count, self._key)
+        placed = rows.repartition(self._writers, self._key)
         if keyless is not None:
             placed = placed.unionByName(keyless)
         placed = placed.selectExpr("*", self._bucket)

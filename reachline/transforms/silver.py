@@ -1,11 +1,13 @@
 """Conformed Silver tables. Nothing is trimmed, and nothing is dropped for being late."""
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 
 from reachline.model import feeds, tables
 from reachline.model.feeds import KEY
 from reachline.operators.frames import aggregate, greatest_rows, union_all
-from reachline.operators.skew import repeat_rows, salted_join
+from reachline.operators.skew import HotKeys, hot_key_rows, repeat_rows, salted_join
 from reachline.sources.raw import RawTables
 from reachline.sources.warehouse import Snapshot
 
@@ -24,8 +26,16 @@ _STATUS = "coalesce(subscriber_status, 'Active') AS subscriber_status"
 
 
 def subscriber(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Every delivered profile row, once per contact row of its key, with that row's status."""
-    return repeat_rows(subscriber_counts(profiles, contacts))
+    """Every delivered profile row, once per contact row of its key, with that row's status.
+
+    A key's rows multiply here, so it takes only the square root of the usual number to make it hot.
+    Without such a key a plain join is cheapest.
+    """
+    keys = profiles.select(KEY).union(contacts.select(KEY)).where(HAS_KEY)
+    if HotKeys.of(keys, [KEY], above=2 * isqrt(hot_key_rows(keys.sparkSession))):
+        return repeat_rows(subscriber_counts(profiles, contacts))
+    delivered = conformed(profiles)
+    return with_status(delivered.where(HAS_KEY), delivered.where(NO_KEY), contacts)
 
 
 def subscriber_counts(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -63,7 +73,7 @@ def current_subscriber(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def with_status(keyed: DataFrame, keyless: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The same from rows that are already current. Profiles without a key bypass the join."""
+    """Conformed profiles with their contacts' status. Those without a key bypass the join."""
     matched = keyed.join(contacts.selectExpr(KEY, "subscriber_status"), KEY, "left")
     return union_all([matched, keyless]).selectExpr(KEY, *PROFILE_COLUMNS, _STATUS)
 

@@ -3,13 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reachline.model import members, tables
 from reachline.model.checkpoints import UNKNOWN, UNKNOWN_KEY
 from reachline.model.feeds import KEY
-from reachline.operators.frames import literal_table, union_all
+from reachline.operators.frames import aggregate, literal_table, union_all
 from reachline.operators.numbering import number_rows
-from reachline.operators.skew import counted, repeat_rows
+from reachline.operators.skew import counted, join_usually_small, repeat_rows
 from reachline.sources.warehouse import Snapshot
 from reachline.transforms.funnel import OUTCOME_COLUMNS
 from reachline.transforms.outcomes import with_status_flags
@@ -40,6 +41,11 @@ class Labels:
     def seeded(cls, spark: SparkSession) -> "Labels":
         return cls(seed_rows(spark, members.CHECKPOINTS), seed_rows(spark, members.REASONS))
 
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of both dimensions to checkpoint rows or counts."""
+        with_checkpoint = rows.join(F.broadcast(self.checkpoints), "checkpoint_key")
+        return with_checkpoint.join(F.broadcast(self.reasons), "reason_key", "left")
+
 
 @dataclass(frozen=True)
 class Star:
@@ -62,14 +68,16 @@ class Star:
             Labels(snapshot.read(tables.DIM_CHECKPOINT), snapshot.read(tables.DIM_REASON)),
         )
 
-    @property
-    def is_compact(self) -> bool:
-        return "row_count" in self.fact.columns
-
     @property
     def counts(self) -> DataFrame:
         """The fact with a ``row_count``, whichever way it is stored."""
-        return self.fact if self.is_compact else counted(self.fact)
+        return self.fact if "row_count" in self.fact.columns else counted(self.fact)
+
+    def counts_by_subscriber(self) -> DataFrame:
+        """Each subscriber's attributes beside one row per outcome, however busy the subscriber."""
+        by = ["subscriber_sk", *OUTCOME_COLUMNS]
+        totals = aggregate(self.counts, by, row_count="sum(row_count)")
+        return totals.join(self.subscribers, "subscriber_sk")
 
 
 def seed_rows(spark: SparkSession, seed: members.Seed) -> DataFrame:
@@ -123,11 +131,9 @@ def next_key(dimension: DataFrame, column: str) -> int:
 
 
 def _resolved(counts: DataFrame, subscribers: DataFrame, bu_brands: DataFrame) -> DataFrame:
-    keys = (
-        subscribers.where(f"{IS_KNOWN} AND {HAS_KEY}")
-        .join(bu_brands, BU_BRAND, "left")
-        .selectExpr(KEY, "subscriber_sk", "bu_brand_key")
-    )
+    known = subscribers.where(f"{IS_KNOWN} AND {HAS_KEY}")
+    branded = join_usually_small(known, bu_brands, BU_BRAND, "left")
+    keys = branded.selectExpr(KEY, "subscriber_sk", "bu_brand_key")
     return counts.join(keys, KEY, "left").selectExpr(
         KEY,
         f"coalesce(subscriber_sk, {UNKNOWN_KEY}) AS subscriber_sk",

@@ -62,9 +62,9 @@ def test_what_each_role_sees(spark, traced, role, rows, is_masked):
     assert seen.schema["npi"].metadata == {"DATA_CLASSIFICATION": "PII"}
 
 
-def test_the_tag_is_on_the_review_of_several_roles(spark, traced):
-    review = governance.governed_subscriber_read(spark, traced)
-    assert review.schema["npi"].metadata == {"DATA_CLASSIFICATION": "PII"}
+def test_the_tag_survives_a_read_under_several_roles(spark, traced):
+    seen = governance.governed_subscriber_read(spark, traced)
+    assert seen.schema["npi"].metadata == {"DATA_CLASSIFICATION": "PII"}
 
 
 def test_a_missing_required_policy_is_an_error_that_names_it(spark, traced):

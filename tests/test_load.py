@@ -7,9 +7,10 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from reachline.functions.parsing import is_unreadable
-from reachline.jobs import bronze
+from reachline.jobs import bronze, daily
 from reachline.model import feeds, tables
 from reachline.operators.frames import literal_table
 from reachline.reports import landing as landing_reports
@@ -32,6 +33,10 @@ def inbox(tmp_path) -> Path:
     return tmp_path / "landing"
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def load_sends(warehouse: Warehouse, inbox: Path) -> None:
     bronze.load_landing(warehouse, str(inbox), AS_OF, [feeds.SENDS])
 
@@ -115,9 +120,10 @@ def test_one_bad_value_rejects_its_file_and_no_other(warehouse, inbox):
     )
 
 
-def test_a_quote_that_never_closes_rejects_a_large_file(strained, inbox, tmp_path, monkeypatch):
+def test_a_stray_quote_rejects_a_large_file(strained, inbox, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "_MAX_RECORD_LINES", 20)
     land(inbox, "broken/sent.csv", GOOD_SEND, '"J1,L1', *[GOOD_SEND] * 60)
+    land(inbox, "inches/sent.csv", *[GOOD_SEND] * 60, 'J5",L1', GOOD_SEND, 'J6",L1')
     land(inbox, "folded/sent.csv", '"J\n1",L1', *[GOOD_SEND] * 60)
     land(inbox, "returned/sent.csv", '"J\r1",L1', *[GOOD_SEND] * 60)
     warehouse = Warehouse(strained, str(tmp_path / "warehouse"))
@@ -126,6 +132,7 @@ def test_a_quote_that_never_closes_rejects_a_large_file(strained, inbox, tmp_pat
         ledger(warehouse),
         [
             ("broken/sent.csv", 0, "SKIPPED"),
+            ("inches/sent.csv", 0, "SKIPPED"),
             ("folded/sent.csv", 61, "SUCCESS"),
             ("returned/sent.csv", 61, "SUCCESS"),
         ],
@@ -134,12 +141,12 @@ def test_a_quote_that_never_closes_rejects_a_large_file(strained, inbox, tmp_pat
 
 def test_rows_carry_their_file_and_its_landing_time(strained, inbox, tmp_path):
     landed_at = datetime(2025, 3, 9, 2, 30)
-    path = land(inbox, "day [1]/a%20b/hcp_subscribers.csv", "H01,9000000001")
+    path = land(inbox, "día [1]/06:00+a%20b/hcp_subscribers.csv", "H01,9000000001")
     os.utime(path, (0, landed_at.replace(tzinfo=UTC).timestamp()))
     warehouse = Warehouse(strained, str(tmp_path / "warehouse"))
     bronze.load_landing(warehouse, str(inbox), AS_OF, [feeds.PROFILES])
     (row,) = RawTables.stored(warehouse.snapshot()).profiles.collect()
-    assert row[-2:] == ("day [1]/a%20b/hcp_subscribers.csv", landed_at)
+    assert row[-2:] == ("día [1]/06:00+a%20b/hcp_subscribers.csv", landed_at)
 
 
 def test_a_file_loads_once_however_many_transactions_it_takes(warehouse, inbox, monkeypatch):
@@ -156,9 +163,6 @@ def test_a_file_loads_once_however_many_transactions_it_takes(warehouse, inbox,
 
 
 def test_a_load_that_stops_after_writing_rows_has_loaded_nothing(warehouse, inbox, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     land(inbox, "sent.csv", GOOD_SEND)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(bronze, "_audit", stop)
@@ -195,3 +199,15 @@ def test_the_stream_resumes_and_takes_old_files_but_none_twice(warehouse, inbox)
             ("corrected/sent.csv", 2, "SUCCESS"),
         ],
     )
+
+
+def test_a_refresh_that_failed_after_its_load_is_made_up_on_restart(warehouse, inbox, monkeypatch):
+    def watch() -> None:
+        start_landing_ingest(warehouse, str(inbox), refresh=True).awaitTermination()
+
+    land(inbox, "sent.csv", GOOD_SEND)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(daily, "refresh", stop)
+        watch()
+    watch()
+    assert_same_rows(warehouse.read(tables.FACT).select("event_status"), [("SENT",), ("REACHED",)])

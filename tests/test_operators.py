@@ -10,7 +10,7 @@ from reachline.operators.as_of import as_of_join
 from reachline.operators.components import connected_components
 from reachline.operators.frames import literal_table
 from reachline.operators.numbering import SLICE, number_rows
-from reachline.operators.skew import HotKeys, repeat_rows, salted_join
+from reachline.operators.skew import HotKeys, join_usually_small, repeat_rows, salted_join
 from reachline.operators.timeline import Timeline, following, last_known, previous, running_total
 from tests.compare import assert_same_rows
 
@@ -43,6 +43,15 @@ def test_salted_join_equals_the_plain_join(strained, skewed, how):
     assert_same_rows(salted_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("size", "is_broadcast"), [(10_000, True), (10_001, False)])
+def test_a_lookup_is_broadcast_only_if_it_is_small(strained, skewed, capsys, size, is_broadcast):
+    lookup = strained.range(size).selectExpr("string(id) AS key", "id AS value")
+    joined = join_usually_small(skewed, lookup, ["key"], "left")
+    joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert_same_rows(joined, skewed.join(lookup, "key", "left"))
+
+
 def test_salted_join_spreads_even_identical_rows(strained):
     copies = strained.range(0, 4000, numPartitions=40).selectExpr("string(sign(id + 1)) AS key")
     lookup = copies.groupBy("key").count()

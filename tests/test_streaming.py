@@ -100,7 +100,7 @@ def test_an_older_profile_overwrites_nothing_and_other_buckets_stay(warehouse, r
 
 def test_a_running_stream_clears_up_after_itself(spark, warehouse, inbox, deliver, monkeypatch):
     monkeypatch.setattr(sink, "_BATCHES_PER_PURGE", 2)
-    monkeypatch.setattr(sink, "_VERSIONS_KEPT_FOR_READERS", 2)
+    monkeypatch.setattr(sink, "VERSIONS_KEPT_FOR_READERS", 2)
     steps = []
 
     def keep_latest(changes, batch):
