@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from reachline.operators.frames import union_all
 from reachline.operators.skew import HotKeys, salted_join
 from reachline.operators.timeline import Timeline, last_known
+from reachline.sources.scratch import materialize
 
 # Up to this many versions, trying each of them on a row is cheaper than sorting the rows.
 _FEW_VERSIONS = 24
@@ -24,6 +25,7 @@ def as_of_join(
     crowded = versions.groupBy(key).count().where(f"count > {_FEW_VERSIONS}").select(key)
     if crowded.isEmpty():
         return _by_period(rows, versions, key, time, hot)
+    crowded = materialize(crowded)
 
     def sides(how: str) -> list[DataFrame]:
         return [salted_join(side, crowded, [key], how, hot) for side in (rows, versions)]

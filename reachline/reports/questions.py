@@ -1,8 +1,9 @@
 """Answers to stakeholders' plain-English questions, from the star schema.
 
 A question is matched by keywords to a subject, which selects fact rows, and to at most one
-breakdown. Each answer repeats both, so the reader sees how the question was understood, and a
-question that matches nothing gets an empty answer rather than a guess.
+breakdown. Each answer repeats both, so the reader sees how the question was understood. A question
+with any word outside the vocabulary gets an empty answer rather than a guess, since that word may
+be a negation or a filter.
 """
 
 import re
@@ -34,7 +35,7 @@ SUBJECTS = (
     Term("opened", "open", "event_status = 'OPENED'"),
     Term("excluded", "exclu|filtered|ineligible", IS_EXCLUDED),
     Term("lost", "los[set]|losing|drop", IS_LOST),
-    Term("in the funnel", "(each|every) (stage|step|checkpoint)", "true"),
+    Term("in the funnel", "(reach(ed)? )?(each|every) (stage|step|checkpoint)", "true"),
     Term("reached", "reach|deliver", "event_status = 'REACHED'"),
     Term(
         "send-ready",
@@ -55,17 +56,26 @@ BREAKDOWNS = (
     Term("brand", "brand", "brand_id"),
     Term("business unit", "business unit", "business_unit_id"),
     Term("checkpoint", "checkpoint|stage|step|where", "checkpoint_name"),
-    Term("total", "", "'all'"),
 )
-_NEGATION = r"\b(not|never|without)\b|n't\b"
+TOTAL = Term("total", "total|overall", "'all'")
+
+# Words that change nothing about what is asked.
+_FILLER = frozenset(
+    """a all an and are at been by count did do does each email emails every for from funnel has
+    have hcp hcps how in is it main many me most number of our out people per providers show
+    subscribers the there they to top was we were what which who""".split()
+)
 
 
 def interpret(question: str) -> tuple[Term, Term] | None:
-    """The subject and breakdown that a question asks for. Negated questions are not attempted."""
-    subject = _first_mentioned(SUBJECTS, question)
-    if subject is None or re.search(_NEGATION, question, re.IGNORECASE):
+    """The subject and breakdown that a question asks for, if all of it is understood."""
+    text = question.lower().replace("e-mail", "email")
+    subject = _first_mentioned(SUBJECTS, text)
+    if subject is None:
         return None
-    return subject, _first_mentioned(BREAKDOWNS, question)
+    breakdown = _first_mentioned(BREAKDOWNS, text) or TOTAL
+    rest = re.sub(rf"\b({subject.keywords}|{breakdown.keywords})\w*", "", text)
+    return (subject, breakdown) if _FILLER.issuperset(re.findall(r"\w+", rest)) else None
 
 
 def answer(star: Star, questions: Iterable[str]) -> DataFrame:
@@ -79,7 +89,7 @@ def answer(star: Star, questions: Iterable[str]) -> DataFrame:
         [(question, *_names(reading)) for question, reading in readings.items()],
         "question string, subject string, breakdown string",
     )
-    wanted = sorted(set(filter(None, readings.values()))) or [(SUBJECTS[-1], BREAKDOWNS[-1])]
+    wanted = sorted(set(filter(None, readings.values()))) or [(SUBJECTS[-1], TOTAL)]
     groups = ", ".join(
         f"struct('{subject.name}' AS subject, '{breakdown.name}' AS breakdown,"
         f" {breakdown.sql} AS label, {subject.sql} AS applies)"
@@ -109,6 +119,5 @@ def _names(reading: tuple[Term, Term] | None) -> list[str | None]:
     return [term.name for term in reading] if reading else [None, None]
 
 
-def _first_mentioned(terms: Sequence[Term], question: str) -> Term | None:
-    mentioned = (t for t in terms if re.search(rf"\b({t.keywords})", question, re.IGNORECASE))
-    return next(mentioned, None)
+def _first_mentioned(terms: Sequence[Term], text: str) -> Term | None:
+    return next((term for term in terms if re.search(rf"\b({term.keywords})", text)), None)

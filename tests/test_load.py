@@ -71,7 +71,8 @@ def test_fields_survive_the_trip_through_a_file(spark, inbox, reading, line_end)
     land(inbox, "listsubscribers.csv", *lines, line_end=line_end)
 
     files = [LandedFile(*row) for row in list_files(session, str(inbox)).collect()]
-    read = csv_files.read_fields(session, feeds.MEMBERSHIPS, files).drop("uri", "is_runaway")
+    feed = feeds.MEMBERSHIPS
+    read = csv_files.read_fields(session, feed, files).select(*feed.columns)
     padded = ([*record, "", "", ""][:4] for record in records)
     assert_same_rows(read, [[f.replace(line_end, "\n") or None for f in row] for row in padded])
 

@@ -18,6 +18,9 @@ from tests.compare import assert_same_rows
         ("How many are ineligible?", ("excluded", "total")),
         ("How many were not reached?", None),
         ("Who didn't open?", None),
+        ("How many oncologists were reached?", None),
+        ("How many opened in 2025?", None),
+        ("How many opened and clicked?", None),
         ("Will it rain?", None),
     ],
 )
