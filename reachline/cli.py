@@ -146,6 +146,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, and print its result or write it to ``--output``."""
     arguments = vars(_parser().parse_args(argv))
     command, output, shown = (arguments.pop(name) for name in ("command", "output", "show"))
     if "warehouse" in arguments:

@@ -13,17 +13,23 @@ _PROPERTY = "policies"
 
 
 class Binding(NamedTuple):
+    """A mask or row filter on one column."""
+
     table_name: str
     column_name: str
     policy_name: str
 
 
 class Grant(NamedTuple):
+    """Lets a role see the rows of a business unit."""
+
     role_name: str
     business_unit_id: str
 
 
 class Tag(NamedTuple):
+    """A classification that readers find in the column's metadata."""
+
     table_name: str
     column_name: str
     name: str

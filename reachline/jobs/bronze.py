@@ -40,6 +40,8 @@ AUDIT_SCHEMA = (
 
 
 class FileOutcome(NamedTuple):
+    """What the ledger records about one file."""
+
     file_path: str
     target_table: str
     rows_loaded: int

@@ -26,17 +26,17 @@ def funnel_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def funnel_distinct_hcps(spark: SparkSession, folder: str) -> DataFrame:
     """The funnel in people instead of rows, with those who passed every step so far."""
-    return people.distinct_hcps(funnel_in(spark, folder).counts())
+    return people.distinct_hcps(funnel_in(spark, folder).flag_counts())
 
 
 def hcp_final_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """One line per HCP: how far they got, where they were first lost, why, and who owns that."""
-    return people.final_outcome(funnel_in(spark, folder).counts(), Labels.seeded(spark))
+    return people.final_outcome(funnel_in(spark, folder).flag_counts(), Labels.seeded(spark))
 
 
 def unexplained_loss_hcps(spark: SparkSession, folder: str) -> DataFrame:
     """The people behind the unexplained differences of the reconciliation."""
-    return people.unexplained_losses(funnel_in(spark, folder).counts())
+    return people.unexplained_losses(funnel_in(spark, folder).flag_counts())
 
 
 def top_loss_institutions(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,7 +93,7 @@ def by_segment(funnel: Funnel) -> DataFrame:
     HCPs add up like rows and no level needs a distinct count.
     """
     per_key = aggregate(
-        funnel.counts(),
+        funnel.flag_counts(),
         [KEY, "checkpoint_key"],
         row_count="sum(row_count)",
         lost_rows=f"sum(if({IS_LOST}, row_count, 0))",

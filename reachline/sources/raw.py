@@ -32,6 +32,7 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of a data folder. Its schema is given, so no file is opened to find it."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
 
 
@@ -71,6 +72,7 @@ class RawTables:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "RawTables":
+        """The Parquet tables of a data folder."""
         return cls(lambda feed: read_table(spark, folder, feed.table))
 
     @classmethod
@@ -82,4 +84,5 @@ class RawTables:
     def streaming(
         cls, spark: SparkSession, folder: str, files_per_batch: int | None = None
     ) -> "RawTables":
+        """The tables of a data folder as streams of the files that are added to them."""
         return cls(lambda feed: stream_table(spark, folder, feed.table, files_per_batch))

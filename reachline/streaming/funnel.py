@@ -5,9 +5,9 @@ state, so raw rows are read once: a batch is merged into the state, and the dime
 derived again for the buckets it touched. Outcomes that the batch overturns, such as sends that a
 first bounce withdraws, simply do not come back.
 
-The tables end as a batch refresh would leave them, but for two things that spare a rewrite of the
-whole fact: subscribers keep the number they got on arrival, and equal fact rows are stored once
-with their count.
+The tables end as a batch refresh would leave them, but for two things. Subscribers keep the number
+they got on arrival, so that a new one changes nobody else's rows. And the fact is compact, with
+equal rows stored once with their count, so that it grows with the audience and not with the events.
 """
 
 from functools import partial
@@ -32,6 +32,7 @@ from reachline.transforms.funnel import Funnel
 from reachline.transforms.outcomes import EVENT_TALLIES
 from reachline.transforms.silver import CONTACT_RANKING, HAS_KEY, NO_KEY, PROFILE_RANKING
 
+_STREAM = "funnel_refresh"
 _PROFILES = "state.funnel_profiles"
 _CONTACTS = "state.funnel_contacts"
 _TALLIES = "state.funnel_tallies"
@@ -62,12 +63,12 @@ def start_funnel_refresh(
             raw.contacts.selectExpr(KEY, f"struct({', '.join(CONTACT_RANKING)}) AS contact"),
         ]
     )
-    return start_stream(rows, warehouse, "funnel_refresh", partial(_refresh, rules=rules), every)
+    return start_stream(rows, warehouse, _STREAM, partial(_refresh, rules=rules), every)
 
 
 def _refresh(changes: Transaction, batch: DataFrame, rules: EligibilityRules) -> None:
     arrived = materialize(aggregate(batch, batch.columns, row_count="count(*)"))
-    buckets = TouchedBuckets(changes, arrived, KEY)
+    buckets = TouchedBuckets(changes, _STREAM, arrived, KEY)
     new_profiles = arrived.where("profile IS NOT NULL").selectExpr(KEY, "profile.*", "row_count")
     new_keyless = repeat_rows(new_profiles.where(NO_KEY))
     profiles, contacts, tallies, *_ = side_by_side(

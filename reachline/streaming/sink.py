@@ -20,7 +20,6 @@ from reachline.sources.warehouse import Transaction, Warehouse
 BUCKET = "bucket"
 VERSIONS_KEPT_FOR_READERS = 50
 
-_BUCKETS_PROPERTY = "buckets"
 _BATCHES_PER_PURGE = 10
 
 
@@ -39,20 +38,15 @@ def start_stream(
     arrived and stops, which suits a scheduler. ``after_batch`` runs at least once after each batch
     has been published.
     """
-    progress = f"stream.{name}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch(warehouse.spark):
             with warehouse.transaction() as changes:
-                published = changes.properties.get(progress, -1)
-                if batch_id > published:
+                if _advance(changes, name, batch_id):
                     apply_batch(changes, batch)
-                    changes.properties[progress] = batch_id
-                elif batch_id == published:
+                else:
                     # The batch must still run, or stateful operators would not save their state.
                     batch.write.format("noop").mode("append").save()
-                else:
-                    raise RuntimeError(f"the checkpoint of {name} is older than its tables")
             after_batch()
         if (batch_id + 1) % _BATCHES_PER_PURGE == 0:
             warehouse.purge(changes.written_tables, VERSIONS_KEPT_FOR_READERS)
@@ -67,18 +61,28 @@ def start_stream(
     )
 
 
+def _advance(changes: Transaction, name: str, batch_id: int) -> bool:
+    """Record a batch as the stream's latest, and say whether it is new."""
+    query = changes.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    last = changes.properties.get(f"stream.{name}", {"query": query, "batch": -1})
+    if last["query"] != query or last["batch"] > batch_id:
+        raise RuntimeError(f"the checkpoint of {name} is not the one that its tables were built by")
+    changes.properties[f"stream.{name}"] = {"query": query, "batch": batch_id}
+    return batch_id > last["batch"]
+
+
 class TouchedBuckets:
-    """The part of the keyed tables that one batch concerns.
+    """The part of a stream's keyed tables that one batch concerns.
 
     Such tables are partitioned by a hash of their key, into as many buckets as the cluster had
     cores when the first was written. Other buckets are neither read nor rewritten.
     """
 
-    def __init__(self, changes: Transaction, batch: DataFrame, key: str):
+    def __init__(self, changes: Transaction, stream: str, batch: DataFrame, key: str):
         self._changes = changes
         self._key = key
         cores = changes.spark.sparkContext.defaultParallelism
-        count = changes.properties.setdefault(_BUCKETS_PROPERTY, cores)
+        count = changes.properties.setdefault(f"buckets.{stream}", cores)
         # With a multiple of the buckets, all the keys that hash to one writer share a bucket.
         self._writers = count * ceil(cores / count)
         self._bucket = f"pmod(hash({key}), {count}) AS {BUCKET}"
@@ -108,6 +112,6 @@ class TouchedBuckets:
 def upsert(changes: Transaction, updates: DataFrame, table: str, key: str) -> None:
     """Store one row per key: each of ``updates`` takes the place of its key's row, if any."""
     updates = materialize(updates)
-    buckets = TouchedBuckets(changes, updates, key)
+    buckets = TouchedBuckets(changes, table, updates, key)
     untouched = buckets.read(table, updates.schema).join(updates, key, "left_anti")
     buckets.replace(table, untouched.unionByName(updates))

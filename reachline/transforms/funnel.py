@@ -7,7 +7,7 @@ join, and pairing memberships with journeys is a multiplication. Reports add the
 outputs that must show every row expand them, as their last step.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -20,7 +20,7 @@ from reachline.operators.frames import aggregate, union_all
 from reachline.operators.skew import repeat_rows
 from reachline.sources.raw import RawTables
 from reachline.transforms import outcomes, silver
-from reachline.transforms.outcomes import EVENT_TALLIES, READY_ROWS, Outcome
+from reachline.transforms.outcomes import EVENT_TALLIES, JOURNEY_TALLIES, READY_ROWS, Outcome
 from reachline.transforms.silver import HAS_KEY, NO_KEY
 
 OUTCOME_COLUMNS = ("checkpoint_key", "reason_key", "event_status")
@@ -44,6 +44,7 @@ class Funnel:
 
     @classmethod
     def from_raw(cls, raw: RawTables, rules: EligibilityRules = RULES) -> "Funnel":
+        """The funnel straight over raw tables."""
         profiles = raw.profiles
         return cls(silver.keyed_profiles(profiles), silver.keyless_profiles(profiles), raw, rules)
 
@@ -64,11 +65,16 @@ class Funnel:
 
     def counts(self) -> DataFrame:
         """One row per key and outcome, partitioned by key."""
-        return self._counts(engagement_by=KEY)
+        return _together(*self._audience_counts(), *self._journey_counts(), *self._event_counts())
+
+    def flag_counts(self) -> DataFrame:
+        """The same with each journey's status reduced to its flag, which saves a pass."""
+        return _together(*self._audience_counts(with_journeys=True), *self._event_counts())
 
     def totals(self) -> DataFrame:
-        """Counts without their key, for adding up. Opens and clicks then need no shuffle."""
-        return self._counts(engagement_by=f"string(NULL) AS {KEY}").drop(KEY)
+        """Flag counts without their key, for adding up. Opens and clicks then need no shuffle."""
+        events = self._event_counts(engagement_by=f"string(NULL) AS {KEY}")
+        return _together(*self._audience_counts(with_journeys=True), *events).drop(KEY)
 
     def rows(self) -> DataFrame:
         """Every checkpoint row, repeats included."""
@@ -90,34 +96,42 @@ class Funnel:
             "coalesce(held, 0) AS held_rows",
         )
 
-    def _counts(self, engagement_by: str) -> DataFrame:
-        parts = []
-        if chosen := self._chosen(outcomes.AUDIENCE):
-            parts.append(outcomes.unfold(self.audience, [KEY], chosen))
+    def _chosen(self, offered: Iterable[Outcome]) -> list[Outcome]:
+        return [o for o in offered if o.checkpoint in self.checkpoints and o.reason in self.reasons]
+
+    def _audience_counts(self, with_journeys: bool = False) -> Iterator[DataFrame]:
+        if with_journeys and self._chosen(outcomes.JOURNEY_BY_FLAG):
+            chosen = self._chosen(outcomes.AUDIENCE + outcomes.JOURNEY_BY_FLAG)
+            tallies = _join_by_key(self.audience, self._journey_tallies(), "left")
+            yield outcomes.unfold(tallies, [KEY], chosen)
+        elif chosen := self._chosen(outcomes.AUDIENCE):
+            yield outcomes.unfold(self.audience, [KEY], chosen)
         if chosen := self._chosen(outcomes.KEYLESS):
             judged = outcomes.with_verdict(self.keyless_profiles, self.rules)
-            parts.append(outcomes.add_up(judged, [KEY], chosen))
-        if Checkpoint.JOURNEY in self.checkpoints and Reason.NONE in self.reasons:
-            parts.append(self._journey_counts())
+            yield outcomes.add_up(judged, [KEY], chosen)
+
+    def _journey_counts(self) -> Iterator[DataFrame]:
+        """Each journey entry once per ready row, with the journey's own text as its status."""
+        if self._chosen(outcomes.JOURNEY_BY_FLAG):
+            by = [KEY, "journey_status"]
+            entries = aggregate(self.feeds.journeys, by, entries=f"sum({self.weight})")
+            yield _join_by_key(self.audience, entries, "inner").selectExpr(
+                KEY,
+                f"{Checkpoint.JOURNEY}L AS checkpoint_key",
+                f"{Reason.NONE}L AS reason_key",
+                "journey_status AS event_status",
+                f"{READY_ROWS} * entries AS row_count",
+            )
+
+    def _event_counts(self, engagement_by: str = KEY) -> Iterator[DataFrame]:
         for offered, by in ((outcomes.DELIVERY, KEY), (outcomes.ENGAGEMENT, engagement_by)):
             if chosen := self._chosen(offered):
-                parts.append(outcomes.unfold(self._event_tallies(chosen, by), [KEY], chosen))
-        return union_all(parts).where("row_count > 0")
+                yield outcomes.unfold(self._event_tallies(chosen, by), [KEY], chosen)
 
-    def _chosen(self, offered: Iterable[Outcome]) -> list[Outcome]:
-        return [o for o in offered if o.checkpoint in self.checkpoints and o.reason in self.reasons]
-
-    def _journey_counts(self) -> DataFrame:
-        """Each journey entry once per ready row, with the journey's own text as its status."""
-        by = [KEY, "journey_status"]
-        entries = aggregate(self.feeds.journeys, by, entries=f"sum({self.weight})")
-        return _join_by_key(self.audience, entries, "inner").selectExpr(
-            KEY,
-            f"{Checkpoint.JOURNEY}L AS checkpoint_key",
-            f"{Reason.NONE}L AS reason_key",
-            "journey_status AS event_status",
-            f"{READY_ROWS} * entries AS row_count",
-        )
+    def _journey_tallies(self) -> DataFrame:
+        entries = self.feeds.journeys.withColumnRenamed("journey_status", "event_status")
+        sums = {n: f"sum(if({test}, {self.weight}, 0))" for n, test in JOURNEY_TALLIES.items()}
+        return aggregate(entries, [KEY], **sums)
 
     def _event_tallies(self, chosen: Iterable[Outcome], by: str) -> DataFrame:
         needed = sorted({tally for outcome in chosen for tally in outcome.needs})
@@ -130,6 +144,10 @@ class Funnel:
         return aggregate(events, [by], **{tally: f"sum({tally})" for tally in needed})
 
 
+def _together(*parts: DataFrame) -> DataFrame:
+    return union_all(parts).where("row_count > 0")
+
+
 def _join_by_key(people: DataFrame, tallies: DataFrame, how: str) -> DataFrame:
     # Both sides grow with the audience, and a merge join leaves the result partitioned by key.
     return people.join(tallies.hint("merge"), KEY, how)

@@ -4,7 +4,7 @@ from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
-from reachline.functions.statuses import IS_EXCLUDED, IS_FAILED, IS_LOST
+from reachline.functions.statuses import IS_EXCLUDED, IS_FAILED
 from reachline.model.checkpoints import Checkpoint
 from reachline.model.feeds import KEY
 from reachline.model.rules import RULES, EligibilityRules
@@ -13,17 +13,10 @@ from reachline.operators.skew import HotKeys
 from reachline.operators.timeline import Timeline, following, last_known, previous, running_total
 from reachline.sources.raw import RawTables
 from reachline.transforms import outcomes, silver
-from reachline.transforms.outcomes import EVENT_TALLIES, READY_ROWS, Outcome
+from reachline.transforms.outcomes import EVENT_TALLIES, JOURNEY_TALLIES, Outcome
 
 TRACKED = ("specialty", "hcp_tier", "consent_status", "do_not_contact_flag")
 
-# Journey statuses are free text. Over time only their effect on the counts is followed.
-_JOURNEY_OUTCOMES = (
-    Outcome(Checkpoint.JOURNEY, "EXCLUDED", f"{READY_ROWS} * journeys_excluded"),
-    Outcome(Checkpoint.JOURNEY, "FAILED", f"{READY_ROWS} * journeys_failed"),
-    Outcome(Checkpoint.JOURNEY, "ENTERED", f"{READY_ROWS} * journeys_kept"),
-)
-
 
 def profile_versions(profiles: DataFrame) -> DataFrame:
     """The one profile that counts per key and load; it is on file from ``valid_from``."""
@@ -70,7 +63,7 @@ def funnel_changes(
         return [outcome for outcome in offered if outcome.checkpoint in only]
 
     loads = RawTables(lambda feed: raw[feed].selectExpr("*", f"{period} AS period"))
-    revocable = chosen((*outcomes.AUDIENCE, *_JOURNEY_OUTCOMES, *outcomes.DELIVERY))
+    revocable = chosen((*outcomes.AUDIENCE, *outcomes.JOURNEY_BY_FLAG, *outcomes.DELIVERY))
     parts = [outcomes.add_up(_key_states(loads, only, rules, hot), ["period", "until"], revocable)]
     if lasting := chosen(outcomes.KEYLESS):
         keyless = silver.keyless_profiles(loads.profiles, per=("period",))
@@ -109,15 +102,9 @@ def _key_states(
         aggregate(held, by, new_lists="count(*)", new_held_rows="count_if(held)"),
     ]
     if Checkpoint.JOURNEY in only:
-        steps.append(
-            aggregate(
-                loads.journeys.withColumnRenamed("journey_status", "event_status"),
-                by,
-                new_journeys_excluded=f"count_if({IS_EXCLUDED})",
-                new_journeys_failed=f"count_if({IS_FAILED})",
-                new_journeys_kept=f"count_if(NOT {IS_LOST})",
-            )
-        )
+        entries = loads.journeys.withColumnRenamed("journey_status", "event_status")
+        by_flag = {f"new_{name}": f"count_if({test})" for name, test in JOURNEY_TALLIES.items()}
+        steps.append(aggregate(entries, by, **by_flag))
     if Checkpoint.ATTEMPT in only or Checkpoint.CONTACT in only:
         steps.append(aggregate(loads.sends, by, new_sends="count(*)"))
         steps.append(aggregate(loads.bounces, by, new_bounces="count(*)"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachline.functions.statuses import IS_EXCLUDED, IS_FAILED, IS_PASSED
+from reachline.functions.statuses import IS_EXCLUDED, IS_FAILED, IS_LOST, IS_PASSED
 from reachline.model import feeds
 from reachline.model.checkpoints import Checkpoint, Reason
 from reachline.model.rules import RULES, EligibilityRules
@@ -26,6 +26,14 @@ EVENT_TALLIES = {
     "opt_outs": feeds.OPT_OUTS,
 }
 
+# A journey's status is free text. Where only its flag matters, four tallies stand in for it.
+JOURNEY_TALLIES = {
+    "journeys_passed": IS_PASSED,
+    "journeys_excluded": IS_EXCLUDED,
+    "journeys_failed": IS_FAILED,
+    "journeys_other": f"NOT ({IS_PASSED} OR {IS_LOST})",
+}
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -80,6 +88,12 @@ AUDIENCE = (
     Outcome(Checkpoint.SUPPRESSION, "EXCLUDED", _HELD_ROWS, Reason.SUPPRESSED),
     Outcome(Checkpoint.SUPPRESSION, "PASSED", READY_ROWS),
 )
+JOURNEY_BY_FLAG = (
+    Outcome(Checkpoint.JOURNEY, "PASSED", f"{READY_ROWS} * journeys_passed"),
+    Outcome(Checkpoint.JOURNEY, "EXCLUDED", f"{READY_ROWS} * journeys_excluded"),
+    Outcome(Checkpoint.JOURNEY, "FAILED", f"{READY_ROWS} * journeys_failed"),
+    Outcome(Checkpoint.JOURNEY, "OTHER", f"{READY_ROWS} * journeys_other"),
+)
 
 # From here on the funnel records what happened, whether or not the filters allowed it.
 DELIVERY = (

@@ -39,6 +39,7 @@ class Labels:
 
     @classmethod
     def seeded(cls, spark: SparkSession) -> "Labels":
+        """Both dimensions with their starting members, needing no warehouse."""
         return cls(seed_rows(spark, members.CHECKPOINTS), seed_rows(spark, members.REASONS))
 
     def attach(self, rows: DataFrame) -> DataFrame:

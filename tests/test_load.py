@@ -140,14 +140,17 @@ def test_a_stray_quote_rejects_a_large_file(strained, inbox, tmp_path, monkeypat
     )
 
 
-def test_rows_carry_their_file_and_its_landing_time(strained, inbox, tmp_path):
+def test_rows_carry_their_file_and_its_landing_time_whatever_its_folder(strained, inbox, tmp_path):
     landed_at = datetime(2025, 3, 9, 2, 30)
-    path = land(inbox, "día [1]/06:00+a%20b/hcp_subscribers.csv", "H01,9000000001")
-    os.utime(path, (0, landed_at.replace(tzinfo=UTC).timestamp()))
+    folders = ["plain", "día 1", "a%20b", "06:00+01", "day=3/[x]", "{a,b}", "*", "plai?"]
+    names = [f"{folder}/hcp_subscribers.csv" for folder in folders]
+    for name in names:
+        os.utime(land(inbox, name, "H01"), (0, landed_at.replace(tzinfo=UTC).timestamp()))
     warehouse = Warehouse(strained, str(tmp_path / "warehouse"))
     bronze.load_landing(warehouse, str(inbox), AS_OF, [feeds.PROFILES])
-    (row,) = RawTables.stored(warehouse.snapshot()).profiles.collect()
-    assert row[-2:] == ("día [1]/06:00+a%20b/hcp_subscribers.csv", landed_at)
+    loaded = RawTables.stored(warehouse.snapshot()).profiles
+    origins = loaded.select("source_file_name", "load_timestamp")
+    assert_same_rows(origins, [(name, landed_at) for name in names])
 
 
 def test_a_file_loads_once_however_many_transactions_it_takes(warehouse, inbox, monkeypatch):

@@ -84,6 +84,24 @@ def test_a_crash_on_either_side_of_publishing_counts_each_row_once(
     assert_same_rows(run(), [("A", 3, 1, 0, "FAILED"), ("B", 1, 0, 1, "REACHED")])
 
 
+def test_a_stream_refuses_tables_that_another_checkpoint_built(warehouse, raw, deliver):
+    with warehouse.transaction() as changes:
+        changes.properties["stream.copy"] = {"query": "from a lost checkpoint", "batch": 0}
+    deliver(raw_sent=[event("A")])
+    with pytest.raises(StreamingQueryException, match="checkpoint of copy"):
+        sink.start_stream(raw.sends, warehouse, "copy", lambda *_: None).awaitTermination()
+
+
+def test_streams_share_a_warehouse(warehouse, raw, deliver):
+    deliver(raw_sent=[event("A")], raw_hcp_subscriber=[profile("A")])
+    outcomes = subscribers.start_contact_outcome(warehouse, raw.sends, raw.bounces)
+    verdicts = subscribers.start_eligibility(warehouse, raw.profiles)
+    for table, query in ((tables.CONTACT_OUTCOME, outcomes), (tables.ELIGIBILITY, verdicts)):
+        query.awaitTermination()
+        assert warehouse.read(table).count() == 1
+        assert warehouse.snapshot().properties[f"stream.{table}"] == {"query": query.id, "batch": 0}
+
+
 def test_an_older_profile_overwrites_nothing_and_other_buckets_stay(warehouse, raw, deliver):
     def run(*rows: dict) -> set[str]:
         deliver(raw_hcp_subscriber=list(rows))
