@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachline import plans
 from reachline.functions.times import utc_now
-from reachline.governance.access import read_as
+from reachline.governance.access import publish_tables_as, read_as
 from reachline.jobs import bronze, daily
 from reachline.jobs.anonymize import anonymize_unsubscribed
 from reachline.jobs.maintenance import compact_table
@@ -76,9 +76,12 @@ def compact(warehouse: Warehouse, table: str) -> None:
     compact_table(warehouse, table)
 
 
-def sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Answer SQL against the consumer views."""
-    return views.query_views(Star.stored(warehouse.snapshot()), statement)
+def sql(warehouse: Warehouse, statement: str, role: str | None = None) -> DataFrame:
+    """Answer SQL against the consumer views and, given a role, the tables as it may see them."""
+    snapshot = warehouse.snapshot()
+    if role:
+        publish_tables_as(snapshot, role)
+    return views.query_views(Star.stored(snapshot), statement)
 
 
 def ask(warehouse: Warehouse, question: str) -> DataFrame:

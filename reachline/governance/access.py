@@ -38,6 +38,12 @@ def read_as(snapshot: Snapshot, table: str, role: str) -> DataFrame:
     return governed(snapshot.read(table), table, role, policies)
 
 
+def publish_tables_as(snapshot: Snapshot, role: str) -> None:
+    """Register every table for SQL as ``role`` sees it, under names like ``silver_subscriber``."""
+    for table in snapshot:
+        read_as(snapshot, table, role).createOrReplaceTempView(table.replace(".", "_"))
+
+
 def as_each_role(
     rows: DataFrame, table: str, roles: tuple[str, ...], policies: Policies = POLICIES
 ) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from reachline.operators.frames import union_all
 from reachline.operators.skew import HotKeys, salted_join
 from reachline.operators.timeline import Timeline, last_known
-from reachline.sources.scratch import materialize
 
 # Up to this many versions, trying each of them on a row is cheaper than sorting the rows.
 _FEW_VERSIONS = 24
@@ -19,20 +18,12 @@ def as_of_join(
     ``versions`` has one row per ``key`` and ``valid_from``. A row with a null key or time, or from
     before its key's first version, gets null. ``hot`` covers the keys of both frames.
 
-    Keys with few versions are joined to their periods of validity. Keys with many are merged with
-    them into a timeline, so that the work grows with the sum of both sides and not their product.
+    While all keys have few versions, rows are joined to the periods of validity. Otherwise both
+    sides are merged into a timeline, so that the work grows with their sum and not their product.
     """
-    crowded = versions.groupBy(key).count().where(f"count > {_FEW_VERSIONS}").select(key)
-    if crowded.isEmpty():
-        return _by_period(rows, versions, key, time, hot)
-    crowded = materialize(crowded)
-
-    def sides(how: str) -> list[DataFrame]:
-        return [salted_join(side, crowded, [key], how, hot) for side in (rows, versions)]
-
-    return _by_period(*sides("left_anti"), key, time, hot).unionByName(
-        _by_timeline(*sides("left_semi"), key, time, hot)
-    )
+    crowded = versions.groupBy(key).count().where(f"count > {_FEW_VERSIONS}")
+    join = _by_period if crowded.isEmpty() else _by_timeline
+    return join(rows, versions, key, time, hot)
 
 
 def _by_period(

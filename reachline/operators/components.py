@@ -49,8 +49,11 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(ends: DataFrame, seed: int) -> DataFrame:
+    """Each node's leader. The first pass goes by name, which folds up a star on its least node."""
+
     def ranked(node: str) -> str:
-        return f"struct(xxhash64({seed}, {node}) AS rank, {node} AS name)"
+        rank = f"xxhash64({seed}, {node})" if seed else "0"
+        return f"struct({rank} AS rank, {node} AS name)"
 
     first = f"least({ranked('node')}, {ranked('neighbour')})"
     return aggregate(ends, ["node"], leader=f"min({first}).name")

@@ -1,5 +1,7 @@
 """The supported consumer interface: nine named views over the star schema."""
 
+import threading
+
 from pyspark.sql import DataFrame
 
 from reachline.model.rules import SERVICE_LEVELS, ServiceLevels
@@ -19,6 +21,9 @@ VIEW_MEASURES = {
     "vw_executive_summary": None,
 }
 
+# View names are shared by a session's threads, and a statement must not see two versions at once.
+_NAMES_LOCK = threading.RLock()
+
 
 def consumer_views(star: Star, levels: ServiceLevels = SERVICE_LEVELS) -> dict[str, DataFrame]:
     """The views by name. All show the same version of the fact and are computed when read."""
@@ -40,11 +45,13 @@ def consumer_views(star: Star, levels: ServiceLevels = SERVICE_LEVELS) -> dict[s
 
 def publish_views(star: Star, levels: ServiceLevels = SERVICE_LEVELS) -> None:
     """Register the views in the session. Publish again after a refresh to move them on."""
-    for name, view in consumer_views(star, levels).items():
-        view.createOrReplaceTempView(name)
+    with _NAMES_LOCK:
+        for name, view in consumer_views(star, levels).items():
+            view.createOrReplaceTempView(name)
 
 
 def query_views(star: Star, statement: str, args: dict | None = None) -> DataFrame:
     """Answer a consumer's SQL against the views; ``args`` bind its ``:name`` markers as values."""
-    publish_views(star)
-    return star.subscribers.sparkSession.sql(statement, args)
+    with _NAMES_LOCK:
+        publish_views(star)
+        return star.subscribers.sparkSession.sql(statement, args)

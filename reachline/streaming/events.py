@@ -61,7 +61,7 @@ def start_send_bounce_match(
 
 def _count_engagement(changes: Transaction, batch: DataFrame) -> None:
     """Count the days that the batch has rows for again, and leave the other days as they are."""
-    new = changes.append(_ENGAGEMENT_EVENTS, batch, partition_by=_MONTH)
+    new = _remember(changes, _ENGAGEMENT_EVENTS, batch)
     days = _days_of(new)
     is_touched = F.expr(_date_in("event_day", days))
     rows = changes.read(_ENGAGEMENT_EVENTS).where(_in_months_of(days)).where(is_touched)
@@ -80,7 +80,7 @@ def _count_engagement(changes: Transaction, batch: DataFrame) -> None:
 def _match_bounces(changes: Transaction, batch: DataFrame, within: timedelta) -> None:
     """Pair the batch's events with each other and with the stored ones that are near in time."""
     history = changes.read(_DELIVERY_EVENTS, batch.schema)
-    new = changes.append(_DELIVERY_EVENTS, batch, partition_by=_MONTH)
+    new = _remember(changes, _DELIVERY_EVENTS, batch)
     nearby = _days_of(new, margin=within.days + 1)
     old = history.where(_in_months_of(nearby)).where(_date_in("date(event_date)", nearby))
     within_seconds = int(within.total_seconds())
@@ -115,6 +115,11 @@ def _match_bounces(changes: Transaction, batch: DataFrame, within: timedelta) ->
     changes.append(tables.SEND_BOUNCE_PAIRS, pairs.join(known, _PAIR, "left_anti"))
 
 
+def _remember(changes: Transaction, table: str, events: DataFrame) -> DataFrame:
+    # Without rebalancing, late rows would leave a sliver of a file per task and month.
+    return changes.append(table, events.hint("rebalance", _MONTH), partition_by=_MONTH)
+
+
 def _with_month(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", f"{month_of('event_date')} AS {_MONTH}")
 

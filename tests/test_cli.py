@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from reachline.cli import main
+from reachline.model import tables
+from reachline.sources.warehouse import Warehouse
 from tests.datasets import land
 
 
@@ -27,6 +29,7 @@ def installed(spark, tmp_path_factory) -> tuple[str, str]:
     ("command", "shown"),
     [
         (["sql", "SELECT reason_description FROM vw_compliance_loss"], "is not Opted-In"),
+        (["sql", "SELECT max(npi) FROM bronze_raw_hcp_subscriber", "--role", "ANY"], "XXXX0002"),
         (["lookup", "H01"], "REACHED"),
         (["ask", "Why do we lose people?"], "is not Opted-In"),
         (["read", "gold.dim_subscriber", "DATA_ANALYST"], "XXXXXXXXXX0002"),
@@ -51,6 +54,20 @@ def test_the_health_report_can_be_written_whole(installed, empty, tmp_path):
     assert findings["RAW_OPEN"]["breached"]
 
 
+def test_a_warehouse_can_be_imported_and_maintained(spark, traced, tmp_path, capsys):
+    warehouse = str(tmp_path / "warehouse")
+    land(tmp_path / "landing", "sent.csv", "J3,,,,H01,2026-07-01 08:00:00")
+    main(["import-raw", warehouse, traced])
+    main(["load", warehouse, str(tmp_path / "landing")])
+    main(["compact", warehouse, "bronze.raw_sent"])
+    main(["anonymize", warehouse])
+    assert "raw_hcp_subscriber/write_id=" in capsys.readouterr().out
+    main(["refresh", warehouse])
+    stored = Warehouse(spark, warehouse)
+    assert stored.read(tables.OUTREACH_ATTEMPT).count() == 8
+    assert stored.read(tables.DIM_SUBSCRIBER).where("npi = 'ANONYMIZED'").count() == 1
+
+
 def test_ready_made_queries_are_listed_and_run(spark, traced, capsys):
     main(["queries"])
     assert "hcp_funnel" in capsys.readouterr().out

@@ -66,8 +66,9 @@ def test_salted_join_refuses_joins_that_salting_would_falsify(skewed):
         salted_join(skewed, skewed.selectExpr("int(time) AS time"), ["time"])
 
 
-def test_as_of_join_with_few_and_with_many_versions(strained, skewed):
-    starts = {"hot": range(50, 2000, 7), "3": [0, 700, 1400], "4": [1999], "absent": [0]}
+@pytest.mark.parametrize("lifetime", [700, 7])
+def test_as_of_join_with_few_and_with_many_versions(strained, skewed, lifetime):
+    starts = {"hot": range(50, 2000, lifetime), "3": [0, 700, 1400], "4": [1999], "absent": [0]}
     versions = [(key, start, f"from {start}") for key in starts for start in starts[key]]
     schema = "key string, valid_from bigint, version string"
     rows = skewed.selectExpr("key", "nullif(time, 1000) AS time")
