@@ -15,18 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachline.operators.frames import aggregate
-from reachline.operators.skew import HotKeys, hot_key_rows, salted_join
+from reachline.operators.skew import HotKeys, salted_join
 from reachline.sources.scratch import materialize
 
+LAST_EDGES = 20_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     """``(node, component, size)`` for the nodes that edges ``(a, b)`` link to another.
 
-    A component is named after its least node.
+    A component is named after its least node. The final task gets at most ``last_edges`` edges.
     """
     passes = []
     edges, remaining = _simple_graph(edges), None
-    while remaining is None or remaining > hot_key_rows(edges.sparkSession):
+    while remaining is None or remaining > last_edges:
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         hubs = HotKeys.of(ends, ["node"])
         leaders = _leaders(ends, seed=len(passes))
@@ -40,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = _relabel(leaders, "leader", roots, hubs)
     roots = materialize(roots)
     components = aggregate(roots, ["leader"], component="min(node)", size="count(*)")
-    return salted_join(roots, components, ["leader"]).drop("leader")
+    return salted_join(roots, materialize(components), ["leader"]).drop("leader")
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:

@@ -51,5 +51,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and read them back, which also cuts their lineage."""
     spark = rows.sparkSession
     path = f"{_enclosing_folder.get() or scratch_folder(spark, 'step')}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

@@ -129,8 +129,8 @@ def flood_fill(edges: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     return [(node, min(group), len(group)) for group in groups for node in group]
 
 
-@pytest.mark.parametrize("session", ["spark", "strained"])
-def test_components_of_a_chain_a_hub_and_a_tangle(request, session):
+@pytest.mark.parametrize(("session", "last_edges"), [("spark", 1000), ("strained", 9)])
+def test_components_of_a_chain_a_hub_and_a_tangle(request, session, last_edges):
     draw = random.Random(1)
     edges = [
         *((node, node + 1) for node in range(150)),
@@ -139,4 +139,4 @@ def test_components_of_a_chain_a_hub_and_a_tangle(request, session):
         (5000, 5000),
     ]
     graph = literal_table(request.getfixturevalue(session), edges, "a bigint, b bigint")
-    assert_same_rows(connected_components(graph), flood_fill(edges))
+    assert_same_rows(connected_components(graph, last_edges), flood_fill(edges))
