@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachline.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
@@ -47,6 +48,17 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         root.remove(name)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and read them back, which also cuts their lineage."""
     spark = rows.sparkSession
