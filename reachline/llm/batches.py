@@ -67,7 +67,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     continued[offsets] = False
     starts = np.flatnonzero(inside & ~continued[:-1])
     ends = np.flatnonzero(inside & ~continued[1:]) + 1
-    return binaries(data[inside], offsets_of(ends - starts)), starts, np.searchsorted(starts, offsets)
+    words = binaries(data[inside], offsets_of(ends - starts))
+    return words, starts, np.searchsorted(starts, offsets)
 
 
 class WordEncoder:

@@ -76,7 +76,7 @@ class Forest:
     def spanning_links(
         self, probes: np.ndarray, probe_offsets: np.ndarray, radius: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of fingerprints that connect what the matches connect, one per fingerprint at most."""
+        """Links that connect the same fingerprints as the matches do, at most one for each."""
         values, member = np.unique(np.concatenate([probes, self.fingerprints]), return_inverse=True)
         leader = np.arange(len(values))
         for probe, node in self.search(probes, probe_offsets, radius):

@@ -62,10 +62,10 @@ def find_overlaps(
     """``(doc_id, start, item_id, substitutions)`` for each window of a document that overlaps.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in lower case,
-    and ``start`` counts them from 0. An item shorter than a window matches only whole and unchanged,
-    and never if it is shorter than ``seeds.shortest_item``. Items that share a stretch of words,
-    such as an instruction, are searched for it once, under their least id. Null and empty texts
-    match nothing, and odd rows follow ``documents``.
+    and ``start`` counts them from 0. An item shorter than a window matches only whole and
+    unchanged, and never if it is shorter than ``seeds.shortest_item``. Items that share a stretch
+    of words, such as an instruction, are searched for it once, under their least id. Null and empty
+    texts match nothing, and odd rows follow ``documents``.
 
     A benchmark whose seeds take up to ``broadcast_bytes`` is broadcast, and the corpus is scanned
     without a shuffle. A larger one meets the corpus in a shuffle of hashes, with the same result.

@@ -61,7 +61,7 @@ class HuffmanCode:
         ends = np.cumsum(lengths, dtype=np.int64)
         starts = ends - lengths
 
-        # A code reaches at most into the next 32-bit word, and one starts in each word but the last.
+        # A code spans at most two 32-bit words, and one starts in each word but the last.
         placed = self._codes[ids] >> (starts & 31).view(np.uint64)
         pairs = np.bitwise_or.reduceat(placed, np.flatnonzero(np.diff(starts >> 5, prepend=-1)))
         words = np.zeros(len(pairs) + 1, np.uint32)

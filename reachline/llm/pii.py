@@ -58,13 +58,13 @@ class Bootstrapping:
 def find_pii(
     docs: DataFrame, known: DataFrame | None = None, settings: Bootstrapping = Bootstrapping()
 ) -> DataFrame:
-    """``(doc_id, spans)`` per document, each span with ``kind``, ``start``, ``end``, ``confidence``.
+    """``(doc_id, spans)`` per document; a span is ``(kind, start, end, confidence)``.
 
-    Offsets count code points, and the end is exclusive. Spans are ordered by kind, as in ``FORMATS``
-    with "identifier" last, and then by start. Each format matches leftmost and without overlap, on
-    its own, and a match that fails its check is dropped. Learned spans overlap none of those.
-    ``known`` may add seeds in a column ``value``, such as account numbers on file. Odd rows follow
-    ``documents``, so a null or empty text has no spans.
+    Offsets count code points, and the end is exclusive. Spans are ordered by kind, as in
+    ``FORMATS`` with "identifier" last, and then by start. Each format matches leftmost and without
+    overlap, on its own, and a match that fails its check is dropped. Learned spans overlap none of
+    those. ``known`` may add seeds in a column ``value``, such as account numbers on file. Odd rows
+    follow ``documents``, so a null or empty text has no spans.
     """
     rows = keyed(docs)
     found = rows.select("doc_id", *KEY).join(_spans(rows, known, settings), KEY, "left")
@@ -205,5 +205,6 @@ def _propagate(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> D
             break
         extracted = salted_join(edges, trusted, ["pattern"], hot=hot["pattern"])
         offers = extracted.select("token", (settings.decay * F.col("trust")).alias("confidence"))
-        scores = materialize(aggregate(offers.union(seeds), ["token"], confidence="max(confidence)"))
+        best = aggregate(offers.union(seeds), ["token"], confidence="max(confidence)")
+        scores = materialize(best)
     return scores

@@ -1,8 +1,8 @@
 """Quality filtering by two fixed rules and a decision list learned from labelled documents.
 
 Statistics and verdicts are column expressions over one row, so judging a corpus is a single scan
-with no shuffle and no Python. Odd rows follow ``documents``: a null or empty text has zero for every
-count and fails the fixed rules.
+with no shuffle and no Python. Odd rows follow ``documents``: a null or empty text has zero for
+every count and fails the fixed rules.
 """
 
 from collections.abc import Sequence

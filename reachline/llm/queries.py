@@ -67,8 +67,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             ids, offsets = items_of(batch["ids"])
             ids = ids.astype("<u4")
-            sums = [zlib.crc32(ids[start:end]) for start, end in pairwise(offsets)]
-            columns = [batch["doc_id"], batch["start"], np.diff(offsets), pa.array(sums, pa.int64())]
+            sums = np.array([zlib.crc32(ids[a:b]) for a, b in pairwise(offsets)], np.int64)
+            columns = [batch["doc_id"], batch["start"], np.diff(offsets), sums]
             yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     path = scratch_folder(spark, "tokens")
@@ -102,7 +102,7 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in 24 shards of equal row count, clustered by language, source, size."""
+    """Each document's place in 24 even shards, clustered by language, source and size."""
     docs = read(spark, folder, "documents")
     return assign_shards(docs, ["lang", "source", stored_size()], SHARDS).select(
         "doc_id",

@@ -1,4 +1,4 @@
-"""The two exact de-duplications as plain DuckDB SQL, which compares every window with every other."""
+"""The two exact de-duplications as plain DuckDB SQL, which looks at every window."""
 
 REPEATED_PASSAGES = r"""
 WITH docs AS (

@@ -45,9 +45,9 @@ def simhash_groups(
     """``(doc_id, fingerprint, component_id)`` per document.
 
     A fingerprint bit is set if it is set in over half of the XXH64 hashes of the text's shingles,
-    with A to Z in lower case. A text with fewer words than a shingle is one shingle, and one without
-    words has fingerprint 0. Fingerprints link at ``max_distance`` differing bits or fewer, and
-    ``component_id`` is the least id that links lead to; it is null if all those ids are.
+    with A to Z in lower case. A text with fewer words than a shingle is one shingle, and one
+    without words has fingerprint 0. Fingerprints link at ``max_distance`` differing bits or fewer,
+    and ``component_id`` is the least id that links lead to; it is null if all those ids are.
     ``tree_size`` shapes the work and not the result. Odd rows follow ``documents``.
     """
     grouped = _grouped(docs, shingle_words, max_distance, tree_size)
@@ -107,7 +107,8 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
     counts = np.maximum(n_words - shingle_words + 1, n_words > 0)
     first = ranges(first_words[:-1], counts)
     last = first + np.repeat(np.minimum(n_words, shingle_words), counts)
-    data, stretches = spaced.tobytes(), zip(memoryview(offsets[first] + 1), memoryview(offsets[last]))
+    data = spaced.tobytes()
+    stretches = zip(memoryview(offsets[first] + 1), memoryview(offsets[last]))
     hashes = (xxh64_intdigest(data[start:end], _HASH_SEED) for start, end in stretches)
     return np.fromiter(hashes, "<u8", len(first)), counts
 
@@ -166,7 +167,7 @@ def shard_masks(count: int, radius: int, tree_size: int) -> list[int]:
 
 
 def _tree_members(fingerprints: DataFrame, masks: list[int], tree_size: int) -> DataFrame:
-    """``(shard, tree, nodes)``. A crowded shard is dealt by hash into trees of about ``tree_size``."""
+    """``(shard, tree, nodes)``. A crowded shard is dealt into trees of about ``tree_size``."""
     fingerprint = F.col("fingerprint")
     shards = F.array(*(F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks))
     members = fingerprints.select(fingerprint, F.explode(F.array_distinct(shards)).alias("shard"))

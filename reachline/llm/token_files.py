@@ -3,11 +3,12 @@
 A folder holds three Parquet tables, so Spark's committer makes the output safe against retried
 tasks on any file system:
 
-* ``segments``: whole documents in ``doc_id`` order, about a million ids per row. ``stream`` is their
-  coded ids, and ``checkpoints`` the bit offset of every ``block_size``-th id. Any block can be
-  decoded without those before it.
+* ``segments``: whole documents in ``doc_id`` order, about a million ids per row. ``stream`` is
+  their coded ids, and ``checkpoints`` the bit offset of every ``block_size``-th id. Any block can
+  be decoded without those before it.
 * ``parts``: where each file of segments starts in the whole sequence of ids.
-* ``code``: the length of each id's canonical code. It is written last and marks the folder complete.
+* ``code``: the length of each id's canonical code. It is written last and marks the folder
+  complete.
 """
 
 from collections.abc import Iterator
@@ -61,8 +62,8 @@ def write_token_files(
             ids, offsets = items_of(batch["ids"])
             if ids.min(initial=0) < 0 or ids.max(initial=0) >= vocabulary_size:
                 raise ValueError(f"an id lies outside the vocabulary of {vocabulary_size}")
-            fixed_width = binaries(ids.astype(width).view(np.uint8), offsets * width.itemsize)
-            yield pa.record_batch([batch["doc_id"], fixed_width.cast(pa.binary())], ["doc_id", "ids"])
+            data = binaries(ids.astype(width).view(np.uint8), offsets * width.itemsize)
+            yield pa.record_batch([batch["doc_id"], data.cast(pa.binary())], ["doc_id", "ids"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, part, start = HuffmanCode(lengths), TaskContext.get().partitionId(), 0
@@ -70,7 +71,8 @@ def write_token_files(
             data, offsets = bytes_of(batch["ids"])
             ids, sizes = data.view(width), np.diff(offsets) // width.itemsize
             stream, checkpoints = code.encode(ids, block_size) if len(ids) else (b"", [])
-            fields = (part, start, len(ids), batch["doc_id"].to_pylist(), sizes, checkpoints, stream)
+            doc_ids = batch["doc_id"].to_pylist()
+            fields = (part, start, len(ids), doc_ids, sizes, checkpoints, stream)
             yield pa.record_batch([[field] for field in fields], schema=_SEGMENT)
             start += len(ids)
 
@@ -81,9 +83,9 @@ def write_token_files(
         packed = materialize(listed.mapInArrow(pack, "doc_id long, ids binary"))
         lengths = code_lengths(_id_counts(packed, width, vocabulary_size), max_code_bits)
         order = [F.asc_nulls_last("doc_id"), F.col("content")]
-        ordered = packed.withColumn("content", F.xxhash64("ids")).repartitionByRange(*order)
-        segments = ordered.sortWithinPartitions(*order).mapInArrow(encode, from_arrow_schema(_SEGMENT))
-        segments.write.parquet(f"{path}/segments")
+        ranged = packed.withColumn("content", F.xxhash64("ids")).repartitionByRange(*order)
+        ordered = ranged.sortWithinPartitions(*order)
+        ordered.mapInArrow(encode, from_arrow_schema(_SEGMENT)).write.parquet(f"{path}/segments")
 
     sizes = sorted(_segments(spark, path).groupBy("part").sum("n_tokens").collect())
     starts = zip((part for part, _ in sizes), accumulate((size for _, size in sizes), initial=0))

@@ -18,8 +18,10 @@ from reachline.sources.scratch import materialize
 # What an entry can say. Of entries that tie, the one whose action comes last here counts.
 ACTIONS = ["remove", "allow", "block"]
 
-# Groups: the host, without user and port, and the path, without query and fragment.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_SCHEME_AND_USER = r"(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+_HOST_AND_PORT = r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*"
+# Group 1 is the host, and group 2 the path without query and fragment.
+_URL = rf"^\s*{_SCHEME_AND_USER}{_HOST_AND_PORT}([^?#\s]*)"
 
 _LEAST_SLICE_ROWS = 100
 
@@ -29,9 +31,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     An entry has a ``list_name``, a ``pattern``, an ``action``, and the times ``effective_at`` and
     ``expires_at``. A pattern is a domain, perhaps with a path. It holds until it expires or until
-    the list's next entry for that pattern, which may just "remove" it. A null ``effective_at`` is the
-    beginning of time. Entries with no host or an unknown action are ignored, and a null list name is
-    a name like any other. Of entries at the same time the strictest counts, then the longest-lived.
+    the list's next entry for that pattern, which may just "remove" it. A null ``effective_at`` is
+    the beginning of time. Entries with no host or an unknown action are ignored, and a null list
+    name is a name like any other. Of entries at the same time the strictest counts, then the
+    longest-lived.
     """
     entries = entries.select("list_name", "pattern", "action", "effective_at", "expires_at")
     parsed = _parsed(entries, "pattern").where(F.size("labels") > 0)
@@ -59,10 +62,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     It adds ``blocked``, and the ``list_name``, ``rule`` and ``listed_since`` of the deciding entry,
     replacing columns of those names. A rule covers subdomains and whole path segments. The rule
-    with the most labels and then the most segments decides, and between lists "block" beats "allow".
-    Hosts compare in lower case and paths exactly. A capture without a host, a time or an entry in
-    force is not blocked, and repeated rows get the same verdict. See ``validity_intervals`` for
-    ``entries``.
+    with the most labels and then the most segments decides, and between lists "block" beats
+    "allow". Hosts compare in lower case and paths exactly. A capture without a host, a time or an
+    entry in force is not blocked, and repeated rows get the same verdict. See
+    ``validity_intervals`` for ``entries``.
     """
     row = F.col("row").withField("blocked", F.col("blocked"))
     for name in ("list_name", "rule", "listed_since"):

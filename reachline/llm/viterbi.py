@@ -101,10 +101,12 @@ class MergeSteps:
     def _stay_apart(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """Replay both histories by priority, leftmost first, and watch the pair on the border."""
         apart = np.zeros(len(pieces), bool)
-        rows, left, right = np.arange(len(pieces)), self._history_of[before], self._history_of[pieces]
+        rows = np.arange(len(pieces))
+        left, right = self._history_of[before], self._history_of[pieces]
         while len(rows):
             last, first = self._rightmost[left], self._leftmost[right]
-            _, joined = self._keys.probe(self._hashes[last] + self._powers[last] * self._hashes[first])
+            border = self._hashes[last] + self._powers[last] * self._hashes[first]
+            _, joined = self._keys.probe(border)
             known = (last != self._keys.unknown) & (first != self._keys.unknown)
             across = np.where(known, self._priority[joined], -np.inf)
             on_left, on_right = self._next_merge[left], self._next_merge[right]

@@ -72,7 +72,7 @@ def test_learned_rules_hold_on_unseen_labels(spark, given_data):
     rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0"), max_examples=1500)
     unseen = labels.where("doc_id % 2 = 1")
     judged = judge_quality(docs.join(unseen, "doc_id"), rules).join(unseen, "doc_id")
-    outcomes = Counter(map(tuple, judged.where("NOT base_failed").select("quality", "kept").collect()))
+    outcomes = Counter((row.quality, row.kept) for row in judged.where("NOT base_failed").collect())
     assert outcomes[1, False] < 0.01 * outcomes[1, True]
     assert outcomes[1, True] + outcomes[0, False] > 0.95 * outcomes.total()
     assert outcomes[0, False] > 2 * outcomes[0, True]

@@ -88,7 +88,8 @@ def test_files_hold_the_documents_in_order(strained, tmp_path):
 @pytest.mark.parametrize("docs", [[(1, [])], [(1, [0]), (2, [0, 0])]])
 def test_corpora_with_fewer_than_two_different_ids(spark, tmp_path, docs):
     write_token_files(literal_table(spark, docs, TOKENS), str(tmp_path), 10)
-    assert sorted((r.doc_id, r.ids) for r in read_token_files(spark, str(tmp_path)).collect()) == docs
+    found = read_token_files(spark, str(tmp_path)).collect()
+    assert sorted((row.doc_id, row.ids) for row in found) == docs
 
 
 def test_too_many_ids_for_the_limit_are_refused():

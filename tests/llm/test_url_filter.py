@@ -30,7 +30,8 @@ def replayed(host, path, time, entries):
         domain, *segments = pattern.split("/")
         covers = f".{host}".endswith(f".{domain}") and path[: len(segments)] == segments
         if covers and action != "remove" and time < (until or datetime.max):
-            matching.append((domain.count("."), len(segments), action == "block", name, pattern, since))
+            depth = domain.count("."), len(segments)
+            matching.append((*depth, action == "block", name, pattern, since))
     return max(matching)[2:] if matching else (False, None, None, None)
 
 
@@ -48,7 +49,8 @@ def test_verdicts_match_a_replay(strained):
         )
         for _ in range(150)
     ]
-    visits = [(draw.choice(hosts), draw.choice(paths), day(draw.randrange(-2, 45))) for _ in range(900)]
+    times = [day(draw.randrange(-2, 45)) for _ in range(900)]
+    visits = [(draw.choice(hosts), draw.choice(paths), time) for time in times]
     # One page is fetched so often that its rules have to be sliced.
     visits += [("b.test", [], day(n / 50)) for n in range(2000)]
     captures = [(f"https://{host}/{'/'.join(path)}", time) for host, path, time in visits]
