@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, remove repeats and benchmark leaks, and encode.
 
-Each stage takes the documents that the one before kept, and the folder that holds the ``labels`` and
-``benchmark`` tables. All but the last return the columns of their input. Nulls, ties, repeated rows
-and extra columns are treated as ``reachline.llm.documents`` says.
+Each stage takes the documents that the one before kept, and the folder that holds the ``labels``
+and ``benchmark`` tables. All but the last return the columns of their input. Nulls, ties, repeated
+rows and extra columns are treated as ``reachline.llm.documents`` says.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later repeated runs of lines, drop documents that had no others, and recount ``n_chars``."""
+    """Cut repeated runs of lines, drop documents that had no others, and recount ``n_chars``."""
     kept = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return kept
