@@ -4,27 +4,31 @@ Rows, the ledger of files and the audit are published in one transaction. A load
 therefore loaded nothing, and one that is repeated skips what the ledger lists.
 """
 
+import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import datetime
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachline.model import tables
 from reachline.model.feeds import FEEDS, Feed
-from reachline.operators.actions import for_each
+from reachline.operators.actions import for_each, side_by_side
 from reachline.operators.frames import aggregate, literal_table, union_all
 from reachline.sources import csv_files
-from reachline.sources.landing import LandedFile, list_files
+from reachline.sources.landing import LISTING_SCHEMA, LandedFile, list_files
 from reachline.sources.raw import RawTables
-from reachline.sources.scratch import short_lived_scratch
 from reachline.sources.warehouse import Snapshot, Transaction, Warehouse
 
-# Bounds the per-file facts that one transaction fetches and broadcasts; more files take more.
-FILES_PER_LOAD = 10_000
+# Bounds the per-file facts that are held and broadcast at once; a load takes any number of slices.
+FILES_PER_SLICE = 10_000
 
 SUCCESS = "SUCCESS"
 SKIPPED = "SKIPPED"
@@ -37,6 +41,10 @@ AUDIT_SCHEMA = (
     "load_audit_id string, source_file string, target_table string, rows_loaded bigint,"
     " load_status string, load_timestamp timestamp_ntz"
 )
+REJECTIONS_SCHEMA = "file_path string, target_table string, reason string"
+
+# Failures that lie with a file or its path, and not with the cluster.
+_FILE_FAULT = re.compile(r"FAILED_READ_FILE[.\w]*|URISyntaxException")
 
 
 class FileOutcome(NamedTuple):
@@ -46,6 +54,7 @@ class FileOutcome(NamedTuple):
     target_table: str
     rows_loaded: int
     load_status: str
+    reason: str | None = None
 
 
 def load_landing(
@@ -55,53 +64,58 @@ def load_landing(
     feeds: Collection[Feed] = FEEDS,
     arrivals: DataFrame | None = None,
 ) -> None:
-    """Load every file under ``folder`` that is not in the ledger yet, oldest first."""
-    listing = list_files(warehouse.spark, folder, feeds, arrivals)
-    loaded = FILES_PER_LOAD
-    while loaded == FILES_PER_LOAD:
-        with short_lived_scratch(warehouse.spark), warehouse.transaction() as changes:
-            loaded = load_files(changes, listing, as_of, feeds)
+    """Load every file under ``folder`` that is not in the ledger yet; see ``load_files``."""
+    with warehouse.transaction() as changes:
+        load_files(changes, list_files(warehouse.spark, folder, feeds), as_of, feeds, arrivals)
 
 
 def load_files(
-    changes: Transaction, listing: DataFrame, as_of: datetime, feeds: Collection[Feed] = FEEDS
-) -> int:
-    """Load up to ``FILES_PER_LOAD`` new files of a listing, and say how many that was.
+    changes: Transaction,
+    listing: Iterable[LandedFile],
+    as_of: datetime,
+    feeds: Collection[Feed] = FEEDS,
+    arrivals: DataFrame | None = None,
+) -> None:
+    """Load the new files of a listing, and add one audit row per feed.
 
-    Rows are stamped with the time their file landed; ledger and audit with ``as_of``.
+    Ledger and audit are stamped with ``as_of``, and rows with the time their file landed. Copying
+    files usually resets that, so ``arrivals`` may give one ``(file_path, landed_at)`` per file.
     """
     spark = changes.spark
-    is_first_load = tables.LOADED_FILES not in changes
-    if not is_first_load:
-        listing = listing.join(changes.read(tables.LOADED_FILES), "file_path", "left_anti")
-    oldest = listing.orderBy("landed_at", "file_path").take(FILES_PER_LOAD)
-    files = [LandedFile(*row) for row in oldest]
-    if not files and not is_first_load:
-        return 0
-
-    def load(feed: Feed) -> list[FileOutcome]:
-        return _load_feed(changes, feed, [f for f in files if f.file_name == feed.file_name])
-
-    outcomes = [outcome for group in for_each(spark, load, feeds) for outcome in group]
-    records = {
-        tables.LOADED_FILES: literal_table(spark, [(*o, as_of) for o in outcomes], LEDGER_SCHEMA),
-        tables.LOAD_AUDIT: _audit(changes, feeds, outcomes, as_of),
-    }
-    for_each(spark, lambda table: changes.append(table, records[table].coalesce(1)), records)
-    return len(files)
-
-
-def accepted_files(
-    fields: DataFrame, feed: Feed, files: Collection[LandedFile]
-) -> dict[LandedFile, int]:
-    """The files whose text ``fields`` are all readable, with their numbers of rows."""
-    is_bad = f"bool_or({csv_files.rejects_file(feed)})"
-    verdicts = aggregate(fields, ["uri"], records="count(*)", is_bad=is_bad).collect()
-    sizes = {verdict.uri: verdict.records for verdict in verdicts}
-    if strays := sizes.keys() - {file.uri for file in files}:
+    added, turned_away = Counter(), set()
+    for listed in batched(listing, FILES_PER_SLICE):
+        if files := _new_files(changes.start, listed, arrivals):
+            by_feed = for_each(spark, partial(_load_feed, changes, files), feeds)
+            outcomes = [outcome for group in by_feed for outcome in group]
+            _record(changes, outcomes, as_of)
+            for outcome in outcomes:
+                added[outcome.target_table] += outcome.rows_loaded
+            turned_away |= {outcome.target_table for outcome in outcomes if outcome.reason}
+    if added or tables.LOAD_AUDIT not in changes:
+        audit = _audit(changes.start, feeds, added, turned_away, as_of)
+        changes.append(tables.LOAD_AUDIT, audit.coalesce(1))
+
+
+def judge_files(
+    spark: SparkSession, feed: Feed, files: list[LandedFile]
+) -> dict[LandedFile, FileOutcome]:
+    """Accept or reject each file. If one cannot be read at all, halving the files finds it."""
+
+    def outcome(file: LandedFile, rows: int, reason: str | None) -> FileOutcome:
+        result = (0, SKIPPED, reason) if reason else (rows, SUCCESS)
+        return FileOutcome(file.file_path, feed.label, *result)
+
+    try:
+        verdicts = _verdicts(spark, feed, files) if files else {}
+    except (Py4JJavaError, PySparkException) as error:
+        if not (fault := _FILE_FAULT.search(str(error))):
+            raise
+        if half := len(files) // 2:
+            return judge_files(spark, feed, files[:half]) | judge_files(spark, feed, files[half:])
+        verdicts = {files[0].uri: (0, f"the file cannot be read: {fault[0]}")}
+    if strays := verdicts.keys() - {file.uri for file in files}:
         raise RuntimeError(f"rows came from files that were not listed: {sorted(strays)}")
-    rejected = {verdict.uri for verdict in verdicts if verdict.is_bad}
-    return {file: sizes.get(file.uri, 0) for file in files if file.uri not in rejected}
+    return {file: outcome(file, *verdicts.get(file.uri, (0, None))) for file in files}
 
 
 def raw_rows(fields: DataFrame, feed: Feed, accepted: Collection[LandedFile]) -> DataFrame:
@@ -131,57 +145,83 @@ def successful_loads(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(tables.LOADED_FILES, LEDGER_SCHEMA).where(f"load_status = '{SUCCESS}'")
 
 
-def rejected_records(snapshot: Snapshot, folder: str) -> DataFrame:
-    """``(file_path, record_no, record_text)`` of the rejected files under ``folder``."""
-    spark = snapshot.spark
-    ledger = snapshot.read(tables.LOADED_FILES, LEDGER_SCHEMA)
-    listing = list_files(spark, folder).join(
-        ledger.where(f"load_status = '{SKIPPED}'"), "file_path", "left_semi"
+def rejections(snapshot: Snapshot) -> DataFrame:
+    """Every file that was turned away, with the reason."""
+    return snapshot.read(tables.REJECTED_FILES, REJECTIONS_SCHEMA)
+
+
+def _new_files(
+    snapshot: Snapshot, listed: Collection[LandedFile], arrivals: DataFrame | None
+) -> list[LandedFile]:
+    files = literal_table(snapshot.spark, listed, LISTING_SCHEMA)
+    if tables.LOADED_FILES in snapshot:
+        files = files.join(snapshot.read(tables.LOADED_FILES), "file_path", "left_anti")
+    if arrivals is not None:
+        reported = arrivals.selectExpr("file_path", "landed_at AS reported_at")
+        files = files.join(reported, "file_path", "left")
+        files = files.withColumn("landed_at", F.coalesce("reported_at", "landed_at"))
+    return [LandedFile(*row) for row in files.select(*LandedFile._fields).collect()]
+
+
+def _verdicts(
+    spark: SparkSession, feed: Feed, files: list[LandedFile]
+) -> dict[str, tuple[int, str | None]]:
+    """The number of records in each file that has any, and what is wrong with them."""
+    fields = csv_files.read_fields(spark, feed, files)
+    verdicts = aggregate(
+        fields.selectExpr("uri", f"{csv_files.bad_value(feed)} AS bad"),
+        ["uri"],
+        records="count(*)",
+        reason="concat(count(bad), ' of ', count(*), ' records have a value like ', min(bad))",
     )
-    files = [LandedFile(*row) for row in listing.take(FILES_PER_LOAD + 1)]
-    if len(files) > FILES_PER_LOAD:
-        raise ValueError(f"{folder} has over {FILES_PER_LOAD} rejected files; archive the old ones")
-    if not files:
-        return literal_table(spark, [], "file_path string, record_no bigint, record_text string")
-    names = [(file.uri, file.file_path) for file in files]
-    paths = literal_table(spark, names, "uri string, file_path string")
-    return csv_files.read_records(spark, files).join(F.broadcast(paths), "uri").drop("uri")
-
-
-def _load_feed(changes: Transaction, feed: Feed, files: list[LandedFile]) -> list[FileOutcome]:
-    table = tables.raw_table(feed)
-    fields = csv_files.read_fields(changes.spark, feed, files)
-    accepted = accepted_files(fields, feed, files)
-    if any(accepted.values()) or table not in changes:
+    return {uri: (records, reason) for uri, records, reason in verdicts.collect()}
+
+
+def _load_feed(changes: Transaction, files: list[LandedFile], feed: Feed) -> list[FileOutcome]:
+    spark, table = changes.spark, tables.raw_table(feed)
+    outcomes = judge_files(spark, feed, [f for f in files if f.file_name == feed.file_name])
+    accepted = [file for file, outcome in outcomes.items() if outcome.rows_loaded]
+    if accepted or table not in changes:
+        fields = csv_files.read_fields(spark, feed, accepted)
         changes.append(table, raw_rows(fields, feed, accepted))
-    return [
-        FileOutcome(file.file_path, feed.label, accepted[file], SUCCESS)
-        if file in accepted
-        else FileOutcome(file.file_path, feed.label, 0, SKIPPED)
-        for file in files
-    ]
+    return list(outcomes.values())
+
+
+def _record(changes: Transaction, outcomes: list[FileOutcome], as_of: datetime) -> None:
+    def append(table: str, lines: list[tuple], schema: str) -> None:
+        if lines:
+            changes.append(table, literal_table(changes.spark, lines, schema).coalesce(1))
+
+    ledger = [(o.file_path, o.target_table, o.rows_loaded, o.load_status, as_of) for o in outcomes]
+    reasons = [(o.file_path, o.target_table, o.reason) for o in outcomes if o.reason]
+    side_by_side(
+        changes.spark,
+        partial(append, tables.LOADED_FILES, ledger, LEDGER_SCHEMA),
+        partial(append, tables.REJECTED_FILES, reasons, REJECTIONS_SCHEMA),
+    )
 
 
 def _audit(
-    changes: Transaction, feeds: Collection[Feed], outcomes: list[FileOutcome], as_of: datetime
+    before: Snapshot,
+    feeds: Collection[Feed],
+    added: Counter[str],
+    turned_away: set[str],
+    as_of: datetime,
 ) -> DataFrame:
     """One row per feed: the size its table has reached, and whether any file was turned away."""
-    sizes = _table_sizes(changes.start, feeds)
-    for outcome in outcomes:
-        sizes[outcome.target_table] += outcome.rows_loaded
-    statuses = {o.target_table: SKIPPED for o in outcomes if o.load_status == SKIPPED}
+    sizes = _table_sizes(before, feeds) + added
     lines = [
         (
             str(uuid4()),
             feed.file_name,
             feed.label,
             sizes[feed.label],
-            statuses.get(feed.label, SUCCESS),
+            SKIPPED if feed.label in turned_away else SUCCESS,
             as_of,
         )
         for feed in feeds
     ]
-    return literal_table(changes.spark, lines, AUDIT_SCHEMA)
+    return literal_table(before.spark, lines, AUDIT_SCHEMA)
 
 
 def _table_sizes(snapshot: Snapshot, feeds: Collection[Feed]) -> Counter[str]:

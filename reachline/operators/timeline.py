@@ -91,11 +91,6 @@ class Timeline:
         sliced = materialize(ordered_slices(rows.where(hot.is_hot), [key, *order], slices))
         return cls(key, tuple(order), rows.where(f"NOT {hot.is_hot}"), sliced)
 
-    @classmethod
-    def in_slices(cls, rows: DataFrame, key: str, slices: str, order: Sequence[str]) -> "Timeline":
-        """For rows whose ``slices`` column already cuts each key into few, ordered parts."""
-        return cls(key, tuple(order), rows.limit(0), rows.selectExpr("*", f"{slices} AS {SLICE}"))
-
     def scan(self, **scans: Scan) -> "Timeline":
         """Add one column per keyword."""
         window = self._window(self.key)

@@ -1,13 +1,13 @@
-"""Reading landed CSV files of any size as text fields.
+"""Reading landed CSV files as text fields.
 
 The first record is a header and is skipped. Fields bind by position and are not trimmed; empty and
 missing fields are null, surplus ones are dropped. Quoted fields may hold commas, doubled quotes and
 line breaks, and a backslash is an ordinary character. Where a file ends its lines with CR LF, a
-quoted CR LF reads as LF; Spark's reader does that, and the other ways of reading follow it.
+quoted CR LF reads as LF.
 
-Spark can honour quoted line breaks only by giving a whole file to one task. That suits small files.
-A large file is split by line if no line leaves a quote open, and otherwise its records are put back
-together from its lines, so no file is too large for the cluster to share.
+A file's rows are what Spark's reader makes of the whole file, at any size. That reader honours
+quoted line breaks only within one task. A large file is therefore checked first, and shared between
+tasks if each of its lines is a record in itself, where splitting cannot change anything.
 """
 
 import re
@@ -19,75 +19,34 @@ from pyspark.sql import functions as F
 from reachline.functions.parsing import is_unreadable, typed
 from reachline.model.feeds import Feed
 from reachline.operators.frames import aggregate, literal_table, union_all
-from reachline.operators.timeline import Timeline, last_known, running_total
 from reachline.sources.landing import LandedFile
-from reachline.sources.scratch import materialize
 
 WHOLE_FILE_BYTES_SETTING = "spark.reachline.wholeFileBytes"
 
+# Spark's reader needs some limit, and fails on a record with more fields.
+MAX_FIELDS = 100_000
+
 _DEFAULT_WHOLE_FILE_BYTES = 64 * 1024 * 1024
-# No record is this long. A quote that stays open further than this was never meant to open.
-_MAX_RECORD_LINES = 100_000
-_HAS_UNQUOTED_LINE_BREAK = (
-    r"""contains(regexp_replace(text, r'(?<![^,])("[^"]*")++(?=,|\r?\z)', ''), '\n')"""
-)
 # The third option defaults to NUL, which would make that character vanish from quoted fields.
-_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "maxColumns": MAX_FIELDS}
 
+_FIELD = r'(?:(?:"[^"\r]*+")++|[^",\r]*+)'
+_ONLY_BLANKS = r"(?!\r\z)[\x00-\x20]++\z"
+_RECORD_LINE = rf"\A(?!{_ONLY_BLANKS}){_FIELD}(?:,{_FIELD}){{0,{MAX_FIELDS - 2}}}+\r?\z"
 
-def read_fields(spark: SparkSession, feed: Feed, files: Collection[LandedFile]) -> DataFrame:
-    """One row per data record: the feed's columns as text, and the ``uri`` of its file.
 
-    ``is_broken`` marks lines that a stray quote has run together; they have no fields.
-    """
+def read_fields(spark: SparkSession, feed: Feed, files: Collection[LandedFile]) -> DataFrame:
+    """One row per data record: the feed's columns as text, and the ``uri`` of its file."""
     limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES)))
-    small = [file for file in files if file.size <= limit]
-    large = [file for file in files if file.size > limit]
-    folded = _files_with_quoted_line_breaks(spark, large)
-    plain = [file for file in large if file not in folded]
-
+    by_line = _splittable(spark, [file for file in files if file.size > limit])
     parts = [
         spark.read.options(**_DIALECT, header=True, multiLine=whole)
         .csv(_patterns(group), _text_schema(feed.columns))
-        .selectExpr("*", "_metadata.file_path AS uri", "false AS is_broken")
-        for group, whole in ((small, True), (plain, False))
+        .selectExpr("*", "_metadata.file_path AS uri")
+        for group, whole in ((set(files) - by_line, True), (by_line, False))
         if group
     ]
-    if folded:
-        data = read_records(spark, folded).where("record_no > 1")
-        parsed = data.withColumn("fields", split_record(feed.columns))
-        parts.append(parsed.selectExpr("fields.*", "uri", "record_text IS NULL AS is_broken"))
-    schema = f"{_text_schema(feed.columns)}, uri string, is_broken boolean"
-    return union_all(parts) if parts else literal_table(spark, [], schema)
-
-
-def read_records(spark: SparkSession, files: Collection[LandedFile]) -> DataFrame:
-    """``(uri, record_no, record_text)`` of every record as written, headers included.
-
-    A line starts a record when the lines before it hold an even number of quotes. Where a stray
-    quote runs lines together, perhaps the whole rest of the file, the text is null.
-    """
-    starts_record = "(toggles - toggle) % 2 = 0"
-    numbered = materialize(
-        Timeline.in_slices(_lines(spark, files), "uri", "block", ["position"])
-        .scan(toggles=running_total("toggle"), line=running_total("1"))
-        .scan(
-            record_no=running_total(f"int({starts_record})"),
-            first_line=last_known(f"if({starts_record}, line, NULL)"),
-        )
-        .rows()
-        .selectExpr("uri", "record_no", "line - first_line AS part", "toggle", "text")
-    )
-    is_whole_record = "toggle = 0 AND part = 0"
-    joined = r"array_join(array_sort(collect_list(struct(part, text))).text, '\n')"
-    rejoined = aggregate(
-        numbered.where(f"NOT ({is_whole_record}) AND part <= {_MAX_RECORD_LINES}"),
-        ["uri", "record_no"],
-        text=f"if(count(*) > {_MAX_RECORD_LINES}, NULL, {joined})",
-    ).selectExpr("uri", "record_no", f"if({_HAS_UNQUOTED_LINE_BREAK}, NULL, text) AS text")
-    records = numbered.where(is_whole_record).select(rejoined.columns).union(rejoined)
-    plain = r"if(endswith(text, '\r'), regexp_replace(text, r'\r(?=\n|\z)', ''), text)"
-    return records.selectExpr("uri", "record_no", f"{plain} AS record_text")
+    return union_all(parts or [literal_table(spark, [], _text_schema([*feed.columns, "uri"]))])
 
 
 def split_record(columns: Sequence[str]) -> Column:
@@ -95,10 +54,13 @@ def split_record(columns: Sequence[str]) -> Column:
     return F.from_csv("record_text", _text_schema(columns), _DIALECT)
 
 
-def rejects_file(feed: Feed) -> str:
-    """SQL over ``read_fields`` that is true for a record which cannot be loaded."""
-    tests = [is_unreadable(name, data_type) for name, data_type in feed.typed_columns.items()]
-    return " OR ".join(["is_broken", *tests])
+def bad_value(feed: Feed) -> str:
+    """SQL over ``read_fields`` that shows a value which cannot be loaded; null if there is none."""
+    shown = [
+        f"if({is_unreadable(name, data_type)}, '{name} = ' || left({name}, 200), NULL)"
+        for name, data_type in feed.typed_columns.items()
+    ]
+    return f"coalesce({', '.join([*shown, 'string(NULL)'])})"
 
 
 def typed_columns(feed: Feed) -> list[str]:
@@ -107,24 +69,17 @@ def typed_columns(feed: Feed) -> list[str]:
     return [f"{typed(c, types[c])} AS {c}" if c in types else c for c in feed.columns]
 
 
-def _lines(spark: SparkSession, files: Collection[LandedFile]) -> DataFrame:
-    """Each line with its place in the file; ``toggle`` is 1 if it opens or closes a quote."""
-    return spark.read.text(_patterns(files), lineSep="\n").selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value AS text",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggle""",
-    )
-
-
-def _files_with_quoted_line_breaks(spark: SparkSession, files: list[LandedFile]) -> set[LandedFile]:
+def _splittable(spark: SparkSession, files: list[LandedFile]) -> set[LandedFile]:
+    """The files whose lines are all well-formed records and all end alike."""
     if not files:
         return set()
-    # Splitting by line would also cut at a carriage return in the middle of one.
-    breaks_a_field = r"toggle = 1 OR instr(text, '\r') BETWEEN 1 AND length(text) - 1"
-    found = _lines(spark, files).where(breaks_a_field).select("uri").distinct().collect()
-    uris = {row.uri for row in found}
+    lines = spark.read.text(_patterns(files), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("value").rlike(_RECORD_LINE).alias("is_record"),
+        F.col("value").endswith("\r").alias("has_cr"),
+    )
+    verdicts = aggregate(lines, ["uri"], plain="bool_and(is_record) AND min(has_cr) = max(has_cr)")
+    uris = {row.uri for row in verdicts.where("plain").collect()}
     return {file for file in files if file.uri in uris}
 
 

@@ -1,8 +1,20 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is set up for."""
 
+from collections.abc import Collection, Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class FoundFile(NamedTuple):
+    """A file's name within a folder, its address as Spark reports it, and its size and time."""
+
+    name: str
+    uri: str
+    size: int
+    modified_ms: int
+
+
 class Folder:
     """A folder on a local, HDFS or object-store file system. Names are relative to it."""
 
@@ -25,6 +37,23 @@ class Folder:
             return []
         return sorted(e.getPath().getName() for e in self._files.listStatus(self._entry(name)))
 
+    def find(self, file_names: Collection[str]) -> Iterator[FoundFile]:
+        """The files with one of these names at any depth, listing one folder at a time.
+
+        Unlike Spark's readers, this also looks into folders whose names start with ``_`` or ``.``.
+        """
+        pending = [("", self._new_path(self.uri))]
+        while pending:
+            prefix, folder = pending.pop()
+            for entry in self._files.listStatus(folder):
+                path = entry.getPath()
+                name = path.getName()
+                if entry.isDirectory():
+                    pending.append((f"{prefix}{name}/", path))
+                elif name in file_names:
+                    uri = self._entry(prefix + name).toUri().toString()
+                    yield FoundFile(prefix + name, uri, entry.getLen(), entry.getModificationTime())
+
     def make(self, name: str) -> None:
         self._files.mkdirs(self._entry(name))
 

@@ -1,15 +1,16 @@
 """Finding the feed files in a landing folder. Only their names and sizes are read here."""
 
-from collections.abc import Collection
-from datetime import datetime
+from collections.abc import Collection, Iterator
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
 from reachline.model.feeds import FEEDS, Feed
 from reachline.sources.folders import Folder
 
+LISTING_SCHEMA = "file_path string, location string, uri string, size long, landed_at timestamp_ntz"
+
 
 class LandedFile(NamedTuple):
     """A row of a listing.
@@ -29,43 +30,37 @@ class LandedFile(NamedTuple):
     def file_name(self) -> str:
         return self.file_path.rpartition("/")[2]
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether it lies under a folder that Spark's own listing may pass over."""
+        return any(name.startswith(("_", ".")) for name in self.file_path.split("/"))
+
 
 def list_files(
-    spark: SparkSession,
-    folder: str,
-    feeds: Collection[Feed] = FEEDS,
-    arrivals: DataFrame | None = None,
-) -> DataFrame:
-    """The files, at any depth, that are named after one of ``feeds``.
+    spark: SparkSession, folder: str, feeds: Collection[Feed] = FEEDS
+) -> Iterator[LandedFile]:
+    """The files, at any depth, that are named after one of ``feeds``, as they are found.
 
-    A file landed when it was last modified, unless ``arrivals``, one ``(file_path, landed_at)`` per
-    file, says otherwise; copying files usually resets their times.
+    A file landed when it was last modified.
     """
-    return _listing(spark.read, Folder(spark, folder), feeds, arrivals)
+    root = Folder(spark, folder)
+    for name, uri, size, modified_ms in root.find({feed.file_name for feed in feeds}):
+        landed_at = datetime(1970, 1, 1) + timedelta(milliseconds=modified_ms)
+        yield LandedFile(name, root.path(name), uri, size, landed_at)
 
 
-def stream_files(
-    spark: SparkSession, folder: str, files_per_batch: int, arrivals: DataFrame | None = None
-) -> DataFrame:
-    """The same listing as a stream in which each path appears once, however old its file is."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _listing(reader.schema(schema), Folder(spark, folder), FEEDS, arrivals)
-
-
-def _listing(
-    reader: DataFrameReader | DataStreamReader,
-    folder: Folder,
-    feeds: Collection[Feed],
-    arrivals: DataFrame | None,
-) -> DataFrame:
-    names = ",".join(feed.file_name for feed in feeds)
-    files = (
-        reader.format("binaryFile")
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The files that are not hidden, as a stream in which each appears once, however old it is."""
+    root = Folder(spark, folder)
+    names = ",".join(feed.file_name for feed in FEEDS)
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         .options(recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}")
-        .load(folder.uri)
+        .load(root.uri)
         .selectExpr(
-            f"substring(path, {len(folder.uri) + 2}) AS file_path",
+            f"substring(path, {len(root.uri) + 2}) AS file_path",
             "path AS location",
             "_metadata.file_path AS uri",
             "length AS size",
@@ -73,9 +68,3 @@ def _listing(
             " AS landed_at",
         )
     )
-    if arrivals is None:
-        return files
-    reported = arrivals.selectExpr("file_path", "landed_at AS reported_at")
-    return files.join(reported, "file_path", "left").selectExpr(
-        *LandedFile._fields[:-1], "coalesce(reported_at, landed_at) AS landed_at"
-    )

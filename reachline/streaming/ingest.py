@@ -1,16 +1,17 @@
 """Loading files as they land, and following raw rows into Silver."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reachline.functions.times import utc_now
 from reachline.jobs import daily
-from reachline.jobs.bronze import FILES_PER_LOAD, load_files
-from reachline.sources.landing import stream_files
+from reachline.jobs.bronze import FILES_PER_SLICE, load_files
+from reachline.sources.landing import LandedFile, list_files, stream_files
 from reachline.sources.raw import RawTables
 from reachline.sources.warehouse import Transaction, Warehouse
 from reachline.streaming.sink import VERSIONS_KEPT_FOR_READERS, start_stream
@@ -30,17 +31,28 @@ def start_landing_ingest(
     The stream's rows are files rather than records, because a file is accepted or rejected whole,
     and so that one transaction covers all ten feeds and their audit. With ``refresh``, Silver and
     Gold follow each load, which keeps them within ``every`` plus one run of the landing folder.
+
+    Spark's file source does not announce files under folders whose names start with ``_`` or ``.``.
+    Those are looked for when the stream starts and with every batch.
     """
 
-    def load(changes: Transaction, files: DataFrame) -> None:
-        load_files(changes, files, clock())
+    def hidden() -> Iterator[LandedFile]:
+        return (file for file in list_files(warehouse.spark, folder) if file.is_hidden)
+
+    def load(changes: Transaction, batch: DataFrame) -> None:
+        announced = [file for file in map(LandedFile._make, batch.collect()) if not file.is_hidden]
+        load_files(changes, chain(announced, hidden()), clock(), arrivals=arrivals)
 
     def follow() -> None:
         if refresh:
             daily.refresh(warehouse)
             warehouse.purge(daily.REWRITTEN_TABLES, VERSIONS_KEPT_FOR_READERS)
 
-    files = stream_files(warehouse.spark, folder, FILES_PER_LOAD, arrivals)
+    if any(hidden()):
+        with warehouse.transaction() as changes:
+            load_files(changes, hidden(), clock(), arrivals=arrivals)
+        follow()
+    files = stream_files(warehouse.spark, folder, FILES_PER_SLICE)
     return start_stream(files, warehouse, "landing_ingest", load, every, after_batch=follow)
 
 

@@ -13,10 +13,9 @@ from reachline.functions.parsing import is_unreadable
 from reachline.jobs import bronze, daily
 from reachline.model import feeds, tables
 from reachline.operators.frames import literal_table
-from reachline.reports import landing as landing_reports
 from reachline.reports.operations import ingest_freshness
 from reachline.sources import csv_files
-from reachline.sources.landing import LandedFile, list_files
+from reachline.sources.landing import list_files
 from reachline.sources.raw import RawTables
 from reachline.sources.warehouse import Warehouse
 from reachline.streaming.ingest import start_landing_ingest
@@ -50,7 +49,7 @@ def ledger(warehouse: Warehouse):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("reading", ["whole", "split by line", "put back together"])
+@pytest.mark.parametrize("reading", ["whole", "split by line", "large with line breaks"])
 def test_fields_survive_the_trip_through_a_file(spark, inbox, reading, line_end):
     session = spark.newSession()
     if reading != "whole":
@@ -70,9 +69,10 @@ def test_fields_survive_the_trip_through_a_file(spark, inbox, reading, line_end)
     lines = [csv_record(record, draw.choice(quotings)) for record in records]
     land(inbox, "listsubscribers.csv", *lines, line_end=line_end)
 
-    files = [LandedFile(*row) for row in list_files(session, str(inbox)).collect()]
+    files = list(list_files(session, str(inbox)))
     feed = feeds.MEMBERSHIPS
     read = csv_files.read_fields(session, feed, files).select(*feed.columns)
+    assert (read.rdd.getNumPartitions() > 1) == (reading == "split by line")
     padded = ([*record, "", "", ""][:4] for record in records)
     assert_same_rows(read, [[f.replace(line_end, "\n") or None for f in row] for row in padded])
 
@@ -115,34 +115,98 @@ def test_one_bad_value_rejects_its_file_and_no_other(warehouse, inbox):
     assert [tuple(row[1:]) for row in audit if row.load_status != "SUCCESS"] == [
         ("sent.csv", "RAW_SENT", 2, "SKIPPED", AS_OF)
     ]
-    assert_same_rows(
-        landing_reports.rejected_values(bronze.rejected_records(warehouse.snapshot(), str(inbox))),
-        [("tuesday/sent.csv", 3, "event_date", "yesterday", 2)],
-    )
-
-
-def test_a_stray_quote_rejects_a_large_file(strained, inbox, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "_MAX_RECORD_LINES", 20)
-    land(inbox, "broken/sent.csv", GOOD_SEND, '"J1,L1', *[GOOD_SEND] * 60)
-    land(inbox, "inches/sent.csv", *[GOOD_SEND] * 60, 'J5",L1', GOOD_SEND, 'J6",L1')
-    land(inbox, "folded/sent.csv", '"J\n1",L1', *[GOOD_SEND] * 60)
-    land(inbox, "returned/sent.csv", '"J\r1",L1', *[GOOD_SEND] * 60)
+    reason = "1 of 2 records have a value like event_date = yesterday"
+    rejected = bronze.rejections(warehouse.snapshot())
+    assert_same_rows(rejected, [("tuesday/sent.csv", "RAW_SENT", reason)])
+
+
+def test_the_size_of_a_file_changes_neither_its_rows_nor_its_verdict(spark, inbox, tmp_path):
+    oddities = {
+        "plain": [],
+        "bad": [BAD_SEND],
+        "unclosed": ['"J1,L1'],
+        "inches": ['J5",L1', GOOD_SEND, 'J6",L1'],
+        "half quoted": ['"J"5,L1', ' "J,6"'],
+        "folded": ['"J\n1",L1'],
+        "returned": ['"J\r1",L1', "J2\rJ3"],
+        "mixed ends": ["J1,L1\r"],
+        "empty": [""],
+        "blank": [" ", "\t"],
+        "wide": ["J1" + "," * 21_000],
+        "too wide": ["J1" + "," * csv_files.MAX_FIELDS],
+    }
+    for name, records in oddities.items():
+        land(inbox, f"{name}/sent.csv", *[GOOD_SEND] * 30, *records, *[GOOD_SEND] * 30)
+
+    sharing = spark.newSession()
+    sharing.conf.set(csv_files.WHOLE_FILE_BYTES_SETTING, "0")
+    small, large = (Warehouse(s, str(tmp_path / str(n))) for n, s in enumerate((spark, sharing)))
+    load_sends(small, inbox)
+    load_sends(large, inbox)
+    assert_same_rows(ledger(large), ledger(small))
+    assert_same_rows(sends(large), sends(small))
+    loaded = {path.partition("/")[0]: rows for path, rows, _ in ledger(large).collect()}
+    assert [loaded[name] for name in ("inches", "folded", "wide", "bad")] == [63, 61, 61, 0]
+
+
+def test_a_record_may_span_any_number_of_lines(strained, inbox, tmp_path):
+    land(inbox, "sent.csv", '"' + "line\n" * 150_000 + '",L1', GOOD_SEND)
     warehouse = Warehouse(strained, str(tmp_path / "warehouse"))
     load_sends(warehouse, inbox)
-    assert_same_rows(
-        ledger(warehouse),
-        [
-            ("broken/sent.csv", 0, "SKIPPED"),
-            ("inches/sent.csv", 0, "SKIPPED"),
-            ("folded/sent.csv", 61, "SUCCESS"),
-            ("returned/sent.csv", 61, "SUCCESS"),
-        ],
-    )
+    assert_same_rows(sends(warehouse).selectExpr("length(job_id)"), [(750_000,), (2,)])
+
+
+def test_an_unreadable_file_or_path_stops_no_other(warehouse, inbox):
+    land(inbox, "fine/sent.csv", GOOD_SEND)
+    land(inbox, "06:00[1]/sent.csv", GOOD_SEND)
+    land(inbox, "wide/sent.csv", "," * csv_files.MAX_FIELDS)
+    for _ in range(2):
+        load_sends(warehouse, inbox)
+        assert sends(warehouse).count() == 1
+        rejected = bronze.rejections(warehouse.snapshot()).collect()
+        assert sorted(row.file_path for row in rejected) == ["06:00[1]/sent.csv", "wide/sent.csv"]
+        assert all("cannot be read" in row.reason for row in rejected)
+
+
+def test_each_feed_binds_its_own_columns(warehouse, inbox):
+    at, when = "2026-07-01 08:00:00", datetime(2026, 7, 1, 8)
+    profile = "H01,9000000001,Ann,Lee,Oncology,Tier1,NY,Clinic,Opted-In,False,BU,BRAND,1/7/26"
+    files = {
+        "hcp_subscribers.csv": (profile, {"last_name": "Lee", "import_date": "1/7/26"}),
+        "activity_log.csv": (
+            f'Nightly,Filter,Query,Target,"SELECT ""a"",\n b",R1,10,7,3,{at}',
+            {"sql_text": 'SELECT "a",\n b', "excluded_count": 3, "run_timestamp": when},
+        ),
+        "journey_status.csv": (
+            f"H01,Welcome,2,ENTERED,{at}",
+            {"journey_version": "2", "journey_status": "ENTERED", "entry_timestamp": when},
+        ),
+        "listsubscribers.csv": ("H01,L1,Held", {"list_status": "Held", "status_reason": None}),
+        "subscribers.csv": (
+            "7,H01,ann@x.example,Active,soon",
+            {"subscriber_key": "H01", "email_address": "ann@x.example", "date_joined": "soon"},
+        ),
+        "sent.csv": (f"J1,L1,1,7,H01,{at},surplus", {"subscriber_id": "7", "event_date": when}),
+        "bounce.csv": (
+            f'J1,H01,{at},Hard bounce,Gone,550,"no such user, sorry"',
+            {"smtp_code": "550", "smtp_bounce_reason": "no such user, sorry"},
+        ),
+        "unsubscribe.csv": (f"H01,{at}, busy", {"unsub_date_utc": when, "unsub_reason": " busy"}),
+        "open.csv": ("J1,H01,,True", {"event_date": None, "is_unique": "True"}),
+        "click.csv": (f"J1,H01,{at},1,Dosing", {"is_unique": "1", "link_name": "Dosing"}),
+    }
+    for name, (record, _) in files.items():
+        land(inbox, name, record)
+    bronze.load_landing(warehouse, str(inbox), AS_OF)
+    for feed in feeds.FEEDS:
+        (row,) = warehouse.read(tables.raw_table(feed)).collect()
+        assert files[feed.file_name][1].items() <= row.asDict().items()
 
 
 def test_rows_carry_their_file_and_its_landing_time_whatever_its_folder(strained, inbox, tmp_path):
     landed_at = datetime(2025, 3, 9, 2, 30)
     folders = ["plain", "día 1", "a%20b", "06:00+01", "day=3/[x]", "{a,b}", "*", "plai?"]
+    folders += ["d/_resend", ".late"]
     names = [f"{folder}/hcp_subscribers.csv" for folder in folders]
     for name in names:
         os.utime(land(inbox, name, "H01"), (0, landed_at.replace(tzinfo=UTC).timestamp()))
@@ -153,17 +217,17 @@ def test_rows_carry_their_file_and_its_landing_time_whatever_its_folder(strained
     assert_same_rows(origins, [(name, landed_at) for name in names])
 
 
-def test_a_file_loads_once_however_many_transactions_it_takes(warehouse, inbox, monkeypatch):
-    monkeypatch.setattr(bronze, "FILES_PER_LOAD", 2)
-    for day in range(3):
-        land(inbox, f"{day}/sent.csv", GOOD_SEND)
-    load_sends(warehouse, inbox)
-    version = warehouse.snapshot().version
-    load_sends(warehouse, inbox)
+def test_one_load_is_one_audit_however_many_slices_it_takes(warehouse, inbox, monkeypatch):
+    monkeypatch.setattr(bronze, "FILES_PER_SLICE", 2)
+    for day in range(6):
+        land(inbox, f"{day}/sent.csv", GOOD_SEND if day < 3 else BAD_SEND)
+    for _ in range(2):
+        bronze.load_landing(warehouse, str(inbox), AS_OF)
+        assert warehouse.snapshot().version == 1
 
-    assert warehouse.snapshot().version == version == 2
-    assert sends(warehouse).count() == 3
-    assert_same_rows(warehouse.read(tables.LOAD_AUDIT).select("rows_loaded"), [(2,), (3,)])
+    assert sends(warehouse).count() == bronze.rejections(warehouse.snapshot()).count() == 3
+    audit = warehouse.read(tables.LOAD_AUDIT).select("rows_loaded", "load_status")
+    assert_same_rows(audit, [(3, "SKIPPED"), *[(0, "SUCCESS")] * 9])
 
 
 def test_a_load_that_stops_after_writing_rows_has_loaded_nothing(warehouse, inbox, monkeypatch):
@@ -205,6 +269,24 @@ def test_the_stream_resumes_and_takes_old_files_but_none_twice(warehouse, inbox)
     )
 
 
+def test_the_stream_finds_files_in_hidden_folders(warehouse, inbox):
+    for names in (["_first", "plain"], ["d/_resend"], []):
+        for name in names:
+            land(inbox, f"{name}/sent.csv", GOOD_SEND)
+        start_landing_ingest(warehouse, str(inbox)).awaitTermination()
+    assert sends(warehouse).count() == ledger(warehouse).count() == 3
+
+
+def test_the_whole_product_can_be_run_again(spark, inbox, tmp_path):
+    land(inbox, "sent.csv", GOOD_SEND, GOOD_SEND)
+    files = []
+    for _ in range(2):
+        report = daily.landing_to_report(spark, str(inbox), str(tmp_path / "out"), AS_OF)
+        assert_same_rows(report.select("step_sequence", "hcps_at_checkpoint"), [(6, 1), (7, 2)])
+        files.append(set((tmp_path / "out").rglob("*")))
+    assert files[0] == files[1]
+
+
 def test_a_refresh_that_failed_after_its_load_is_made_up_on_restart(warehouse, inbox, monkeypatch):
     def watch() -> None:
         start_landing_ingest(warehouse, str(inbox), refresh=True).awaitTermination()
