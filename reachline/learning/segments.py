@@ -1,14 +1,15 @@
 """Engagement tiers learned from behaviour, by k-means over open and click rates.
 
-Spark works out each recipient's rates, condenses them into a histogram of bounded size and assigns
-everyone to a centre. The centres are fitted to the histogram, where many restarts cost nothing, so
-the recipients are read twice and not once per iteration.
+Equal rates are one weighted point, and Spark's k-means runs over those from several starts.
 """
 
-import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reachline.model.feeds import KEY
+from reachline.operators.actions import for_each
 from reachline.operators.frames import aggregate
 from reachline.sources.raw import RawTables
 from reachline.sources.scratch import materialize
@@ -16,8 +17,8 @@ from reachline.transforms.messages import message_flags
 
 RATES = ("open_rate", "click_rate")
 
-_RESTARTS = 24
-_MAX_ITERATIONS = 100
+# Spread-out starts find small, distant groups; random ones find other ways to cut the large ones.
+_STARTS = [(mode, seed) for mode in ("k-means||", "random") for seed in range(6)]
 
 
 def engagement_rates(raw: RawTables, min_jobs: int = 5) -> DataFrame:
@@ -32,68 +33,21 @@ def engagement_rates(raw: RawTables, min_jobs: int = 5) -> DataFrame:
     return rates.where(f"jobs >= {min_jobs:d}")
 
 
-def with_segments(rates: DataFrame, segments: int = 3, grid: int = 128) -> DataFrame:
-    """Add ``segment``, numbered from 1 by descending open rate. Equal rates share a segment."""
-    rates = materialize(rates)
-    cells = np.array(sorted(_histogram(rates, grid)), dtype=float).reshape(-1, len(RATES) + 1)
-    if len(cells) == 0:
-        return rates.selectExpr("*", "1L AS segment")
-    centres = sorted(_best_centres(cells[:, :-1], cells[:, -1], segments).tolist(), reverse=True)
-    distances = ", ".join(
-        " + ".join(f"pow({rate} - {value}D, 2)" for rate, value in zip(RATES, centre))
-        for centre in centres
-    )
-    nearest = f"array_position(array({distances}), array_min(array({distances})))"
-    return rates.selectExpr("*", f"{nearest} AS segment")
-
-
-def _histogram(rates: DataFrame, grid: int) -> list[tuple]:
-    """At most ``(grid + 1) ** 2`` weighted points: the distinct ones, or else cell means."""
-    exact = rates.groupBy(*RATES).count().take(grid**2 + 1)
-    if len(exact) <= grid**2:
-        return exact
-    ranges = aggregate(rates, [], **{r: f"array(min({r}), max({r}))" for r in RATES}).first()
-    width = max(high - low for low, high in ranges) / grid
-    cells = [f"floor(({rate} - {low}D) / {width}D)" for rate, (low, _) in zip(RATES, ranges)]
-    means = aggregate(rates, cells, **{rate: f"avg({rate})" for rate in RATES}, keys="count(*)")
-    return means.select(*RATES, "keys").collect()
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The best of several seeded runs of weighted k-means."""
-    if len(points) <= k:
-        return points
-    random = np.random.default_rng(0)
-    runs = (_settle(points, weights, _spread(points, weights, k, random)) for _ in range(_RESTARTS))
-    return min(runs, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
-
-
-def _spread(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Starting centres by k-means++: each is drawn far from those before it."""
-    chosen, odds = [], weights
-    for _ in range(k):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iteration, stopped short of any step that would leave a centre without points."""
-    groups = _distances(points, centres).argmin(axis=1)
-    for _ in range(_MAX_ITERATIONS):
-        shares = np.eye(len(centres))[groups].T * weights
-        moved = shares @ points / shares.sum(axis=1, keepdims=True)
-        regrouped = _distances(points, moved).argmin(axis=1)
-        if len(np.unique(regrouped)) < len(centres):
-            break
-        centres = moved
-        if np.array_equal(regrouped, groups):
-            break
-        groups = regrouped
-    return centres
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def with_segments(rates: DataFrame, segments: int = 3) -> DataFrame:
+    """Add ``segment``, numbered from 1 by descending mean open rate. Equal rates share one."""
+    located = materialize(rates).withColumn("features", array_to_vector(F.array(*RATES)))
+    points = materialize(located.groupBy(*RATES, "features").count().orderBy(*RATES))
+    if points.count() < 2:
+        return located.selectExpr(*rates.columns, "1L AS segment")
+
+    def fit(start: tuple[str, int]) -> KMeansModel:
+        mode, seed = start
+        settings = {"initMode": mode, "seed": seed, "maxIter": 50, "tol": 0.0}
+        return KMeans(k=segments, weightCol="count", **settings).fit(points)
+
+    best = min(for_each(rates.sparkSession, fit, _STARTS), key=lambda m: m.summary.trainingCost)
+    means = {rate: f"sum({rate} * count) / sum(count)" for rate in RATES}
+    groups = aggregate(best.transform(points), ["prediction"], **means).collect()
+    ranking = [group.prediction for group in sorted(groups, key=lambda g: g[1:], reverse=True)]
+    segment = F.array_position(F.lit(ranking), F.col("prediction")).alias("segment")
+    return best.transform(located).select(*rates.columns, segment)

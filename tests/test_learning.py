@@ -61,9 +61,9 @@ def spread(points: np.ndarray, groups: np.ndarray) -> float:
     return sum(points[groups == g].var(axis=0).sum() * (groups == g).sum() for g in set(groups))
 
 
-def segmented(spark, points, **options) -> tuple[np.ndarray, np.ndarray]:
+def segmented(spark, points) -> tuple[np.ndarray, np.ndarray]:
     rates = literal_table(spark, points, "open_rate double, click_rate double")
-    rows = np.array(with_segments(rates, **options).collect()).reshape(-1, 3)
+    rows = np.array(with_segments(rates).collect()).reshape(-1, 3)
     return rows[:, :2], rows[:, 2]
 
 
@@ -75,14 +75,22 @@ def test_segments_are_as_tight_as_any_three_groups(spark, seed):
     assert spread(points, groups) == pytest.approx(tightest)
 
 
-def test_a_coarse_histogram_costs_little(spark):
-    cloud = np.random.default_rng(0).beta(2, 5, (2000, 2)).tolist()
-    assert spread(*segmented(spark, cloud, grid=16)) <= 1.02 * spread(*segmented(spark, cloud))
+def test_a_tight_cloud_and_an_outlier_are_three_segments(spark):
+    cloud = [(x * 0.00005, y * 0.00005) for x, y in product(range(129), repeat=2)]
+    points, groups = segmented(spark, [*cloud, (1.0, 1.0)])
+    halves = np.digitize(points[:, 0], [64.5 * 0.00005, 0.5])
+    assert set(groups) == {1, 2, 3}
+    assert spread(points, groups) <= 1.15 * spread(points, halves)
 
 
 @pytest.mark.parametrize(
     ("points", "segments"),
-    [([], []), ([(0.5, 0.0)] * 2, [1, 1]), ([(0.0, 0.0), (1.0, 0.0)], [1, 2])],
+    [
+        ([], []),
+        ([(0.5, 0.0)] * 2, [1, 1]),
+        ([(0.0, 0.0), (1.0, 0.0)], [1, 2]),
+        ([(0.0, 0.0), (0.0, 0.001), (1.0, 0.0)], [1, 2, 3]),
+    ],
 )
 def test_fewer_distinct_points_give_fewer_segments(spark, points, segments):
     assert sorted(segmented(spark, points)[1]) == segments
