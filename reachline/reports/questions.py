@@ -1,9 +1,10 @@
 """Answers to stakeholders' plain-English questions, from the star schema.
 
-A question is matched by keywords to a subject, which selects fact rows, and to at most one
-breakdown. Each answer repeats both, so the reader sees how the question was understood. A question
-with any word outside the vocabulary gets an empty answer rather than a guess, since that word may
-be a negation or a filter.
+A question is matched by whole words to a subject, which selects fact rows, perhaps of one tier, and
+to at most one breakdown. Each answer repeats both, so the reader sees how the question was
+understood. A question with any word outside the vocabulary gets an empty answer rather than a
+guess, since that word may be a negation or a filter. The fact counts people and not e-mails, so
+questions about numbers of e-mails are declined too.
 """
 
 import re
@@ -13,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachline.functions.statuses import IS_EXCLUDED, IS_LOST
+from reachline.functions.statuses import IS_EXCLUDED, IS_FAILED, IS_LOST
 from reachline.model.checkpoints import Checkpoint, Reason
 from reachline.operators.frames import aggregate, literal_table
 from reachline.transforms.star import IS_KNOWN, Star
@@ -27,54 +28,65 @@ class Term(NamedTuple):
     sql: str
 
 
-# The first term with a keyword at the start of a word wins, so specific terms come first.
+# The first term that is mentioned wins, so specific terms come first.
 SUBJECTS = (
-    Term("opted out", "opt(ed)?.?out|unsubscrib", f"reason_key = {Reason.OPTED_OUT}"),
-    Term("bounced", "bounc|undeliver", f"reason_key = {Reason.BOUNCED}"),
-    Term("clicked", "click", "event_status = 'CLICKED'"),
-    Term("opened", "open", "event_status = 'OPENED'"),
-    Term("excluded", "exclu|filtered|ineligible", IS_EXCLUDED),
-    Term("lost", "los[set]|losing|drop", IS_LOST),
+    Term("opted out", "opt(ed)?[ -]?outs?|unsubscribe[ds]?", f"reason_key = {Reason.OPTED_OUT}"),
+    Term("bounced", "bounce[ds]?|undeliver(ed|able)", f"reason_key = {Reason.BOUNCED}"),
+    Term("clicked", "click(ed|s)?", "event_status = 'CLICKED'"),
+    Term("opened", "open(ed|s)?", "event_status = 'OPENED'"),
+    Term("excluded", "excluded?|exclusions?|filtered( out)?|ineligible", IS_EXCLUDED),
+    Term("failed", "fail(ed|ures?)?", IS_FAILED),
+    Term("lost", "los(e|t|s|ses|ing)|drop(ped|s)?([ -]?outs?)?", IS_LOST),
     Term("in the funnel", "(reach(ed)? )?(each|every) (stage|step|checkpoint)", "true"),
-    Term("reached", "reach|deliver", "event_status = 'REACHED'"),
+    Term("reached", "reach(ed)?|delivered", "event_status = 'REACHED'"),
     Term(
         "send-ready",
-        "ready|eligible",
+        "(send[ -])?ready|eligible",
         f"checkpoint_key = {Checkpoint.SUPPRESSION} AND event_status = 'PASSED'",
     ),
-    Term("in a journey", "journey", f"checkpoint_key = {Checkpoint.JOURNEY}"),
+    Term("in a journey", "journeys?", f"checkpoint_key = {Checkpoint.JOURNEY}"),
     Term("sent to", "sen[dt]|e?mailed|contacted", f"checkpoint_key = {Checkpoint.ATTEMPT}"),
-    Term("in the audience", "audience|enter|start", f"checkpoint_key = {Checkpoint.ENTRY}"),
+    Term(
+        "in the audience",
+        "audience|enter(ed)?|start(ed)?|in (the|our) funnel",
+        f"checkpoint_key = {Checkpoint.ENTRY}",
+    ),
 )
 BREAKDOWNS = (
-    Term("reason", "reason|why|cause", "reason_description"),
-    Term("team", "team|own|responsib", "responsible_party"),
-    Term("specialty", "specialt", "specialty"),
-    Term("tier", "tier", "hcp_tier"),
-    Term("state", "state", "license_state"),
-    Term("institution", "institution|hospital", "institution_name"),
-    Term("brand", "brand", "brand_id"),
-    Term("business unit", "business unit", "business_unit_id"),
-    Term("checkpoint", "checkpoint|stage|step|where", "checkpoint_name"),
+    Term("reason", "reasons?|why|causes?", "reason_description"),
+    Term("team", "teams?|own(s|ers?)?|responsible", "responsible_party"),
+    Term("specialty", "specialt(y|ies)", "specialty"),
+    Term("tier", "tiers?", "hcp_tier"),
+    Term("state", "states?", "license_state"),
+    Term("institution", "institutions?|hospitals?", "institution_name"),
+    Term("brand", "brands?", "brand_id"),
+    Term("business unit", "business units?", "business_unit_id"),
+    Term("checkpoint", "checkpoints?|stages?|steps?|where", "checkpoint_name"),
 )
 TOTAL = Term("total", "total|overall", "'all'")
 
+_ONE_TIER = re.compile(r"\btier[ -]?([0-9])\b")
+
 # Words that change nothing about what is asked.
 _FILLER = frozenset(
-    """a all an and are at been by count did do does each email emails every for from funnel has
-    have hcp hcps how in is it main many me most number of our out people per providers show
-    subscribers the there they to top was we were what which who""".split()
+    """a all an and are at been by count did do does each every for from funnel has have hcp hcps
+    how in is it main many me most number of our people per providers show subscribers the there
+    they to top was we were what which who""".split()
 )
 
 
 def interpret(question: str) -> tuple[Term, Term] | None:
     """The subject and breakdown that a question asks for, if all of it is understood."""
-    text = question.lower().replace("e-mail", "email")
+    text = re.sub(r"\ban email\b", "", question.lower().replace("e-mail", "email"))
+    tiers, text = _ONE_TIER.findall(text), _ONE_TIER.sub("", text)
     subject = _first_mentioned(SUBJECTS, text)
-    if subject is None:
+    if subject is None or len(tiers) > 1:
         return None
+    for tier in tiers:
+        in_tier = f"({subject.sql}) AND hcp_tier = 'Tier{tier}'"
+        subject = subject._replace(name=f"{subject.name}, Tier{tier}", sql=in_tier)
     breakdown = _first_mentioned(BREAKDOWNS, text) or TOTAL
-    rest = re.sub(rf"\b({subject.keywords}|{breakdown.keywords})\w*", "", text)
+    rest = re.sub(rf"\b({subject.keywords}|{breakdown.keywords})\b", "", text)
     return (subject, breakdown) if _FILLER.issuperset(re.findall(r"\w+", rest)) else None
 
 
@@ -120,4 +132,4 @@ def _names(reading: tuple[Term, Term] | None) -> list[str | None]:
 
 
 def _first_mentioned(terms: Sequence[Term], text: str) -> Term | None:
-    return next((term for term in terms if re.search(rf"\b({term.keywords})", text)), None)
+    return next((term for term in terms if re.search(rf"\b({term.keywords})\b", text)), None)

@@ -16,6 +16,13 @@ from tests.compare import assert_same_rows
         ("Which team owns the most losses?", ("lost", "team")),
         ("How many opted out, per state?", ("opted out", "state")),
         ("How many are ineligible?", ("excluded", "total")),
+        ("How many HCPs are in the funnel?", ("in the audience", "total")),
+        ("How many HCPs failed?", ("failed", "total")),
+        ("How many Tier3 HCPs were reached?", ("reached, Tier3", "total")),
+        ("How many emails were sent?", None),
+        ("How many HCPs are out of the audience?", None),
+        ("How many Tier1 and Tier2 HCPs opened?", None),
+        ("How many openings were there?", None),
         ("How many were not reached?", None),
         ("Who didn't open?", None),
         ("How many oncologists were reached?", None),
@@ -35,7 +42,8 @@ def test_the_common_questions_are_understood():
 
 def test_answers_count_known_people_and_rows(spark, traced):
     reached, teams, rain = "How many HCPs were reached?", "Losses by team?", "Will it rain?"
-    answers = natural_language_questions(spark, traced, [reached, teams, rain])
+    tier, failed = "How many Tier3 HCPs were excluded?", "How many HCPs failed?"
+    answers = natural_language_questions(spark, traced, [reached, teams, rain, tier, failed])
     assert_same_rows(
         answers.drop("subject", "breakdown"),
         [
@@ -45,6 +53,8 @@ def test_answers_count_known_people_and_rows(spark, traced):
             (teams, "Data_Quality_Team", 2, 2),
             (teams, "Deliverability_Team", 1, 1),
             (teams, "UNASSIGNED", 1, 1),
+            (tier, "all", 2, 2),
+            (failed, "all", 2, 2),
             (rain, None, None, None),
         ],
     )
