@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachline.catalog import Catalog
 from reachline.functions.masks import mask_email, mask_npi
 from reachline.governance.policies import (
     MASK_EMAIL,
@@ -20,7 +21,8 @@ from reachline.governance.policies import (
     Binding,
     Policies,
 )
-from reachline.operators.frames import union_all
+from reachline.model import tables
+from reachline.operators.frames import aggregate, union_all
 from reachline.sources.warehouse import Snapshot
 
 _MASKS = {MASK_NPI: mask_npi, MASK_EMAIL: mask_email}
@@ -33,15 +35,27 @@ def governed(rows: DataFrame, table: str, role: str, policies: Policies = POLICI
 
 def read_as(snapshot: Snapshot, table: str, role: str) -> DataFrame:
     """Read a warehouse table under its attached policies. Without them nothing is served."""
-    policies = Policies.stored(snapshot)
-    policies.require_attached()
-    return governed(snapshot.read(table), table, role, policies)
+    policies = _attached(snapshot)
+    return governed(Catalog(snapshot).read(table), table, role, policies)
 
 
 def publish_tables_as(snapshot: Snapshot, role: str) -> None:
     """Register every table for SQL as ``role`` sees it, under names like ``silver_subscriber``."""
-    for table in snapshot:
-        read_as(snapshot, table, role).createOrReplaceTempView(table.replace(".", "_"))
+    policies, catalog = _attached(snapshot), Catalog(snapshot)
+    for table in catalog.tables:
+        visible = governed(catalog.read(table), table, role, policies)
+        visible.createOrReplaceTempView(table.replace(".", "_"))
+
+
+def visibility(snapshot: Snapshot, roles: tuple[str, ...]) -> DataFrame:
+    """Per role and business unit, the subscriber rows and unchanged numbers that it reads."""
+    rows = snapshot.read(tables.SUBSCRIBER).selectExpr("*", "npi AS stored_npi")
+    return aggregate(
+        as_each_role(rows, tables.SUBSCRIBER, roles, _attached(snapshot)),
+        ["role_name", "business_unit_id"],
+        visible_rows="count(*)",
+        clear_npi_rows="count_if(npi = stored_npi)",
+    )
 
 
 def as_each_role(
@@ -79,6 +93,12 @@ def attachment_audit(counted_tables: Mapping[str, DataFrame], policies: Policies
     return union_all(map(measure, dict.fromkeys(policies.bindings)))
 
 
+def _attached(snapshot: Snapshot) -> Policies:
+    policies = Policies.stored(snapshot)
+    policies.require_attached()
+    return policies
+
+
 def _under_policies(rows: DataFrame, table: str, role: Column, policies: Policies) -> DataFrame:
     masks = {}
     for _, column, policy in policies.bound_to(table):

@@ -1,8 +1,11 @@
 """Access policies as data: which mask or row filter is bound to which column, and who is exempt."""
 
+import json
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
+from reachline.model import tables
+from reachline.operators.frames import literal_table
 from reachline.sources.warehouse import Snapshot, Transaction
 
 MASK_NPI = "MASK_NPI"
@@ -10,6 +13,7 @@ MASK_EMAIL = "MASK_EMAIL"
 ROW_ACCESS = "RAP_BUSINESS_UNIT"
 
 _PROPERTY = "policies"
+_GRANTS_SCHEMA = "role_name string, business_unit_id string"
 
 
 class Binding(NamedTuple):
@@ -55,8 +59,7 @@ _WORKING_BINDINGS = (
     Binding("SILVER.CURRENT_SUBSCRIBER", "NPI", MASK_NPI),
     Binding("SILVER.CURRENT_SUBSCRIBER", "BUSINESS_UNIT_ID", ROW_ACCESS),
     Binding("GOLD.DIM_SUBSCRIBER_STABLE", "NPI", MASK_NPI),
-    Binding("STATE.FUNNEL_PROFILES", "NPI", MASK_NPI),
-    Binding("STATE.FUNNEL_CONTACTS", "EMAIL_ADDRESS", MASK_EMAIL),
+    Binding("LIVE.FUNNEL", "NPI", MASK_NPI),
 )
 
 
@@ -94,10 +97,12 @@ class Policies:
             )
 
     def attach(self, changes: Transaction) -> None:
-        """Store the policies beside the tables, where they outlast every refresh."""
+        """Store the policies where they outlast every refresh, the grants as a table."""
         self.require_attached()
-        if self != Policies.stored(changes):
-            changes.properties[_PROPERTY] = asdict(self)
+        if tables.GRANTS not in changes or set(self.grants) != set(Policies.stored(changes).grants):
+            grants = literal_table(changes.spark, sorted(set(self.grants)), _GRANTS_SCHEMA)
+            changes.replace(tables.GRANTS, grants.coalesce(1))
+        changes.properties[_PROPERTY] = json.loads(json.dumps(asdict(self) | {"grants": []}))
 
     @classmethod
     def stored(cls, snapshot: Snapshot) -> "Policies":
@@ -105,9 +110,12 @@ class Policies:
         saved = snapshot.properties.get(_PROPERTY)
         if saved is None:
             return cls(bindings=(), grants=(), tags=())
+        # At most one row per role and business unit, entered by hand.
+        has_table = tables.GRANTS in snapshot
+        grants = snapshot.read(tables.GRANTS).collect() if has_table else saved["grants"]
         return cls(
             tuple(map(Binding._make, saved["bindings"])),
-            tuple(map(Grant._make, saved["grants"])),
+            tuple(map(Grant._make, sorted(grants))),
             tuple(map(Tag._make, saved["tags"])),
             tuple(saved["unmasked_roles"]),
             tuple(saved["unfiltered_roles"]),
@@ -115,3 +123,7 @@ class Policies:
 
 
 POLICIES = Policies()
+
+
+def has_policies(snapshot: Snapshot) -> bool:
+    return _PROPERTY in snapshot.properties

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachline.governance.policies import POLICIES, Policies
+from reachline.governance.policies import POLICIES, has_policies
 from reachline.jobs.bronze import load_landing
 from reachline.jobs.gold import refresh_gold
 from reachline.jobs.silver import refresh_silver
@@ -17,7 +17,7 @@ from reachline.sources.warehouse import Snapshot, Warehouse
 from reachline.transforms.funnel import Funnel
 from reachline.transforms.star import Star
 
-# The tables of which every refresh supersedes a whole copy.
+# The tables of which a refresh can supersede a whole copy.
 REWRITTEN_TABLES = (
     tables.SUBSCRIBER,
     tables.CURRENT_SUBSCRIBER,
@@ -25,6 +25,7 @@ REWRITTEN_TABLES = (
     tables.KEY_PROBLEMS,
     tables.DIM_SUBSCRIBER,
     tables.FACT,
+    tables.FACT_COUNTS,
 )
 
 
@@ -47,7 +48,7 @@ def refresh(warehouse: Warehouse, rules: EligibilityRules = RULES) -> None:
     """Refresh Silver, then Gold. A warehouse without access policies gets the standard ones."""
     refresh_silver(warehouse)
     with warehouse.transaction() as changes:
-        if not Policies.stored(changes).bindings:
+        if not has_policies(changes):
             POLICIES.attach(changes)
     refresh_gold(warehouse, rules)
 

@@ -30,13 +30,19 @@ def seed(changes: Transaction, table: str) -> None:
     insert_absent(changes, table, rows, SEEDS[table].key)
 
 
+def add_bu_brands(changes: Transaction, profiles: DataFrame) -> bool:
+    """Add a member for each new pair of business unit and brand, and say if there was any."""
+    seed(changes, tables.DIM_BU_BRAND)
+    new_members = star.new_bu_brands(profiles, changes.read(tables.DIM_BU_BRAND))
+    if has_grown := not new_members.isEmpty():
+        changes.append(tables.DIM_BU_BRAND, new_members)
+    return has_grown
+
+
 def onboard_bu_brands(warehouse: Warehouse, profiles: DataFrame) -> None:
-    """Add a member for each pair of business unit and brand that the audience has brought in."""
+    """Grow only the dimension; the fact follows on its next refresh."""
     with warehouse.transaction() as changes:
-        seed(changes, tables.DIM_BU_BRAND)
-        new_members = star.new_bu_brands(profiles, changes.read(tables.DIM_BU_BRAND))
-        if not new_members.isEmpty():
-            changes.append(tables.DIM_BU_BRAND, new_members)
+        add_bu_brands(changes, profiles)
 
 
 def merge_subscribers(warehouse: Warehouse, profiles: DataFrame) -> None:

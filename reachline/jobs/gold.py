@@ -3,21 +3,25 @@
 Subscribers are numbered anew on each refresh, so the fact is only meaningful beside the dimension
 it was built with. They are published in one transaction.
 
-A ``compact`` fact holds equal rows once, with their count. It grows with the audience rather than
-with the events, and the views read the same either way.
+The fact is partitioned by checkpoint and sorted by subscriber, and its counts are sorted by the
+subscriber's key, so a reader who asks for a checkpoint or a person skips nearly all files.
 """
 
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
 from reachline.functions.times import moment
 from reachline.jobs import dimensions
 from reachline.model import tables
+from reachline.model.feeds import KEY
 from reachline.model.rules import RULES, EligibilityRules
 from reachline.operators.actions import side_by_side
+from reachline.operators.numbering import SLICE, ordered_slices
+from reachline.operators.skew import shuffle_width
 from reachline.reports.quality import subscriber_key_problems
 from reachline.sources.raw import RawTables
 from reachline.sources.scratch import materialize
@@ -25,20 +29,30 @@ from reachline.sources.warehouse import Transaction, Warehouse
 from reachline.transforms import silver, star
 from reachline.transforms.funnel import Funnel
 
+# A digest of the rules and of the stored tables that the star schema was last built from.
+_BUILT_FROM = "gold.built_from"
+_INPUTS = (
+    tables.CURRENT_SUBSCRIBER,
+    tables.SUPPRESSION_STATE,
+    tables.JOURNEY_STATUS,
+    tables.OUTREACH_ATTEMPT,
+    tables.OUTREACH_EVENT,
+    *dimensions.SEEDS,
+)
 
-def refresh_gold(
-    warehouse: Warehouse, rules: EligibilityRules = RULES, compact: bool = False
-) -> None:
-    """Build the star schema from the warehouse's Silver tables, unmasked and unfiltered."""
+
+def refresh_gold(warehouse: Warehouse, rules: EligibilityRules = RULES) -> None:
+    """Build the star schema from the warehouse's unmasked Silver tables, if they have changed."""
     with warehouse.transaction() as changes:
+        if changes.properties.get(_BUILT_FROM) == _digest(changes, rules):
+            return
         side_by_side(warehouse.spark, *_groundwork(changes, RawTables.stored(changes)))
         current = changes.read(tables.CURRENT_SUBSCRIBER)
-        _write_star(changes, current, silver.by_feed(changes), rules, compact)
+        _write_star(changes, current, silver.by_feed(changes), rules)
+        changes.properties[_BUILT_FROM] = _digest(changes, rules)
 
 
-def rebuild_gold(
-    warehouse: Warehouse, raw: RawTables, rules: EligibilityRules = RULES, compact: bool = False
-) -> None:
+def rebuild_gold(warehouse: Warehouse, raw: RawTables, rules: EligibilityRules = RULES) -> None:
     """Build the star schema straight from raw tables that may lie anywhere, storing no Silver."""
     with warehouse.transaction() as changes:
         current, *_ = side_by_side(
@@ -46,7 +60,22 @@ def rebuild_gold(
             partial(materialize, silver.current_subscriber(raw.profiles, raw.contacts)),
             *_groundwork(changes, raw),
         )
-        _write_star(changes, current, raw, rules, compact)
+        _write_star(changes, current, raw, rules)
+        changes.properties[_BUILT_FROM] = None
+
+
+def roll_out_brands(warehouse: Warehouse, profiles: DataFrame | None = None) -> None:
+    """Onboard the audience's new business units and brands, and move their fact rows to them.
+
+    ``profiles`` defaults to the warehouse's raw audience. Existing members never change, dimension
+    and fact are published together, and later refreshes resolve against the new members too.
+    """
+    with warehouse.transaction() as changes:
+        profiles = RawTables.stored(changes).profiles if profiles is None else profiles
+        if dimensions.add_bu_brands(changes, profiles) and tables.FACT in changes:
+            stored = star.Star.stored(changes)
+            counts = star.rebranded(stored.counts, stored.subscribers, stored.bu_brands)
+            _write_fact(changes, counts)
 
 
 def snapshot_reconciliation(warehouse: Warehouse, reconciled: DataFrame, as_of: datetime) -> None:
@@ -66,17 +95,27 @@ def _groundwork(changes: Transaction, raw: RawTables) -> list[Callable]:
     ]
 
 
+def _digest(changes: Transaction, rules: EligibilityRules) -> str:
+    return sha256(repr([rules, *map(changes.folders, _INPUTS)]).encode()).hexdigest()
+
+
 def _write_star(
-    changes: Transaction,
-    current: DataFrame,
-    feeds: RawTables,
-    rules: EligibilityRules,
-    compact: bool,
+    changes: Transaction, current: DataFrame, feeds: RawTables, rules: EligibilityRules
 ) -> None:
     subscribers, counts = side_by_side(
         changes.spark,
         lambda: changes.replace(tables.DIM_SUBSCRIBER, star.dim_subscriber(current)),
-        Funnel.from_current(current, feeds, rules).counts,
+        lambda: materialize(Funnel.from_current(current, feeds, rules).counts()),
+    )
+    _write_fact(changes, star.fact_counts(counts, subscribers, changes.read(tables.DIM_BU_BRAND)))
+
+
+def _write_fact(changes: Transaction, counts: DataFrame) -> None:
+    ranged = ordered_slices(counts, [KEY], shuffle_width(changes.spark)).drop(SLICE)
+    rows = star.fact(counts, order_by=["subscriber_sk"])
+    rows = rows.sortWithinPartitions("checkpoint_key", "subscriber_sk")
+    side_by_side(
+        changes.spark,
+        partial(changes.replace, tables.FACT_COUNTS, ranged.sortWithinPartitions(KEY)),
+        partial(changes.replace, tables.FACT, rows, "checkpoint_key"),
     )
-    build = star.compact_fact if compact else star.fact
-    changes.replace(tables.FACT, build(counts, subscribers, changes.read(tables.DIM_BU_BRAND)))

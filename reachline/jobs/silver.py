@@ -1,62 +1,94 @@
 """Refreshing the stored Silver tables."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reachline.model import tables
-from reachline.operators.actions import for_each
+from reachline.model import feeds, tables
+from reachline.model.feeds import Feed
+from reachline.operators.actions import side_by_side
+from reachline.operators.frames import union_all
 from reachline.sources.raw import RawTables
 from reachline.sources.warehouse import Transaction, Warehouse
 from reachline.transforms import silver
 
-# Tables in which a new raw row can change or withdraw old rows.
-_REBUILT: dict[str, Callable[[RawTables], DataFrame]] = {
-    tables.SUBSCRIBER: lambda raw: silver.subscriber(raw.profiles, raw.contacts),
-    tables.CURRENT_SUBSCRIBER: lambda raw: silver.current_subscriber(raw.profiles, raw.contacts),
-    tables.OUTREACH_EVENT: silver.outreach_event,
-}
-_ALL_TABLES = (*_REBUILT, *silver.APPEND_ONLY)
+# For each raw table, the last of its folders that Silver has taken in.
+_PROGRESS = "silver.progress"
 
 
 def rebuild_silver(warehouse: Warehouse, raw: RawTables) -> None:
     """Replace every Silver table in full, from raw tables that may lie anywhere."""
     with warehouse.transaction() as changes:
-        for_each(warehouse.spark, lambda table: _rebuild(changes, table, raw), _ALL_TABLES)
+        _apply(changes, raw, added={}, rewritten=set(feeds.FEEDS))
+        changes.properties[_PROGRESS] = {}
 
 
 def refresh_silver(warehouse: Warehouse) -> None:
     """Bring Silver level with the warehouse's own raw tables.
 
-    The result is that of a rebuild, but append-only tables read only the loads that they lack.
+    The result is that of a rebuild, but tables whose feeds brought nothing are left alone, and new
+    rows are appended wherever they cannot change old ones.
     """
     with warehouse.transaction() as changes:
-        raw = RawTables.stored(changes)
-
-        def refresh(table: str) -> None:
-            (_catch_up if table in silver.APPEND_ONLY else _rebuild)(changes, table, raw)
-
-        for_each(warehouse.spark, refresh, _ALL_TABLES)
-
-
-def _rebuild(changes: Transaction, table: str, raw: RawTables) -> None:
-    if table in silver.APPEND_ONLY:
-        feed, conform = silver.APPEND_ONLY[table]
-        changes.replace(table, conform(raw[feed]))
-    else:
-        changes.replace(table, _REBUILT[table](raw))
-
-
-def _catch_up(changes: Transaction, table: str, raw: RawTables) -> None:
-    """Append the raw folders after the last one seen; rebuild if either table was rewritten."""
-    feed, conform = silver.APPEND_ONLY[table]
-    source = tables.raw_table(feed)
-    loads = changes.folders(source)
-    seen = changes.properties.get(table)
-    if seen and seen["read"] in loads and [seen["wrote"]] == changes.folders(table)[-1:]:
-        if unseen := loads[loads.index(seen["read"]) + 1 :]:
-            changes.append(table, conform(changes.read_folders(source, unseen)))
-    else:
-        _rebuild(changes, table, raw)
-    if loads:
-        changes.properties[table] = {"read": loads[-1], "wrote": changes.folders(table)[-1]}
+        progress = changes.properties.get(_PROGRESS, {})
+        added, rewritten, reached = {}, set(), {}
+        for feed in feeds.FEEDS:
+            source = tables.raw_table(feed)
+            loads = ["", *changes.folders(source)]
+            reached[source] = loads[-1]
+            if progress.get(source) not in loads:
+                rewritten.add(feed)
+            elif unseen := loads[loads.index(progress[source]) + 1 :]:
+                added[feed] = changes.read_folders(source, unseen)
+        _apply(changes, RawTables.stored(changes), added, rewritten)
+        changes.properties[_PROGRESS] = reached
+
+
+def _apply(
+    changes: Transaction, raw: RawTables, added: dict[Feed, DataFrame], rewritten: set[Feed]
+) -> None:
+    def rebuild(table: str, conform: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        changes.replace(table, conform(raw.profiles, raw.contacts))
+
+    steps = [partial(_write_events, changes, raw, added, rewritten)]
+    if {feeds.PROFILES, feeds.CONTACTS} & {*added, *rewritten}:
+        steps.append(partial(rebuild, tables.SUBSCRIBER, silver.subscriber))
+        steps.append(partial(rebuild, tables.CURRENT_SUBSCRIBER, silver.current_subscriber))
+    for table, (feed, conform) in silver.APPEND_ONLY.items():
+        if feed in rewritten:
+            steps.append(partial(changes.replace, table, conform(raw[feed])))
+        elif feed in added:
+            steps.append(partial(changes.append, table, conform(added[feed])))
+    side_by_side(changes.spark, *steps)
+
+
+def _write_events(
+    changes: Transaction, raw: RawTables, added: dict[Feed, DataFrame], rewritten: set[Feed]
+) -> None:
+    """Responses only accumulate. Deliveries are rebuilt only after some key's first bounce."""
+    parts, replaced = [], []
+    for feed, (event_type, _) in silver.RESPONSES.items():
+        if feed in rewritten:
+            parts.append(silver.response_events(feed, raw[feed]))
+            replaced.append(event_type)
+        elif feed in added:
+            parts.append(silver.response_events(feed, added[feed]))
+
+    if {feeds.SENDS, feeds.BOUNCES} & rewritten or _has_first_bounce(changes, added):
+        parts.append(silver.reached_events(raw.sends, raw.bounces))
+        replaced.append("REACHED")
+    elif feeds.SENDS in added:
+        parts.append(silver.reached_events(added[feeds.SENDS], raw.bounces))
+    if len(replaced) > len(silver.RESPONSES):
+        changes.replace(tables.OUTREACH_EVENT, union_all(parts), "event_type")
+    elif parts:
+        changes.replace_partitions(tables.OUTREACH_EVENT, union_all(parts), "event_type", replaced)
+
+
+def _has_first_bounce(changes: Transaction, added: dict[Feed, DataFrame]) -> bool:
+    if feeds.BOUNCES not in added:
+        return False
+    earlier = silver.by_feed(changes)[feeds.BOUNCES].select(feeds.KEY).distinct()
+    bounced = added[feeds.BOUNCES].where(silver.HAS_KEY).select(feeds.KEY).distinct()
+    return not bounced.join(earlier, feeds.KEY, "left_anti").isEmpty()

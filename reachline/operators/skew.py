@@ -15,8 +15,9 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 _BROADCAST_ROWS = 10_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
 _PARTS_PER_PARTITION = 4
-# A sort balances rows, not their counts, so the counts that it sees have to be small.
-_COPIES_PER_SORTED_ROW = 4
+# A sort balances rows, not their counts. Copying a row costs a fraction of sorting it, so counts of
+# this size still leave its tasks about even.
+_COPIES_PER_SORTED_ROW = 32
 
 # Tells rows apart, and equal rows by the partition they came from. It does not depend on the
 # order of rows, so a task that runs again after a lost executor sends each row to the same place.
@@ -143,9 +144,10 @@ def repeat_rows(counts: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     width = shuffle_width(spark)
     chunks = _cut(counts.where("row_count > 0"), hot_key_rows(spark), "_chunk").repartition(width)
     if order_by:
-        order = [*order_by, "_chunk"]
-        pieces = _cut(chunks, _COPIES_PER_SORTED_ROW, "_piece").drop("_piece")
-        chunks = pieces.repartitionByRange(width, *order).sortWithinPartitions(*order)
+        pieces = _cut(chunks, _COPIES_PER_SORTED_ROW, "_piece")
+        tied = pieces.selectExpr("*", f"pmod(xxhash64(*), {width}) AS _tie")
+        ranged = tied.drop("_chunk", "_piece").repartitionByRange(width, *order_by, "_tie")
+        chunks = ranged.drop("_tie").sortWithinPartitions(*order_by)
     copies = chunks.selectExpr("*", "explode(array_repeat(0, int(row_count))) AS _copy")
     return copies.drop("row_count", "_chunk", "_copy")
 

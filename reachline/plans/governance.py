@@ -1,15 +1,18 @@
 """Access under roles, retention, and whether e-mails were allowed."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline.governance import access, retention
+from reachline.governance.grants import edit_grants
 from reachline.governance.policies import LAYER_BINDINGS, Binding, Grant, Policies
 from reachline.jobs.anonymize import anonymize_unsubscribed
 from reachline.jobs.bronze import import_raw_tables
 from reachline.model import feeds, tables
 from reachline.model.feeds import KEY
+from reachline.operators.frames import union_all
 from reachline.operators.skew import counted
 from reachline.plans.defaults import AS_OF
 from reachline.reports import compliance
@@ -24,6 +27,26 @@ GRANTS = (
     Grant("DATA_ANALYST", "BU_VACCINES"),
 )
 
+# Two edits by an administrator, with a repeated grant and a needless revocation.
+GRANT_EDITS = (
+    {
+        "grant": (
+            Grant("DATA_ANALYST", "BU_PHARMA"),
+            Grant("DATA_ANALYST", "BU_VACCINES"),
+            Grant("PII_VIEWER", "BU_DEVICES"),
+            Grant("BRAND_OPS_ADMIN", "BU_PHARMA"),
+        )
+    },
+    {
+        "revoke": (
+            Grant("BRAND_OPS_ADMIN", "BU_PHARMA"),
+            Grant("DATA_ANALYST", "BU_PHARMA"),
+            Grant("PII_VIEWER", "BU_RARE"),
+        )
+    },
+)
+ROLES = ("ACCOUNTADMIN", "BRAND_OPS_ADMIN", "PII_VIEWER", "DATA_ANALYST")
+
 
 def masked_npi_read(
     spark: SparkSession, folder: str, roles: tuple[str, ...] = ("DATA_ANALYST", "PII_VIEWER")
@@ -42,7 +65,7 @@ def masked_email_read(
 def governed_subscriber_read(
     spark: SparkSession,
     folder: str,
-    roles: tuple[str, ...] = ("ACCOUNTADMIN", "BRAND_OPS_ADMIN", "PII_VIEWER", "DATA_ANALYST"),
+    roles: tuple[str, ...] = ROLES,
     grants: tuple[Grant, ...] = GRANTS,
 ) -> DataFrame:
     """Silver subscriber as each role sees it: filtered, masked and tagged as personal data."""
@@ -51,6 +74,25 @@ def governed_subscriber_read(
     return access.as_each_role(subscriber, tables.SUBSCRIBER, roles, Policies(grants=grants))
 
 
+def grant_and_revoke_access(
+    spark: SparkSession,
+    folder: str,
+    edits: Sequence[Mapping[str, Sequence[Grant]]] = GRANT_EDITS,
+    roles: tuple[str, ...] = ROLES,
+) -> DataFrame:
+    """What each role can read under the standard grants, at stage 0, and after each edit."""
+    warehouse = Warehouse.scratch(spark)
+    raw = RawTables.in_folder(spark, folder)
+    with warehouse.transaction() as changes:
+        changes.replace(tables.SUBSCRIBER, silver.subscriber(raw.profiles, raw.contacts))
+    stages = []
+    for stage, edit in enumerate([{}, *edits]):
+        edit_grants(warehouse, **edit)
+        visible = access.visibility(warehouse.snapshot(), roles)
+        stages.append(visible.selectExpr(f"{stage}L AS stage", "*"))
+    return union_all(stages)
+
+
 def policy_attachment_audit(
     spark: SparkSession, folder: str, bindings: tuple[Binding, ...] = LAYER_BINDINGS
 ) -> DataFrame:

@@ -129,3 +129,18 @@ QUALIFY row_number() OVER (
     PARTITION BY m.subscriber_key, unsub_date_utc
     ORDER BY event_date DESC, job_id DESC NULLS LAST) = 1
 """
+
+VISIBILITY_AFTER_EDITS = f"""
+WITH granted (stage, role_name, unit) AS (
+    VALUES (0, 'ACCOUNTADMIN', NULL), (0, 'BRAND_OPS_ADMIN', 'BU_PHARMA'),
+           (1, 'ACCOUNTADMIN', NULL), (1, 'BRAND_OPS_ADMIN', 'BU_PHARMA'),
+           (1, 'DATA_ANALYST', 'BU_PHARMA'), (1, 'DATA_ANALYST', 'BU_VACCINES'),
+           (1, 'PII_VIEWER', 'BU_DEVICES'),
+           (2, 'ACCOUNTADMIN', NULL), (2, 'DATA_ANALYST', 'BU_VACCINES'),
+           (2, 'PII_VIEWER', 'BU_DEVICES')
+)
+SELECT stage::BIGINT AS stage, role_name, business_unit_id, count() AS visible_rows,
+       count(npi) FILTER (role_name <> 'DATA_ANALYST' OR npi = {_HIDDEN_NPI}) AS clear_npi_rows
+FROM ({SUBSCRIBER}) JOIN granted ON unit IS NULL OR unit = business_unit_id
+GROUP BY ALL
+"""

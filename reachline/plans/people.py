@@ -3,12 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reachline.model.rules import RULES, EligibilityRules
 from reachline.plans.checkpoints import funnel_in
 from reachline.plans.defaults import AS_OF
 from reachline.reports import audience, people
 from reachline.sources.raw import RawTables
+from reachline.transforms.history import readiness_changes
 from reachline.transforms.star import Labels
 
 # The policy under discussion: more specialties, no tier filter, stricter suppression.
@@ -67,3 +69,10 @@ def rule_change_impact(
 def tier3_recent_engagement(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Which HCPs excluded as Tier 3 with no recent engagement did in fact engage."""
     return audience.engagement_of_tier_exclusions(RawTables.in_folder(spark, folder), as_of)
+
+
+def audience_gains_and_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Who joined or left the send-ready audience on which day, why, and which team owns a loss."""
+    flips = readiness_changes(RawTables.in_folder(spark, folder))
+    owned = flips.join(F.broadcast(Labels.seeded(spark).reasons), "reason_key", "left")
+    return owned.select(*flips.columns, "responsible_party")

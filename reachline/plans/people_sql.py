@@ -5,8 +5,14 @@ from reachline.plans.checkpoints_sql import (
     IS_LOST,
     IS_PASSED,
     KNOWN_CHECKPOINTS,
+    STOP,
+)
+from reachline.plans.silver_sql import (
+    CURRENT_CONTACTS,
+    CURRENT_PROFILES,
+    GREATEST_PROFILE_FIRST,
+    IS_FLAGGED,
 )
-from reachline.plans.silver_sql import CURRENT_CONTACTS, CURRENT_PROFILES, IS_FLAGGED
 from reachline.plans.star_sql import DIM_REASON
 
 FUNNEL_BY_SEGMENT = f"""
@@ -136,3 +142,31 @@ SELECT subscriber_key, count() FILTER (is_recent AND kind = 'open') AS recent_op
 FROM ({FUNNEL_CHECKPOINTS}) LEFT JOIN events USING (subscriber_key)
 WHERE reason_key = 4 GROUP BY subscriber_key
 """
+
+# Every day on which a key had a load is judged afresh from all its rows up to then.
+READINESS_CHANGES = f"""
+WITH days AS (
+    SELECT subscriber_key, load_timestamp::DATE AS day FROM raw_hcp_subscriber
+    UNION SELECT subscriber_key, load_timestamp::DATE FROM raw_listsubscribers
+), profiled AS (
+    SELECT subscriber_key, day, {STOP} AS stop
+    FROM days JOIN raw_hcp_subscriber USING (subscriber_key) WHERE load_timestamp::DATE <= day
+    QUALIFY row_number() OVER (
+        PARTITION BY subscriber_key, day ORDER BY {GREATEST_PROFILE_FIRST}) = 1
+), listed AS (
+    SELECT subscriber_key, day, bool_and(list_status IS NOT DISTINCT FROM 'Held') AS all_held
+    FROM days JOIN raw_listsubscribers USING (subscriber_key) WHERE load_timestamp::DATE <= day
+    GROUP BY ALL
+), flips AS (
+    SELECT subscriber_key, day, ifnull(stop, if(all_held, [5, 5], NULL)) AS loss
+    FROM profiled LEFT JOIN listed USING (subscriber_key, day)
+    QUALIFY (loss IS NULL)
+        <> lag(loss IS NULL, 1, false) OVER (PARTITION BY subscriber_key ORDER BY day)
+)
+SELECT subscriber_key, day AS change_date,
+       CASE WHEN loss IS NOT NULL THEN 'DROPPED'
+            WHEN day = min(day) OVER (PARTITION BY subscriber_key) THEN 'JOINED'
+            ELSE 'RETURNED' END AS change_type,
+       loss[1]::BIGINT AS checkpoint_key, loss[2]::BIGINT AS reason_key, responsible_party
+FROM flips LEFT JOIN ({DIM_REASON}) r ON r.reason_key = loss[2]
+"""

@@ -10,7 +10,7 @@ from reachline.jobs.silver import rebuild_silver
 from reachline.model import tables
 from reachline.plans.defaults import AS_OF
 from reachline.plans.funnel import funnel_reconciliation
-from reachline.reports import quality, questions, views
+from reachline.reports import dashboard, quality, questions, views
 from reachline.sources.raw import RawTables
 from reachline.sources.scratch import materialize
 from reachline.sources.warehouse import Warehouse
@@ -49,18 +49,31 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return quality.describe_star(_published_star(spark, folder))
 
 
+def brand_rollout(spark: SparkSession, folder: str) -> DataFrame:
+    """Onboard new business units and brands in a stored warehouse, and show whose rows moved."""
+    warehouse = _gold_warehouse(spark, folder)
+    before = Star.stored(warehouse.snapshot())
+    gold.roll_out_brands(warehouse, RawTables.in_folder(spark, folder).profiles)
+    return quality.brand_movement(before, Star.stored(warehouse.snapshot()))
+
+
+def dashboard_session(spark: SparkSession, folder: str, key: str = "HCP00002") -> DataFrame:
+    """The dashboard's five reads from a stored warehouse, each in its view's own order."""
+    return dashboard.panels(_published_star(spark, folder), key)
+
+
 def semantic_views_sql(
     spark: SparkSession, folder: str, statement: str = VIEW_OVERVIEW
 ) -> DataFrame:
     """Publish the nine consumer views and answer SQL against them; by default, size up each."""
-    return views.query_views(_published_star(spark, folder, compact=True), statement)
+    return views.query_views(_published_star(spark, folder), statement)
 
 
 def natural_language_questions(
     spark: SparkSession, folder: str, asked: Sequence[str] = COMMON_QUESTIONS
 ) -> DataFrame:
     """Answer plain-English questions from the star schema."""
-    return questions.answer(_published_star(spark, folder, compact=True), asked)
+    return questions.answer(_published_star(spark, folder), asked)
 
 
 def reconciliation_snapshot(
@@ -76,7 +89,12 @@ def reconciliation_snapshot(
     return warehouse.read(tables.RECONCILIATION_SNAPSHOT)
 
 
-def _published_star(spark: SparkSession, folder: str, compact: bool = False) -> Star:
+def _gold_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """Store the star schema, and open its folder afresh, as a later run would."""
     warehouse = Warehouse.scratch(spark)
-    gold.rebuild_gold(warehouse, RawTables.in_folder(spark, folder), compact=compact)
-    return Star.stored(warehouse.snapshot())
+    gold.rebuild_gold(warehouse, RawTables.in_folder(spark, folder))
+    return Warehouse(spark, warehouse.root.uri)
+
+
+def _published_star(spark: SparkSession, folder: str) -> Star:
+    return Star.stored(_gold_warehouse(spark, folder).snapshot())

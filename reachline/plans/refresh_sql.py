@@ -47,3 +47,39 @@ VIEW_OVERVIEW = " UNION ALL ".join(
 RECONCILIATION_SNAPSHOT = f"""
 SELECT *, TIMESTAMP '2026-07-01' AS computed_timestamp FROM ({funnel_sql.FUNNEL_RECONCILIATION})
 """
+
+BRAND_MOVEMENT = f"""
+WITH members AS (
+    SELECT bu_brand_key, business_unit_id, brand_id FROM ({star_sql.ONBOARDED_BU_BRANDS})
+), moved AS (
+    SELECT f.*, ifnull(members.bu_brand_key, -1) AS new_key
+    FROM ({star_sql.FACT}) f JOIN ({star_sql.DIM_SUBSCRIBER}) USING (subscriber_sk)
+    LEFT JOIN members USING (business_unit_id, brand_id)
+)
+SELECT m.*, (SELECT count() FROM moved WHERE moved.bu_brand_key = m.bu_brand_key) AS rows_before,
+       count(new_key) AS rows_after, count(DISTINCT nullif(subscriber_sk, -1)) AS hcps,
+       count() FILTER (excluded_flag OR failed_flag) AS lost_rows
+FROM members m LEFT JOIN moved ON new_key = m.bu_brand_key
+GROUP BY m.bu_brand_key, m.business_unit_id, m.brand_id
+"""
+
+DASHBOARD_PANELS = f"""
+SELECT 'vw_hcp_funnel' AS view_name, rank() OVER (ORDER BY step_sequence) AS position,
+       checkpoint_name AS label, hcps_at_checkpoint AS measure
+FROM ({funnel_sql.HCP_FUNNEL})
+UNION ALL
+SELECT 'vw_funnel_reconciliation', rank() OVER (ORDER BY from_checkpoint_key),
+       from_checkpoint_name, unexplained_difference
+FROM ({funnel_sql.FUNNEL_RECONCILIATION})
+UNION ALL
+SELECT 'vw_where_and_why_lost', rank() OVER (ORDER BY hcps_affected DESC),
+       reason_description, hcps_affected
+FROM ({funnel_sql.WHERE_AND_WHY_LOST})
+UNION ALL
+SELECT 'vw_loss_root_cause_category', rank() OVER (ORDER BY hcps_affected DESC),
+       responsible_party_type, hcps_affected
+FROM ({funnel_sql.LOSS_ROOT_CAUSE})
+UNION ALL
+SELECT 'vw_hcp_lineage', rank() OVER (ORDER BY step_sequence), event_status, step_sequence
+FROM ({funnel_sql.HCP_LINEAGE}) WHERE subscriber_key = 'HCP00002'
+"""

@@ -57,7 +57,8 @@ def fact_subscriber_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     # Profiles without a key are numbered last, so this much of the dimension is enough.
     keys = funnel.profiles.selectExpr(KEY, *star.BU_BRAND)
     subscribers = number_rows(keys, [KEY], "subscriber_sk")
-    return star.fact(funnel.counts(), subscribers, star.seed_rows(spark, members.BU_BRANDS))
+    bu_brands = star.seed_rows(spark, members.BU_BRANDS)
+    return star.fact(star.fact_counts(funnel.counts(), subscribers, bu_brands))
 
 
 def _seed_and_count(spark: SparkSession, folder: str, table: str) -> DataFrame:

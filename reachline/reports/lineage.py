@@ -1,12 +1,11 @@
 """Each HCP's path through the funnel, stage by stage, with readable reasons and owners."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachline.model.checkpoints import UNKNOWN
 from reachline.model.feeds import KEY
+from reachline.operators.frames import aggregate
 from reachline.operators.skew import repeat_rows
 from reachline.sources.raw import RawTables
 from reachline.transforms.funnel import OUTCOME_COLUMNS, Funnel
@@ -23,29 +22,21 @@ _DETAILS = (
 
 
 def from_star(star: Star) -> DataFrame:
-    """Every fact row, labelled, in no particular order."""
-    counts = star.counts_by_subscriber().selectExpr(KEY, *OUTCOME_COLUMNS, "row_count")
-    return star.labels.attach(repeat_rows(counts)).selectExpr(KEY, *_DETAILS)
+    """Every fact row, labelled, ordered by key and step. A filter on the key reaches the scan."""
+    return _in_order(star.counts.select(KEY, *OUTCOME_COLUMNS, "row_count"), star.labels)
 
 
 def look_up_in_star(star: Star, key: str) -> DataFrame:
-    """One HCP's lineage. The surrogate key is fetched first, to filter the fact at its scan."""
-    member = star.subscribers.where(F.col(KEY) == key.strip())
-    # A key has one member; the text UNKNOWN can have two.
-    numbers = [row.subscriber_sk for row in member.select("subscriber_sk").collect()]
-    own_rows = star.fact.where(F.col("subscriber_sk").isin(numbers))
-    return from_star(replace(star, fact=own_rows, subscribers=member)).orderBy("step_sequence")
+    """One HCP's lineage."""
+    return from_star(star).where(F.col(KEY) == key.strip())
 
 
 def from_raw(raw: RawTables, labels: Labels) -> DataFrame:
-    """The same rows without a stored star schema, ordered by key and step."""
+    """The same rows without a stored star schema."""
     known = raw.profiles.where(HAS_KEY).select(KEY).distinct().selectExpr(KEY, f"{KEY} AS shown")
     resolved = Funnel.from_raw(raw).counts().join(known, KEY, "left")
-    counts = labels.attach(resolved).selectExpr(
-        f"coalesce(shown, '{UNKNOWN}') AS {KEY}", *_DETAILS, f"{KEY} AS delivered_as", "row_count"
-    )
-    # The delivered key keeps the many rows shown as UNKNOWN from sorting into one partition.
-    return repeat_rows(counts, order_by=[KEY, "step_sequence", "delivered_as"]).drop("delivered_as")
+    shown = [f"coalesce(shown, '{UNKNOWN}') AS {KEY}", *OUTCOME_COLUMNS]
+    return _in_order(aggregate(resolved, shown, row_count="sum(row_count)"), labels)
 
 
 def look_up_in_raw(raw: RawTables, labels: Labels, key: str) -> DataFrame:
@@ -54,3 +45,9 @@ def look_up_in_raw(raw: RawTables, labels: Labels, key: str) -> DataFrame:
     if key.strip() == UNKNOWN:
         return from_raw(raw, labels).where(is_wanted)
     return from_raw(RawTables(lambda feed: raw[feed].where(is_wanted)), labels).where(is_wanted)
+
+
+def _in_order(counts: DataFrame, labels: Labels) -> DataFrame:
+    """Steps follow their checkpoint keys, so only keys are sorted and the texts are added last."""
+    rows = repeat_rows(counts, order_by=[KEY, "checkpoint_key"])
+    return labels.attach(rows).select(KEY, *_DETAILS)

@@ -9,7 +9,7 @@ from reachline.model import feeds, tables
 from reachline.model.checkpoints import FILTERS, UNKNOWN, Checkpoint
 from reachline.model.feeds import KEY
 from reachline.operators.frames import aggregate, greatest_rows, literal_table, union_all
-from reachline.operators.skew import HotKeys
+from reachline.operators.skew import HotKeys, counted
 from reachline.operators.timeline import Timeline, running_total
 from reachline.sources.raw import RawTables
 from reachline.sources.scratch import materialize
@@ -234,7 +234,7 @@ def describe_tables(named_tables: Mapping[str, DataFrame]) -> DataFrame:
 def describe_star(star: Star) -> DataFrame:
     """Fact rows and subscribers by brand, checkpoint, reason and status."""
     totals = aggregate(
-        star.counts,
+        counted(star.fact),
         ["bu_brand_key", "checkpoint_key", "reason_key", "event_status"],
         fact_rows="sum(row_count)",
         subscribers=f"count(DISTINCT if({IS_KNOWN}, subscriber_sk, NULL))",
@@ -248,6 +248,26 @@ def describe_star(star: Star) -> DataFrame:
     return labelled.selectExpr("brand_name", "checkpoint_id", "reason_code", *totals.columns[3:])
 
 
+def brand_movement(before: Star, after: Star) -> DataFrame:
+    """Each brand with its fact rows in two versions, and its people and losses in the later."""
+    rows = union_all(
+        [
+            before.fact.selectExpr("bu_brand_key", "true AS is_old"),
+            after.fact.selectExpr("*", "false AS is_old"),
+        ]
+    )
+    totals = aggregate(
+        rows,
+        ["bu_brand_key"],
+        rows_before="count_if(is_old)",
+        rows_after="count_if(NOT is_old)",
+        hcps=f"count(DISTINCT if({IS_KNOWN}, subscriber_sk, NULL))",
+        lost_rows="count_if(excluded_flag OR failed_flag)",
+    )
+    members = after.bu_brands.select("bu_brand_key", "business_unit_id", "brand_id")
+    return members.join(totals, "bu_brand_key", "left").fillna(0)
+
+
 def member_usage(dimension: DataFrame, counts: DataFrame, key: str) -> DataFrame:
     """A small dimension with the number of fact rows that use each member."""
     usage = aggregate(counts, [key], fact_rows="sum(row_count)")

@@ -1,11 +1,15 @@
 """The supported consumer interface: nine named views over the star schema."""
 
+import re
 import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from reachline.model.rules import SERVICE_LEVELS, ServiceLevels
 from reachline.reports import funnel, lineage
+from reachline.reports.operations import DATABASE
 from reachline.transforms.star import Star
 
 # Each view with the figure that it is read for, if it has one.
@@ -21,6 +25,14 @@ VIEW_MEASURES = {
     "vw_executive_summary": None,
 }
 
+# Spark's temporary views have no schema, so it is taken off their names. Group 1 is what must stay
+# as it is: a string or a comment.
+_SCHEMA_OF_A_VIEW = re.compile(
+    r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/)"""
+    rf"|(?<![\w.`])(?:`?{DATABASE}`?\s*\.\s*)?`?SEMANTIC`?\s*\.\s*(?=`?vw_)",
+    re.IGNORECASE | re.DOTALL,
+)
+
 # View names are shared by a session's threads, and a statement must not see two versions at once.
 _NAMES_LOCK = threading.RLock()
 
@@ -50,8 +62,23 @@ def publish_views(star: Star, levels: ServiceLevels = SERVICE_LEVELS) -> None:
             view.createOrReplaceTempView(name)
 
 
-def query_views(star: Star, statement: str, args: dict | None = None) -> DataFrame:
-    """Answer a consumer's SQL against the views; ``args`` bind its ``:name`` markers as values."""
+@contextmanager
+def published_views(star: Star) -> Iterator[Callable[[str, dict | None], DataFrame]]:
+    """A function that answers any number of statements from one version of the views."""
+
+    def sql(statement: str, args: dict | None) -> DataFrame:
+        bare = _SCHEMA_OF_A_VIEW.sub(lambda match: match[1] or "", statement)
+        return star.subscribers.sparkSession.sql(bare, args)
+
     with _NAMES_LOCK:
         publish_views(star)
-        return star.subscribers.sparkSession.sql(statement, args)
+        yield sql
+
+
+def query_views(star: Star, statement: str, args: dict | None = None) -> DataFrame:
+    """Answer a consumer's SQL against the views, named bare or under SEMANTIC, in any case.
+
+    ``args`` bind its ``:name`` markers as values.
+    """
+    with published_views(star) as sql:
+        return sql(statement, args)

@@ -53,6 +53,9 @@ class Snapshot:
         """The folders that make up a table, oldest first."""
         return self._tables[table]["folders"] if table in self else []
 
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._tables[table]["schema"])
+
     def partition_column(self, table: str) -> str | None:
         return self._tables.get(table, {}).get("partition_by")
 
@@ -66,10 +69,10 @@ class Snapshot:
 
     def read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
         """The rows in some of a table's folders."""
-        schema = StructType.fromJson(self._tables[table]["schema"])
+        schema = self.schema(table)
         if not folders:
             return literal_table(self.spark, [], schema)
-        base = self._warehouse.root.path(_table_folder(table))
+        base = self._warehouse.location(table)
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{name}" for name in folders)).selectExpr(*schema.names)
 
@@ -94,7 +97,7 @@ class Transaction(Snapshot):
         return self._write(table, rows, partition_by, kept=self.folders(table))
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, column: str, values: Iterable[int]
+        self, table: str, rows: DataFrame, column: str, values: Iterable[int | str]
     ) -> DataFrame:
         """Put ``rows`` in place of the listed partitions only. Returns them as stored."""
         replaced = tuple(f"/{column}={value}" for value in values)
@@ -106,7 +109,7 @@ class Transaction(Snapshot):
     ) -> DataFrame:
         schema = rows.schema.toNullable()
         if kept:
-            stored = StructType.fromJson(self._tables[table]["schema"]).simpleString()
+            stored = self.schema(table).simpleString()
             if stored != schema.simpleString():
                 raise ValueError(f"{table} holds {stored}, not {schema.simpleString()}")
             if partition_by != self.partition_column(table):
@@ -153,6 +156,10 @@ class Warehouse:
         """A table's latest rows. Read from one snapshot where tables must agree."""
         return self.snapshot().read(table, schema)
 
+    def location(self, table: str) -> str:
+        """The folder under which all versions of a table lie."""
+        return self.root.path(_table_folder(table))
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything written in the block when it ends, and nothing if it raises."""

@@ -30,15 +30,13 @@ OUTCOME_COLUMNS = ("checkpoint_key", "reason_key", "event_status")
 class Funnel:
     """The funnel over current, conformed profiles, with and without a key, and the other ``feeds``.
 
-    Of those feeds it reads only the key and the list and journey statuses. ``weight`` is SQL for
-    the number of rows that each of their rows stands for.
+    Of those feeds it reads only the key and the list and journey statuses.
     """
 
     profiles: DataFrame
     keyless_profiles: DataFrame
     feeds: RawTables
     rules: EligibilityRules = RULES
-    weight: str = "1L"
     checkpoints: tuple[Checkpoint, ...] = tuple(Checkpoint)
     reasons: tuple[Reason, ...] = tuple(Reason)
 
@@ -50,10 +48,10 @@ class Funnel:
 
     @classmethod
     def from_current(
-        cls, current: DataFrame, feeds: RawTables, rules: EligibilityRules, weight: str = "1L"
+        cls, current: DataFrame, feeds: RawTables, rules: EligibilityRules
     ) -> "Funnel":
         """The funnel of an audience that is already conformed and de-duplicated."""
-        return cls(current.where(HAS_KEY), current.where(NO_KEY), feeds, rules, weight)
+        return cls(current.where(HAS_KEY), current.where(NO_KEY), feeds, rules)
 
     def at(self, *checkpoints: Checkpoint) -> "Funnel":
         """Only these checkpoints. Feeds that they do not need are not read."""
@@ -86,8 +84,8 @@ class Funnel:
         lists = aggregate(
             self.feeds.memberships.withColumn("is_held", outcomes.is_held(self.rules)),
             [KEY],
-            listed=f"sum({self.weight})",
-            held=f"sum({self.weight}) FILTER (WHERE is_held)",
+            listed="count(*)",
+            held="count_if(is_held)",
         )
         judged = outcomes.with_verdict(self.profiles, self.rules)
         return _join_by_key(judged, lists, "left").selectExpr(
@@ -111,17 +109,9 @@ class Funnel:
             yield outcomes.add_up(judged, [KEY], chosen)
 
     def _journey_counts(self) -> Iterator[DataFrame]:
-        """Each journey entry once per ready row, with the journey's own text as its status."""
         if self._chosen(outcomes.JOURNEY_BY_FLAG):
-            by = [KEY, "journey_status"]
-            entries = aggregate(self.feeds.journeys, by, entries=f"sum({self.weight})")
-            yield _join_by_key(self.audience, entries, "inner").selectExpr(
-                KEY,
-                f"{Checkpoint.JOURNEY}L AS checkpoint_key",
-                f"{Reason.NONE}L AS reason_key",
-                "journey_status AS event_status",
-                f"{READY_ROWS} * entries AS row_count",
-            )
+            entries = aggregate(self.feeds.journeys, [KEY, "journey_status"], entries="count(*)")
+            yield journey_counts(self.audience, entries)
 
     def _event_counts(self, engagement_by: str = KEY) -> Iterator[DataFrame]:
         for offered, by in ((outcomes.DELIVERY, KEY), (outcomes.ENGAGEMENT, engagement_by)):
@@ -130,20 +120,31 @@ class Funnel:
 
     def _journey_tallies(self) -> DataFrame:
         entries = self.feeds.journeys.withColumnRenamed("journey_status", "event_status")
-        sums = {n: f"sum(if({test}, {self.weight}, 0))" for n, test in JOURNEY_TALLIES.items()}
+        sums = {n: f"count_if({test})" for n, test in JOURNEY_TALLIES.items()}
         return aggregate(entries, [KEY], **sums)
 
     def _event_tallies(self, chosen: Iterable[Outcome], by: str) -> DataFrame:
         needed = sorted({tally for outcome in chosen for tally in outcome.needs})
         events = union_all(
             self.feeds[EVENT_TALLIES[own]].selectExpr(
-                KEY, *(f"{self.weight if tally == own else '0L'} AS {tally}" for tally in needed)
+                KEY, *(f"{int(tally == own)}L AS {tally}" for tally in needed)
             )
             for own in needed
         )
         return aggregate(events, [by], **{tally: f"sum({tally})" for tally in needed})
 
 
+def journey_counts(audience: DataFrame, entries: DataFrame) -> DataFrame:
+    """A key's journey ``entries`` once per ready row, with the journey's own text as the status."""
+    return _join_by_key(audience, entries, "inner").selectExpr(
+        KEY,
+        f"{Checkpoint.JOURNEY}L AS checkpoint_key",
+        f"{Reason.NONE}L AS reason_key",
+        "journey_status AS event_status",
+        f"{READY_ROWS} * entries AS row_count",
+    )
+
+
 def _together(*parts: DataFrame) -> DataFrame:
     return union_all(parts).where("row_count > 0")
 

@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame
 
 from reachline.functions.statuses import IS_EXCLUDED, IS_FAILED
-from reachline.model.checkpoints import Checkpoint
+from reachline.model.checkpoints import Checkpoint, Reason
 from reachline.model.feeds import KEY
 from reachline.model.rules import RULES, EligibilityRules
 from reachline.operators.frames import aggregate, union_all
@@ -14,6 +14,7 @@ from reachline.operators.timeline import Timeline, following, last_known, previo
 from reachline.sources.raw import RawTables
 from reachline.transforms import outcomes, silver
 from reachline.transforms.outcomes import EVENT_TALLIES, JOURNEY_TALLIES, Outcome
+from reachline.transforms.silver import HAS_KEY
 
 TRACKED = ("specialty", "hcp_tier", "consent_status", "do_not_contact_flag")
 
@@ -64,7 +65,8 @@ def funnel_changes(
 
     loads = RawTables(lambda feed: raw[feed].selectExpr("*", f"{period} AS period"))
     revocable = chosen((*outcomes.AUDIENCE, *outcomes.JOURNEY_BY_FLAG, *outcomes.DELIVERY))
-    parts = [outcomes.add_up(_key_states(loads, only, rules, hot), ["period", "until"], revocable)]
+    states = _key_states(loads, only, rules, hot).rows().selectExpr("*", "standing.*")
+    parts = [outcomes.add_up(states, ["period", "until"], revocable)]
     if lasting := chosen(outcomes.KEYLESS):
         keyless = silver.keyless_profiles(loads.profiles, per=("period",))
         parts.append(outcomes.add_up(outcomes.with_verdict(keyless, rules), ["period"], lasting))
@@ -90,10 +92,37 @@ def funnel_changes(
     )
 
 
+def readiness_changes(raw: RawTables, rules: EligibilityRules = RULES) -> DataFrame:
+    """One row per key and day on which it JOINED, RETURNED to or DROPPED from the ready audience.
+
+    A day is judged by all that had been loaded at its end. A drop names the checkpoint and reason.
+    """
+    loads = RawTables(
+        lambda feed: raw[feed].where(HAS_KEY).selectExpr("*", "date(load_timestamp) AS period")
+    )
+    # A key has at most two rows per calendar day here, so none can be hot.
+    states = _key_states(loads, [Checkpoint.SUPPRESSION], rules, HotKeys((KEY,), {}))
+    days = states.where("until IS DISTINCT FROM period").rows().selectExpr("*", "standing.*")
+    judged = days.selectExpr("*", f"{outcomes.READY_ROWS} > 0 AS is_ready")
+    flips = (
+        Timeline(KEY, ("period",), judged)
+        .scan(was_ready=previous("is_ready"), ready_days=running_total("int(is_ready)"))
+        .where("is_ready != coalesce(was_ready, false)")
+    )
+    reason = f"if({outcomes.IS_ELIGIBLE}, {Reason.SUPPRESSED}, exclusion_reason)"
+    return flips.rows().selectExpr(
+        KEY,
+        "period AS change_date",
+        "if(is_ready, if(ready_days = 1, 'JOINED', 'RETURNED'), 'DROPPED') AS change_type",
+        "if(is_ready, NULL, cleared + 1) AS checkpoint_key",
+        f"if(is_ready, NULL, {reason}) AS reason_key",
+    )
+
+
 def _key_states(
     loads: RawTables, only: Collection[Checkpoint], rules: EligibilityRules, hot: HotKeys | None
-) -> DataFrame:
-    """Each key's verdict and tallies from ``period`` up to ``until``."""
+) -> Timeline:
+    """Each key's ``standing`` verdict and tallies from ``period`` up to ``until``."""
     by = [KEY, "period"]
     judged = outcomes.with_verdict(silver.keyed_profiles(loads.profiles, per=("period",)), rules)
     held = loads.memberships.withColumn("held", outcomes.is_held(rules))
@@ -115,9 +144,5 @@ def _key_states(
         for name in arrivals.columns
         if name.startswith("new_")
     }
-    return (
-        Timeline.of(arrivals, KEY, ["period"], hot)
-        .scan(standing=last_known("verdict"), until=following("period"), **tallies)
-        .rows()
-        .selectExpr("*", "standing.*")
-    )
+    in_order = Timeline.of(arrivals, KEY, ["period"], hot)
+    return in_order.scan(standing=last_known("verdict"), until=following("period"), **tallies)

@@ -142,14 +142,19 @@ def is_held(rules: EligibilityRules = RULES) -> Column:
     return F.col("list_status").isin(*rules.suppressing_statuses)
 
 
-def unfold(tallies: DataFrame, keep: Sequence[str], outcomes: Iterable[Outcome]) -> DataFrame:
-    """One row per row of ``tallies`` and outcome, with its ``row_count``, which may be 0."""
+def as_array(outcomes: Iterable[Outcome]) -> str:
+    """SQL for a list of the outcomes, each with its ``row_count``, which may be 0."""
     structs = ", ".join(
         f"struct({o.checkpoint}L AS checkpoint_key, {o.reason}L AS reason_key,"
         f" '{o.status}' AS event_status, bigint({o.rows}) AS row_count)"
         for o in outcomes
     )
-    return tallies.selectExpr(*keep, f"inline(array({structs}))")
+    return f"array({structs})"
+
+
+def unfold(tallies: DataFrame, keep: Sequence[str], outcomes: Iterable[Outcome]) -> DataFrame:
+    """One row per row of ``tallies`` and outcome."""
+    return tallies.selectExpr(*keep, f"inline({as_array(outcomes)})")
 
 
 def add_up(tallies: DataFrame, by: Sequence[str], outcomes: Iterable[Outcome]) -> DataFrame:

@@ -22,7 +22,7 @@ NO_KEY = f"{KEY} IS NULL"
 
 _FLAG = "coalesce(upper(do_not_contact_flag) = 'TRUE', false) AS do_not_contact_flag"
 _CONFORMED = tuple(_FLAG if name == "do_not_contact_flag" else name for name in PROFILE_COLUMNS)
-_STATUS = "coalesce(subscriber_status, 'Active') AS subscriber_status"
+STATUS = "coalesce(subscriber_status, 'Active') AS subscriber_status"
 
 
 def subscriber(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def subscriber_counts(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
     """The same, with a key's contact rows of one status as a ``row_count`` rather than as pairs."""
     statuses = aggregate(contacts.where(HAS_KEY), [KEY, "subscriber_status"], matches="count(*)")
     matched = salted_join(conformed(profiles), statuses, [KEY], "left")
-    return matched.selectExpr(KEY, *PROFILE_COLUMNS, _STATUS, "coalesce(matches, 1) AS row_count")
+    return matched.selectExpr(KEY, *PROFILE_COLUMNS, STATUS, "coalesce(matches, 1) AS row_count")
 
 
 def conformed(profiles: DataFrame, *also: str) -> DataFrame:
@@ -75,7 +75,7 @@ def current_subscriber(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
 def with_status(keyed: DataFrame, keyless: DataFrame, contacts: DataFrame) -> DataFrame:
     """Conformed profiles with their contacts' status. Those without a key bypass the join."""
     matched = keyed.join(contacts.selectExpr(KEY, "subscriber_status"), KEY, "left")
-    return union_all([matched, keyless]).selectExpr(KEY, *PROFILE_COLUMNS, _STATUS)
+    return union_all([matched, keyless]).selectExpr(KEY, *PROFILE_COLUMNS, STATUS)
 
 
 def as_delivered(rows: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ APPEND_ONLY = {
 
 
 # What comes back after sending: each feed's event type, and the column that is its detail.
-_RESPONSES = {
+RESPONSES = {
     feeds.BOUNCES: ("FAILED", "bounce_category"),
     feeds.OPT_OUTS: ("OPTED_OUT", "unsub_reason"),
     feeds.OPENS: ("OPENED", None),
@@ -112,12 +112,15 @@ def reached_events(sends: DataFrame, bounces: DataFrame) -> DataFrame:
     return salted_join(_events(sends, "REACHED", "event_date"), bounced, [KEY], "left_anti")
 
 
+def response_events(feed: feeds.Feed, rows: DataFrame) -> DataFrame:
+    """Rows of one of the ``RESPONSES`` feeds as events."""
+    event_type, detail = RESPONSES[feed]
+    return _events(rows, event_type, feed.time_column, detail)
+
+
 def outreach_event(raw: RawTables) -> DataFrame:
     """Responses and successful deliveries in one table."""
-    responses = (
-        _events(raw[feed], event_type, feed.time_column, detail)
-        for feed, (event_type, detail) in _RESPONSES.items()
-    )
+    responses = (response_events(feed, raw[feed]) for feed in RESPONSES)
     return union_all([*responses, reached_events(raw.sends, raw.bounces)])
 
 
@@ -128,7 +131,7 @@ def by_feed(stored: Snapshot) -> RawTables:
     def rows_of(feed: feeds.Feed) -> DataFrame:
         if feed in tables_of:
             return stored.read(tables_of[feed])
-        event_type, _ = _RESPONSES[feed]
+        event_type, _ = RESPONSES[feed]
         return stored.read(tables.OUTREACH_EVENT).where(f"event_type = '{event_type}'")
 
     return RawTables(rows_of)

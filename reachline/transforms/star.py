@@ -1,5 +1,6 @@
 """The star schema: four dimensions and a fact with one row per checkpoint row."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from reachline.model.checkpoints import UNKNOWN, UNKNOWN_KEY
 from reachline.model.feeds import KEY
 from reachline.operators.frames import aggregate, literal_table, union_all
 from reachline.operators.numbering import number_rows
-from reachline.operators.skew import counted, join_usually_small, repeat_rows
+from reachline.operators.skew import join_usually_small, repeat_rows
 from reachline.sources.warehouse import Snapshot
 from reachline.transforms.funnel import OUTCOME_COLUMNS
 from reachline.transforms.outcomes import with_status_flags
@@ -42,6 +43,10 @@ class Labels:
         """Both dimensions with their starting members, needing no warehouse."""
         return cls(seed_rows(spark, members.CHECKPOINTS), seed_rows(spark, members.REASONS))
 
+    @classmethod
+    def stored(cls, snapshot: Snapshot) -> "Labels":
+        return cls(snapshot.read(tables.DIM_CHECKPOINT), snapshot.read(tables.DIM_REASON))
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the columns of both dimensions to checkpoint rows or counts."""
         with_checkpoint = rows.join(F.broadcast(self.checkpoints), "checkpoint_key")
@@ -52,33 +57,25 @@ class Labels:
 class Star:
     """One published version of the fact and its dimensions.
 
-    The fact is stored either row by row or compactly, with equal rows once and their ``row_count``.
+    ``fact`` has one row per checkpoint row. ``counts`` is the same fact with equal rows once, their
+    ``row_count`` and the subscriber's key. It grows with the audience rather than with the events.
     """
 
     fact: DataFrame
+    counts: DataFrame
     subscribers: DataFrame
     bu_brands: DataFrame
     labels: Labels
 
     @classmethod
     def stored(cls, snapshot: Snapshot) -> "Star":
-        return cls(
-            snapshot.read(tables.FACT),
-            snapshot.read(tables.DIM_SUBSCRIBER),
-            snapshot.read(tables.DIM_BU_BRAND),
-            Labels(snapshot.read(tables.DIM_CHECKPOINT), snapshot.read(tables.DIM_REASON)),
-        )
-
-    @property
-    def counts(self) -> DataFrame:
-        """The fact with a ``row_count``, whichever way it is stored."""
-        return self.fact if "row_count" in self.fact.columns else counted(self.fact)
+        """The star schema as the last batch refresh published it."""
+        names = (tables.FACT, tables.FACT_COUNTS, tables.DIM_SUBSCRIBER, tables.DIM_BU_BRAND)
+        return cls(*map(snapshot.read, names), Labels.stored(snapshot))
 
     def counts_by_subscriber(self) -> DataFrame:
         """Each subscriber's attributes beside one row per outcome, however busy the subscriber."""
-        by = ["subscriber_sk", *OUTCOME_COLUMNS]
-        totals = aggregate(self.counts, by, row_count="sum(row_count)")
-        return totals.join(self.subscribers, "subscriber_sk")
+        return self.counts.drop(KEY).join(self.subscribers, "subscriber_sk")
 
 
 def seed_rows(spark: SparkSession, seed: members.Seed) -> DataFrame:
@@ -103,14 +100,26 @@ def with_unknown_member(subscribers: DataFrame) -> DataFrame:
     return union_all([subscribers, literal_table(subscribers.sparkSession, member, schema)])
 
 
-def compact_fact(counts: DataFrame, subscribers: DataFrame, bu_brands: DataFrame) -> DataFrame:
-    """Checkpoint counts with their dimension keys and flags. What matches nothing is unknown."""
-    return with_status_flags(_resolved(counts, subscribers, bu_brands))
+def fact_counts(counts: DataFrame, subscribers: DataFrame, bu_brands: DataFrame) -> DataFrame:
+    """Checkpoint counts with their dimension keys. What matches nothing is unknown."""
+    matched = counts.join(_member_keys(subscribers, bu_brands), KEY, "left")
+    keys = [
+        f"if(subscriber_sk IS NULL, '{UNKNOWN}', {KEY}) AS {KEY}",
+        f"coalesce(subscriber_sk, {UNKNOWN_KEY}) AS subscriber_sk",
+        f"coalesce(bu_brand_key, {UNKNOWN_KEY}) AS bu_brand_key",
+    ]
+    return aggregate(matched, [*keys, *OUTCOME_COLUMNS], row_count="sum(row_count)")
+
 
+def fact(resolved: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+    """Fact counts row by row, with flags. There is no measure: a row's existence is the measure."""
+    return with_status_flags(repeat_rows(resolved.drop(KEY), order_by))
 
-def fact(counts: DataFrame, subscribers: DataFrame, bu_brands: DataFrame) -> DataFrame:
-    """The same row by row. It has no measure: a row's existence is the measurement."""
-    return with_status_flags(repeat_rows(_resolved(counts, subscribers, bu_brands).drop(KEY)))
+
+def rebranded(resolved: DataFrame, subscribers: DataFrame, bu_brands: DataFrame) -> DataFrame:
+    """Fact counts with each known subscriber's brand looked up again."""
+    known = resolved.where(IS_KNOWN).drop("subscriber_sk", "bu_brand_key")
+    return fact_counts(known, subscribers, bu_brands).union(resolved.where(f"NOT {IS_KNOWN}"))
 
 
 def new_bu_brands(profiles: DataFrame, bu_brands: DataFrame) -> DataFrame:
@@ -131,14 +140,7 @@ def next_key(dimension: DataFrame, column: str) -> int:
     return dimension.selectExpr(f"greatest(max({column}), 0) + 1").first()[0]
 
 
-def _resolved(counts: DataFrame, subscribers: DataFrame, bu_brands: DataFrame) -> DataFrame:
+def _member_keys(subscribers: DataFrame, bu_brands: DataFrame) -> DataFrame:
     known = subscribers.where(f"{IS_KNOWN} AND {HAS_KEY}")
     branded = join_usually_small(known, bu_brands, BU_BRAND, "left")
-    keys = branded.selectExpr(KEY, "subscriber_sk", "bu_brand_key")
-    return counts.join(keys, KEY, "left").selectExpr(
-        KEY,
-        f"coalesce(subscriber_sk, {UNKNOWN_KEY}) AS subscriber_sk",
-        f"coalesce(bu_brand_key, {UNKNOWN_KEY}) AS bu_brand_key",
-        *OUTCOME_COLUMNS,
-        "row_count",
-    )
+    return branded.selectExpr(KEY, "subscriber_sk", "bu_brand_key")

@@ -7,9 +7,10 @@ import pytest
 
 from reachline.governance.access import read_as
 from reachline.jobs import bronze, daily, dimensions, gold
-from reachline.jobs.anonymize import anonymize_unsubscribed
+from reachline.jobs.anonymize import OldNumbersRemainError, anonymize_unsubscribed
 from reachline.jobs.silver import rebuild_silver, refresh_silver
 from reachline.model import feeds, tables
+from reachline.model.rules import EligibilityRules
 from reachline.reports import lineage, views
 from reachline.sources.raw import RawTables
 from reachline.sources.warehouse import Warehouse
@@ -45,6 +46,10 @@ def test_the_daily_refresh_appends_where_it_can_and_equals_a_full_build(two_days
     assert after.folders(attempts)[:-1] == before.folders(attempts)
     assert after.folders(tables.JOURNEY_STATUS) == before.folders(tables.JOURNEY_STATUS)
 
+    assert after.folders(tables.SUBSCRIBER) == before.folders(tables.SUBSCRIBER)
+    old, new = (set(version.folders(tables.OUTREACH_EVENT)) for version in two_days)
+    assert {name.rpartition("=")[2] for name in old - new} == {"REACHED"}
+
     rebuild_silver(warehouse, RawTables.stored(after))
     gold.rebuild_gold(warehouse, RawTables.stored(after))
     for table in warehouse.snapshot():
@@ -65,25 +70,70 @@ def test_policies_outlast_a_refresh_and_leave_stored_values_alone(two_days):
     assert masked.where(is_first).first().npi == "XXXXXXXXXX0001"
 
 
-def test_views_read_the_same_from_a_compact_fact(two_days, warehouse):
-    _, after = two_days
-    gold.rebuild_gold(warehouse, RawTables.stored(after), compact=True)
-    compact, row_by_row = star.Star.stored(warehouse.snapshot()), star.Star.stored(after)
-    assert compact.fact.count() < row_by_row.fact.count()
-    expected = views.consumer_views(row_by_row)
-    for name, view in views.consumer_views(compact).items():
-        assert_same_rows(view, expected[name])
+def test_views_answer_under_any_spelling_and_in_their_own_order(two_days):
+    stored = star.Star.stored(two_days[1])
+    assert_same_rows(star.fact(stored.counts), stored.fact)
+    expected = lineage.look_up_in_star(stored, " H01 ").collect()
+    assert len(expected) == 12
+    with views.published_views(stored) as sql:
+        for schema in ("", "SEMANTIC.", "outreach.`Semantic`."):
+            lookup = f"SELECT * FROM {schema}VW_HCP_lineage WHERE subscriber_key = :key"
+            rows = sql(lookup, {"key": "H01"}).collect()
+            assert_same_rows(rows, expected)
+            assert [row.step_sequence for row in rows] == sorted(row.step_sequence for row in rows)
+        quoted = "SELECT 'semantic.vw_x' /* it's */ FROM semantic.vw_hcp_funnel"
+        assert sql(quoted, None).first()[0] == "semantic.vw_x"
+
+
+def test_readers_skip_most_of_the_stored_fact(spark, warehouse, given_data, tmp_path, capsys):
+    gold.rebuild_gold(warehouse, RawTables.in_folder(spark, str(given_data / "sf0.01")))
+    stored = star.Star.stored(warehouse.snapshot())
+    stored.fact.where("checkpoint_key = 3").explain("formatted")
+    assert "PartitionFilters: [isnotnull(checkpoint_key" in capsys.readouterr().out
+    lookup = "SELECT * FROM vw_hcp_lineage WHERE subscriber_key = :key"
+    views.query_views(stored, lookup, {"key": "HCP00900"}).explain("formatted")
+    assert "EqualTo(subscriber_key,HCP00900)" in capsys.readouterr().out
+
+    for table, wanted in ((tables.FACT, 900), (tables.FACT_COUNTS, "HCP00900")):
+        files = (tmp_path / "warehouse" / table.replace(".", "/")).rglob("*.parquet")
+        spans = [pq.read_metadata(file).row_group(0).column(0).statistics for file in files]
+        opened = sum(span.num_values for span in spans if span.min <= wanted <= span.max)
+        assert opened < 0.4 * sum(span.num_values for span in spans)
+
+
+def test_later_refreshes_follow_new_rows_and_rules_and_keep_onboarded_brands(
+    spark, warehouse, traced, tmp_path
+):
+    def brands_of(key: str) -> set[int]:
+        counts = warehouse.read(tables.FACT_COUNTS).where(f"subscriber_key = '{key}'")
+        return {row.bu_brand_key for row in counts.collect()}
+
+    bronze.import_raw_tables(warehouse, RawTables.in_folder(spark, traced))
+    daily.refresh(warehouse)
+    assert brands_of("H12") == {-1}
+    gold.roll_out_brands(warehouse)
+    before = warehouse.snapshot()
+    gold.roll_out_brands(warehouse)
+    assert warehouse.snapshot().version == before.version and brands_of("H12") == {2}
+
+    # H09 has bounced before, so no stored event has to be withdrawn.
+    land(tmp_path / "landing", "bounce.csv", "J3,H09")
+    land(tmp_path / "landing", "sent.csv", "J3,,,,H09", "J3,,,,H12")
+    daily.load_and_refresh(warehouse, str(tmp_path / "landing"), AS_OF)
+    after = warehouse.snapshot()
+    assert set(before.folders(tables.OUTREACH_EVENT)) < set(after.folders(tables.OUTREACH_EVENT))
+    moved = daily.funnel_movement(before, after).where("row_change != 0")
+    assert_same_rows(moved, [(8, "REACHED", 5, 6, 1), (8, "FAILED", 1, 2, 1)])
+    assert brands_of("H12") == {2}
 
-    statement = "SELECT * FROM vw_hcp_lineage WHERE subscriber_key = :key"
-    by_sql = views.query_views(row_by_row, statement, {"key": "H01"}).collect()
-    assert len(by_sql) == 12
-    assert_same_rows(lineage.look_up_in_star(compact, " H01 "), by_sql)
+    daily.refresh(warehouse, EligibilityRules(barred_tiers=()))
+    assert warehouse.read(tables.FACT).where("reason_key = 4").isEmpty()
 
 
 def test_a_gold_refresh_that_stops_leaves_dimension_and_fact_as_they_were(
     spark, warehouse, traced, raw_of, monkeypatch
 ):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     gold.rebuild_gold(warehouse, RawTables.in_folder(spark, traced))
@@ -153,7 +203,7 @@ def test_anonymizing_leaves_no_copy_of_the_number_and_reaches_silver(
     raw = RawTables.in_folder(spark, traced)
     bronze.import_raw_tables(warehouse, raw, [feeds.PROFILES, feeds.CONTACTS])
     for _ in range(2):
-        assert anonymize_unsubscribed(warehouse) == []
+        anonymize_unsubscribed(warehouse)
         stored = bag(RawTables.stored(warehouse.snapshot()).profiles)
         assert [row[:2] for row in stored - bag(raw.profiles)] == [("H10", "ANONYMIZED")]
         assert stored.total() == 12
@@ -165,8 +215,16 @@ def test_anonymizing_leaves_no_copy_of_the_number_and_reaches_silver(
     assert warehouse.read(tables.SUBSCRIBER).where("npi = 'ANONYMIZED'").count() == 1
 
 
-def test_anonymizing_names_the_copies_that_an_earlier_run_wrote(spark, warehouse, traced):
-    bronze.import_raw_tables(warehouse, RawTables.in_folder(spark, traced), [feeds.PROFILES])
-    (old_folder,) = warehouse.snapshot().folders(tables.raw_table(feeds.PROFILES))
-    (left,) = anonymize_unsubscribed(Warehouse(spark, warehouse.root.uri))
-    assert left.endswith(old_folder)
+def test_anonymizing_fails_while_an_earlier_run_s_copies_hold_a_number(spark, warehouse, traced):
+    audience = [feeds.PROFILES, feeds.CONTACTS]
+    bronze.import_raw_tables(warehouse, RawTables.in_folder(spark, traced), audience)
+    daily.refresh(warehouse)
+    holders = [tables.raw_table(feeds.PROFILES), tables.DIM_SUBSCRIBER]
+    holders += [tables.CURRENT_SUBSCRIBER, tables.SUBSCRIBER]
+    old = [f"{warehouse.location(t)}/{warehouse.snapshot().folders(t)[0]}" for t in holders]
+
+    for _ in range(2):
+        with pytest.raises(OldNumbersRemainError, match="refresh its table") as failure:
+            anonymize_unsubscribed(Warehouse(spark, warehouse.root.uri))
+        assert failure.value.folders == old
+    assert warehouse.read(holders[0]).where("npi = 'ANONYMIZED'").count() == 1

@@ -59,3 +59,17 @@ def test_an_object_retires_only_after_notice_and_silence(spark, folder_of):
         operations.retirement_gate(spark, folder_of(warehouse_history=log), notices),
         [("STILL_USED", 181, 1, False), ("RIPE", 90, 0, True), ("EARLY", 89, 0, False)],
     )
+
+
+def test_view_usage_counts_a_statement_once_per_view(spark, folder_of):
+    log = log_of(
+        {"query_text": "FROM SEMANTIC.VW_HCP_FUNNEL, semantic.vw_hcp_funnel", "user_name": "a"},
+        {"query_text": "FROM SEMANTIC.VW_HCP_FUNNEL, SEMANTIC.VW_GONE", "user_name": "a"},
+        {"query_text": "FROM SEMANTIC.VW_HCP_LINEAGE", "start_time": AS_OF - timedelta(days=30)},
+    )
+    usage = operations.view_usage(spark, folder_of(warehouse_history=log)).collect()
+    assert len(usage) == 10
+    assert_same_rows(
+        [row for row in usage if row.statements],
+        [("vw_hcp_funnel", True, 2, 1, YESTERDAY), ("vw_gone", False, 1, 1, YESTERDAY)],
+    )

@@ -55,6 +55,8 @@ SQL_OF = {
     star.fact_subscriber_checkpoint: star_sql.FACT,
     refresh.silver_refresh: refresh_sql.SILVER_DESCRIPTION,
     refresh.gold_refresh: refresh_sql.STAR_DESCRIPTION,
+    refresh.brand_rollout: refresh_sql.BRAND_MOVEMENT,
+    refresh.dashboard_session: refresh_sql.DASHBOARD_PANELS,
     refresh.semantic_views_sql: refresh_sql.VIEW_OVERVIEW,
     refresh.reconciliation_snapshot: refresh_sql.RECONCILIATION_SNAPSHOT,
     funnel.hcp_funnel: funnel_sql.HCP_FUNNEL,
@@ -77,12 +79,14 @@ SQL_OF = {
     people.unexplained_loss_hcps: people_sql.UNEXPLAINED_LOSS_HCPS,
     people.top_loss_institutions: people_sql.TOP_LOSS_INSTITUTIONS,
     people.send_ready_audience: people_sql.SEND_READY_AUDIENCE,
+    people.audience_gains_and_losses: people_sql.READINESS_CHANGES,
     people.sends_to_excluded_hcps: people_sql.SENDS_TO_EXCLUDED_HCPS,
     people.rule_change_impact: people_sql.RULE_CHANGE_IMPACT,
     people.tier3_recent_engagement: people_sql.TIER3_RECENT_ENGAGEMENT,
     governance.masked_npi_read: governance_sql.MASKED_NPI,
     governance.masked_email_read: governance_sql.MASKED_EMAIL,
     governance.governed_subscriber_read: governance_sql.GOVERNED_SUBSCRIBER,
+    governance.grant_and_revoke_access: governance_sql.VISIBILITY_AFTER_EDITS,
     governance.policy_attachment_audit: governance_sql.POLICY_ATTACHMENTS,
     governance.anonymize_unsubscribed_contacts: governance_sql.ANONYMIZED_PROFILES,
     governance.retention_expired_contacts: governance_sql.EXPIRED_CONTACTS,
