@@ -1,7 +1,8 @@
 """Streams that must remember every event, because a repeat or a partner can come at any time.
 
-That memory grows with the history, so it is kept in Parquet tables partitioned by month and not in
-the executors' state stores. A batch appends to them and reads only the months that it concerns.
+That memory grows with the history, so it is kept in day logs and not in the executors' state
+stores. A batch looks its events up in the days that it concerns, and goes on with the unseen ones
+only.
 """
 
 from datetime import timedelta
@@ -11,20 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reachline.functions.times import month_of, seconds_between, ticks
+from reachline.functions.times import seconds_between, ticks
 from reachline.model import tables
 from reachline.model.feeds import KEY
 from reachline.operators.frames import aggregate, union_all
 from reachline.operators.skew import HotKeys, salted_join
+from reachline.sources.scratch import materialize
 from reachline.sources.warehouse import Transaction, Warehouse
+from reachline.streaming.logs import DAY, append_days, days_of, read_days
 from reachline.streaming.sink import start_stream
 from reachline.transforms.messages import MESSAGE
 
 _ENGAGEMENT_EVENTS = "state.engagement_events"
 _DELIVERY_EVENTS = "state.delivery_events"
 
-_MONTH = "event_month"
-_DAY = ["event_day", "event_type"]
+_DAY_AND_TYPE = [DAY, "event_type"]
+_MEASURES = ("delivered_rows", "distinct_events", "hcps")
 _PAIR = [*MESSAGE, "sent_at", "bounced_at"]
 
 
@@ -32,14 +35,14 @@ def start_daily_engagement(
     warehouse: Warehouse, opens: DataFrame, clicks: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Count delivered rows, distinct events and people per day on which they happened."""
-    identity = [*MESSAGE, "event_date", "date(event_date) AS event_day"]
+    identity = [*MESSAGE, "event_date"]
     events = union_all(
         [
             opens.selectExpr(*identity, "'OPENED' AS event_type"),
             clicks.selectExpr(*identity, "'CLICKED' AS event_type", "link_name"),
         ]
     )
-    dated = _with_month(events.where("event_date IS NOT NULL"))
+    dated = _with_day(events.where("event_date IS NOT NULL"))
     return start_stream(dated, warehouse, tables.DAILY_ENGAGEMENT, _count_engagement, every)
 
 
@@ -54,35 +57,40 @@ def start_send_bounce_match(
     events = sends.selectExpr(*MESSAGE, "event_date", "false AS is_bounce").union(
         bounces.selectExpr(*MESSAGE, "event_date", "true AS is_bounce")
     )
-    complete = _with_month(events.dropna())
+    complete = _with_day(events.dropna())
     match = partial(_match_bounces, within=within)
     return start_stream(complete, warehouse, tables.SEND_BOUNCE_PAIRS, match, every)
 
 
 def _count_engagement(changes: Transaction, batch: DataFrame) -> None:
-    """Count the days that the batch has rows for again, and leave the other days as they are."""
-    new = _remember(changes, _ENGAGEMENT_EVENTS, batch)
-    days = _days_of(new)
-    is_touched = F.expr(_date_in("event_day", days))
-    rows = changes.read(_ENGAGEMENT_EVENTS).where(_in_months_of(days)).where(is_touched)
-    events = aggregate(rows, [*_DAY, *MESSAGE, "event_date", "link_name"], copies="count(*)")
-    counts = aggregate(
-        events,
-        _DAY,
-        delivered_rows="sum(copies)",
-        distinct_events="count(*)",
-        hcps=f"count(DISTINCT {KEY})",
-    )
-    standing = changes.read(tables.DAILY_ENGAGEMENT, counts.schema).where(~is_touched)
-    changes.replace(tables.DAILY_ENGAGEMENT, counts.union(standing))
+    """Add to each day the batch's rows, and those of its events and people that are new."""
+    copies = materialize(aggregate(batch, batch.columns, delivered_rows="count(*)"))
+    events = copies.drop("delivered_rows")
+    stored = read_days(changes, _ENGAGEMENT_EVENTS, days_of(events), events.schema)
+    new = materialize(_unseen(events, stored))
+    append_days(changes, _ENGAGEMENT_EVENTS, new)
+
+    newcomers = _unseen(new.select(*_DAY_AND_TYPE, KEY).dropna().distinct(), stored)
+    parts = [
+        copies.select(*_DAY_AND_TYPE, "delivered_rows"),
+        new.selectExpr(*_DAY_AND_TYPE, "1L AS distinct_events"),
+        newcomers.selectExpr(*_DAY_AND_TYPE, "1L AS hcps"),
+    ]
+    if tables.DAILY_ENGAGEMENT in changes:
+        parts.append(changes.read(tables.DAILY_ENGAGEMENT))
+    sums = {name: f"coalesce(sum({name}), 0)" for name in _MEASURES}
+    changes.replace(tables.DAILY_ENGAGEMENT, aggregate(union_all(parts), _DAY_AND_TYPE, **sums))
 
 
 def _match_bounces(changes: Transaction, batch: DataFrame, within: timedelta) -> None:
-    """Pair the batch's events with each other and with the stored ones that are near in time."""
-    history = changes.read(_DELIVERY_EVENTS, batch.schema)
-    new = _remember(changes, _DELIVERY_EVENTS, batch)
-    nearby = _days_of(new, margin=within.days + 1)
-    old = history.where(_in_months_of(nearby)).where(_date_in("date(event_date)", nearby))
+    """Pair the batch's unseen events with each other and with the stored ones that are near.
+
+    Each such pair has an event that is new, so it cannot be among the stored pairs.
+    """
+    events = materialize(batch.distinct())
+    old = read_days(changes, _DELIVERY_EVENTS, days_of(events, within.days + 1), events.schema)
+    new = materialize(_unseen(events, old))
+    append_days(changes, _DELIVERY_EVENTS, new)
     within_seconds = int(within.total_seconds())
 
     # Time is cut into periods as long as the limit. A bounce's send lies in its own period or the
@@ -97,47 +105,27 @@ def _match_bounces(changes: Transaction, batch: DataFrame, within: timedelta) ->
 
     def bounces(events: DataFrame) -> DataFrame:
         periods = f"explode(array({period}, {period} - 1)) AS period"
-        once = events.where("is_bounce").distinct()
-        return once.selectExpr(*MESSAGE, "event_date AS bounced_at", periods)
+        return events.where("is_bounce").selectExpr(*MESSAGE, "event_date AS bounced_at", periods)
 
     hot = HotKeys.of(sends(old.union(new)), on)
     candidates = salted_join(sends(new), bounces(old.union(new)), on, hot=hot).union(
         salted_join(sends(old), bounces(new), on, hot=hot)
     )
     delay = seconds_between("sent_at", "bounced_at")
-    pairs = (
-        candidates.where(f"{delay} BETWEEN 0 AND {within_seconds}")
-        .selectExpr(*_PAIR, f"bigint({delay}) AS delay_seconds")
-        .distinct()
-    )
-    stored = changes.read(tables.SEND_BOUNCE_PAIRS, pairs.schema)
-    known = stored.where(_date_in("date(sent_at)", nearby))
-    changes.append(tables.SEND_BOUNCE_PAIRS, pairs.join(known, _PAIR, "left_anti"))
-
-
-def _remember(changes: Transaction, table: str, events: DataFrame) -> DataFrame:
-    # Without rebalancing, late rows would leave a sliver of a file per task and month.
-    return changes.append(table, events.hint("rebalance", _MONTH), partition_by=_MONTH)
+    in_time = candidates.where(f"{delay} BETWEEN 0 AND {within_seconds}")
+    pairs = in_time.selectExpr(*_PAIR, f"bigint({delay}) AS delay_seconds")
+    changes.append(tables.SEND_BOUNCE_PAIRS, pairs)
 
 
-def _with_month(events: DataFrame) -> DataFrame:
-    return events.selectExpr("*", f"{month_of('event_date')} AS {_MONTH}")
-
-
-def _days_of(events: DataFrame, margin: int = 0) -> set[str]:
-    """The calendar days of ``events``, and ``margin`` days on either side of each."""
-    days = (
-        events.selectExpr("date(event_date) AS day")
-        .distinct()
-        .selectExpr(f"explode(sequence(day - {margin}, day + {margin})) AS nearby")
-    )
-    return {row[0] for row in days.selectExpr("string(nearby)").collect()}
-
+def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``stored`` lacks; null equals null.
 
-def _in_months_of(days: set[str]) -> str:
-    return _date_in(_MONTH, {f"{day.rpartition('-')[0]}-01" for day in days})
+    The stored rows are narrowed to the batch's first, so a small batch does not shuffle them.
+    """
+    ours, theirs = (frame.select(F.struct(*rows.columns).alias("row")) for frame in (rows, stored))
+    seen = theirs.join(ours, "row", "left_semi").distinct()
+    return ours.join(seen, "row", "left_anti").select("row.*")
 
 
-def _date_in(column: str, days: set[str]) -> str:
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return f"{column} IN ({listed})" if days else "false"
+def _with_day(events: DataFrame) -> DataFrame:
+    return events.selectExpr("*", f"date(event_date) AS {DAY}")

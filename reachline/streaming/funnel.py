@@ -1,131 +1,117 @@
 """Keeping the star schema current while all feeds keep arriving.
 
-A key's checkpoint rows follow from its current profile and a handful of tallies. Those are kept as
-state, so raw rows are read once: a batch is merged into the state, and the dimension and fact are
-derived again for the buckets it touched. Outcomes that the batch overturns, such as sends that a
-first bounce withdraws, simply do not come back.
-
-The tables end as a batch refresh would leave them, but for two things. Subscribers keep the number
-they got on arrival, so that a new one changes nobody else's rows. And the fact is compact, with
-equal rows stored once with their count, so that it grows with the audience and not with the events.
+A key's checkpoint rows follow from its current profile and a handful of tallies, which a streaming
+aggregate keeps. Each batch stores, for the keys that it changed and no others, their dimension
+attributes and their fact counts in one row. Outcomes that the batch overturns, such as sends that a
+first bounce withdraws, are simply not in that row.
+
+Surrogate keys count subscribers in key order, so one newcomer shifts them all. They are therefore
+not stored but assigned on reading, and dimension and fact read exactly as after a batch refresh.
 """
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reachline.jobs import dimensions
-from reachline.model import feeds, tables
-from reachline.model.feeds import KEY, Feed
+from reachline.model import tables
+from reachline.model.feeds import KEY
 from reachline.model.rules import RULES, EligibilityRules
-from reachline.operators.actions import side_by_side
-from reachline.operators.frames import aggregate, greatest_rows, union_all
-from reachline.operators.numbering import number_rows
+from reachline.operators.actions import for_each
+from reachline.operators.frames import aggregate, union_all
 from reachline.operators.skew import repeat_rows
 from reachline.sources.raw import RawTables
 from reachline.sources.scratch import materialize
-from reachline.sources.warehouse import Transaction, Warehouse
-from reachline.streaming.sink import TouchedBuckets, start_stream
-from reachline.transforms import silver, star
-from reachline.transforms.funnel import Funnel
+from reachline.sources.warehouse import Snapshot, Transaction, Warehouse
+from reachline.streaming.logs import current_rows, log_changes
+from reachline.streaming.sink import start_stream
+from reachline.transforms import outcomes, silver, star
+from reachline.transforms.funnel import journey_counts
 from reachline.transforms.outcomes import EVENT_TALLIES
 from reachline.transforms.silver import CONTACT_RANKING, HAS_KEY, NO_KEY, PROFILE_RANKING
 
-_STREAM = "funnel_refresh"
-_PROFILES = "state.funnel_profiles"
-_CONTACTS = "state.funnel_contacts"
-_TALLIES = "state.funnel_tallies"
-
-# The feeds of which the funnel needs only a number of rows per key, or per key and status.
-_STATUS_COLUMNS = {feeds.MEMBERSHIPS: "list_status", feeds.JOURNEYS: "journey_status"}
-_TALLIED_FEEDS = (*_STATUS_COLUMNS, *EVENT_TALLIES.values())
-_TALLY = (KEY, "feed", "status")
-
-_DIMENSION_SCHEMA = ", ".join(
-    ["subscriber_sk bigint", *(f"{name} string" for name in star.SUBSCRIBER_COLUMNS)]
-)
+# Besides a key's own row there is one part per journey status, which is free text, and one per
+# distinct profile without a key.
+_IDENTITY = [KEY, "part"]
 
 
 def start_funnel_refresh(
     warehouse: Warehouse, raw: RawTables, every: str | None = None, rules: EligibilityRules = RULES
 ) -> StreamingQuery:
     """Publish the subscriber dimension and the fact together after each batch of streaming rows."""
+    if tables.FACT in warehouse.snapshot():
+        raise ValueError(f"{tables.FACT} is kept by a batch job; give the stream its own warehouse")
+
+    def store(changes: Transaction, changed: DataFrame) -> None:
+        unseeded = [table for table in dimensions.SEEDS if table not in changes]
+        for_each(changes.spark, lambda table: dimensions.seed(changes, table), unseeded)
+        log_changes(changes, changed, tables.LIVE_FUNNEL, _IDENTITY)
+
+    judged = _judged(_tallies(raw, rules), rules)
+    return start_stream(judged, warehouse, tables.LIVE_FUNNEL, store, every, output_mode="update")
+
 
-    def tallied(feed: Feed) -> DataFrame:
-        status = f"string({_STATUS_COLUMNS.get(feed, 'NULL')}) AS status"
-        return raw[feed].selectExpr(KEY, f"'{feed.table}' AS feed", status)
+def live_star(snapshot: Snapshot) -> star.Star:
+    """The star schema as the stream last published it."""
+    rows = materialize(current_rows(snapshot, tables.LIVE_FUNNEL))
+    members = rows.selectExpr(*star.SUBSCRIBER_COLUMNS, "members AS row_count")
+    subscribers = star.dim_subscriber(repeat_rows(members))
 
+    entries = rows.where("entries > 0").select(KEY, "journey_status", "entries")
+    audience = rows.where("members > 0").select(KEY, "cleared", "lists", "held_rows")
+    counts = rows.selectExpr(KEY, "inline(outcomes)").union(journey_counts(audience, entries))
+    bu_brands = snapshot.read(tables.DIM_BU_BRAND)
+    resolved = star.fact_counts(counts.where("row_count > 0"), subscribers, bu_brands)
+    labels = star.Labels.stored(snapshot)
+    return star.Star(star.fact(resolved), resolved, subscribers, bu_brands, labels)
+
+
+def _tallies(raw: RawTables, rules: EligibilityRules) -> DataFrame:
+    held = raw.memberships.withColumn("is_held", outcomes.is_held(rules))
+    profile = f"struct({', '.join(PROFILE_RANKING)})"
     rows = union_all(
         [
-            *map(tallied, _TALLIED_FEEDS),
-            raw.profiles.selectExpr(KEY, f"struct({', '.join(PROFILE_RANKING)}) AS profile"),
-            raw.contacts.selectExpr(KEY, f"struct({', '.join(CONTACT_RANKING)}) AS contact"),
+            raw.profiles.selectExpr(
+                KEY,
+                f"{profile} AS profile",
+                f"if({NO_KEY}, sha2(to_json({profile}), 256), NULL) AS part",
+            ),
+            raw.contacts.where(HAS_KEY).selectExpr(
+                KEY, f"struct({', '.join(CONTACT_RANKING)}) AS contact"
+            ),
+            raw.journeys.selectExpr(
+                KEY, "journey_status", "to_json(array(journey_status)) AS part", "1 AS entries"
+            ),
+            held.selectExpr(KEY, "is_held", "1 AS lists"),
+            *(raw[feed].selectExpr(KEY, f"1 AS {name}") for name, feed in EVENT_TALLIES.items()),
         ]
     )
-    return start_stream(rows, warehouse, _STREAM, partial(_refresh, rules=rules), every)
-
-
-def _refresh(changes: Transaction, batch: DataFrame, rules: EligibilityRules) -> None:
-    arrived = materialize(aggregate(batch, batch.columns, row_count="count(*)"))
-    buckets = TouchedBuckets(changes, _STREAM, arrived, KEY)
-    new_profiles = arrived.where("profile IS NOT NULL").selectExpr(KEY, "profile.*", "row_count")
-    new_keyless = repeat_rows(new_profiles.where(NO_KEY))
-    profiles, contacts, tallies, *_ = side_by_side(
-        changes.spark,
-        partial(_merge_profiles, buckets, new_profiles.drop("row_count"), new_keyless),
-        partial(_merge_contacts, buckets, arrived),
-        partial(_merge_tallies, buckets, arrived),
-        *(partial(dimensions.seed, changes, t) for t in dimensions.SEEDS if t not in changes),
+    return aggregate(
+        rows,
+        _IDENTITY,
+        members=f"if({HAS_KEY}, least(count(profile), 1), count(profile))",
+        latest="max(profile)",
+        subscriber_status="max(contact).subscriber_status",
+        journey_status="max(journey_status)",
+        held_rows="count_if(is_held)",
+        **{name: f"count({name})" for name in ("entries", "lists", *EVENT_TALLIES)},
     )
 
-    def rows_of(feed: Feed) -> DataFrame:
-        own = tallies.where(f"feed = '{feed.table}'")
-        return own.withColumnRenamed("status", _STATUS_COLUMNS.get(feed, "status"))
 
-    funnel = Funnel.from_current(silver.conformed(profiles), RawTables(rows_of), rules, "row_count")
-    # Profiles without a key never change, so only this batch's need a place in the dimension.
-    to_place = silver.with_status(funnel.profiles, silver.conformed(new_keyless), contacts)
-    subscribers, counts = side_by_side(
-        changes.spark, partial(_merge_members, changes, buckets, to_place), funnel.counts
-    )
-    bu_brands = changes.read(tables.DIM_BU_BRAND)
-    buckets.replace(tables.FACT, star.compact_fact(counts, subscribers, bu_brands))
-
-
-def _merge_profiles(buckets: TouchedBuckets, new: DataFrame, new_keyless: DataFrame) -> DataFrame:
-    stored = buckets.read(_PROFILES, new.schema)
-    current = greatest_rows(stored.union(new).where(HAS_KEY), [KEY], PROFILE_RANKING)
-    return buckets.replace(_PROFILES, current, keyless=stored.where(NO_KEY).union(new_keyless))
-
-
-def _merge_contacts(buckets: TouchedBuckets, arrived: DataFrame) -> DataFrame:
-    new = arrived.where(f"contact IS NOT NULL AND {HAS_KEY}").selectExpr(KEY, "contact.*")
-    rows = buckets.read(_CONTACTS, new.schema).union(new)
-    return buckets.replace(_CONTACTS, greatest_rows(rows, [KEY], CONTACT_RANKING))
-
-
-def _merge_tallies(buckets: TouchedBuckets, arrived: DataFrame) -> DataFrame:
-    new = arrived.where("feed IS NOT NULL").selectExpr(*_TALLY, "row_count")
-    rows = buckets.read(_TALLIES, new.schema).union(new)
-    return buckets.replace(_TALLIES, aggregate(rows, _TALLY, row_count="sum(row_count)"))
-
-
-def _merge_members(changes: Transaction, buckets: TouchedBuckets, current: DataFrame) -> DataFrame:
-    """Update the dimension's touched buckets; newcomers get the next free numbers."""
-    stored = buckets.read(tables.DIM_SUBSCRIBER, _DIMENSION_SCHEMA)
-    if tables.DIM_SUBSCRIBER in changes:
-        start = star.next_key(changes.read(tables.DIM_SUBSCRIBER), "subscriber_sk")
-    else:
-        stored, start = star.with_unknown_member(stored), 1
-    can_change = f"{star.IS_KNOWN} AND {HAS_KEY}"
-    numbers = stored.where(can_change).selectExpr(KEY, "subscriber_sk")
-    attributes = materialize(current.selectExpr(*star.SUBSCRIBER_COLUMNS))
-    keyed = attributes.where(HAS_KEY)
-    newcomers = keyed.join(numbers, KEY, "left_anti").union(attributes.where(NO_KEY))
-    numbered = number_rows(newcomers, star.SUBSCRIBER_COLUMNS, "subscriber_sk", start)
-    return buckets.replace(
-        tables.DIM_SUBSCRIBER,
-        numbered.where(HAS_KEY).unionByName(keyed.join(numbers, KEY)),
-        keyless=stored.where(f"NOT ({can_change})").union(numbered.where(NO_KEY)),
+def _judged(tallies: DataFrame, rules: EligibilityRules) -> DataFrame:
+    others = [name for name in tallies.columns if name not in (KEY, "latest")]
+    profiles = silver.conformed(tallies.selectExpr(KEY, "latest.*", *others), *others)
+
+    def per_member(outcome: outcomes.Outcome) -> outcomes.Outcome:
+        applies = "true" if outcome in outcomes.KEYLESS else HAS_KEY
+        return replace(outcome, rows=f"if({applies}, members, 0) * bigint({outcome.rows})")
+
+    possible = [*map(per_member, outcomes.AUDIENCE), *outcomes.DELIVERY, *outcomes.ENGAGEMENT]
+    return outcomes.with_verdict(profiles, rules).selectExpr(
+        *_IDENTITY,
+        *star.PROFILE_ATTRIBUTES,
+        silver.STATUS,
+        *("members", "cleared", "lists", "held_rows", "journey_status", "entries"),
+        f"filter({outcomes.as_array(possible)}, outcome -> outcome.row_count > 0) AS outcomes",
     )

@@ -9,7 +9,9 @@ from reachline.operators.frames import aggregate
 from reachline.operators.skew import HotKeys, salted_join
 from reachline.reports import operations
 from reachline.reports.operations import DATABASE, TABLE_NAME
+from reachline.sources.scratch import materialize
 from reachline.sources.warehouse import Transaction, Warehouse
+from reachline.streaming.logs import DAY, append_days, days_of, read_days, stored_days
 from reachline.streaming.sink import start_stream
 
 _REFRESHES = "state.refreshes"
@@ -29,19 +31,21 @@ def start_lag_alerts(
 
 def _update_alerts(changes: Transaction, batch: DataFrame) -> None:
     """Work each table's spells out again from its last good refresh before anything new."""
-    new = changes.append(_REFRESHES, batch)
-    history = changes.read(_REFRESHES)
-    hot = HotKeys.of(history, [TABLE_NAME])
-
+    new = materialize(batch.selectExpr("*", f"date(refresh_start_time) AS {DAY}"))
     touched = aggregate(new, [TABLE_NAME], first_new="min(refresh_start_time)")
-    reopened = aggregate(
-        salted_join(history, touched, [TABLE_NAME], hot=hot),
-        [TABLE_NAME, "true AS is_touched"],
-        settled_until="max(refresh_start_time)"
-        " FILTER (WHERE NOT is_slow AND refresh_start_time < first_new)",
-        settled_id="max_by(statement_id, struct(refresh_start_time, statement_id))"
-        " FILTER (WHERE NOT is_slow AND refresh_start_time < first_new)",
-    )
+    days, first_day = stored_days(changes, _REFRESHES), min(days_of(new), default=None)
+    skipped = sum(first_day is None or day < first_day for day in days)
+
+    # The last good refresh is usually hours old. Earlier days are opened only if it is not there.
+    step = 1
+    while True:
+        skipped, step = max(skipped - step, 0), 4 * step
+        history = new.union(read_days(changes, _REFRESHES, set(days[skipped:]), new.schema))
+        hot = HotKeys.of(history, [TABLE_NAME])
+        reopened = materialize(_last_good(salted_join(history, touched, [TABLE_NAME], hot=hot)))
+        if not skipped or reopened.where("settled_id IS NULL").isEmpty():
+            break
+    append_days(changes, _REFRESHES, new)
 
     def is_settled(start: str, statement: str) -> str:
         return f"settled_id IS NOT NULL AND ({start}, {statement}) <= (settled_until, settled_id)"
@@ -55,3 +59,13 @@ def _update_alerts(changes: Transaction, batch: DataFrame) -> None:
         f"is_touched IS NULL OR {is_settled('first_start', 'first_statement_id')}"
     )
     changes.replace(tables.LAG_ALERTS, spells.union(standing.select(spells.columns)))
+
+
+def _last_good(history: DataFrame) -> DataFrame:
+    earlier = "FILTER (WHERE NOT is_slow AND refresh_start_time < first_new)"
+    return aggregate(
+        history,
+        [TABLE_NAME, "true AS is_touched"],
+        settled_until=f"max(refresh_start_time) {earlier}",
+        settled_id=f"max_by(statement_id, struct(refresh_start_time, statement_id)) {earlier}",
+    )

@@ -1,7 +1,8 @@
 """Live state of each subscriber key.
 
 Both jobs are streaming aggregates. Spark combines each task's rows before it shuffles, keeps one
-state row per key, and passes on only the keys that a batch has changed.
+state row per key, and passes on only the keys that a batch has changed. Those are appended to a
+keyed log; read it through ``Catalog``.
 """
 
 from functools import partial
@@ -15,7 +16,8 @@ from reachline.model.feeds import KEY
 from reachline.model.rules import RULES, EligibilityRules
 from reachline.operators.frames import aggregate
 from reachline.sources.warehouse import Warehouse
-from reachline.streaming.sink import start_stream, upsert
+from reachline.streaming.logs import log_changes
+from reachline.streaming.sink import start_stream
 from reachline.transforms.outcomes import IS_ELIGIBLE, with_verdict
 from reachline.transforms.silver import HAS_KEY, keyed_profiles
 
@@ -64,5 +66,5 @@ def start_eligibility(
 def _keep_by_key(
     rows: DataFrame, warehouse: Warehouse, table: str, every: str | None
 ) -> StreamingQuery:
-    store = partial(upsert, table=table, key=KEY)
+    store = partial(log_changes, table=table, key=[KEY])
     return start_stream(rows, warehouse, table, store, every, output_mode="update")

@@ -6,7 +6,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from reachline.sources.raw import SCHEMAS, table_path
 
@@ -64,3 +65,14 @@ def start_comparisons(request, settings: dict, sql_of: dict) -> Iterator[dict[tu
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(compare, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
+
+
+def rows_moved(spark: SparkSession, query: StreamingQuery) -> tuple[int, int]:
+    """Wait for a stream to end, and count the rows that its jobs read from files and wrote."""
+    query.awaitTermination()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    return sum(s.inputRecords() for s in stages), sum(s.outputRecords() for s in stages)

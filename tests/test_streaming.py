@@ -9,18 +9,18 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reachline.catalog import Catalog
 from reachline.model import feeds, tables
 from reachline.operators.actions import side_by_side
 from reachline.plans.funnel import hcp_lineage
-from reachline.plans.star import dim_subscriber
+from reachline.plans.star import dim_subscriber, fact_subscriber_checkpoint
 from reachline.reports import lineage
 from reachline.sources.raw import SCHEMAS, STATEMENT_LOG, RawTables, stream_table, table_path
 from reachline.sources.scratch import materialize
 from reachline.sources.warehouse import Warehouse
-from reachline.streaming import events, funnel, ingest, lag, sink, subscribers
+from reachline.streaming import events, funnel, ingest, lag, logs, sink, subscribers
 from reachline.transforms.silver import APPEND_ONLY
-from reachline.transforms.star import Star
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_moved
 from tests.datasets import LOADED, awkward_tables, event, profile, write_rows
 
 NOON = datetime(2026, 1, 31, 12)
@@ -65,7 +65,7 @@ def test_a_crash_on_either_side_of_publishing_counts_each_row_once(
 ):
     def run():
         subscribers.start_contact_outcome(warehouse, raw.sends, raw.bounces).awaitTermination()
-        return warehouse.read(tables.CONTACT_OUTCOME).drop("last_event_at", "bucket")
+        return Catalog(warehouse.snapshot()).read(tables.CONTACT_OUTCOME).drop("last_event_at")
 
     publish = Warehouse._publish
 
@@ -102,18 +102,54 @@ def test_streams_share_a_warehouse(warehouse, raw, deliver):
         assert warehouse.snapshot().properties[f"stream.{table}"] == {"query": query.id, "batch": 0}
 
 
-def test_an_older_profile_overwrites_nothing_and_other_buckets_stay(warehouse, raw, deliver):
-    def run(*rows: dict) -> set[str]:
-        deliver(raw_hcp_subscriber=list(rows))
+def test_an_older_profile_overwrites_nothing_before_or_after_a_merge(
+    warehouse, raw, deliver, monkeypatch
+):
+    monkeypatch.setattr(logs, "_MOST_BATCHES", 2)
+    first = [profile("A", hcp_tier="Tier3"), *(profile(f"K{n}") for n in range(40))]
+    older = [profile("A", load_timestamp=NOON)]
+    for rows, stored_rows in ((first, 41), (older, 42), (older, 41)):
+        deliver(raw_hcp_subscriber=rows)
         subscribers.start_eligibility(warehouse, raw.profiles).awaitTermination()
-        return set(warehouse.snapshot().folders(tables.ELIGIBILITY))
+        current = Catalog(warehouse.snapshot()).read(tables.ELIGIBILITY)
+        assert (current.count(), warehouse.read(tables.ELIGIBILITY).count()) == (41, stored_rows)
+        assert_same_rows(current.where("reason_key > 0"), [("A", 4, 4, "EXCLUDED", LOADED)])
+
+
+def test_a_small_batch_after_a_long_history_costs_little(spark, warehouse, raw, inbox, deliver):
+    def run(numbers: range) -> list[tuple[int, int]]:
+        times = {n: NOON + timedelta(days=n // 50, seconds=n) for n in numbers}
+        happened = [event(f"K{n}", at=at) for n, at in times.items()]
+        deliver(
+            raw_hcp_subscriber=[profile(f"K{n}") for n in numbers],
+            **dict.fromkeys(("raw_sent", "raw_bounce", "raw_open"), happened),
+            warehouse_history=[
+                {"statement_id": n, "qualified_name": "OUTREACH.A", "refresh_start_time": at}
+                for n, at in times.items()
+            ],
+        )
+        queries = [
+            funnel.start_funnel_refresh(warehouse, raw),
+            subscribers.start_contact_outcome(warehouse, raw.sends, raw.bounces),
+            subscribers.start_eligibility(warehouse, raw.profiles),
+            events.start_daily_engagement(warehouse, raw.opens, raw.clicks),
+            events.start_send_bounce_match(warehouse, raw.sends, raw.bounces),
+            lag.start_lag_alerts(warehouse, stream_table(spark, inbox, STATEMENT_LOG)),
+        ]
+        return [rows_moved(spark, query) for query in queries]
+
+    assert all(written >= 5000 for _, written in run(range(5000)))
+    for read, written in run(range(5000, 5002)):
+        assert 0 < read < 2500 and 0 < written < 150
 
-    first = run(profile("A", hcp_tier="Tier3"), *(profile(f"K{n}") for n in range(40)))
-    second = run(profile("A", load_timestamp=NOON))
-    assert len(first - second) == 1 < len(first)
-    stored = warehouse.read(tables.ELIGIBILITY).drop("bucket")
-    assert stored.count() == 41
-    assert_same_rows(stored.where("reason_key > 0"), [("A", 4, 4, "EXCLUDED", LOADED)])
+
+def test_a_day_that_many_batches_add_to_is_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(logs, "_MOST_FOLDERS_PER_DAY", 2)
+    rows = spark.range(2).selectExpr("id", f"DATE '2026-01-31' AS {logs.DAY}")
+    with warehouse.transaction() as changes:
+        for _ in range(3):
+            logs.append_days(changes, "state.log", rows)
+    assert (len(changes.folders("state.log")), changes.read("state.log").count()) == (1, 6)
 
 
 def test_a_running_stream_clears_up_after_itself(spark, warehouse, inbox, deliver, monkeypatch):
@@ -180,7 +216,7 @@ def test_late_refreshes_create_extend_and_split_alerts(spark, warehouse, inbox,
                 "statement_id": hour,
                 "qualified_name": table,
                 "target_lag_sec": 60,
-                "refresh_start_time": NOON + timedelta(hours=hour),
+                "refresh_start_time": NOON + timedelta(hours=20 * hour),
                 "data_timestamp": NOON,
                 "refresh_end_time": NOON + timedelta(seconds=121 if hour in slow else 120),
             }
@@ -198,21 +234,17 @@ def test_late_refreshes_create_extend_and_split_alerts(spark, warehouse, inbox,
     assert run(slow=[0, 4], fast=[]) == [(0, 3), (4, 2), (7, 3), (20, 2)]
 
 
-def test_the_live_star_ends_like_a_batch_build_and_renumbers_nobody(
-    spark, warehouse, raw, deliver, awkward
-):
+def test_the_live_star_ends_exactly_like_a_batch_build(spark, warehouse, raw, deliver, awkward):
     everything = awkward_tables()
-    numbers = []
     for part in (slice(1, None, 2), slice(2, None, 2), slice(0, 1)):
         deliver(**{feed.table: everything[feed.table][part] for feed in feeds.FEEDS})
         funnel.start_funnel_refresh(warehouse, raw).awaitTermination()
-        live = Star.stored(warehouse.snapshot())
-        numbers.append(set(live.subscribers.select("subscriber_sk", "subscriber_key").collect()))
 
-    assert numbers[0] < numbers[1] <= numbers[2]
-    assert sorted(number for number, _ in numbers[2]) == [-1, *range(1, len(numbers[2]))]
-    assert_same_rows(lineage.from_star(live), hcp_lineage(spark, awkward))
-    assert_same_rows(
-        live.subscribers.drop("subscriber_sk", "bucket"),
-        dim_subscriber(spark, awkward).drop("subscriber_sk"),
-    )
+    live = Catalog(warehouse.snapshot())
+    for table, batch in (
+        (tables.FACT, fact_subscriber_checkpoint(spark, awkward)),
+        (tables.DIM_SUBSCRIBER, dim_subscriber(spark, awkward)),
+    ):
+        assert live.read(table).dtypes == batch.dtypes
+        assert_same_rows(live.read(table), batch)
+    assert_same_rows(lineage.from_star(live.star), hcp_lineage(spark, awkward))
