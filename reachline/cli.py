@@ -10,18 +10,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reachline import plans
+from reachline.catalog import Catalog
 from reachline.functions.times import utc_now
 from reachline.governance.access import publish_tables_as, read_as
-from reachline.jobs import bronze, daily
-from reachline.jobs.anonymize import anonymize_unsubscribed
+from reachline.governance.grants import edit_grants
+from reachline.governance.policies import Grant
+from reachline.jobs import bronze, daily, gold
+from reachline.jobs.anonymize import OldNumbersRemainError, anonymize_unsubscribed
 from reachline.jobs.maintenance import compact_table
+from reachline.model import tables
 from reachline.operators.frames import literal_table
-from reachline.reports import health, landing, lineage, operations, questions, views
+from reachline.reports import health, lineage, operations, questions, views
 from reachline.session import build_session
 from reachline.sources.raw import STATEMENT_LOG, RawTables, read_table
 from reachline.sources.warehouse import Warehouse
 from reachline.streaming.ingest import start_landing_ingest
-from reachline.transforms.star import Star
 
 _OPTIONS = {
     "warehouse": {"help": "the warehouse folder"},
@@ -60,15 +63,37 @@ def refresh(warehouse: Warehouse) -> None:
     daily.refresh(warehouse)
 
 
-def anonymize(warehouse: Warehouse) -> DataFrame:
-    """Overwrite unsubscribed contacts' provider numbers, and list old copies to delete."""
-    return _folders(warehouse, anonymize_unsubscribed(warehouse))
+def anonymize(warehouse: Warehouse) -> None:
+    """Overwrite unsubscribed contacts' provider numbers, and fail while old copies are stored."""
+    try:
+        anonymize_unsubscribed(warehouse)
+    except OldNumbersRemainError as error:
+        raise SystemExit(str(error)) from error
+
+
+def onboard_brands(warehouse: Warehouse) -> DataFrame:
+    """Add the audience's new business units and brands, and move their fact rows to them."""
+    gold.roll_out_brands(warehouse)
+    return warehouse.read(tables.DIM_BU_BRAND).orderBy("bu_brand_key")
+
+
+def grant(warehouse: Warehouse, role: str, business_unit: str) -> DataFrame:
+    """Let a role see a business unit, and show all grants."""
+    edit_grants(warehouse, grant=[Grant(role, business_unit)])
+    return warehouse.read(tables.GRANTS)
+
+
+def revoke(warehouse: Warehouse, role: str, business_unit: str) -> DataFrame:
+    """End a role's access to a business unit, and show the remaining grants."""
+    edit_grants(warehouse, revoke=[Grant(role, business_unit)])
+    return warehouse.read(tables.GRANTS)
 
 
 def superseded(warehouse: Warehouse, keep_versions: int = 10) -> DataFrame:
     """List the folders that recent versions no longer use, for deletion while no job is running."""
     unused = warehouse.superseded(warehouse.snapshot(), keep_versions)
-    return _folders(warehouse, [warehouse.root.path(name) for name in unused])
+    addresses = zip(map(warehouse.root.path, unused))
+    return literal_table(warehouse.spark, addresses, "folder_to_delete string")
 
 
 def compact(warehouse: Warehouse, table: str) -> None:
@@ -81,17 +106,17 @@ def sql(warehouse: Warehouse, statement: str, role: str | None = None) -> DataFr
     snapshot = warehouse.snapshot()
     if role:
         publish_tables_as(snapshot, role)
-    return views.query_views(Star.stored(snapshot), statement)
+    return views.query_views(Catalog(snapshot).star, statement)
 
 
 def ask(warehouse: Warehouse, question: str) -> DataFrame:
     """Answer a plain-English question about the funnel."""
-    return questions.answer(Star.stored(warehouse.snapshot()), [question])
+    return questions.answer(Catalog(warehouse.snapshot()).star, [question])
 
 
 def lookup(warehouse: Warehouse, key: str) -> DataFrame:
     """Show one HCP's path through the funnel."""
-    return lineage.look_up_in_star(Star.stored(warehouse.snapshot()), key)
+    return lineage.look_up_in_star(Catalog(warehouse.snapshot()).star, key)
 
 
 def read(warehouse: Warehouse, table: str, role: str) -> DataFrame:
@@ -105,9 +130,9 @@ def freshness(warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:
     return operations.ingest_freshness(loads, as_of or utc_now())
 
 
-def rejected(warehouse: Warehouse, landing_folder: str) -> DataFrame:
-    """Show the values for which files were turned away."""
-    return landing.rejected_values(bronze.rejected_records(warehouse.snapshot(), landing_folder))
+def rejected(warehouse: Warehouse) -> DataFrame:
+    """Show why each file that was turned away could not be loaded."""
+    return bronze.rejections(warehouse.snapshot()).orderBy("file_path")
 
 
 def check(warehouse: Warehouse, data: str, as_of: datetime | None = None) -> DataFrame:
@@ -132,6 +157,7 @@ def queries() -> None:
 
 _COMMANDS = (
     *(run, watch, load, import_raw, refresh, anonymize, superseded, compact),
+    *(onboard_brands, grant, revoke),
     *(sql, ask, lookup, read, freshness, rejected, check, query, queries),
 )
 
@@ -187,7 +213,3 @@ def _parser() -> argparse.ArgumentParser:
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]
-
-
-def _folders(warehouse: Warehouse, addresses: list[str]) -> DataFrame:
-    return literal_table(warehouse.spark, zip(addresses), "folder_to_delete string")

@@ -1,20 +1,50 @@
 """The monthly retention job."""
 
-from reachline.governance.retention import anonymized
+from pyspark.sql import DataFrame
+
+from reachline.governance.retention import ANONYMIZED, anonymized
 from reachline.model import feeds, tables
+from reachline.model.feeds import KEY
 from reachline.sources.raw import RawTables
 from reachline.sources.warehouse import Warehouse
 
 
-def anonymize_unsubscribed(warehouse: Warehouse) -> list[str]:
+class OldNumbersRemainError(RuntimeError):
+    """The raw table is anonymized, but ``folders`` still hold numbers that it no longer has."""
+
+    def __init__(self, folders: list[str], superseded: set[str]):
+        self.folders = folders
+        advice = {True: "delete", False: "refresh its table, then delete"}
+        steps = "".join(f"\n  {advice[name in superseded]}: {name}" for name in folders)
+        super().__init__(f"provider numbers of unsubscribed contacts are still stored:{steps}")
+
+
+def anonymize_unsubscribed(warehouse: Warehouse) -> None:
     """Overwrite the provider number of unsubscribed contacts in the stored raw profiles.
 
     The table changes in one step, and Silver and Gold follow on their next refresh. Superseded
-    copies of it that this run wrote are removed. Those from earlier runs are returned: they still
-    hold the old numbers, as do the landed files, until their owner deletes them.
+    copies that this run wrote are removed; the library never deletes those of earlier runs. It then
+    searches every stored version of every table, and fails with the folders that still hold such a
+    number. So the job succeeds only if none is left in the warehouse. Landed files are not
+    searched.
     """
     table = tables.raw_table(feeds.PROFILES)
     with warehouse.transaction() as changes:
         raw = RawTables.stored(changes)
         changes.replace(table, anonymized(raw.profiles, raw.contacts))
-    return warehouse.purge([table])
+
+    holders = [name for name in changes if {KEY, "npi"} <= set(changes.schema(name).names)]
+    superseded = set(warehouse.purge(holders))
+    if folders := _folders_with_old_numbers(warehouse, holders, raw.contacts):
+        raise OldNumbersRemainError(folders, superseded)
+
+
+def _folders_with_old_numbers(
+    warehouse: Warehouse, holders: list[str], contacts: DataFrame
+) -> list[str]:
+    reader = warehouse.spark.read.schema(f"{KEY} string, npi string")
+    stored = reader.parquet(*map(warehouse.location, holders), recursiveFileLookup=True)
+    folder = "regexp_extract(_metadata.file_path, '([^/]+/[^/]+/write_id=[^/]+)', 1) AS folder"
+    readable = stored.where(f"npi != '{ANONYMIZED}'").selectExpr("*", folder)
+    due = anonymized(readable, contacts).where(f"npi = '{ANONYMIZED}'").select("folder").distinct()
+    return sorted(warehouse.root.path(name) for (name,) in due.collect())

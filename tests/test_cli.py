@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reachline.cli import main
+from reachline.governance.policies import MissingPolicyError
 from reachline.model import tables
 from reachline.sources.warehouse import Warehouse
 from tests.datasets import land
@@ -30,6 +31,7 @@ def installed(spark, tmp_path_factory) -> tuple[str, str]:
     [
         (["sql", "SELECT reason_description FROM vw_compliance_loss"], "is not Opted-In"),
         (["sql", "SELECT max(npi) FROM bronze_raw_hcp_subscriber", "--role", "ANY"], "XXXX0002"),
+        (["sql", "SELECT * FROM SEMANTIC.VW_HCP_LINEAGE LIMIT 1"], "DE_Entry"),
         (["lookup", "H01"], "REACHED"),
         (["ask", "Why do we lose people?"], "is not Opted-In"),
         (["read", "gold.dim_subscriber", "DATA_ANALYST"], "XXXXXXXXXX0002"),
@@ -43,7 +45,7 @@ def test_reports(installed, capsys, command, shown):
 
 
 def test_rejected_values_are_shown(installed, capsys):
-    main(["rejected", *installed])
+    main(["rejected", installed[0]])
     assert "not a time" in capsys.readouterr().out
 
 
@@ -54,15 +56,44 @@ def test_the_health_report_can_be_written_whole(installed, empty, tmp_path):
     assert findings["RAW_OPEN"]["breached"]
 
 
+def test_the_health_check_fails_when_a_stored_policy_is_detached(spark, installed, empty):
+    def store(policies: dict) -> None:
+        with warehouse.transaction() as changes:
+            changes.properties["policies"] = policies
+
+    warehouse = Warehouse(spark, installed[0])
+    attached = warehouse.snapshot().properties["policies"]
+    store(attached | {"bindings": [b for b in attached["bindings"] if b[2] != "MASK_NPI"]})
+    with pytest.raises(MissingPolicyError, match="MASK_NPI"):
+        main(["check", installed[0], empty])
+    store(attached)
+
+
+def test_grants_can_be_edited_and_outlast_a_run(installed, capsys):
+    def sees_rows(role: str) -> bool:
+        capsys.readouterr()
+        main(["read", installed[0], "silver.subscriber", role])
+        return "H01" in capsys.readouterr().out
+
+    assert sees_rows("BRAND_OPS_ADMIN") and not sees_rows("AUDITOR")
+    for role in ("AUDITOR", "BRAND_OPS_ADMIN"):
+        main(["grant", installed[0], role, "BU_PHARMA"])
+    main(["revoke", installed[0], "BRAND_OPS_ADMIN", "BU_PHARMA"])
+    main(["run", *installed])
+    assert sees_rows("AUDITOR") and not sees_rows("BRAND_OPS_ADMIN")
+
+
 def test_a_warehouse_can_be_imported_and_maintained(spark, traced, tmp_path, capsys):
     warehouse = str(tmp_path / "warehouse")
     land(tmp_path / "landing", "sent.csv", "J3,,,,H01,2026-07-01 08:00:00")
     main(["import-raw", warehouse, traced])
     main(["load", warehouse, str(tmp_path / "landing")])
     main(["compact", warehouse, "bronze.raw_sent"])
-    main(["anonymize", warehouse])
-    assert "raw_hcp_subscriber/write_id=" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="delete: .*raw_hcp_subscriber/write_id="):
+        main(["anonymize", warehouse])
     main(["refresh", warehouse])
+    main(["onboard-brands", warehouse])
+    assert "BRAND_OTHER" in capsys.readouterr().out
     stored = Warehouse(spark, warehouse)
     assert stored.read(tables.OUTREACH_ATTEMPT).count() == 8
     assert stored.read(tables.DIM_SUBSCRIBER).where("npi = 'ANONYMIZED'").count() == 1
