@@ -48,6 +48,11 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each byte but the last with the one after it, as an index into a 256 by 256 table."""
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 def items_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in non-null lists laid end to end, and the offsets of the lists."""
     return values.flatten().to_numpy(), offsets_of(values.value_lengths().to_numpy())

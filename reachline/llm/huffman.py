@@ -55,15 +55,18 @@ class HuffmanCode:
 
     def encode(self, ids: np.ndarray, block_size: int) -> tuple[bytes, np.ndarray]:
         """The bit stream of one or more ids, and the bit offset of every ``block_size``-th."""
-        lengths = self._lengths[ids]
+        lengths = self._lengths.take(ids)
         if not lengths.all():
             raise ValueError("an id has no code")
         ends = np.cumsum(lengths, dtype=np.int64)
         starts = ends - lengths
 
         # A code spans at most two 32-bit words, and one starts in each word but the last.
-        placed = self._codes[ids] >> (starts & 31).view(np.uint64)
-        pairs = np.bitwise_or.reduceat(placed, np.flatnonzero(np.diff(starts >> 5, prepend=-1)))
+        within = starts.astype(np.uint8) & 31
+        placed = self._codes.take(ids)
+        placed >>= within
+        opens_word = np.append(True, within[:-1] + lengths[:-1] >= 32)
+        pairs = np.bitwise_or.reduceat(placed, np.flatnonzero(opens_word))
         words = np.zeros(len(pairs) + 1, np.uint32)
         words[:-1] = pairs >> 32
         words[1:] |= pairs.astype(np.uint32)
@@ -79,6 +82,6 @@ class HuffmanCode:
         ids = np.empty((min(block_size, count), len(positions)), np.int32)
         for step in ids:
             ahead = windows.take(positions >> 5, mode="clip") << (positions & 31).view(np.uint64)
-            step[:] = self._id_of_pattern[(ahead >> 64 - self._bits).view(np.int64)]
-            positions += self._lengths[step]
+            step[:] = self._id_of_pattern.take((ahead >> 64 - self._bits).view(np.int64))
+            positions += self._lengths.take(step)
         return ids.T.reshape(-1)[:count]

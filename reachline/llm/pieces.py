@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from reachline.llm.batches import WordEncoder, binaries, bytes_of, lists, offsets_of, ranges, slices
+from reachline.llm.batches import (
+    WordEncoder,
+    binaries,
+    byte_pairs,
+    bytes_of,
+    lists,
+    offsets_of,
+    ranges,
+    slices,
+)
 from reachline.llm.documents import keyed
 from reachline.llm.viterbi import MergeSteps, PieceKeys, UnigramSteps, segment
 
@@ -133,7 +142,7 @@ class PieceModel:
     def word_starts(self, data: np.ndarray) -> np.ndarray:
         """The characters that follow the one before them in no piece."""
         starts = np.ones(len(data), bool)
-        starts[1:] = self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        starts[1:] = self._never_joined.take(byte_pairs(data))
         return starts
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:

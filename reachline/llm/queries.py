@@ -1,16 +1,9 @@
 """Each corpus operator applied to the whole ``documents`` table of a folder, as a report."""
 
-import zlib
-from collections.abc import Iterator
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachline.llm import pii
-from reachline.llm.batches import items_of
 from reachline.llm.decontamination import flag_contaminated
 from reachline.llm.documents import words_of
 from reachline.llm.line_dedup import dedup_lines
@@ -19,7 +12,7 @@ from reachline.llm.quality import judge_quality, learn_quality_rules
 from reachline.llm.sharding import assign_shards, stored_size
 from reachline.llm.simhash import simhash_groups
 from reachline.llm.substring_dedup import dedup_substrings
-from reachline.llm.tables import BYTE_BPE, BYTE_BPE_SIZE, PIECE_MODEL, read, vocabulary_file
+from reachline.llm.tables import BYTE_BPE, PIECE_MODEL, read, vocabulary_file
 from reachline.llm.token_files import read_token_files, write_token_files
 from reachline.llm.token_ids import tokenize
 from reachline.sources.scratch import scratch_folder
@@ -62,20 +55,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files, and report from them each document's place and checksum."""
-
-    def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, offsets = items_of(batch["ids"])
-            ids = ids.astype("<u4")
-            sums = np.array([zlib.crc32(ids[a:b]) for a, b in pairwise(offsets)], np.int64)
-            columns = [batch["doc_id"], batch["start"], np.diff(offsets), sums]
-            yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
-
     path = scratch_folder(spark, "tokens")
     tokens = tokenize(read(spark, folder, "documents"), vocabulary_file(BYTE_BPE), END_ID)
-    write_token_files(tokens, path, BYTE_BPE_SIZE)
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return read_token_files(spark, path).mapInArrow(checksum, schema)
+    write_token_files(tokens, path)
+    return read_token_files(spark, path, "<u4").selectExpr(
+        "doc_id", "start", "octet_length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

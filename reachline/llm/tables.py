@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reachline.sources.raw import table_path
 
 BYTE_BPE = "byte_bpe_50k.json"
-BYTE_BPE_SIZE = 50_257
 PIECE_MODEL = "piece_bpe_32k.model"
 
 

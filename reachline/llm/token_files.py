@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reachline.llm.batches import binaries, bytes_of, items_of, lists, offsets_of, slices
+from reachline.llm.batches import binaries, bytes_of, offsets_of, slices
 from reachline.llm.huffman import HuffmanCode, code_lengths
+from reachline.llm.token_ids import ID_TYPE
 from reachline.operators.frames import literal_table
 from reachline.sources.scratch import materialize, short_lived_scratch
 
@@ -44,26 +45,18 @@ _CODE = "block_size int, lengths binary"
 def write_token_files(
     tokens: DataFrame,
     path: str,
-    vocabulary_size: int,
+    dtype: str = ID_TYPE,
     max_code_bits: int = 18,
     block_size: int = 512,
     segment_tokens: int = 2**20,
 ) -> None:
     """Write ``(doc_id, ids)`` to the new folder ``path``, in ascending order of ``doc_id``.
 
-    Null ids come last, and rows with the same id are ordered by a hash of their tokens; each row is
-    written. A null list is an empty one. One count per id and one per file are fetched.
+    ``ids`` holds the bytes of a NumPy array of ``dtype``, and null is an empty one. Rows without a
+    ``doc_id`` come last, and rows with the same one are ordered by a hash of their tokens; each row
+    is written. One count per id and one per file are fetched.
     """
-    spark = tokens.sparkSession
-    width = np.min_scalar_type(vocabulary_size - 1).newbyteorder("<")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, offsets = items_of(batch["ids"])
-            if ids.min(initial=0) < 0 or ids.max(initial=0) >= vocabulary_size:
-                raise ValueError(f"an id lies outside the vocabulary of {vocabulary_size}")
-            data = binaries(ids.astype(width).view(np.uint8), offsets * width.itemsize)
-            yield pa.record_batch([batch["doc_id"], data.cast(pa.binary())], ["doc_id", "ids"])
+    spark, width = tokens.sparkSession, np.dtype(dtype)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, part, start = HuffmanCode(lengths), TaskContext.get().partitionId(), 0
@@ -76,12 +69,10 @@ def write_token_files(
             yield pa.record_batch([[field] for field in fields], schema=_SEGMENT)
             start += len(ids)
 
-    listed = tokens.select(
-        F.col("doc_id").cast("long"), F.coalesce("ids", F.array()).cast("array<int>").alias("ids")
-    )
+    ids = F.coalesce("ids", F.lit(b"")).alias("ids")
     with short_lived_scratch(spark):
-        packed = materialize(listed.mapInArrow(pack, "doc_id long, ids binary"))
-        lengths = code_lengths(_id_counts(packed, width, vocabulary_size), max_code_bits)
+        packed = materialize(tokens.select(F.col("doc_id").cast("long"), ids))
+        lengths = code_lengths(_id_counts(packed, width), max_code_bits)
         order = [F.asc_nulls_last("doc_id"), F.col("content")]
         ranged = packed.withColumn("content", F.xxhash64("ids")).repartitionByRange(*order)
         ordered = ranged.sortWithinPartitions(*order)
@@ -93,7 +84,7 @@ def write_token_files(
     literal_table(spark, [(block_size, lengths.tobytes())], _CODE).write.parquet(f"{path}/code")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, dtype: str = ID_TYPE) -> DataFrame:
     """``(doc_id, start, ids)`` per document, where ``start`` counts the ids of those before it."""
     block_size, lengths = spark.read.schema(_CODE).parquet(f"{path}/code").first()
 
@@ -104,29 +95,28 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             checkpoints = segment["checkpoints"].values.to_numpy()
             ids = code.decode(segment["stream"].as_py(), checkpoints, block_size, offsets[-1])
             starts = offsets[:-1] + segment["part_start"].as_py() + segment["start_in_part"].as_py()
-            columns = [segment["doc_ids"].values, starts, lists(ids, offsets)]
+            packed = binaries(ids.astype(dtype).view(np.uint8), offsets * np.dtype(dtype).itemsize)
+            columns = [segment["doc_ids"].values, starts, packed.cast(pa.binary())]
             yield pa.record_batch(columns, ["doc_id", "start", "ids"])
 
     # One row per file, like the listing that Spark itself keeps of them.
     parts = F.broadcast(spark.read.schema(_PARTS).parquet(f"{path}/parts"))
     located = _segments(spark, path).join(parts, "part")
-    return located.mapInArrow(decode, "doc_id long, start long, ids array<int>")
+    return located.mapInArrow(decode, "doc_id long, start long, ids binary")
 
 
 def _segments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_SEGMENT)).parquet(f"{path}/segments")
 
 
-def _id_counts(packed: DataFrame, width: np.dtype, vocabulary_size: int) -> np.ndarray:
+def _id_counts(packed: DataFrame, width: np.dtype) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(vocabulary_size, np.int64)
         for batch in slices(batches, "ids"):
-            seen += np.bincount(bytes_of(batch["ids"])[0].view(width), minlength=vocabulary_size)
-        ids = np.flatnonzero(seen)
-        yield pa.record_batch([ids, seen[ids]], ["id", "seen"])
-
-    by_task = packed.select("ids").mapInArrow(count, "id long, seen long")
-    counts = np.zeros(vocabulary_size, np.int64)
-    for token_id, seen in by_task.groupBy("id").sum("seen").collect():
-        counts[token_id] = seen
+            seen = np.bincount(bytes_of(batch["ids"])[0].view(width))
+            yield pa.record_batch([np.flatnonzero(seen), seen[seen > 0]], ["id", "seen"])
+
+    by_slice = packed.select("ids").mapInArrow(count, "id long, seen long")
+    totals = dict(by_slice.groupBy("id").sum("seen").collect())
+    counts = np.zeros(max(totals, default=0) + 1, np.int64)
+    counts[list(totals)] = list(totals.values())
     return counts

@@ -1,115 +1,165 @@
 """Token ids from the tokenizers library, asking it only once for each distinct word of a task."""
 
 import json
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
-
-from reachline.llm.batches import WordEncoder, bytes_of, items_of, lists, offsets_of, slices
+from tokenizers.pre_tokenizers import ByteLevel
+
+from reachline.llm.batches import (
+    WordEncoder,
+    binaries,
+    byte_pairs,
+    bytes_of,
+    items_of,
+    lists,
+    offsets_of,
+    slices,
+)
 from reachline.llm.documents import keyed
 
-_WORDS_PER_CALL = 128
+ID_TYPE = "<u2"
+
+_SLICE_BYTES = 8 << 20
 
 # The first bytes of the white space characters beyond ASCII.
 _UNICODE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
+# Latin, Greek and Cyrillic words, which the split pattern leaves whole in any version of Unicode.
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ώЀ-џ]+$"
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+
+def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, dtype: str = ID_TYPE) -> DataFrame:
     """``(doc_id, ids)``: each whole text as the library encodes it, followed by ``end_id``.
 
-    The library adds no special tokens. ``tokenizer_file`` is read where this is called. Odd rows
-    follow ``documents``, so a null or empty text is the end id alone.
+    ``ids`` holds the bytes of a NumPy array of ``dtype``. The library adds no special tokens.
+    ``tokenizer_file`` is read where this is called. Odd rows follow ``documents``, so a null or
+    empty text is the end id alone.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    vocabulary = Tokenizer.from_str(definition).get_vocab()
+    if max(end_id, *vocabulary.values()) > np.iinfo(dtype).max:
+        raise ValueError(f"the ids of {tokenizer_file} do not fit into {dtype}")
+    settings = json.loads(definition)
+    by_word = _ByteLevelWords(settings, vocabulary) if _words_stand_alone(settings) else None
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in slices(batches, "text"):
-            encoder = encoder or _encoder(definition.value)
-            ids, offsets = items_of(encoder.encode(batch["text"]))
-            ended = lists(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
-            yield pa.record_batch([batch["doc_id"], ended], ["doc_id", "ids"])
-
-    return keyed(docs).select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
-
-
-def _encoder(definition: str) -> "_WholeTexts | _ByteLevelWords":
-    settings = json.loads(definition)
-    splitter = settings["pre_tokenizer"] or {}
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        words = WordEncoder(lambda unseen: by_word.encode(tokenizer, unseen))
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            if by_word:
+                data, offsets = bytes_of(batch["text"])
+                encoded = words.encode(data, offsets, by_word.starts(data, offsets))
+            else:
+                texts = batch["text"].to_pylist()
+                encoded = pa.array([_ids(tokenizer, [text]) for text in texts])
+            ids, offsets = items_of(encoded)
+            ids = np.insert(ids.astype(dtype), offsets[1:], end_id)
+            ended = binaries(ids.view(np.uint8), (offsets + np.arange(len(offsets))) * ids.itemsize)
+            yield pa.record_batch([batch["doc_id"], ended.cast(pa.binary())], ["doc_id", "ids"])
+
+    return keyed(docs).select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+
+
+def _words_stand_alone(settings: dict) -> bool:
+    """Whether this is plain byte-level BPE. Other tokenizers are given whole texts."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    marking = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     reaching = ("lstrip", "rstrip", "single_word")
-    words_stand_alone = (
-        settings["model"].get("type", "BPE") == "BPE"
+    return (
+        model.get("type") == "BPE"
+        and not any(map(model.get, marking))
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not settings["normalizer"]
-        and not any(token[option] for token in settings["added_tokens"] for option in reaching)
+        and all(
+            token["content"].startswith("<")
+            and token["content"].isascii()
+            and not any(map(token.get, reaching))
+            for token in settings["added_tokens"]
+        )
     )
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return _ByteLevelWords(tokenizer) if words_stand_alone else _WholeTexts(tokenizer)
-
 
-class _WholeTexts:
-    """For tokenizers whose ids for a word may depend on its neighbours."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids = (self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
-        return pa.array(ids, pa.list_(pa.int32()))
+def _ids(tokenizer: Tokenizer, inputs: Iterable, **options: bool) -> np.ndarray:
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False, **options)
+    return np.fromiter(chain.from_iterable(encode([one])[0].ids for one in inputs), np.int32)
 
 
 class _ByteLevelWords:
-    """For byte-level BPE, whose split pattern always breaks at two kinds of places.
+    """Where byte-level BPE lets a text be cut without a change of ids, and how to encode the parts.
 
-    These are before the last white space character ahead of a word, and between an ASCII letter
-    and any other ASCII character. Nothing is cut next to or inside a possible added token.
+    Its split pattern always breaks before the last white space character ahead of a word, and
+    between an ASCII letter and any other ASCII character. Around an accented letter it breaks alike
+    with or without a cut, so one is made wherever no token holds the two bytes. Nothing is cut next
+    to or inside a possible added token.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._words = WordEncoder(self._encode_words)
+    def __init__(self, settings: dict, vocabulary: dict[str, int]):
+        # The vocabulary writes printable bytes as themselves, and the others from U+0100 on.
+        byte = np.arange(256)
+        moved = ~np.isin(byte, list(map(ord, ByteLevel.alphabet())))
+        self._symbols = np.where(moved, 255 + np.cumsum(moved), byte).astype("<u2")
+        symbols = list(map(chr, self._symbols))
+        held = {pair for token in vocabulary for pair in zip(token, token[1:])}
+        apart = np.array([[(one, other) not in held for other in symbols] for one in symbols])
 
-        vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._separates = apart[0].all() and apart[:, 0].all()
+        self._separator_id = vocabulary[symbols[0]]
 
-        byte = np.arange(256)
         letter = np.array([bytes([value]).isalpha() for value in byte])
         visible = (byte > ord(" ")) & ~np.isin(byte, list(_UNICODE_SPACE_LEADS))
-        self._cut_ahead = np.outer(np.isin(byte, list(b" \t\n\r")), visible)
-        self._cut_between = np.outer(letter, ~letter & (byte < 128))
-        for token_id, token in tokenizer.get_added_tokens_decoder().items():
-            spelled = list(token.content.encode())
-            self._token_bytes[token_id] = len(spelled)
-            self._cut_ahead[:, spelled[0]] = self._cut_ahead[spelled] = False
-            self._cut_between[spelled[:-1], spelled[1:]] = False
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, offsets = bytes_of(texts)
-        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-        cut_before = np.zeros(len(data), bool)
-        cut_before[:-1] = self._cut_ahead.take(pairs)
+        ahead = np.outer(np.isin(byte, list(b" \t\n\r")), visible)
+        between = letter[:, None] & (~letter & (byte < 0x80) | apart & visible & (byte >= 0xC0))
+        after_accent = apart & visible & (byte != ord("'"))
+        for token in settings["added_tokens"]:
+            spelled = list(token["content"].encode())
+            ahead[:, spelled[0]] = ahead[spelled] = between[spelled[:-1], spelled[1:]] = False
+        self._cuts = (ahead + 2 * between + 4 * after_accent).astype(np.uint8)
+
+    def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        cuts = self._cuts.take(byte_pairs(data))
+        starts = np.zeros(len(data), bool)
+        starts[:-1] = cuts & 1
         # What follows the last byte of a text belongs to the next one.
-        cut_before[offsets[offsets > 0] - 1] = False
-        cut_before[1:] |= self._cut_between.take(pairs)
-        return self._words.encode(data, offsets, cut_before)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        starts[offsets[offsets > 0] - 1] = False
+        starts[1:] |= cuts & 2 > 0
+        starts[2:] |= (cuts[1:] & 4 > 0) & (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+        return starts
+
+    def encode(self, tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words.cast(pa.large_string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._separates
+        parts = [
+            self._merged(Tokenizer(tokenizer.model), words.filter(is_plain)),
+            self._split_and_merged(tokenizer, words.filter(~is_plain)),
+        ]
+        places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def _merged(self, model: Tokenizer, words: pa.Array) -> pa.ListArray:
+        """Plain words need only the merges, and get them several at a time with NUL after each."""
+        data, offsets = bytes_of(words)
+        written = self._symbols.take(np.insert(data, offsets[1:], 0)).tobytes().decode("utf-16-le")
+        bounds = [*(offsets + np.arange(len(offsets)))[:-1:32].tolist(), len(written)]
+        ids = _ids(model, (written[start:end] for start, end in pairwise(bounds)))
+        ends = np.flatnonzero(ids == self._separator_id)
+        return lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _split_and_merged(self, tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
         strings = words.cast(pa.large_string()).to_pylist()
-        calls = (
-            self._tokenizer.encode_batch_fast(
-                [strings[at : at + _WORDS_PER_CALL]], is_pretokenized=True, add_special_tokens=False
-            )
-            for at in range(0, len(strings), _WORDS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(encoded.ids for (encoded,) in calls), np.int32)
+        ids = _ids(tokenizer, map(list, batched(strings, 128)), is_pretokenized=True)
         return lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bytes_of(words)[1]))

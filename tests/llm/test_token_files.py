@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 from tokenizers import Tokenizer
 
 from reachline.llm.huffman import HuffmanCode, code_lengths
@@ -18,7 +19,15 @@ from reachline.operators.frames import literal_table
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, odd_docs
 
-TOKENS = "doc_id long, ids array<int>"
+
+def packed(spark, docs, dtype):
+    rows = [(n, None if ids is None else np.array(ids, dtype).tobytes()) for n, ids in docs]
+    return literal_table(spark, rows, "doc_id long, ids binary")
+
+
+def read_back(spark, path, dtype):
+    rows = read_token_files(spark, str(path), dtype).collect()
+    return [Row(doc_id=n, start=at, ids=np.frombuffer(ids, dtype).tolist()) for n, at, ids in rows]
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json"])
@@ -26,12 +35,13 @@ def test_ids_equal_those_of_whole_texts(spark, name):
     draw = random.Random(5)
     parts = [*"the I 's 'll ' s . ,. 12 é 語 \U0001f600 <|endoftext|> < | Ġ".split()]
     parts += [*" \n\n\t\r\x0b\x1c\x85  　", " ", " "]
+    parts += [*"èñßÿ×÷жЯλ٣\u0301\x00e-", "tion", "ré"]
     docs = [(n, "".join(draw.choices(parts, k=draw.randrange(25)))) for n in range(4000)]
     docs += odd_docs()
     library = Tokenizer.from_file(vocabulary_file(name))
     found = tokenize(frame(spark, docs), vocabulary_file(name), end_id=0).collect()
     assert_same_rows(
-        [(doc_id, *ids) for doc_id, ids in found],
+        [(doc_id, *np.frombuffer(ids, "<u2").tolist()) for doc_id, ids in found],
         [(n, *library.encode(text or "", add_special_tokens=False).ids, 0) for n, text in docs],
     )
 
@@ -70,10 +80,10 @@ def test_files_hold_the_documents_in_order(strained, tmp_path):
     lengths = [*draw.integers(0, 400, 150), 100_000]
     docs = [(int(n), (draw.zipf(1.3, lengths[n]) % 70_000).tolist()) for n in draw.permutation(151)]
     docs += [docs[0], (7, [1, 2]), (None, [69_999]), (-5, None), (200, [])]
-    tokens = literal_table(strained, docs, TOKENS).selectExpr("*", "0 AS content", "0 AS part")
-    write_token_files(tokens, str(tmp_path), 70_000, 15, block_size=64, segment_tokens=2000)
+    tokens = packed(strained, docs, "<u4").selectExpr("*", "0 AS content", "0 AS part")
+    write_token_files(tokens, str(tmp_path), "<u4", 15, block_size=64, segment_tokens=2000)
 
-    found = sorted(read_token_files(strained, str(tmp_path)).collect(), key=lambda r: r[1:])
+    found = sorted(read_back(strained, tmp_path, "<u4"), key=lambda r: r[1:])
     assert_same_rows([(r.doc_id, *r.ids) for r in found], [(n, *(ids or ())) for n, ids in docs])
     assert [r.start for r in found] == [0, *accumulate(len(r.ids) for r in found[:-1])]
 
@@ -87,8 +97,8 @@ def test_files_hold_the_documents_in_order(strained, tmp_path):
 
 @pytest.mark.parametrize("docs", [[(1, [])], [(1, [0]), (2, [0, 0])]])
 def test_corpora_with_fewer_than_two_different_ids(spark, tmp_path, docs):
-    write_token_files(literal_table(spark, docs, TOKENS), str(tmp_path), 10)
-    found = read_token_files(spark, str(tmp_path)).collect()
+    write_token_files(packed(spark, docs, "<u2"), str(tmp_path))
+    found = read_back(spark, tmp_path, "<u2")
     assert sorted((row.doc_id, row.ids) for row in found) == docs
 
 
