@@ -33,11 +33,12 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _IDS_PER_DECODE = 2**20
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, decode: bool = False) -> DataFrame:
     """``(doc_id, n_tokens, ids)`` per document, the ids being those that SentencePiece gives.
 
     ``model_file`` is read where this is called; see ``load_model`` for what it may hold. Odd rows
-    follow ``documents``, so a null or empty text has no ids.
+    follow ``documents``, so a null or empty text has no ids. With ``decode``, the same pass also
+    adds the ``text`` of ``decode_pieces``, to verify the ids before they are used.
     """
     model = load_model(model_file)
 
@@ -47,10 +48,14 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
             data, offsets = bytes_of(model.normalized(batch["text"]))
             ids = words.encode(data, offsets, model.word_starts(data))
             columns = [batch["doc_id"], ids.value_lengths().cast(pa.int64()), ids]
-            yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
+            encoded = pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
+            if decode:
+                encoded = encoded.append_column("text", model.decode(ids).cast(pa.string()))
+            yield encoded
 
     texts = keyed(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, n_tokens long, ids array<int>")
+    schema = "doc_id long, n_tokens long, ids array<int>" + (", text string" if decode else "")
+    return texts.mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -7,7 +7,7 @@ from reachline.llm import pii
 from reachline.llm.decontamination import flag_contaminated
 from reachline.llm.documents import words_of
 from reachline.llm.line_dedup import dedup_lines
-from reachline.llm.pieces import decode_pieces, encode_pieces
+from reachline.llm.pieces import encode_pieces
 from reachline.llm.quality import judge_quality, learn_quality_rules
 from reachline.llm.sharding import assign_shards, stored_size
 from reachline.llm.simhash import simhash_groups
@@ -43,7 +43,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and the SHA-256 of the text that they decode to."""
     model = vocabulary_file(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(read(spark, folder, "documents"), model), model)
+    decoded = encode_pieces(read(spark, folder, "documents"), model, decode=True)
     return decoded.select("doc_id", "n_tokens", "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
