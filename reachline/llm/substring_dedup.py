@@ -23,16 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from reachline.llm.batches import (
-    binaries,
-    bytes_of,
-    items_of,
-    offsets_of,
-    ranges,
-    slices,
-    split_words,
-)
+from reachline.llm.batches import binaries, bytes_of, offsets_of, ranges, slices, split_words
 from reachline.llm.documents import KEY, keyed
+from reachline.sources.scratch import materialize, releasing_shuffles
 
 WINDOW_WORDS = 20
 
@@ -67,7 +60,8 @@ def dedup_substrings(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     period = max(p for p in DIFFERENCE_COVERS if p == 1 or window - p + 1 >= _LEAST_ANCHOR_WORDS)
     tag = F.pmod(F.xxhash64(*KEY), F.lit(_TAGS))
     rows = keyed(docs).drop("row").withColumn("tag", tag)
-    anchors = _shared_anchors(rows, window, period)
+    with releasing_shuffles(docs.sparkSession):
+        anchors = materialize(_shared_anchors(rows, window, period))
     later = _later_windows(rows.join(anchors, "tag", "left"), window, period)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,10 +91,11 @@ def _shared_anchors(rows: DataFrame, window: int, period: int) -> DataFrame:
             shared = settled.copy()
             shared[first] = count > 1
             # Settled anchors need no company, so they are routed by document instead.
-            columns = [np.where(settled, tag, hashes), tag, words.position[at], shared]
-            yield pa.record_batch(columns, ["hash", "tag", "start", "shared"])
+            columns = [np.where(settled, tag, hashes), words.position[at], tag, shared]
+            found = pa.record_batch(columns, ["hash", "start", "tag", "shared"])
+            yield found.filter(~_redundant(at, settled, period, words.row))
 
-    schema = "hash long, tag long, start int, shared boolean"
+    schema = "hash long, start int, tag long, shared boolean"
     anchors = rows.select("tag", "text").mapInArrow(anchor, schema)
     counted = anchors.withColumn("count", F.count("*").over(Window.partitionBy("hash")))
     shared = counted.where("shared OR count > 1")
@@ -128,7 +123,8 @@ def _later_windows(anchored: DataFrame, window: int, period: int) -> DataFrame:
             routing = [np.where(settled, place[0], hashes), np.where(settled, 0, checks)]
             windows = pa.record_batch([*routing, *place, settled], names)
             # A repeat at the very same place comes from a repeated row, which adds nothing.
-            yield windows.filter(settled | ~repeats)
+            needed = (settled | ~repeats) & ~_redundant(at, settled, window, words.row)
+            yield windows.filter(needed)
 
     names = ["hash", "check", *KEY, "start", "later"]
     schema = "hash long, check int, doc_key long, text_key long, start int, later boolean"
@@ -138,6 +134,17 @@ def _later_windows(anchored: DataFrame, window: int, period: int) -> DataFrame:
     return later.groupBy(*KEY).agg(F.collect_set("start").alias("starts"))
 
 
+def _redundant(at: np.ndarray, chosen: np.ndarray, reach: int, rows: np.ndarray) -> np.ndarray:
+    """The ``chosen`` indexes that add nothing, given that each stands for ``reach`` words.
+
+    Of those in the same row and block of ``reach`` words, the first and last cover the others.
+    """
+    same_block = (np.diff(at[chosen] // reach) == 0) & (np.diff(rows[at[chosen]]) == 0)
+    redundant = np.zeros(len(at), bool)
+    redundant[np.flatnonzero(chosen)[1:-1]] = same_block[:-1] & same_block[1:]
+    return redundant
+
+
 def _without_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     data, offsets = bytes_of(batch["text"])
     words = _Words.of(batch["text"])
@@ -157,7 +164,7 @@ def _without_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 @dataclass(frozen=True)
 class _Words:
-    """The words of a batch: each one's first byte, ``row``, ``position`` and words ``remaining``."""
+    """A batch's words, each with its first byte, row, position and the words remaining."""
 
     words: pa.Array
     starts: np.ndarray
