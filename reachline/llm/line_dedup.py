@@ -46,7 +46,7 @@ def _rewritten(docs: DataFrame, min_run: int) -> DataFrame:
     doomed = materialize(_later_lines(_extended(_shared(positions), min_run)))
 
     lines, doomed_lines = F.col("lines"), F.col("doomed")
-    rows = rows.select("doc_id", "row", *KEY).join(doomed, KEY, "left")
+    rows = rows.select("doc_id", "row", *KEY).join(_per_partition(doomed), KEY, "left")
     text = F.col("row.text").cast("string")
     rows = computed_once(rows, lines=F.when(text != "", F.split(text, "\n")).otherwise(F.array()))
     kept = F.transform(F.array_except(indexes(F.size(lines)), doomed_lines), lambda n: lines[n])
@@ -89,7 +89,8 @@ def _fingerprints(rows: DataFrame, min_run: int) -> DataFrame:
 def _shared(positions: DataFrame) -> DataFrame:
     """The positions whose fingerprint was also selected somewhere else."""
     repeated = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    return salted_join(positions, materialize(repeated), ["fingerprint"], "left_semi")
+    repeated = _per_partition(materialize(repeated))
+    return salted_join(positions, repeated, ["fingerprint"], "left_semi")
 
 
 def _extended(positions: DataFrame, min_run: int) -> DataFrame:
@@ -111,6 +112,11 @@ def _later_lines(runs: DataFrame) -> DataFrame:
     """Per document, the ``doomed`` line numbers: those of runs that first occur elsewhere."""
     place = [*KEY, "first_line"]
     firsts = runs.groupBy("hashes").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
-    later = runs.join(firsts, place, "left_anti")
+    later = runs.join(_per_partition(firsts), place, "left_anti")
     lines = later.select(*KEY, F.explode(F.sequence("first_line", "last_line")).alias("line"))
     return lines.groupBy(*KEY).agg(F.collect_set("line").alias("doomed"))
+
+
+def _per_partition(lookup: DataFrame) -> DataFrame:
+    """A narrow side that grows with the corpus: never broadcast, and the other is not sorted."""
+    return lookup.hint("shuffle_hash")
