@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachline.llm.documents import KEY, computed_once, indexes, keyed, whole_text
+from reachline.llm.findings import with_findings
 from reachline.operators.skew import salted_join
 from reachline.sources.scratch import materialize
 
@@ -105,8 +106,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_overlaps`` finds nothing."""
     rows = keyed(docs)
-    found = materialize(_overlaps(rows, benchmark, seeds, broadcast_bytes).select(*KEY).distinct())
-    return rows.join(found, KEY, "left_anti").select("row.*")
+    found = _overlaps(rows, benchmark, seeds, broadcast_bytes).groupBy(*KEY).count()
+    return with_findings(rows.select(*KEY, "row"), found).where("count IS NULL").select("row.*")
 
 
 def _overlaps(

@@ -6,14 +6,15 @@ equal runs of that length always share one. Positions with the same fingerprint
 ways, and a run is deleted wherever it is not the first of its kind.
 
 Positions are never paired. Equal extensions meet in an aggregate, so a footer in a third of the
-corpus costs no more than other lines. Everything is a built-in function, and texts are shuffled
-once, to be rewritten.
+corpus costs no more than other lines. Everything is a built-in function, and a text is shuffled at
+most once, if it may have to be rewritten.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachline.llm.documents import KEY, WHITESPACE, computed_once, indexes, keyed
+from reachline.llm.findings import with_findings
 from reachline.operators.skew import salted_join
 from reachline.sources.scratch import materialize
 
@@ -43,10 +44,10 @@ def _rewritten(docs: DataFrame, min_run: int) -> DataFrame:
         raise ValueError("min_run must be at least 1")
     rows = keyed(docs)
     positions = materialize(_fingerprints(rows, min_run))
-    doomed = materialize(_later_lines(_extended(_shared(positions), min_run)))
+    doomed = _later_lines(_extended(_shared(positions), min_run))
 
     lines, doomed_lines = F.col("lines"), F.col("doomed")
-    rows = rows.select("doc_id", "row", *KEY).join(_per_partition(doomed), KEY, "left")
+    rows = with_findings(rows.select("doc_id", "row", *KEY), doomed)
     text = F.col("row.text").cast("string")
     rows = computed_once(rows, lines=F.when(text != "", F.split(text, "\n")).otherwise(F.array()))
     kept = F.transform(F.array_except(indexes(F.size(lines)), doomed_lines), lambda n: lines[n])

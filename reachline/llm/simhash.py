@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 from reachline.llm.batches import bytes_of, items_of, lists, offsets_of, ranges, slices, split_words
 from reachline.llm.bk_trees import Forest
 from reachline.llm.documents import KEY, keyed
+from reachline.llm.findings import with_findings
 from reachline.operators.components import connected_components
 from reachline.operators.skew import join_usually_small, salted_join, shuffle_width
 from reachline.sources.scratch import materialize
@@ -62,13 +63,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first document of each group of ``simhash_groups``; one row of it, if it has several."""
     grouped = _grouped(docs, shingle_words, max_distance, tree_size)
-    firsts = grouped.where("doc_key = first.doc_key AND text_key = first.text_key")
-    survivors = materialize(firsts.groupBy(*KEY).count())
-    rows = keyed(docs).select(*KEY, "row")
-    kept = rows.join(survivors.where("count = 1"), KEY, "left_semi")
-    if not (repeated := survivors.where("count > 1")).isEmpty():
-        kept = kept.union(rows.dropDuplicates(KEY).join(repeated, KEY, "left_semi"))
-    return kept.select("row.*")
+    leads = F.expr("doc_key = first.doc_key AND text_key = first.text_key").alias("leads")
+    surplus = grouped.groupBy(*KEY, leads).count().where("NOT leads OR count > 1").drop("count")
+    rows = with_findings(keyed(docs).select(*KEY, "row"), surplus)
+    repeated_firsts = rows.where("leads").dropDuplicates(KEY)
+    return rows.where("leads IS NULL").union(repeated_firsts).select("row.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int, tree_size: int) -> DataFrame:
