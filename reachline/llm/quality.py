@@ -5,7 +5,7 @@ with no shuffle and no Python. Odd rows follow ``documents``: a null or empty te
 every count and fails the fixed rules.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,17 @@ from reachline.llm.documents import WHITESPACE, computed_once, indexes, keyed, w
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+# The features that are one count divided by another.
+_RATIOS = {
+    "symbols_per_word": ("n_symbols", "n_words"),
+    "upper_case_share": ("n_upper_case", "word_chars"),
+    "non_letter_share": ("n_non_letters", "word_chars"),
+    "repeated_word_share": ("n_repeat_words", "n_words"),
+    "repeated_line_share": ("n_dup_lines", "n_lines"),
+    "mean_word_length": ("word_chars", "n_words"),
+    "words_per_line": ("n_words", "n_lines"),
+}
+
 
 def learn_quality_rules(
     docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
@@ -32,7 +43,7 @@ def learn_quality_rules(
     known = rated.groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
     present = known.join(keyed(docs).select("doc_id").distinct(), "doc_id")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    measured = _with_statistics(keyed(docs).join(F.broadcast(chosen), "doc_id"))
+    measured = _with_statistics(keyed(docs).join(F.broadcast(chosen), "doc_id"), _counts())
 
     features = _features()
     examples = sorted(
@@ -55,7 +66,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     fewer than 50 words, or with more than half of them in such windows.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return _judged(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
+    return _judged(docs, rules, counts).select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -63,41 +74,45 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return _judged(docs, rules).where("kept").select("row.*")
 
 
-def _judged(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    ruled = _with_statistics(keyed(docs)).withColumn("rule", first_match(rules, _features()))
+def _judged(docs: DataFrame, rules: Sequence[Rule], reported: Collection[str] = ()) -> DataFrame:
+    """Verdicts, from no more counts than the rules test and the caller wants ``reported``."""
+    tested = {threshold.feature for rule in rules for threshold in rule.thresholds}
+    needed = {count for feature in tested for count in _RATIOS.get(feature, ())}
+    measured = _with_statistics(keyed(docs), needed.union(reported))
+    ruled = measured.withColumn("rule", first_match(rules, _features()))
     return ruled.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
 def _features() -> dict[str, Column]:
     """What a learned rule may test."""
-
-    def ratio(part: str, whole: str) -> Column:
-        return F.col(part) / F.greatest(whole, F.lit(1))
-
-    return {
-        "symbols_per_word": ratio("n_symbols", "n_words"),
-        "upper_case_share": ratio("n_upper_case", "word_chars"),
-        "non_letter_share": ratio("n_non_letters", "word_chars"),
-        "repeated_word_share": ratio("n_repeat_words", "n_words"),
-        "repeated_line_share": ratio("n_dup_lines", "n_lines"),
-        "mean_word_length": ratio("word_chars", "n_words"),
-        "words_per_line": ratio("n_words", "n_lines"),
-        "n_words": F.col("n_words").cast("double"),
+    ratios = {
+        name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in _RATIOS.items()
     }
+    return ratios | {"n_words": F.col("n_words").cast("double")}
+
+
+def _with_statistics(rows: DataFrame, wanted: Collection[str]) -> DataFrame:
+    """Add the ``wanted`` counts, those that the fixed rules need, and ``base_failed``."""
+    rows = computed_once(rows, words=words_of(F.col("text")))
+    rows = computed_once(rows, trigrams=_sorted_trigrams(F.col("words")))
+    if "n_lines" in wanted or "n_dup_lines" in wanted:
+        lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITESPACE)) != "")
+        rows = computed_once(rows, lines=lines)
+    wanted = {*wanted, "n_words", "n_repeat_words"}
+    counts = {name: count.cast("long") for name, count in _counts().items() if name in wanted}
+    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    base_failed = (F.col("n_words") < MIN_WORDS) | repetitive
+    return computed_once(rows, **counts).withColumn("base_failed", base_failed)
 
 
-def _with_statistics(rows: DataFrame) -> DataFrame:
+def _counts() -> dict[str, Column]:
+    """All that can be counted in a text. Most of these take a pass over it of their own."""
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
 
     def characters(pattern: str) -> Column:
         return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
-    rows = computed_once(rows, words=words_of(text))
-    rows = computed_once(rows, trigrams=_sorted_trigrams(words))
-    rows = computed_once(
-        rows, lines=F.filter(F.split(text, "\n"), lambda s: F.btrim(s, F.lit(WHITESPACE)) != "")
-    )
-    counts = {
+    return {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": characters("[#*$%&|<>]"),
@@ -107,9 +122,6 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeats(F.col("trigrams")),
     }
-    rows = computed_once(rows, **{name: count.cast("long") for name, count in counts.items()})
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return rows.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
 
 def _sorted_trigrams(words: Column) -> Column:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from reachline.llm.decision_list import Rule, Threshold, learn_rules
 from reachline.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
@@ -57,6 +58,36 @@ def test_the_first_rule_that_covers_a_document_rejects_it(spark):
     assert_same_rows(drop_low_quality(docs, [loud, long]), docs.where("doc_id = 0"))
 
 
+@pytest.mark.parametrize(
+    ("feature", "value"),
+    [
+        ("symbols_per_word", 2 / 8),
+        ("upper_case_share", 2 / 13),
+        ("non_letter_share", 3 / 13),
+        ("repeated_word_share", 6 / 8),
+        ("repeated_line_share", 1 / 3),
+        ("mean_word_length", 13 / 8),
+        ("words_per_line", 8 / 3),
+        ("n_words", 8),
+    ],
+)
+def test_a_rule_may_test_any_one_feature(spark, feature, value):
+    rule = Rule((Threshold(feature, True, value - 1e-6), Threshold(feature, False, value + 1e-6)))
+    docs = frame(spark, [(1, "Ab # cd\nAb # cd\n\né 7x"), (2, None), (3, prose(3, 60))])
+    judged = judge_quality(docs, [rule]).select("doc_id", "rule")
+    assert_same_rows(judged, [(1, str(rule)), (2, None), (3, None)])
+    assert_same_rows(drop_low_quality(docs, [rule]).select("doc_id"), [(3,)])
+
+
+def test_counts_that_no_rule_tests_are_not_taken(spark):
+    def plan(feature):
+        kept = drop_low_quality(frame(spark, [(1, "a")]), [Rule((Threshold(feature, True, 0.5),))])
+        return kept._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "n_upper_case" in plan("upper_case_share")
+    assert "n_upper_case" not in plan("symbols_per_word")
+
+
 def test_covering_finds_a_conjunction_and_prunes_noise():
     draw = np.random.default_rng(1)
     examples = {name: draw.random(6000) for name in "abcd"}
