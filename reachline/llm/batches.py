@@ -14,13 +14,18 @@ _REMEMBERED_BYTES = 16 << 20
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, size: int = _SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices with at most ``size`` bytes or items of ``column``, plus one row."""
+    """The same rows in slices with at most ``size`` bytes or items of ``column``, plus one row.
+
+    What the work on a slice has freed goes back to the system before the next. Arrow would keep it,
+    and Spark keeps idle workers, so it would count against the executor in all later stages.
+    """
     for batch in batches:
         length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
         ends = np.cumsum(length(batch[column]).to_numpy(), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for first, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(first, end - first)
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

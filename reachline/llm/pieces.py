@@ -147,7 +147,8 @@ class PieceModel:
     def word_starts(self, data: np.ndarray) -> np.ndarray:
         """The characters that follow the one before them in no piece."""
         starts = np.ones(len(data), bool)
-        starts[1:] = self._never_joined.take(byte_pairs(data))
+        # Unlike ``take``, indexing does not first widen every index to eight bytes.
+        starts[1:] = self._never_joined.ravel()[byte_pairs(data)]
         return starts
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
