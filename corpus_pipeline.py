@@ -23,7 +23,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated runs of lines, drop documents that had no others, and recount ``n_chars``."""
+    """Cut repeated lines, drop documents that had no others, and recount ``n_chars``."""
     kept = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return kept

@@ -3,7 +3,8 @@
 See Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting"
 (SIGMOD 2003). The least line hash in every window of ``min_run`` lines is a fingerprint, so two
 equal runs of that length always share one. Positions with the same fingerprint are extended both
-ways, and a run is deleted wherever it is not the first of its kind.
+ways, and a run is deleted wherever it is not the first of its kind. The default window is one line,
+so every line is a fingerprint and no repeat is too short to be found.
 
 Positions are never paired. Equal extensions meet in an aggregate, so a footer in a third of the
 corpus costs no more than other lines. Everything is a built-in function, and a text is shuffled at
@@ -18,16 +19,17 @@ from reachline.llm.findings import with_findings
 from reachline.operators.skew import salted_join
 from reachline.sources.scratch import materialize
 
-MIN_RUN = 3
+MIN_RUN = 1
 
 
 def dedup_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed)`` per document, without its later repeated runs.
 
-    A line goes if it lies in a run of ``min_run`` lines that also starts in an earlier document, or
-    earlier in the same one. Lines end at ``\\n`` and compare by a 64-bit hash, without surrounding
-    white space. Blank lines neither count towards a run nor interrupt it, and go only from inside
-    one. Odd rows follow ``documents``; a null or empty text has no lines and comes back as it is.
+    A line goes if it lies in a run of at least ``min_run`` lines that also starts in an earlier
+    document, or earlier in the same one; by default, only the first copy of each line stays. Lines
+    end at ``\\n`` and compare by a 64-bit hash, without surrounding white space. Blank lines
+    neither count towards a run nor interrupt it, and go only from inside one. Odd rows follow
+    ``documents``; a null or empty text has no lines and comes back as it is.
     """
     rewritten = _rewritten(docs, min_run)
     return rewritten.select("doc_id", F.col("row.text").alias("text"), "n_lines", "n_removed")
@@ -62,6 +64,11 @@ def _rewritten(docs: DataFrame, min_run: int) -> DataFrame:
     )
 
 
+def _run_lengths(min_run: int) -> list[int]:
+    """The lengths of run that chain into all longer ones. Only a pair can enclose blank lines."""
+    return [1, 2] if min_run == 1 else [min_run]
+
+
 def _fingerprints(rows: DataFrame, min_run: int) -> DataFrame:
     """Each window minimum, with the numbers and hashes of the lines within reach ``around`` it."""
 
@@ -71,7 +78,7 @@ def _fingerprints(rows: DataFrame, min_run: int) -> DataFrame:
         return F.when(content != "", described)
 
     rows = computed_once(rows, lines=F.array_compact(F.transform(F.split("text", "\n"), hashed)))
-    lines = F.col("lines")
+    lines, longest = F.col("lines"), max(_run_lengths(min_run))
 
     def least(start: Column) -> Column:
         places = [start + step for step in range(min_run)]
@@ -79,7 +86,7 @@ def _fingerprints(rows: DataFrame, min_run: int) -> DataFrame:
         return F.array_min(F.array(*ranked))["at"]
 
     def with_surroundings(at: Column) -> Column:
-        reach = F.array(*(F.get(lines, at + step) for step in range(1 - min_run, min_run)))
+        reach = F.array(*(F.get(lines, at + step) for step in range(1 - longest, longest)))
         fingerprint = lines[at]["hash"].alias("fingerprint")
         return F.struct(fingerprint, F.array_compact(reach).alias("around"))
 
@@ -99,8 +106,10 @@ def _extended(positions: DataFrame, min_run: int) -> DataFrame:
 
     Longer matches come out as chains of overlapping runs.
     """
-    start = F.explode(F.sequence(F.lit(1), F.size("around") - min_run + 1)).alias("start")
-    runs = positions.select("*", start).withColumn("run", F.slice("around", "start", min_run))
+    length = F.explode(F.lit(_run_lengths(min_run))).alias("length")
+    start = F.explode(indexes(F.size("around") - F.col("length") + 1)).alias("start")
+    runs = positions.select("*", length).select("*", start)
+    runs = runs.withColumn("run", F.slice("around", F.col("start") + 1, "length"))
     return runs.where(F.array_min("run.hash") == F.col("fingerprint")).select(
         *KEY,
         F.col("run.hash").alias("hashes"),
@@ -111,7 +120,7 @@ def _extended(positions: DataFrame, min_run: int) -> DataFrame:
 
 def _later_lines(runs: DataFrame) -> DataFrame:
     """Per document, the ``doomed`` line numbers: those of runs that first occur elsewhere."""
-    place = [*KEY, "first_line"]
+    place = [*KEY, "first_line", "last_line"]
     firsts = runs.groupBy("hashes").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
     later = runs.join(_per_partition(firsts), place, "left_anti")
     lines = later.select(*KEY, F.explode(F.sequence("first_line", "last_line")).alias("line"))

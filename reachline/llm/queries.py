@@ -82,7 +82,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the runs of lines that occur earlier in the corpus."""
+    """Each document's text without the lines and runs of lines that occur earlier in the corpus."""
     return dedup_lines(read(spark, folder, "documents"))
 
 

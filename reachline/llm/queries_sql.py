@@ -34,8 +34,10 @@ WITH docs AS (
     SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
     FROM lines
 ), runs AS (
-    SELECT doc_id, place AS first_line, lead(place, 2) OVER ahead AS last_line,
-        [content, lead(content) OVER ahead, lead(content, 2) OVER ahead] AS run
+    SELECT doc_id, place AS first_line, place AS last_line, [content] AS run
+    FROM contents WHERE content != ''
+    UNION ALL
+    SELECT doc_id, place, lead(place) OVER ahead, [content, lead(content) OVER ahead]
     FROM contents WHERE content != ''
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place)
 ), later AS (

@@ -7,7 +7,7 @@ import pytest
 from reachline.llm.documents import WHITESPACE
 from reachline.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.compare import assert_same_rows
-from tests.llm.corpora import CLASHING, frame, odd_docs, place, runs_python
+from tests.llm.corpora import CLASHING, frame, odd_docs, place, prose, runs_python
 
 
 def brute_force(docs, min_run):
@@ -16,11 +16,12 @@ def brute_force(docs, min_run):
         lines = text.split("\n") if text else []
         filled = [n for n, line in enumerate(lines) if line.strip(WHITESPACE)]
         gone = set()
-        for at in range(len(filled) - min_run + 1):
-            run = tuple(lines[n].strip(WHITESPACE) for n in filled[at : at + min_run])
-            if run in seen:
-                gone.update(range(filled[at], filled[at + min_run - 1] + 1))
-            seen.add(run)
+        for length in range(min_run, min_run + 3):
+            for at in range(len(filled) - length + 1):
+                run = tuple(lines[n].strip(WHITESPACE) for n in filled[at : at + length])
+                if run in seen:
+                    gone.update(range(filled[at], filled[at + length - 1] + 1))
+                seen.add(run)
         kept = text and "\n".join(line for n, line in enumerate(lines) if n not in gone)
         results[doc_id, text] = (doc_id, kept, len(lines), len(gone))
     return [results[doc] for doc in docs]
@@ -40,4 +41,19 @@ def test_matches_brute_force(strained, min_run):
 def test_filter_rewrites_texts_and_drops_only_what_it_emptied(spark):
     docs = [(1, "a\nb\nc\nd"), (2, "x\nb\n\nc\nd\ny"), (3, "a\nb\nc\n"), (4, "a\nb"), (5, None)]
     expected = [(1, "a\nb\nc\nd"), (2, "x\ny"), (4, "a\nb"), (5, None)]
+    long_runs_only = drop_repeated_lines(frame(spark, docs), min_run=3)
+    assert_same_rows(long_runs_only, [(*d, *CLASHING) for d in expected])
+    expected.remove((4, "a\nb"))
     assert_same_rows(drop_repeated_lines(frame(spark, docs)), [(*d, *CLASHING) for d in expected])
+
+
+def test_repeats_of_one_and_two_lines_are_removed(spark):
+    # The passage and the footer are made up for this test.
+    passage, footer = prose(1, 60, per_line=60), "Share this"
+    docs = [(1, passage), (2, f"before\n{passage}\nafter"), (3, passage)]
+    docs += [(4, "p\nq"), (5, "x\np\n\nq\ny"), (6, "q\n\np\nz"), (7, footer)]
+    docs += [(n, f"page {n}\n{footer}") for n in range(10, 40)]
+    expected = [(1, passage, 1, 0), (2, "before\nafter", 3, 1), (3, "", 1, 1)]
+    expected += [(4, "p\nq", 2, 0), (5, "x\ny", 5, 3), (6, "\nz", 4, 2), (7, footer, 1, 0)]
+    expected += [(n, f"page {n}", 2, 1) for n in range(10, 40)]
+    assert_same_rows(dedup_lines(frame(spark, docs)), expected)
