@@ -20,7 +20,7 @@ from reachline.sources.scratch import materialize
 BROADCAST_BYTES = 64 << 20
 
 # What a row and a word take in a hash table, besides the letters.
-_ROW_BYTES, _WORD_BYTES = 96, 16
+_ROW_BYTES, _WORD_BYTES = 128, 16
 
 
 @dataclass(frozen=True)
@@ -65,15 +65,17 @@ def find_overlaps(
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in lower case,
     and ``start`` counts them from 0. An item shorter than a window matches only whole and
     unchanged, and never if it is shorter than ``seeds.shortest_item``. Items that share a stretch
-    of words, such as an instruction, are searched for it once, under their least id. Null and empty
+    of words, such as an instruction, are searched for it once and all reported. Null and empty
     texts match nothing, and odd rows follow ``documents``.
 
     A benchmark whose seeds take up to ``broadcast_bytes`` is broadcast, and the corpus is scanned
     without a shuffle. A larger one meets the corpus in a shuffle of hashes, with the same result.
     """
-    overlaps = _overlaps(keyed(docs), benchmark, seeds, broadcast_bytes)
-    windows = overlaps.groupBy(*KEY, "doc_id", "start", "item_id")
-    return windows.agg(F.min("substitutions").alias("substitutions")).drop(*KEY)
+    index = _index(benchmark, seeds)
+    window, fewest = [*KEY, "doc_id", "start"], F.min("substitutions").alias("substitutions")
+    overlaps = _overlaps(keyed(docs), index, seeds, broadcast_bytes)
+    overlaps = materialize(overlaps.groupBy(*window, "item_set").agg(fewest))
+    return _with_item_ids(overlaps, index).groupBy(*window, "item_id").agg(fewest).drop(*KEY)
 
 
 def flag_contaminated(
@@ -83,12 +85,15 @@ def flag_contaminated(
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """``(doc_id, contaminated, n_windows, item_ids)`` per document; see ``find_overlaps``."""
-    rows = keyed(docs)
-    found = _overlaps(rows, benchmark, seeds, broadcast_bytes).groupBy(*KEY)
+    rows, index = keyed(docs), _index(benchmark, seeds)
+    found = _overlaps(rows, index, seeds, broadcast_bytes).groupBy(*KEY)
     found = found.agg(
         F.size(F.collect_set("start")).cast("long").alias("n_windows"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.collect_set("item_set").alias("item_sets"),
     )
+    found = materialize(found.select(*KEY, "n_windows", F.explode("item_sets").alias("item_set")))
+    found = _with_item_ids(found, index).groupBy(*KEY, "n_windows")
+    found = found.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     flagged = rows.select("doc_id", *KEY).join(materialize(found), KEY, "left")
     return flagged.select(
         "doc_id",
@@ -106,13 +111,12 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_overlaps`` finds nothing."""
     rows = keyed(docs)
-    found = _overlaps(rows, benchmark, seeds, broadcast_bytes).groupBy(*KEY).count()
+    found = _overlaps(rows, _index(benchmark, seeds), seeds, broadcast_bytes).groupBy(*KEY).count()
     return with_findings(rows.select(*KEY, "row"), found).where("count IS NULL").select("row.*")
 
 
-def _overlaps(
-    rows: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, broadcast_bytes: int
-) -> DataFrame:
+def _index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each distinct seeded stretch, the ``items`` that hold it, and their digest ``item_set``."""
     items = _seeded(_with_words(benchmark.select("item_id", "text")), seeds)
     items = items.where(F.size("words") >= seeds.shortest_item).select(
         "seed",
@@ -120,8 +124,22 @@ def _overlaps(
         _surroundings(seeds).alias("expected"),
         F.least(F.size("words"), F.lit(seeds.window)).alias("length"),
     )
-    index = items.groupBy("seed", "expected", "length").agg(F.min("item_id").alias("item_id"))
-    index = materialize(index)
+    # Inside a struct, a null id is collected too.
+    holders = F.sort_array(F.collect_set(F.struct("item_id"))).alias("items")
+    index = items.groupBy("seed", "expected", "length").agg(holders)
+    return materialize(index.withColumn("item_set", F.unhex(F.sha2(F.to_json("items"), 256))))
+
+
+def _with_item_ids(found: DataFrame, index: DataFrame) -> DataFrame:
+    """Repeat each row for every ``item_id`` of its ``item_set``."""
+    members = materialize(index.select("item_set", F.inline("items")).distinct())
+    return salted_join(found, members, ["item_set"])
+
+
+def _overlaps(
+    rows: DataFrame, index: DataFrame, seeds: SpacedSeeds, broadcast_bytes: int
+) -> DataFrame:
+    index = index.drop("items")
     letters = F.octet_length(F.array_join("expected", ""))
     (size,) = index.agg(F.sum(letters + F.size("expected") * _WORD_BYTES + _ROW_BYTES)).first()
 
@@ -182,4 +200,4 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     start = (F.col("at") - seeds.margin + F.col("shift")).alias("start")
     windows = windows.withColumn("substitutions", substitutions)
     close = windows.where(F.col("substitutions") <= allowed)
-    return close.select("doc_id", *KEY, start, "item_id", "substitutions")
+    return close.select("doc_id", *KEY, start, "item_set", "substitutions")

@@ -49,6 +49,26 @@ def test_overlaps_match_brute_force(strained, broadcast_bytes):
     assert not runs_python(overlaps)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_all_items_that_share_a_stretch_are_named(strained, broadcast_bytes):
+    copied, shared = prose(1, 13), prose(2, 60)
+    items = [(1, copied), (2, copied), (None, copied)]
+    items += [(n, f"{prose(n, 20)} {shared} {prose(10 + n, 20)}") for n in (3, 4, 5)]
+    quoted = " ".join(words(shared)[20:33])
+    docs = frame(strained, [(1, copied), (2, quoted), (3, prose(4, 13))])
+    benchmark = benchmark_of(strained, items)
+    flagged = flag_contaminated(docs, benchmark, broadcast_bytes=broadcast_bytes).collect()
+    assert_same_rows(
+        [(row.doc_id, row.n_windows, *row.item_ids) for row in flagged],
+        [(1, 1, 1, 2), (2, 1, 3, 4, 5), (3, 1, 4)],
+    )
+    pairs = [(1, 1), (1, 2), (1, None), (2, 3), (2, 4), (2, 5), (3, 4)]
+    assert_same_rows(
+        find_overlaps(docs, benchmark, broadcast_bytes=broadcast_bytes),
+        [(doc_id, 0, item_id, 0) for doc_id, item_id in pairs],
+    )
+
+
 def test_short_items_punctuation_and_odd_rows(spark):
     short, leaked = "one two three four five six seven eight nine", prose(9006, 80)
     items = [(1, short), (1, short), (2, "too short to tell"), (3, None), (4, ""), (None, leaked)]
