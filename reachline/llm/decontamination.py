@@ -25,33 +25,49 @@ _ROW_BYTES, _WORD_BYTES = 128, 16
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """An overlap is ``window`` words in a row, of which at most ``substitutions`` differ."""
+    """An overlap is ``window`` words in a row, of which at most ``substitutions`` differ.
+
+    A shorter item, down to ``shortest_item`` words, is its own window. It is seeded with
+    ``short_masks``, and at most one of its words may differ.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("111111", "11001010011")
     shortest_item: int = 8
+    short_masks: tuple[str, ...] = ("111111", "1101011")
 
     def __post_init__(self):
+        self._check_lossless(self.masks, self.window, self.substitutions)
+        # Masks that miss nothing in the shortest item miss nothing in a longer one.
+        self._check_lossless(self.short_masks, self.shortest_item, self.short_substitutions)
+
+    def _check_lossless(self, masks: tuple[str, ...], length: int, substitutions: int) -> None:
         placed = [
             {shift + step for step in self.steps(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
+            for mask in masks
+            for shift in range(length - len(mask) + 1)
         ]
-        for changed in combinations(range(self.window), self.substitutions):
+        for changed in combinations(range(length), substitutions):
             if not any(seed.isdisjoint(changed) for seed in placed):
-                raise ValueError(f"these masks miss a window whose words {changed} differ")
-        if min(map(len, self.masks)) > self.shortest_item:
-            raise ValueError("no mask fits into the shortest item")
+                raise ValueError(f"the masks {masks} miss {length} words of which {changed} differ")
 
     @staticmethod
     def steps(mask: str) -> list[int]:
         return [step for step, bit in enumerate(mask) if bit == "1"]
 
+    @property
+    def short_substitutions(self) -> int:
+        return min(self.substitutions, 1)
+
+    @property
+    def all_masks(self) -> tuple[str, ...]:
+        return tuple(dict.fromkeys((*self.masks, *self.short_masks)))
+
     @property
     def margin(self) -> int:
         """How many words before a seed a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
+        return self.window - min(map(len, self.all_masks))
 
 
 def find_overlaps(
@@ -63,10 +79,10 @@ def find_overlaps(
     """``(doc_id, start, item_id, substitutions)`` for each window of a document that overlaps.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in lower case,
-    and ``start`` counts them from 0. An item shorter than a window matches only whole and
-    unchanged, and never if it is shorter than ``seeds.shortest_item``. Items that share a stretch
-    of words, such as an instruction, are searched for it once and all reported. Null and empty
-    texts match nothing, and odd rows follow ``documents``.
+    and ``start`` counts them from 0. An item shorter than a window matches whole, with at most one
+    word substituted, and never if it is shorter than ``seeds.shortest_item``. Items that share a
+    stretch of words, such as an instruction, are searched for it once and all reported. Null and
+    empty texts match nothing, and odd rows follow ``documents``.
 
     A benchmark whose seeds take up to ``broadcast_bytes`` is broadcast, and the corpus is scanned
     without a shuffle. A larger one meets the corpus in a shuffle of hashes, with the same result.
@@ -117,7 +133,10 @@ def drop_contaminated(
 
 def _index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Each distinct seeded stretch, the ``items`` that hold it, and their digest ``item_set``."""
-    items = _seeded(_with_words(benchmark.select("item_id", "text")), seeds)
+    worded = _with_words(benchmark.select("item_id", "text"))
+    short = F.size("words") < seeds.window
+    items = _seeded(worded.where(~short), seeds.masks)
+    items = items.unionByName(_seeded(worded.where(short), seeds.short_masks))
     items = items.where(F.size("words") >= seeds.shortest_item).select(
         "seed",
         "item_id",
@@ -141,21 +160,25 @@ def _overlaps(
 ) -> DataFrame:
     index = index.drop("items")
     letters = F.octet_length(F.array_join("expected", ""))
-    (size,) = index.agg(F.sum(letters + F.size("expected") * _WORD_BYTES + _ROW_BYTES)).first()
+    row_bytes = letters + F.size("expected") * _WORD_BYTES + _ROW_BYTES
+    size, any_short = index.agg(F.sum(row_bytes), F.min("length") < seeds.window).first()
+    masks = seeds.all_masks if any_short else seeds.masks
 
     worded = _with_words(rows.select("doc_id", *KEY, "text"))
     if (size or 0) <= broadcast_bytes:
-        hits = _seeded(worded, seeds).join(F.broadcast(index), "seed")
+        hits = _seeded(worded, masks).join(F.broadcast(index), "seed")
         hits = hits.withColumn("found", _surroundings(seeds))
     else:
-        hits = _hits_by_shuffle(worded, index, seeds)
+        hits = _hits_by_shuffle(worded, index, seeds, masks)
     return _verified(hits.drop("words"), seeds)
 
 
-def _hits_by_shuffle(worded: DataFrame, index: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _hits_by_shuffle(
+    worded: DataFrame, index: DataFrame, seeds: SpacedSeeds, masks: tuple[str, ...]
+) -> DataFrame:
     """Match bare hashes first, and fetch the words around only those that the benchmark has."""
     known = materialize(index.select("seed").distinct())
-    probes = _seeded(worded, seeds).select(*KEY, "at", "seed")
+    probes = _seeded(worded, masks).select(*KEY, "at", "seed")
     matched = salted_join(probes, known, ["seed"], "left_semi").groupBy(*KEY)
     matched = materialize(matched.agg(F.collect_set(F.struct("at", "seed")).alias("hits")))
     hits = worded.join(matched, KEY).select("doc_id", *KEY, "words", F.inline("hits"))
@@ -168,16 +191,16 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return computed_once(rows, words=words).drop("text")
 
 
-def _seeded(worded: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _seeded(worded: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """One row for each word position ``at`` and mask, with its ``seed``; null past the end."""
     words, at = F.col("words"), F.col("at")
 
-    def seed(number: int, mask: str) -> Column:
-        hashed = F.xxhash64(F.lit(number), *(F.get(words, at + step) for step in seeds.steps(mask)))
-        return F.when(at + len(mask) <= F.size(words), hashed)
+    def seed(mask: str) -> Column:
+        chosen = (F.get(words, at + step) for step in SpacedSeeds.steps(mask))
+        return F.when(at + len(mask) <= F.size(words), F.xxhash64(F.lit(mask), *chosen))
 
     positions = worded.select("*", F.explode(indexes(F.size(words))).alias("at"))
-    hashes = F.array(*(seed(number, mask) for number, mask in enumerate(seeds.masks)))
+    hashes = F.array(*map(seed, masks))
     return positions.select("*", F.explode(hashes).alias("seed")).where("seed IS NOT NULL")
 
 
@@ -196,7 +219,8 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     # The sum is null if the window leaves either text.
     inside = F.slice("differs", F.col("shift") + 1, F.col("length"))
     substitutions = F.aggregate(inside, F.lit(0), lambda total, one: total + one)
-    allowed = F.when(F.col("length") == seeds.window, seeds.substitutions).otherwise(0)
+    short = F.col("length") < seeds.window
+    allowed = F.when(short, seeds.short_substitutions).otherwise(seeds.substitutions)
     start = (F.col("at") - seeds.margin + F.col("shift")).alias("start")
     windows = windows.withColumn("substitutions", substitutions)
     close = windows.where(F.col("substitutions") <= allowed)

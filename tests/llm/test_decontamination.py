@@ -69,6 +69,29 @@ def test_all_items_that_share_a_stretch_are_named(strained, broadcast_bytes):
     )
 
 
+@pytest.mark.parametrize(
+    ("seeds", "broadcast_bytes"),
+    [
+        (SpacedSeeds(), BROADCAST_BYTES),
+        (SpacedSeeds(), 0),
+        (SpacedSeeds(shortest_item=4, short_masks=("11",)), BROADCAST_BYTES),
+    ],
+)
+def test_short_items_match_with_one_word_substituted(spark, seeds, broadcast_bytes):
+    # The items and their altered quotations are made up for this test.
+    items = [(length, prose(length, length)) for length in range(seeds.shortest_item, 13)]
+    docs, expected = [], []
+    for length, item in items:
+        for changed in (c for count in range(3) for c in combinations(range(length), count)):
+            quoted = ["swapped" if n in changed else word for n, word in enumerate(words(item))]
+            doc_id, start = len(docs), len(docs) % 9
+            docs.append((doc_id, " ".join(["before"] * start + quoted + ["after"] * (doc_id % 2))))
+            if len(changed) <= 1:
+                expected.append((doc_id, start, length, len(changed)))
+    overlaps = find_overlaps(frame(spark, docs), benchmark_of(spark, items), seeds, broadcast_bytes)
+    assert_same_rows(overlaps, expected)
+
+
 def test_short_items_punctuation_and_odd_rows(spark):
     short, leaked = "one two three four five six seven eight nine", prose(9006, 80)
     items = [(1, short), (1, short), (2, "too short to tell"), (3, None), (4, ""), (None, leaked)]
@@ -76,16 +99,17 @@ def test_short_items_punctuation_and_odd_rows(spark):
         (1, "Say: ONE, two; three\nfour five (six) seven-eight nine!"),
         (2, short.replace("nine", "ten")),
         (3, "too short to tell"),
+        (4, short.replace("eight nine", "ten eleven")),
     ]
     flagged = flag_contaminated(frame(spark, docs), benchmark_of(spark, items)).collect()
     assert len(flagged) == len(docs)
     assert_same_rows(
         [(row.doc_id, row.n_windows, *row.item_ids) for row in flagged if row.contaminated],
-        [(1, 1, 1), (9006, 68), (9006, 68), (9008, 68), (None, 68)],
+        [(1, 1, 1), (2, 1, 1), (9006, 68), (9006, 68), (9008, 68), (None, 68)],
     )
     assert_same_rows(
         drop_contaminated(frame(spark, docs), benchmark_of(spark, items)),
-        [(*doc, *CLASHING) for doc in docs if doc[0] != 1 and doc[1] != leaked],
+        [(*doc, *CLASHING) for doc in docs if doc[0] not in (1, 2) and doc[1] != leaked],
     )
     assert drop_contaminated(frame(spark, docs), benchmark_of(spark, [])).count() == len(docs)
 
@@ -93,3 +117,5 @@ def test_short_items_punctuation_and_odd_rows(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         SpacedSeeds(masks=("111111",))
+    with pytest.raises(ValueError, match="miss"):
+        SpacedSeeds(short_masks=("111111",))
