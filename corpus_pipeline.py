@@ -41,8 +41,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def sentencepiece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids)`` per document. A null or empty text has no ids."""
-    return encode_pieces(docs, vocabulary_file(PIECE_MODEL))
+    """``(doc_id, n_tokens, ids, decoded_sha256)`` per document. A null or empty text has no ids.
+
+    The digest is that of the text which the ids decode to.
+    """
+    decoded = encode_pieces(docs, vocabulary_file(PIECE_MODEL), decode=True)
+    return decoded.select("doc_id", "n_tokens", "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [

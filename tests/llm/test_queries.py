@@ -154,3 +154,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         [(row.doc_id, *row.ids) for row in corpus_pipeline.run(spark, corpus).collect()],
         [(row.doc_id, *library.encode(row.text)) for row in rows.collect()],
     )
+
+
+def test_last_stage_of_the_pipeline_decodes_its_ids(spark, tmp_path):
+    docs = [(1, prose(1, 40)), (2, "日本語 \U0001f600"), (3, ""), (4, None)]
+    encoded = corpus_pipeline.sentencepiece_encoding(spark, frame(spark, docs), str(tmp_path))
+    assert_same_rows(
+        encoded.select("doc_id", "decoded_sha256"),
+        [(doc_id, sha256(text or "")) for doc_id, text in docs],
+    )
