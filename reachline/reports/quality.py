@@ -81,22 +81,27 @@ def fact_grain_breaks(counts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def orphan_keys_by_feed(raw: RawTables) -> DataFrame:
-    """Per feed, the rows whose key is no HCP's, and how many differ only by case or padding."""
-    cleaned = f"upper(trim({KEY})) AS cleaned"
-    usage = aggregate(
-        union_all(raw[f].selectExpr(KEY, f"{i} AS feed") for i, f in enumerate(_KEYED_FEEDS)),
-        [KEY, "feed"],
-        row_count="count(*)",
-    )
-    known = raw.profiles.selectExpr(KEY, "true AS is_known").distinct()
-    alike = raw.profiles.selectExpr(cleaned, "true AS is_alike").distinct()
-    matched = (
-        usage.join(known, KEY, "left")
-        .selectExpr("*", cleaned, f"{HAS_KEY} AND is_known IS NULL AS is_orphan")
-        .join(alike, "cleaned", "left")
+    """Per feed, the rows whose key is no HCP's, and how many differ only by case or padding.
+
+    The audience is grouped with the feeds rather than joined to them. Spark underestimates the key
+    column of so wide a table, and would broadcast millions of keys to every task.
+    """
+    numbered = [raw[f].selectExpr(KEY, f"{i} AS feed") for i, f in enumerate(_KEYED_FEEDS)]
+    counts = ", ".join(f"count_if(feed = {i})" for i in range(len(numbered)))
+    keys = aggregate(
+        union_all([*numbered, raw.profiles.selectExpr(KEY, "true AS is_profile")]),
+        [KEY],
+        is_known="count(is_profile) > 0",
+        row_counts=f"array({counts})",
     )
+    # The window holds one row per spelling of a key, however often each is used.
+    usage = keys.selectExpr(
+        "*",
+        f"{HAS_KEY} AND NOT is_known AS is_orphan",
+        f"bool_or(is_known) OVER (PARTITION BY upper(trim({KEY}))) AS is_alike",
+    ).selectExpr("*", "posexplode(row_counts) AS (feed, row_count)")
     totals = aggregate(
-        matched,
+        usage.where("row_count > 0"),
         ["feed"],
         total_rows="sum(row_count)",
         null_key_rows=f"sum(row_count) FILTER (WHERE {KEY} IS NULL)",

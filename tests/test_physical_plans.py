@@ -68,6 +68,12 @@ def test_a_lookup_pushes_its_key_into_every_scan(spark, traced, plan_of):
     assert read and all("EqualTo(subscriber_key,H01)" in scan for _, scan in read)
 
 
+def test_orphans_are_found_without_broadcasting_any_keys(spark, traced, plan_of):
+    steps = plan_of(quality.orphan_keys_by_feed(spark, traced)).split("\n\n")
+    broadcasts = [step for step in steps if re.match(r"\(\d+\) BroadcastExchange", step)]
+    assert [step for step in broadcasts if "total_rows" not in step] == []
+
+
 def test_rankings_keep_only_their_top_rows_before_shuffling(spark, traced, plan_of):
     assert "TakeOrderedAndProject" in plan_of(operations.usage_tracking(spark, traced))
     assert "WindowGroupLimit" in plan_of(people.top_loss_institutions(spark, traced))

@@ -72,6 +72,30 @@ def test_each_kind_of_problem_in_the_sender_s_log(spark, folder_of):
     )
 
 
+def test_orphans_count_as_written_and_are_recovered_once(spark, folder_of):
+    def keyed(*keys: str | None) -> list[dict]:
+        return [{"subscriber_key": key} for key in keys]
+
+    folder = folder_of(
+        raw_hcp_subscriber=[profile(key) for key in ("A", "A", "A ", " b", "C", None)],
+        raw_sent=keyed("A", "a", "a", " A", "A\t", "X", "X", "x", None, None),
+        raw_open=keyed("a", "B", " b", ""),
+        raw_click=keyed("X"),
+        raw_bounce=keyed(None),
+    )
+    empty = ("RAW_SUBSCRIBERS", "RAW_LISTSUBSCRIBERS", "RAW_JOURNEY_STATUS", "RAW_UNSUBSCRIBE")
+    assert_same_rows(
+        quality.orphan_keys_by_feed(spark, folder),
+        [
+            ("RAW_SENT", 10, 2, 7, 5, 3),
+            ("RAW_OPEN", 4, 0, 3, 3, 2),
+            ("RAW_CLICK", 1, 0, 1, 1, 0),
+            ("RAW_BOUNCE", 1, 1, 0, 0, 0),
+            *((table, 0, 0, 0, 0, 0) for table in empty),
+        ],
+    )
+
+
 def test_the_dashboard_s_key_is_only_a_value(spark, traced):
     shown = refresh.dashboard_session(spark, traced, "H01' OR '1' = '1").collect()
     assert "vw_hcp_lineage" not in {row.view_name for row in shown}
