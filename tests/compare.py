@@ -3,9 +3,11 @@
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,7 +74,15 @@ def rows_moved(spark: SparkSession, query: StreamingQuery) -> tuple[int, int]:
     query.awaitTermination()
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
-    numbers = {number for job in jobs for number in job.stageIds}
-    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    store, found = context.statusStore(), {}
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId)):
+        # A long session forgets skipped stages, which moved no rows. None that ran may be missing.
+        kept = {}
+        for number in job.stageIds:
+            with suppress(Py4JJavaError):
+                kept[number] = store.lastStageAttempt(number)
+        completed = sum(stage.status().name() == "COMPLETE" for stage in kept.values())
+        assert completed >= store.job(job.jobId).numCompletedStages()
+        found |= kept
+    stages = found.values()
     return sum(s.inputRecords() for s in stages), sum(s.outputRecords() for s in stages)
